@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import StructType, TimestampType
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, local_time
@@ -18,7 +18,7 @@ from timepoint.tables import BYTES, LONG, TEXT, record
 
 BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 # A file stream forgets files after a week by default, and would then skip backfilled ones.
-NEVER_FORGET = "36500d"
+_NEVER_FORGET = "36500d"
 
 
 def read_timetable_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -46,6 +46,13 @@ def watch_snapshot_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZO
     return tables.FEED_SNAPSHOTS.conform(_watch_files(spark, root, "*.json", zone))
 
 
+def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``root``, as a stream."""
+    return spark.readStream.load(
+        root, "parquet", schema, recursiveFileLookup=True, maxFileAge=_NEVER_FORGET
+    )
+
+
 def _read_files(spark: SparkSession, root: str, names: str, zone: str) -> DataFrame:
     scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
     found = _with_paths(scan, root)
@@ -66,7 +73,7 @@ def _watch_files(spark: SparkSession, root: str, names: str, zone: str) -> DataF
         BINARY_FILE,
         recursiveFileLookup=True,
         pathGlobFilter=names,
-        maxFileAge=NEVER_FORGET,
+        maxFileAge=_NEVER_FORGET,
     )
     return _as_raw_files(_with_paths(scan, root), zone)
 

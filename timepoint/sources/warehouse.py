@@ -43,6 +43,13 @@ class Warehouse:
         stored.finish_changes()
         return stored
 
+    def require(self, table: Table) -> DataFrame:
+        """The rows of a table that an earlier job must have written."""
+        stored = self[table]
+        if not stored.exists():
+            raise ValueError(f"{self.root} has no table {table.name} yet")
+        return stored.read()
+
 
 class StoredTable:
     """One table of a warehouse. A table that was never written reads as empty."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint.functions.clock import seconds_between
-from timepoint.sources.folders import NEVER_FORGET
+from timepoint.sources.folders import watch_parquet_folder
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
 
@@ -32,9 +32,7 @@ def replay(
         parts = timed.withColumn("delivery", delivery).drop("moment")
         parts.write.partitionBy("delivery").parquet(waiting.path)
         inbox.make_folder()
-        stream = spark.readStream.load(
-            inbox.path, "parquet", rows.schema, recursiveFileLookup=True, maxFileAge=NEVER_FORGET
-        )
+        stream = watch_parquet_folder(spark, inbox.path, rows.schema)
         for number in range(deliveries):
             part = waiting / f"delivery={number}"
             if part.exists():
