@@ -46,9 +46,9 @@ def stated_rows(folder: str, name: str) -> list[tuple]:
     return rows_of(run_sql(folder, statement(name)))
 
 
-def assert_matches_statement(frame: DataFrame, folder: str, name: str) -> None:
-    """The frame has the columns, types and rows that the SQL statement of that name gives."""
-    actual, expected = frame.toArrow(), run_sql(folder, statement(name))
+def assert_matches_statement(actual: pa.Table, folder: str, name: str) -> None:
+    """A result has the columns, types and rows that the SQL statement of that name gives."""
+    expected = run_sql(folder, statement(name))
     assert actual.column_names == expected.column_names
     assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert_same_rows(actual, rows_of(expected))

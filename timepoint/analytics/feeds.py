@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import DEFAULT_ZONE, HOUR, MINUTE, local_time, seconds_between
+from timepoint.functions.clock import DEFAULT_ZONE, HOUR, MINUTE, local_time, seconds_between, seconds_into
 from timepoint.keys import AGENCY_DAY, EDITION, RUN, VISIT
 from timepoint.operators import realtime
 from timepoint.operators.editions import join_in_force, list_editions
@@ -92,7 +92,7 @@ def suggest_trip_ids(
         .groupBy(*entity)
         .agg(
             F.min_by("stop_sequence", "stop_pos").alias("stop_sequence"),
-            seconds_between("archive_date", first_time).alias("seconds"),
+            seconds_into("archive_date", first_time).alias("seconds"),
         )
     )
     sightings = join_in_force(first_updates, list_editions(stop_times), how="left")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import HOUR, seconds_between
+from timepoint.functions.clock import HOUR, seconds_into
 from timepoint.keys import AGENCY_DAY, ROUTE, RUN, STOP, VISIT
 from timepoint.operators.percentiles import exact_percentiles
 from timepoint.operators.stops import stop_directory, stop_positions
@@ -41,7 +41,7 @@ def daily_punctuality(delays: DataFrame) -> DataFrame:
 
 def delay_by_weekday_hour(delays: DataFrame) -> DataFrame:
     """Delay by weekday (Monday is 1) and scheduled hour; hours past midnight count on from 24."""
-    hour = F.floor(seconds_between("archive_date", "arrival_time") / HOUR).cast("int")
+    hour = F.floor(seconds_into("archive_date", "arrival_time") / HOUR).cast("int")
     slots = delays.withColumns({"weekday_no": F.weekday("archive_date") + 1, "service_hour": hour})
     slot = ["agency", "weekday_no", "service_hour"]
     return _means_and_shares(slots.groupBy(*slot).agg(*tallies()), slot)

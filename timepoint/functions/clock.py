@@ -2,7 +2,8 @@
 
 Times are ``timestamp_ntz``. Several built-in functions, among them ``timestamp_diff`` and
 ``date_trunc``, pass such a value through the session's zone and so move times that fall into its
-daylight-saving gap. The expressions here avoid them.
+daylight-saving gap. The expressions here avoid them. ``unix_timestamp`` reads such a value as it
+stands, and at the cost of a single division.
 """
 
 from __future__ import annotations
@@ -45,18 +46,16 @@ def time_after(start: ColumnOrName, seconds: ColumnOrName) -> Column:
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Signed whole seconds from ``start`` to ``end``. A date stands for its midnight."""
-    return (column(end).cast("timestamp_ntz") - column(start).cast("timestamp_ntz")).cast("long")
+    """Signed whole seconds from one time to another."""
+    return F.unix_timestamp(end) - F.unix_timestamp(start)
+
+
+def seconds_into(day: ColumnOrName, time: ColumnOrName) -> Column:
+    """Signed whole seconds from the start of a day to a time."""
+    return F.unix_timestamp(time) - F.unix_date(day).cast("long") * DAY
 
 
 def local_time(epoch: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
     """What the clocks of ``zone`` showed at so many seconds after the Unix epoch."""
     shifted = F.from_utc_timestamp(F.timestamp_seconds(epoch), zone)
     return time_after(F.lit(_EPOCH_DAY), F.unix_seconds(shifted))
-
-
-def floor_time(time: ColumnOrName, step: int) -> Column:
-    """The start of the ``step``-second slot of its day in which a time falls."""
-    day = column(time).cast("date")
-    elapsed = seconds_between(day, time)
-    return time_after(day, elapsed - elapsed % step)

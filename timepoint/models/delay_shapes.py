@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from timepoint.operators.visits import along_run
@@ -12,6 +13,9 @@ from timepoint.sources.scratch import materialize
 
 QUARTERS = ["q1", "q2", "q3", "q4"]
 
+# The search ends once a step moves at most this share of the trips and of the squared distances.
+_SETTLED = 0.02
+
 
 def quarter_profiles(visits: DataFrame) -> DataFrame:
     """Each trip's mean delay in each quarter of its runs, for runs of at least four visits."""
@@ -27,33 +31,53 @@ def quarter_profiles(visits: DataFrame) -> DataFrame:
     return placed.where("length >= 4").groupBy("agency", "trip_id").agg(*means)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 42) -> DataFrame:
-    """Add a ``cluster_id`` by k-means. No cluster stays empty while one has different profiles."""
+def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+    """Add a ``cluster_id`` by k-means. There are fewer clusters only for want of distinct profiles.
+
+    The search starts from one cluster and splits the loosest until there are enough, so it needs
+    no random start, and a cluster that runs empty is replaced in the same way.
+    """
     profiles = materialize(profiles)
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_id", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*QUARTERS)))
-    kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.5, predictionCol="cluster_id")
-    model = kmeans.fit(points)
-    used = [number for number, size in enumerate(model.summary.clusterSizes) if size]
-    renumbered = F.array_position(F.lit(used), F.col("cluster_id")).cast("int") - 1
-    assigned = model.transform(points).withColumn("cluster_id", renumbered).drop("features")
-    for spare_id in range(len(used), clusters):
-        assigned = _split_off_farthest(assigned, spare_id)
-    return assigned
-
-
-def _split_off_farthest(assigned: DataFrame, spare_id: int) -> DataFrame:
-    """Give a cluster of its own to the profile that lies farthest from the rest of its cluster."""
-    profile = F.array(*QUARTERS)
-    centres = assigned.groupBy("cluster_id").agg(
-        (F.min(profile) != F.max(profile)).alias("mixed"),
-        *(F.avg(quarter).alias(f"mean_{quarter}") for quarter in QUARTERS),
+    previous = centres = [[0.0] * len(QUARTERS)]
+    previous_scatter = math.inf
+    while found := _measure(profiles, centres, previous):
+        scatter = sum(sum(cluster.scatter) for cluster in found)
+        moved = sum(cluster.moved for cluster in found) / sum(cluster.size for cluster in found)
+        settled = moved <= _SETTLED and scatter >= (1 - _SETTLED) * previous_scatter
+        if settled and len(found) == len(previous):
+            break
+        previous, centres = centres, [cluster.mean for cluster in found]
+        previous_scatter = scatter
+        if len(found) < clusters and scatter > 0:
+            centres, previous_scatter = _split_loosest(found), math.inf
+    return profiles.withColumn("cluster_id", _nearest(previous))
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    listed = ", ".join(f"array({', '.join(f'{value!r}D' for value in one)})" for one in centres)
+    squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(QUARTERS))
+    ranked = f"transform(array({listed}), (centre, number) -> struct({squares} AS gap, number AS id))"
+    return F.expr(f"array_min({ranked}).id")
+
+
+def _measure(
+    profiles: DataFrame, centres: list[list[float]], previous: list[list[float]]
+) -> list[Row]:
+    """The non-empty clusters around ``centres``, and how many members ``previous`` put elsewhere."""
+    assigned = profiles.withColumns({"id": _nearest(centres), "previous_id": _nearest(previous)})
+    clusters = assigned.groupBy("id").agg(
+        F.expr("count(*) AS size"),
+        F.expr("count_if(id != previous_id) AS moved"),
+        F.expr(f"array({', '.join(f'avg({name})' for name in QUARTERS)}) AS mean"),
+        F.expr(f"array({', '.join(f'var_pop({name}) * count(*)' for name in QUARTERS)}) AS scatter"),
     )
-    distance = F.expr(" + ".join(f"pow({quarter} - mean_{quarter}, 2)" for quarter in QUARTERS))
-    members = assigned.join(centres.where("mixed"), "cluster_id")
-    (farthest,) = members.agg(F.max_by(profile, F.struct(distance, profile))).first()
-    if farthest is None:
-        return assigned
-    moved = F.when(profile == F.lit(farthest), spare_id).otherwise(F.col("cluster_id"))
-    return materialize(assigned.withColumn("cluster_id", moved))
+    return sorted(clusters.collect())
+
+
+def _split_loosest(found: list[Row]) -> list[list[float]]:
+    """The clusters' means, with two close twins for the loosest, set apart along its widest axis."""
+    *others, loosest = sorted(found, key=lambda cluster: sum(cluster.scatter))
+    nudge = np.zeros(len(QUARTERS))
+    nudge[np.argmax(loosest.scatter)] = math.sqrt(max(loosest.scatter) / loosest.size) / 100
+    twins = [(loosest.mean + sign * nudge).tolist() for sign in (-1, 1)]
+    return [*(cluster.mean for cluster in others), *twins]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import seconds_between
+from timepoint.functions.clock import seconds_into
 from timepoint.keys import RUN, TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.delays import MATCH_KEYS
@@ -28,7 +28,7 @@ def late_alerts(
     limit: int = DELAY_LIMIT,
 ) -> DataFrame:
     """Each run's first prediction that is late, but not so late as to be a fault of the feed."""
-    predicted_seconds = seconds_between("archive_date", "predicted_time")
+    predicted_seconds = seconds_into("archive_date", "predicted_time")
     alert = ["stop_sequence", "polled_at", "predicted_delay"]
     return (
         join_in_force(predictions.withColumn("seconds", predicted_seconds), schedule, MATCH_KEYS)

@@ -16,25 +16,40 @@ Cleaning is meant to be applied once: a second pass would find, and strip, new t
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from timepoint import tables
 from timepoint.functions.clock import HOUR
+from timepoint.operators.delays import dated_schedule, known_delays
 
 DELAY_LIMIT = HOUR
 
 
 def clean_delays(delays: DataFrame, limit: int = DELAY_LIMIT) -> DataFrame:
     """The rows that no rule removes."""
-    survives = " AND ".join(f"NOT ({condition})" for condition in _rules(limit).values())
-    return _with_terminal(delays).where(survives).selectExpr(*delays.columns)
+    return _survivors(_with_terminal(delays, delays), limit).selectExpr(*delays.columns)
+
+
+def derive_clean_delays(
+    arrivals: DataFrame, stop_times: DataFrame, as_of: date | None, limit: int = DELAY_LIMIT
+) -> DataFrame:
+    """The cleaned delays straight from the arrivals, where no delay table is stored.
+
+    The terminals are joined to the timetable, which saves shuffling the delays to meet them.
+    """
+    schedule = dated_schedule(stop_times)
+    schedule = _with_terminal(schedule, known_delays(arrivals, schedule, as_of))
+    return tables.DELAYS.conform(_survivors(known_delays(arrivals, schedule, as_of), limit))
 
 
 def cleaning_funnel(delays: DataFrame, limit: int = DELAY_LIMIT) -> DataFrame:
     """Per agency, the rows before and after cleaning and how many each rule removes first."""
     rules = _rules(limit)
     cases = " ".join(f"WHEN {condition} THEN '{rule}'" for rule, condition in rules.items())
-    judged = _with_terminal(delays).withColumn("removed_by", F.expr(f"CASE {cases} END"))
+    judged = _with_terminal(delays, delays).withColumn("removed_by", F.expr(f"CASE {cases} END"))
     return judged.groupBy("agency").agg(
         F.count("*").alias("rows_before"),
         *(F.count_if(F.col("removed_by") == rule).alias(rule) for rule in rules),
@@ -52,7 +67,11 @@ def _rules(limit: int) -> dict[str, str]:
     }
 
 
-def _with_terminal(delays: DataFrame) -> DataFrame:
+def _survivors(rows: DataFrame, limit: int) -> DataFrame:
+    return rows.where(" AND ".join(f"NOT ({condition})" for condition in _rules(limit).values()))
+
+
+def _with_terminal(rows: DataFrame, delays: DataFrame) -> DataFrame:
     """An aggregate and a join, where a window would sort a trip's whole history in one task."""
     trip = ["agency", "trip_id"]
     terminals = (
@@ -60,4 +79,4 @@ def _with_terminal(delays: DataFrame) -> DataFrame:
         .groupBy(*trip)
         .agg(F.max("stop_sequence").alias("terminal_sequence"))
     )
-    return delays.join(terminals, trip, "left")
+    return rows.join(terminals, trip, "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint import tables
-from timepoint.functions.clock import seconds_between, time_after
+from timepoint.functions.clock import seconds_into, time_after
 from timepoint.keys import TRIP
 from timepoint.operators.editions import join_in_force, list_editions, with_end_date, within_days
 
@@ -16,21 +16,32 @@ from timepoint.operators.editions import join_in_force, list_editions, with_end_
 MATCH_KEYS = ["agency", "trip_id", "stop_sequence"]
 
 
+def dated_schedule(stop_times: DataFrame) -> DataFrame:
+    """What delays need of each timetable row, with its edition's period."""
+    rows = stop_times.selectExpr(*TRIP, "stop_sequence", "stop_id", "arrival_time planned_seconds")
+    return with_end_date(rows, stop_times)
+
+
 def stop_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None) -> DataFrame:
     """One row per arrival and matching row of the edition in force; repeats multiply.
 
     An arrival that matches nothing stays, with a null stop, scheduled time and delay. Days without
     an edition are left out, as are days from ``as_of`` on, which may still be incomplete.
     """
-    matched = _match(within_days(arrivals, end=as_of), stop_times, "left").drop("start_date")
+    observed = within_days(arrivals, end=as_of)
+    matched = join_in_force(observed, dated_schedule(stop_times), MATCH_KEYS, "left")
     # This join comes second so that Spark has measured the editions before it plans a shuffle.
-    return _with_delay(join_in_force(matched, list_editions(stop_times)))
+    governed = join_in_force(matched.drop("start_date"), list_editions(stop_times))
+    return _with_delay(governed).selectExpr(*tables.DELAYS.columns)
 
 
-def known_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None) -> DataFrame:
-    """The rows of :func:`stop_delays` that have a delay, for one join less."""
-    matched = _match(within_days(arrivals, end=as_of), stop_times, "inner")
-    return _with_delay(matched.where("planned_seconds IS NOT NULL"))
+def known_delays(arrivals: DataFrame, schedule: DataFrame, as_of: date | None) -> DataFrame:
+    """The rows of :func:`stop_delays` that have a delay, for one join less.
+
+    ``schedule`` is a :func:`dated_schedule`, and all its columns come along.
+    """
+    timed = schedule.where("planned_seconds IS NOT NULL")
+    return _with_delay(join_in_force(within_days(arrivals, end=as_of), timed, MATCH_KEYS))
 
 
 def count_null_delays(delays: DataFrame) -> int:
@@ -49,16 +60,11 @@ def delays_of_trips(delays: DataFrame, trips: DataFrame) -> DataFrame:
     return delays.join(trips, ["agency", "trip_id"], "left_semi").select(*delays.columns)
 
 
-def _match(arrivals: DataFrame, stop_times: DataFrame, how: str) -> DataFrame:
-    schedule = stop_times.selectExpr(
-        *TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds"
-    )
-    return join_in_force(arrivals, with_end_date(schedule, stop_times), MATCH_KEYS, how)
-
-
 def _with_delay(matched: DataFrame) -> DataFrame:
-    return (
-        matched.withColumn("arrival_time", time_after("archive_date", "planned_seconds"))
-        .withColumn("delay", seconds_between("arrival_time", "actual_arrival_time"))
-        .selectExpr(*tables.DELAYS.columns)
+    actual_seconds = seconds_into("archive_date", "actual_arrival_time")
+    return matched.withColumns(
+        {
+            "arrival_time": time_after("archive_date", "planned_seconds"),
+            "delay": actual_seconds - F.col("planned_seconds"),
+        }
     )

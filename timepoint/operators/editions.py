@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from timepoint.keys import EDITION
 
 
+def covers(day: str = "archive_date") -> str:
+    """The SQL condition that an edition's period holds a day."""
+    return f"{day} >= start_date AND (end_date IS NULL OR {day} < end_date)"
+
+
 def list_editions(timetable: DataFrame) -> DataFrame:
     """Each edition with its ``previous_start_date`` and its ``end_date``, where the next starts.
 
@@ -39,11 +44,7 @@ def join_in_force(
     on keys fine enough to spread even the largest agency over the whole cluster.
     """
     renamed = {key: f"dated_{key}" for key in keys}
-    terms = [
-        *(f"{key} = {other}" for key, other in renamed.items()),
-        "archive_date >= start_date",
-        "(end_date IS NULL OR archive_date < end_date)",
-    ]
+    terms = [*(f"{key} = {other}" for key, other in renamed.items()), covers()]
     joined = observed.join(dated.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined.drop(*renamed.values(), "end_date")
 

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import seconds_between
+from timepoint.functions.clock import seconds_into
 from timepoint.keys import EDITION, RUN, TRIP, VISIT
 from timepoint.operators.copies import count_copies, pair_with_next, spell_out
 from timepoint.operators.delays import MATCH_KEYS
@@ -62,7 +62,7 @@ def counted_section_delays(
         *VISIT,
         "start_date",
         "stop_id",
-        seconds_between("archive_date", "actual_arrival_time").alias("actual_seconds"),
+        seconds_into("archive_date", "actual_arrival_time").alias("actual_seconds"),
         F.expr("copies * listed AS copies"),
     )
     pairs = pair_with_next(

@@ -20,11 +20,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import seconds_between, time_after
+from timepoint.functions.clock import seconds_into, time_after
 from timepoint.keys import RUN, TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.delays import MATCH_KEYS
-from timepoint.operators.editions import join_in_force, with_end_date, within_days
+from timepoint.operators.editions import covers, with_end_date, within_days
 from timepoint.operators.ordering import first_per, nulls_last
 
 # A vehicle is on time from one minute early to five minutes late, both included.
@@ -78,19 +78,28 @@ def observed_visits(
 
     A planned visit wins exactly if it is within the limit and its rival is too early, so the join
     yields at most one row per arrival and nothing has to be ranked afterwards.
+
+    The arrivals at one stop of a trip travel as a set, which has one element a day at most. That
+    drops copies before any shuffle, lets the same shuffle serve the join, and makes it cheap to
+    leave the result partitioned by trip, so that work on runs and trips needs no further shuffle.
     """
-    observed = (
+    sightings = (
         within_days(arrivals, end=as_of)
-        .distinct()
-        .withColumn("actual_seconds", seconds_between("archive_date", "actual_arrival_time"))
+        .groupBy(*MATCH_KEYS)
+        .agg(F.collect_set(F.struct("archive_date", "actual_arrival_time")).alias("sightings"))
     )
+    in_force = F.expr(f"filter(sightings, sighting -> {covers('sighting.archive_date')})")
     return (
-        join_in_force(observed, planned, MATCH_KEYS)
+        sightings.join(planned, MATCH_KEYS)
+        .withColumn("sightings", in_force)
+        .repartition("agency", "trip_id")
+        .select("*", F.inline_outer("sightings"))
+        .withColumn("actual_seconds", seconds_into("archive_date", "actual_arrival_time"))
         .withColumn("delay", F.expr("actual_seconds - planned_seconds"))
         .where(f"abs(delay) <= {limit}")
         .where(f"rival_seconds IS NULL OR actual_seconds - rival_seconds > {limit}")
         .withColumn("arrival_time", time_after("archive_date", "planned_seconds"))
-        .drop("rival_seconds")
+        .drop("sightings", "rival_seconds", "end_date")
     )
 
 
@@ -109,12 +118,14 @@ def summarise_runs(visits: DataFrame) -> DataFrame:
     """One row per run of visits with routes: how it began and ended, and where it was worst."""
     measures = [
         "count(*) AS visits",
-        "min_by(arrival_time, stop_sequence) AS first_time",
-        "max_by(arrival_time, stop_sequence) AS last_time",
+        "min_by(planned_seconds, stop_sequence) AS first_time",
+        "max_by(planned_seconds, stop_sequence) AS last_time",
         "min_by(delay, stop_sequence) AS first_delay",
         "max_by(delay, stop_sequence) AS last_delay",
         "max(delay) AS max_delay",
         "min_by(stop_id, struct(-delay, stop_sequence)) AS worst_stop_id",
         "avg(delay) AS mean_delay",
     ]
-    return visits.groupBy(*RUN, "route_id", "block_id").agg(*map(F.expr, measures))
+    runs = visits.groupBy(*RUN, "route_id", "block_id").agg(*map(F.expr, measures))
+    times = {name: time_after("archive_date", name) for name in ("first_time", "last_time")}
+    return runs.withColumns(times)

@@ -13,7 +13,7 @@ from timepoint.sources.dataset import Dataset
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.warehouse import Warehouse
-from timepoint.tables import Table
+from timepoint.tables import DELAYS, Table
 
 # The first day that the stored history doesn't cover completely, and the same for the raw files.
 AS_OF = date(2024, 3, 28)
@@ -36,10 +36,11 @@ class Study(Dataset):
         return delays.stop_delays(self.arrivals, self.stop_times, self.as_of)
 
     def known_delays(self) -> DataFrame:
-        return delays.known_delays(self.arrivals, self.stop_times, self.as_of)
+        schedule = delays.dated_schedule(self.stop_times)
+        return DELAYS.conform(delays.known_delays(self.arrivals, schedule, self.as_of))
 
     def clean_delays(self) -> DataFrame:
-        return cleaning.clean_delays(self.known_delays())
+        return cleaning.derive_clean_delays(self.arrivals, self.stop_times, self.as_of)
 
     def planned_visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
         planned = visits.planned_visits(self.stop_times)

@@ -1,7 +1,7 @@
 """Tables in a SQL database, reached over JDBC.
 
-Local times cross the connection as text and are converted inside the database, because JDBC would
-pass them through the time zone of whichever machine happens to hold the connection.
+Local times cross the connection as text, to the whole second, and are converted inside the
+database. JDBC would pass them through the zone of whichever machine holds the connection.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
 
 _JDBC_TIMESTAMP = 93
-_TIME_AS_TEXT = "CHAR(29)"
 _UPLOAD_ATTEMPTS = 3
 
 
@@ -158,11 +157,18 @@ class _SqlColumn:
 
     @property
     def outgoing(self) -> str:
-        return f"CAST({self.quoted} AS {_TIME_AS_TEXT})" if self.is_time else self.quoted
+        if not self.is_time:
+            return self.quoted
+        # Derby would spell out a whole timestamp by way of its own machine's zone.
+        day = f"CAST(CAST({self.quoted} AS DATE) AS CHAR(10))"
+        clock = f"CAST(CAST({self.quoted} AS TIME) AS CHAR(8))"
+        return f"{{fn CONCAT({day}, {{fn CONCAT('T', {clock})}})}}"
 
     @property
     def incoming(self) -> str:
-        return f"CAST({self.outgoing} AS {self.type_name})" if self.is_time else self.quoted
+        if not self.is_time:
+            return self.quoted
+        return f"CAST(CAST({self.quoted} AS CHAR(19)) AS {self.type_name})"
 
 
 def _describe(connection: Any, source: str) -> list[_SqlColumn]:

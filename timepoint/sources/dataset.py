@@ -63,6 +63,6 @@ def spread(files: DataFrame) -> DataFrame:
     Parsing a file costs far more than reading it. Large inputs have splits enough and don't move.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() * 2 > cores:
+    if files.rdd.getNumPartitions() > cores:
         return files
     return files.repartition(cores, "file_path")

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from timepoint.functions.clock import seconds_between
 from timepoint.sources.folders import watch_parquet_folder
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
@@ -24,7 +22,7 @@ def replay(
     called after each delivery, so every part but the first resumes from the query's checkpoint.
     """
     spark = rows.sparkSession
-    timed = rows.withColumn("moment", seconds_between(F.lit(date(1970, 1, 1)), time))
+    timed = rows.withColumn("moment", F.unix_timestamp(time))
     cuts = timed.approxQuantile("moment", [n / deliveries for n in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("moment") > cut).cast("int") for cut in cuts), F.lit(0))
     with Scratch(spark) as scratch:
