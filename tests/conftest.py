@@ -17,6 +17,15 @@ from timepoint.sources.warehouse import Warehouse
 FOREIGN_ZONE = "America/New_York"
 
 
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items):
+    items.sort(key=_reads_results)
+
+
+def _reads_results(item):
+    return hasattr(item, "callspec") and "tables" in item.callspec.params
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -26,6 +35,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": f"-Duser.timezone={FOREIGN_ZONE} {quick_start}",
             "spark.driver.memory": "6g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.session.timeZone": FOREIGN_ZONE,
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.enabled": "false",
@@ -46,10 +56,19 @@ def folders(tmp_path_factory):
     return {"small": f"{root}/sf0.001", "medium": f"{root}/sf0.01", "odd": str(odd)}
 
 
-@pytest.fixture(scope="session")
-def results(spark, folders):
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark, folders):
+    """Starts the queries that the selected tests read, to run in the background meanwhile.
+
+    Such a test has the parameter ``tables``. It reads the query that its parameter ``name`` gives,
+    or else some of its module's ``QUERIES``.
+    """
     with ThreadPoolExecutor(4) as pool:
-        yield Results(spark, folders, pool)
+        computed = Results(spark, folders, pool)
+        for item in filter(_reads_results, request.session.items):
+            given = item.callspec.params
+            computed.start([given["name"]] if "name" in given else item.module.QUERIES, given["tables"])
+        yield computed
         pool.shutdown(cancel_futures=True)
 
 

@@ -8,11 +8,11 @@ import pytest
 from tests.support import by_hand
 from tests.support.builders import write_table
 from tests.support.compare import assert_same_rows, rows_of, run_sql, stated_rows
-from timepoint import tables
 from timepoint.plans.statements import statement
 from timepoint.plans.study import AS_OF, FILES_AS_OF
 from timepoint.sources.archives import unpack_archives
 from timepoint.sources.dataset import Dataset
+from timepoint.tables import ARRIVALS, STOP_TIMES
 
 QUERIES = [
     "refresh_delays",
@@ -37,15 +37,19 @@ class Case:
 
 
 @pytest.fixture(scope="module", params=["odd", "small"])
-def case(request, results, folders):
-    results.start(QUERIES, request.param)
-    return Case(results, folders[request.param], request.param)
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def case(results, folders, tables):
+    return Case(results, folders[tables], tables)
 
 
 def stated_over(folder, name, arrivals, stop_times):
     """The rows of a SQL statement over other tables and with the later cut-off."""
-    write_table(folder, tables.ARRIVALS, arrivals)
-    write_table(folder, tables.STOP_TIMES, stop_times)
+    write_table(folder, ARRIVALS, arrivals)
+    write_table(folder, STOP_TIMES, stop_times)
     return rows_of(run_sql(folder, statement(name).replace(str(AS_OF), str(FILES_AS_OF))))
 
 

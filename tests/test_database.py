@@ -32,7 +32,7 @@ def test_values_make_the_round_trip_unchanged(spark, database):
 
 def test_the_database_itself_sees_the_local_times(spark, database):
     database.replace(frame(spark, DELAYS, ROWS), "timed")
-    found = database.query(f"""SELECT "delay" FROM timed WHERE "arrival_time" = '{SKIPPED}'""")
+    found = database.query('SELECT "delay" FROM timed WHERE HOUR("arrival_time") = 2')
     assert_same_rows(found, [(-5,), (-5,)])
 
 
@@ -45,17 +45,17 @@ def test_replacing_and_appending(spark, database):
     assert database.query(leftovers).isEmpty()
 
 
-def test_a_task_that_commits_twice_doubles_no_rows(spark, database, monkeypatch):
-    make_writer, doubled = Database._writer, []
+def test_a_task_that_commits_twice_doubles_no_rows(spark, database):
+    doubled = []
 
-    def doubling_once(self, rows, table):
-        if not doubled and not rows.isEmpty():
-            doubled.append(table)
-            rows = rows.union(rows)
-        return make_writer(self, rows, table)
+    class DoublingOnce(Database):
+        def _writer(self, rows, table):
+            if not doubled and not rows.isEmpty():
+                doubled.append(table)
+                rows = rows.union(rows)
+            return super()._writer(rows, table)
 
-    monkeypatch.setattr(Database, "_writer", doubling_once)
-    database.replace(frame(spark, DELAYS, ROWS), "retried")
+    DoublingOnce(spark, database.url, connections=1).replace(frame(spark, DELAYS, ROWS), "retried")
     assert doubled
     assert_same_rows(database.read("retried"), ROWS)
 

@@ -9,13 +9,13 @@ import pytest
 from tests.support import builders
 from tests.support.builders import at, data_files, entity, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint import cli, tables
 from timepoint.jobs import arrivals, delays, timetables
 from timepoint.jobs.refresh import refresh_delays
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.operators.delays import stop_delays
 from timepoint.sources.database import Database
-from timepoint.sources.warehouse import StoredTable
 
 MON, TUE, WED, THU, FRI = (date(2024, 4, day) for day in range(1, 6))
 STOPS = ["S0", "HUB_1", "S2", "S3"]
@@ -82,20 +82,14 @@ def test_a_damaged_day_is_reported_and_tried_again(spark, warehouse):
     assert warehouse[tables.ARCHIVE_QUARANTINE].read().isEmpty()
 
 
-def test_a_load_stopped_between_two_agencies_does_not_leave_the_day_half_loaded(
-    spark, warehouse, monkeypatch
-):
-    archives = frame(spark, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
-    write = StoredTable._write
-
-    def stop_halfway(self, rows, scope, path=None):
-        write(self, rows.where("agency = 'A'"), scope, path)
-        if "actual_arrival_time" in rows.columns:
-            raise KeyboardInterrupt
+def test_a_load_stopped_between_two_agencies_does_not_leave_the_day_half_loaded(spark, warehouse):
+    def only_one_agency(write, rows, scope):
+        write(rows.where("agency = 'A'"), scope)
 
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_write", stop_halfway)
-        arrivals.load_arrivals(archives, warehouse, "append")
+    archives = frame(spark, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
+    stopping = StoppingWarehouse(warehouse, tables.ARRIVALS, "_write", only_one_agency)
+    with pytest.raises(Stopped):
+        arrivals.load_arrivals(archives, stopping, "append")
     arrivals.load_arrivals(archives, warehouse, "append")
     assert_same_rows(warehouse[tables.ARRIVALS].read(), run_of("A", MON) + run_of("B", MON))
 

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tests.support import by_hand
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of, stated_rows
+from timepoint.functions.clock import time_after
 from timepoint.models.day_profiles import cluster_curves
 from timepoint.models.delay_shapes import cluster_profiles
 from timepoint.models.downstream_delay import predict_final_delay
 from timepoint.models.route_forecast import forecast_route_delay
 from timepoint.models.runs import predict_late_runs
-from timepoint.operators.visits import summarise_runs
+from timepoint.operators.visits import observed_visits, summarise_runs
 from timepoint.plans.study import HELD_OUT_FROM, Study
 from timepoint.sources.scratch import materialize
+from timepoint.tables import ARRIVALS
 
 QUERIES = [
     "predict_downstream_delay",
@@ -39,9 +41,13 @@ class Case:
 
 
 @pytest.fixture(scope="module", params=["odd", "small", "medium"])
-def case(request, results, folders):
-    results.start(QUERIES, request.param)
-    return Case(results, folders[request.param], request.param)
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def case(results, folders, tables):
+    return Case(results, folders[tables], tables)
 
 
 def test_final_delay(case):
@@ -80,18 +86,23 @@ def test_route_forecast(case):
     assert error < fmean(abs(latest[row[:2]] - row[3]) for row in expected)
 
 
-def test_predictions_ignore_what_happened_later(spark, results, folders):
-    later = F.expr(f"IF(archive_date >= '{HELD_OUT_FROM}' AND stop_sequence > 2, 777, 0)")
-    visits = Study(spark, folders["odd"]).visits(routes=True)
-    altered = materialize(visits.withColumns({n: F.col(n) + later for n in ("delay", "actual_seconds")}))
-    planned = Study(spark, folders["odd"]).planned_visits()
+@pytest.mark.parametrize("tables", ["odd"], indirect=True)
+def test_predictions_ignore_what_happened_later(spark, results, folders, tables):
+    study = Study(spark, folders[tables])
+    planned, visits = study.planned_visits(routes=True), study.visits()
+    # Moving an arrival up to an hour after its scheduled time keeps it matched to the same row.
+    later = F.expr(f"archive_date >= '{HELD_OUT_FROM}' AND stop_sequence > 2")
+    moved = F.when(later, time_after("arrival_time", F.lit(3600))).otherwise(F.col("actual_arrival_time"))
+    arrivals = materialize(ARRIVALS.conform(visits.withColumn("actual_arrival_time", moved)))
+    altered = observed_visits(arrivals, planned, None)
 
     def assert_unchanged(evaluation, query, label, kept=lambda row: True):
-        before = filter(kept, rows_of(results.get(query, "odd").drop_columns(label)))
+        original = results.get(query, tables)
+        before = filter(kept, rows_of(original.drop_columns(label)))
         assert sorted(filter(kept, rows_of(evaluation.predictions.drop(label)))) == sorted(before)
-        assert evaluation.model_error > 0 and evaluation.baseline_error > 0
+        assert sorted(rows_of(evaluation.predictions)) != sorted(rows_of(original))
 
-    final = predict_final_delay(altered, planned, HELD_OUT_FROM)
+    final = predict_final_delay(arrivals, planned, HELD_OUT_FROM)
     assert_unchanged(final, "predict_downstream_delay", "final_delay", lambda row: row[3] <= 2)
     risk = predict_late_runs(summarise_runs(altered), HELD_OUT_FROM)
     assert_unchanged(risk, "predict_late_runs", "ended_late")
@@ -100,7 +111,7 @@ def test_predictions_ignore_what_happened_later(spark, results, folders):
 
 def test_without_training_days_the_delay_is_predicted_to_stay(spark, folders):
     study = Study(spark, folders["odd"])
-    evaluation = predict_final_delay(study.visits(), study.planned_visits(), date(2000, 1, 1))
+    evaluation = predict_final_delay(study.arrivals, study.planned_visits(), date(2000, 1, 1))
     assert evaluation.model_error == pytest.approx(evaluation.baseline_error)
 
 

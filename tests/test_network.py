@@ -34,9 +34,13 @@ class Case:
 
 
 @pytest.fixture(scope="module", params=["odd", "medium"])
-def case(request, results, folders):
-    results.start(QUERIES, request.param)
-    return Case(results, folders[request.param], request.param)
+def tables(request):
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def case(results, folders, tables):
+    return Case(results, folders[tables], tables)
 
 
 def test_fastest_times_from_hub(case):

@@ -33,12 +33,12 @@ def test_numbering_by_blocks_equals_numbering_the_whole_group(spark):
     rows = frame(spark, "key string, value long", skewed_rows())
     blocks = rows.withColumn("block", F.floor(F.col("value") / 7))
     expected = [
-        (key, value, number, len(values))
+        (key, value, number)
         for (key,), values in grouped(skewed_rows(), 1).items()
         for number, (value,) in enumerate(sorted(values))
     ]
     numbered = number_in_order(blocks, ["key"], "block", ["value"], "number")
-    assert_same_rows(numbered.select("key", "value", "number", "group_size"), expected)
+    assert_same_rows(numbered.select("key", "value", "number"), expected)
 
 
 def test_pairing_counted_rows_equals_pairing_all_their_copies(spark):

@@ -8,18 +8,17 @@ import pytest
 from tests.support.builders import at, frame, seconds
 from tests.support.by_hand import grouped
 from tests.support.compare import rows_of, run_sql, stated_rows
-from timepoint import tables
 from timepoint.models.retiming import LEAST_LAYOVER, on_time_shares, propose_timetable
 from timepoint.operators.visits import observed_visits, planned_visits
 from timepoint.plans.study import AS_OF, HELD_OUT_FROM
 from timepoint.sources.scratch import materialize
+from timepoint.tables import ARRIVALS, STOP_TIMES, STOPS, TRIPS
 
+QUERIES = ["propose_retimed_timetable"]
 OLD, NEW = date(2024, 3, 1), date(2024, 4, 1)
 
 
-def test_holds_travel_through_vehicles_and_connections(spark, results):
-    results.start(["propose_retimed_timetable"], "odd")
-    results.start(["propose_retimed_timetable"], "medium")
+def test_holds_travel_through_vehicles_and_connections(spark):
     # Trip, route and vehicle block, with each call's stop, time and usual delay.
     timetable = {
         ("slow", "R1", "B1"): [("a", "08:00", 0), ("b", "08:10", 280), ("hub", "08:20", 560)],
@@ -32,17 +31,17 @@ def test_holds_travel_through_vehicles_and_connections(spark, results):
     days = [date(2024, 3, day) for day in range(1, 31)]
     stop_times = frame(
         spark,
-        tables.STOP_TIMES,
+        STOP_TIMES,
         [("A", OLD, trip, n, stop, seconds(t), seconds(t) + 10) for trip, n, stop, t, _ in calls],
     )
     arrivals = frame(
         spark,
-        tables.ARRIVALS,
+        ARRIVALS,
         [("A", d, trip, n, at(d, seconds(t) + late)) for d in days for trip, n, _, t, late in calls],
     )
-    trips = frame(spark, tables.TRIPS, [("A", OLD, t, r, 0, "daily", b) for t, r, b in timetable])
+    trips = frame(spark, TRIPS, [("A", OLD, t, r, 0, "daily", b) for t, r, b in timetable])
     visits = materialize(observed_visits(arrivals, planned_visits(stop_times), NEW))
-    proposal = materialize(propose_timetable(visits, stop_times, trips, frame(spark, tables.STOPS, []), NEW))
+    proposal = materialize(propose_timetable(visits, stop_times, trips, frame(spark, STOPS, []), NEW))
 
     times = {row[2:4]: row[5] for row in rows_of(proposal)}
     assert times["slow", 0] == seconds("08:00") and times["slow", 2] >= seconds("08:20") + 260
@@ -69,12 +68,14 @@ def test_the_proposal_has_each_call_once_and_in_order(results, folders, tables):
         assert times == sorted(times)
 
 
-def test_held_out_days_are_more_punctual_under_the_proposal(results, folders):
-    proposal = rows_of(results.get("propose_retimed_timetable", "medium"))
+@pytest.mark.parametrize("tables", ["medium"])
+def test_held_out_days_are_more_punctual_under_the_proposal(results, folders, tables):
+    proposal = rows_of(results.get("propose_retimed_timetable", tables))
+    visits = stated_rows(folders[tables], "visit_facts")
     times = {(row[0], row[8], *row[2:4]): row[5] for row in proposal}
     delays = [
         (delay, (actual - at(day, times[agency, edition, trip, n])).total_seconds())
-        for agency, day, trip, n, _, _, actual, delay, edition in stated_rows(folders["medium"], "visit_facts")
+        for agency, day, trip, n, _, _, actual, delay, edition in visits
         if day >= HELD_OUT_FROM and (agency, edition, trip, n) in times
     ]
     before, after = (fmean(-60 <= delay <= 300 for delay in own) for own in zip(*delays))

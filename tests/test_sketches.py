@@ -15,8 +15,7 @@ QUERIES = ["approx_delay_quantiles", "approx_feed_coverage", "frequent_slow_sect
 
 
 @pytest.fixture(scope="module", params=["odd", "medium"])
-def tables(request, results):
-    results.start(QUERIES, request.param)
+def tables(request):
     return request.param
 
 

@@ -1,5 +1,6 @@
 """Late files, repeats, failures and restarts in the streams."""
 
+from contextlib import contextmanager
 from datetime import date
 
 import pytest
@@ -8,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import builders
 from tests.support.builders import at, data_files, entity, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows
+from tests.support.failures import StoppingWarehouse
 from timepoint import tables
-from timepoint.sources.warehouse import StoredTable
 from timepoint.streaming.runner import start_named_stream
 from timepoint.streaming.tracking import quarantine_log
 
@@ -23,9 +24,21 @@ class Feeder:
     def __init__(self, warehouse, folder):
         self._warehouse, self._folder, self._deliveries = warehouse, folder, 0
 
+    @contextmanager
+    def stopping_after_change_to(self, table):
+        """The stream dies when it has changed the table but not yet committed the batch."""
+
+        def complete(change, *arguments, **options):
+            change(*arguments, **options)
+
+        sound = self._warehouse
+        self._warehouse = StoppingWarehouse(sound, table, "replace_partitions", complete)
+        with pytest.raises(StreamingQueryException, match="Stopped"):
+            yield
+        self._warehouse = sound
+
     def catch_up(self, stream):
-        warehouse = self._warehouse
-        start_named_stream(warehouse.spark, stream, str(self._folder), warehouse.root).awaitTermination()
+        start_named_stream(stream, str(self._folder), self._warehouse).awaitTermination()
 
     def files(self, stream, *files):
         builders.write_files(self._folder, files)
@@ -55,18 +68,6 @@ def poll(number, *predictions, agency="A", feed="TripUpdate"):
     return snapshot_path(agency, MON, number, feed), text
 
 
-def fail_once_after_storing(monkeypatch):
-    store = StoredTable.replace_partitions
-
-    def store_and_fail(self, *arguments, **options):
-        store(self, *arguments, **options)
-        monkeypatch.undo()
-        raise RuntimeError("stopped before the batch was committed")
-
-    monkeypatch.setattr(StoredTable, "replace_partitions", store_and_fail)
-    return pytest.raises(StreamingQueryException)
-
-
 def test_a_late_snapshot_can_withdraw_rows_of_a_trip_it_does_not_mention(feeder, warehouse):
     other = poll(1, late(1, 5), agency="B")
     feeder.files("trips", poll(1, late(1, 10)), poll(3, late(1, 30), late(2, 30)), other)
@@ -90,10 +91,10 @@ def test_an_alert_outlasts_a_recovery_but_not_a_late_gap(feeder, warehouse):
     assert alerts.read().isEmpty()
 
 
-def test_a_batch_that_runs_again_neither_loses_nor_doubles_rows(feeder, warehouse, monkeypatch):
+def test_a_batch_that_runs_again_neither_loses_nor_doubles_rows(feeder, warehouse):
     # A made-up truncated file, and an entity without a trip id.
     faulty = [(snapshot_path("A", MON, 2), "{"), (snapshot_path("A", MON, 9), snapshot(entity(None)))]
-    with fail_once_after_storing(monkeypatch):
+    with feeder.stopping_after_change_to(tables.LIVE_DELAYS):
         feeder.files("delays", poll(1, late(1, 10), late(2, 10)), *faulty)
     feeder.files("delays", poll(3, late(2, 20)))
 
@@ -115,8 +116,8 @@ def test_archives_of_one_day_count_together_across_batches(feeder, warehouse):
     assert_same_rows(quarantined.select("archive_path", "reason"), [(damaged[0], "damaged_archive")])
 
 
-def test_a_visit_counts_once_across_batches_and_failures(feeder, warehouse, monkeypatch):
-    with fail_once_after_storing(monkeypatch):
+def test_a_visit_counts_once_across_batches_and_failures(feeder, warehouse):
+    with feeder.stopping_after_change_to(tables.PUNCTUALITY_WINDOWS):
         feeder.arrivals("punctuality", 3, 3)
     feeder.arrivals("punctuality", 3, 4)
     starts = ["23:00", "23:15", "23:30", "23:45", "24:00", "24:15"]

@@ -2,13 +2,14 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
 from tests.support.builders import at, data_files, frame
 from tests.support.compare import assert_same_rows
+from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint.sources import scratch
-from timepoint.sources.warehouse import StoredTable
 from timepoint.tables import ARRIVALS, STOP_TIMES
 
 MON, TUE, WED = (date(2024, 4, day) for day in (1, 2, 3))
@@ -49,18 +50,13 @@ def test_groups_are_replaced_or_emptied_and_other_days_stay_untouched(spark, war
     assert not data_files(Path(warehouse.root, "changes"))
 
 
-def test_a_change_stopped_while_overwriting_is_finished_by_the_next_reader(
-    warehouse, arrivals, monkeypatch
-):
-    overwrite = StoredTable._write
+def test_a_change_stopped_while_overwriting_is_finished_by_the_next_reader(warehouse, arrivals):
+    def only_wipe(write, rows, scope):
+        write(rows.limit(0), scope)
 
-    def wipe_and_stop(self, rows, scope, path=None):
-        overwrite(self, rows.limit(0), "static")
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredTable, "_write", wipe_and_stop)
-        arrivals.rewrite(arrivals.read().where("agency = 'A'"), stamp=7)
+    stopping = StoppingWarehouse(warehouse, ARRIVALS, "_write", only_wipe)
+    with pytest.raises(Stopped):
+        stopping[ARRIVALS].rewrite(arrivals.read().where("agency = 'A'"), stamp=7)
 
     assert arrivals.read().isEmpty()
     assert_same_rows(warehouse[ARRIVALS].read(), [row for row in STORED if row[0] == "A"])
@@ -94,9 +90,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not Path(space.path).exists() and Path(space.path).parent.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.unset")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(scratch, "is_local", lambda _: False)
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors can reach"):
-        scratch.shared_folder(spark)
+        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

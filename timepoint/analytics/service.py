@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, MINUTE, seconds_between
-from timepoint.keys import AGENCY_DAY, ROUTE, RUN
+from timepoint.keys import AGENCY_DAY, EDITION, ROUTE, RUN
 from timepoint.operators.visits import along_run
 
 # A connection leaves a passenger at least two minutes to change and at most thirty to wait.
@@ -66,11 +66,20 @@ def headway_regularity(visits: DataFrame, bunched_within: int = 2 * MINUTE) -> D
     )
 
 
+def with_interchanges(planned: DataFrame) -> DataFrame:
+    """Mark as ``interchange`` the planned visits to a station that several routes serve."""
+    station = [*EDITION, "station_id"]
+    served = planned.select(*station, "route_id").distinct()
+    marks = served.groupBy(*station).agg(F.expr("count(route_id) > 1 AS interchange"))
+    return planned.join(marks.where("interchange"), station, "left")
+
+
 def planned_connections(calls: DataFrame, day: Sequence[str], carried: Sequence[str]) -> DataFrame:
     """Pair each arriving ``feeder`` with its ``onward`` call: the first of another route to follow.
 
-    ``calls`` has the ``day`` columns, ``trip_id``, ``stop_sequence``, ``route_id``, ``station_id``
-    and ``planned_seconds``. The two structs hold the route, the time and the ``carried`` columns.
+    ``calls`` has the ``day`` columns, ``trip_id``, ``stop_sequence``, ``route_id``, ``station_id``,
+    ``interchange`` and ``planned_seconds``. The two structs hold the route, the time and the
+    ``carried`` columns.
 
     No pairs of calls are formed. Each hour at a station is swept from its end to its start, with
     the next departure in hand and also the next of a different route, in case the first belongs
@@ -93,7 +102,9 @@ def planned_connections(calls: DataFrame, day: Sequence[str], carried: Sequence[
         goes_on AND first_fed < last_fed, false, first_fed, planned_seconds
     ) AS (takes_part, feeds, hour, at)"""
     station = [*day, "station_id"]
-    events = flagged.selectExpr(*station, "trip_id", "stop_sequence", "call", roles)
+    events = flagged.where("interchange").selectExpr(
+        *station, "trip_id", "stop_sequence", "call", roles
+    )
 
     later = (
         Window.partitionBy(*station, "hour")

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import MINUTE
 from timepoint.keys import AGENCY_DAY, RUN
-from timepoint.operators.ordering import number_in_order
 
 # A theta sketch of 2**14 hashes is exact up to that count and then off by 0.8 percent typically.
 # Unlike HyperLogLog's, its estimate doesn't depend on the order in which it saw the values.
 SKETCH_BITS = 14
-_LOT_BITS = 8
+_LOT_BITS = 14
 
 
 def delay_quantiles(delays: DataFrame, rank_error: float = 0.001) -> DataFrame:
@@ -73,15 +72,27 @@ def sample_runs(arrivals: DataFrame, one_in: int = 10, seed: int = 42) -> DataFr
     """The distinct arrivals of exactly one in so many of each agency's runs, rounded up.
 
     Each run draws a ticket from its key and the seed, and the lowest tickets win, so the sample
-    doesn't depend on how the rows are ordered, repeated or split.
+    doesn't depend on how the rows are ordered, repeated or split. The last winning ticket is all
+    that the arrivals need to know. It is found by counting tickets by their leading bits, or lot,
+    and sorting only the one lot in which the quota runs out.
     """
-    runs = (
-        arrivals.select(*RUN)
-        .distinct()
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *RUN))
-        .withColumn("lot", F.shiftright("ticket", 64 - _LOT_BITS))
+    ticket = F.struct(F.xxhash64(F.lit(seed), *RUN).alias("draw"), "archive_date", "trip_id")
+    lot = F.shiftright("ticket.draw", 64 - _LOT_BITS)
+    runs = arrivals.select(*RUN).distinct().withColumn("ticket", ticket).withColumn("lot", lot)
+    agency = Window.partitionBy("agency")
+    quota = F.ceil(F.sum("count").over(agency) / one_in)
+    taken_before = F.sum("count").over(agency.orderBy("lot")) - F.col("count")
+    deciding_lots = (
+        runs.groupBy("agency", "lot")
+        .count()
+        .withColumn("places_left", quota - taken_before)
+        .where("places_left BETWEEN 1 AND count")
     )
-    order = ["ticket", "archive_date", "trip_id"]
-    drawn = number_in_order(runs, ["agency"], "lot", order, "place")
-    chosen = drawn.where(f"place * {one_in} < group_size").select(*RUN)
-    return arrivals.join(chosen, RUN, "left_semi").distinct()
+    last_winners = (
+        runs.join(deciding_lots, ["agency", "lot"])
+        .withColumn("place", F.row_number().over(agency.orderBy("ticket")))
+        .where("place = places_left")
+        .selectExpr("agency", "ticket AS last_winner")
+    )
+    winning = arrivals.join(last_winners, "agency").where(ticket <= F.col("last_winner"))
+    return winning.select(*arrivals.columns).distinct()

@@ -15,6 +15,7 @@ from timepoint.jobs.arrivals import LOAD_MODES
 from timepoint.jobs.runner import JOBS, Settings, run_job
 from timepoint.plans.catalog import named_queries
 from timepoint.session import start_session
+from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming.runner import STREAMS, start_named_stream
 
 
@@ -82,8 +83,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.output_root)
     start_named_stream(
-        spark, options.name, options.input_root, options.output_root, options.zone, options.every
+        options.name, options.input_root, warehouse, options.zone, options.every
     ).awaitTermination()
 
 

@@ -30,15 +30,14 @@ def load_timetables(
     """Rebuild the stop-time, stop and scheduled-section tables, and report the rejected files."""
 
     def load_stop_times() -> None:
-        stop_times = warehouse[tables.STOP_TIMES]
-        stop_times.replace(read_records(files, STOP_TIME_FILES, agencies))
-        sections = scheduled_sections(stop_times.read())
+        _rebuild(files, STOP_TIME_FILES, warehouse, agencies)
+        sections = scheduled_sections(warehouse[tables.STOP_TIMES].read())
         warehouse[tables.SCHEDULED_SECTIONS].replace(sections, clustered=True)
 
     side_by_side(
         warehouse.spark,
         load_stop_times,
-        lambda: warehouse[tables.STOPS].replace(read_records(files, STOP_FILES, agencies)),
+        lambda: _rebuild(files, STOP_FILES, warehouse, agencies),
         lambda: report_rejected_files(files, [STOP_TIME_FILES, STOP_FILES], warehouse, agencies),
     )
 
@@ -48,7 +47,7 @@ def load_trips(
 ) -> None:
     """Rebuild the trip list, which the analyses by route and vehicle block need."""
     report_rejected_files(files, [TRIP_FILES], warehouse, agencies, tables.REJECTED_TRIP_FILES)
-    warehouse[tables.TRIPS].replace(read_records(files, TRIP_FILES, agencies))
+    _rebuild(files, TRIP_FILES, warehouse, agencies)
 
 
 def merge_timetables(
@@ -95,3 +94,9 @@ def write_stop_history(stops: DataFrame, warehouse: Warehouse) -> DataFrame:
     history = warehouse[tables.STOP_HISTORY]
     history.replace(stop_history(stops))
     return history.read()
+
+
+def _rebuild(
+    files: DataFrame, kind: FileKind, warehouse: Warehouse, agencies: Sequence[str] | None
+) -> None:
+    warehouse[kind.table].replace(read_records(files, kind, agencies), clustered=True)

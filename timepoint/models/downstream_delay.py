@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import MINUTE
-from timepoint.keys import TRIP, VISIT
+from timepoint.keys import VISIT
 from timepoint.models.estimation import Evaluation, evaluate, fit_linear, is_weekend
 from timepoint.models.section_losses import SectionLosses
 from timepoint.operators.editions import within_days
-from timepoint.operators.visits import along_run
+from timepoint.operators.visits import along_run, observed_visits
 from timepoint.sources.scratch import materialize
 
 _SURPRISE = 3 * MINUTE
@@ -27,18 +27,15 @@ _FEATURES = {
 }
 
 
-def predict_final_delay(visits: DataFrame, planned: DataFrame, held_out_from: date) -> Evaluation:
+def predict_final_delay(arrivals: DataFrame, planned: DataFrame, held_out_from: date) -> Evaluation:
     """For each held-out visit but its run's last, predict the delay at that last visit.
 
     The prediction is the current delay plus a linear function of the loss that the sections ahead
     usually cause and of the run's own pace. The baseline is that the delay stays as it is.
     """
-    kept = ["start_date", "stop_id", "position", "planned_seconds", "actual_seconds", "delay"]
-    visits = materialize(visits.select(*VISIT, "actual_arrival_time", *kept))
-    losses = SectionLosses(within_days(visits, end=held_out_from))
-    call = [*TRIP, "stop_sequence"]
-    expected = losses.along_trips(planned.where("rival_seconds IS NULL"))
-    examples = materialize(_examples(visits.join(expected.select(*call, "expected_loss"), call)))
+    planned = materialize(planned)
+    losses = SectionLosses(observed_visits(arrivals, planned, held_out_from))
+    examples = materialize(_examples(observed_visits(arrivals, losses.along_trips(planned), None)))
 
     # Incidents can't be foreseen. Capping them aims the fit at the typical run.
     usual_change = f"loss_ahead + {_capped('final_delay - current_delay - loss_ahead')}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint import tables
-from timepoint.analytics.service import CHANGE_SECONDS, planned_connections
+from timepoint.analytics.service import CHANGE_SECONDS, planned_connections, with_interchanges
 from timepoint.functions.clock import DAY, MINUTE
 from timepoint.keys import AGENCY_DAY, EDITION, TRIP
 from timepoint.models.section_losses import SectionLosses
@@ -48,9 +48,8 @@ def propose_timetable(
     """
     past = stop_times.where(F.col("start_date") < start_date)
     latest = list_editions(past).where("end_date IS NULL")
-    calls = first_per(
-        past.dropna(subset=_CALL), _CALL, nulls_last("arrival_time", *past.columns)
-    )
+    precedence = nulls_last("arrival_time", "stop_id", "departure_time", "stop_headsign")
+    calls = first_per(past.dropna(subset=_CALL), _CALL, precedence)
     timed = materialize(SectionLosses(visits).along_trips(_in_time_order(calls)))
     draft = _pad(timed.join(latest, EDITION, "left_semi"), _best_shares(visits, timed))
     draft = materialize(with_stations(with_routes(draft, trips), stops))
@@ -156,7 +155,7 @@ def _constraints(draft: DataFrame, running_days: DataFrame) -> DataFrame:
         F.xxhash64("trip_id").alias("strand"),
     )
     day = ["agency", "day_kind"]
-    calls = draft.join(running_days, TRIP)
+    calls = with_interchanges(draft).join(running_days, TRIP)
     connections = planned_connections(calls, day, ["node", "trip_id", "draft_seconds"]).selectExpr(
         "agency",
         "feeder.node AS source",

@@ -35,18 +35,19 @@ class SectionLosses:
     def along_trips(self, calls: DataFrame) -> DataFrame:
         """Add the ``expected_loss`` in whole seconds from a trip's first call to each of its calls.
 
-        ``calls`` has one row per trip and sequence, with ``stop_id`` and ``planned_seconds``.
+        ``calls`` are timetable rows with ``planned_seconds``. Rows of one sequence get one value.
         """
-        trip = Window.partitionBy(*TRIP).orderBy("stop_sequence")
+        trip = Window.partitionBy(*TRIP).orderBy("stop_sequence", "planned_seconds", "stop_id")
         left_at = F.lag("planned_seconds").over(trip)
         sections = calls.withColumns(
             {
+                "moved_on": F.lag("stop_sequence").over(trip) < F.col("stop_sequence"),
                 "o_id": F.lag("stop_id").over(trip),
                 "d_id": F.col("stop_id"),
                 "scheduled_seconds": F.col("planned_seconds") - left_at,
                 "hour": F.floor(left_at / HOUR),
             }
         )
-        loss = F.expr("IF(scheduled_seconds IS NULL, 0, BIGINT(round(loss)))")
+        loss = F.expr("IF(moved_on, BIGINT(round(loss)), 0)")
         estimated = self._means.estimate(sections, "loss")
         return estimated.select(*calls.columns, F.sum(loss).over(trip).alias("expected_loss"))

@@ -1,4 +1,4 @@
-"""Cutting networks into blocks that fit in a task, and running a solver on each block."""
+"""Cutting networks into blocks that fit in a task, and running a solver on the blocks."""
 
 from __future__ import annotations
 
@@ -16,53 +16,69 @@ ship_with_tasks(__name__)
 
 BLOCK_EDGES = 500_000
 
+# Small blocks go to the solver in bundles of about this many edges, as one disconnected graph.
+_BUNDLE_EDGES = 10_000
 
-class Block:
-    """The edges of one block inside a task, with the nodes numbered from 0."""
 
-    def __init__(self, edges: pa.Table):
-        ends = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks])
-        numbered = ends.dictionary_encode()
-        self.edges = edges
-        self.nodes = numbered.dictionary
-        self.sources, self.targets = np.split(numbered.indices.to_numpy(), 2)
-
-
-def oversized_networks(
-    edges: DataFrame, network: Sequence[str], block_edges: int
-) -> DataFrame | None:
-    """The networks that need several ``blocks``; ``None`` if there are none."""
-    sizes = edges.groupBy(*network).agg(F.ceil(F.count("*") / block_edges).alias("blocks"))
-    oversized = sizes.where("blocks > 1")
-    return None if oversized.isEmpty() else materialize(oversized)
-
-
-def cut_into_blocks(edges: DataFrame, oversized: DataFrame, network: Sequence[str]) -> DataFrame:
-    """The edges of the oversized networks, each with a ``block``.
-
-    Edges with the same value in the column ``strand`` share a block. The more of a path they make
-    up, as the hops of one trip do, the fewer passes an algorithm needs. Without that column every
-    edge is placed on its own.
-    """
-    strand = ["strand"] if "strand" in edges.columns else edges.columns
-    cut = edges.join(oversized, list(network))
-    return materialize(cut.withColumn("block", F.pmod(F.xxhash64(*strand), "blocks")).drop("blocks"))
+class Graph:
+    """The edges that a solver is given, with the nodes numbered from 0."""
 
-
-def solve_blocks(
-    edges: DataFrame, keys: Sequence[str], solver: Callable[[Block], pa.Array], result: str
-) -> DataFrame:
-    """Run ``solver`` on each group of edges, to get one row per node: ``keys``, ``node``, a value.
-
-    The solver returns a value for each of the block's nodes. ``result`` declares its column.
-    """
-    name = result.split()[0]
-
-    def solve(group):
-        block = Block(group)
-        found = group.select(list(keys)).take(np.zeros(len(block.nodes), dtype=np.int64))
-        return found.append_column("node", block.nodes).append_column(name, solver(block))
-
-    kinds = dict(edges.dtypes)
-    columns = [*(f"{key} {kinds[key]}" for key in keys), f"node {kinds['source']}", result]
-    return edges.groupBy(*keys).applyInArrow(solve, ", ".join(columns))
+    def __init__(self, edges: pa.Table, keys: list[str]):
+        ends = pa.concat_tables(
+            pa.table(edges.select([*keys, end]).columns, [*keys, "node"])
+            for end in ("source", "target")
+        )
+        numbers = np.zeros(len(ends), dtype=np.int64)
+        for column in ends.columns:
+            encoded = column.combine_chunks().dictionary_encode()
+            combined = numbers * len(encoded.dictionary) + encoded.indices.to_numpy()
+            _, first_seen, numbers = np.unique(combined, return_index=True, return_inverse=True)
+        self.edges = edges
+        self.nodes = ends.take(first_seen)
+        self.sources, self.targets = np.split(numbers, 2)
+
+
+class Networks:
+    """The networks of an edge frame, measured: which fit into one block and which need several."""
+
+    def __init__(self, edges: DataFrame, keys: Sequence[str], block_edges: int):
+        self.keys = list(keys)
+        sizes = edges.groupBy(*keys).count()
+        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        self.all_fit = largest <= block_edges
+        self._bundles = total // _BUNDLE_EDGES + 1
+        needs = sizes.select(*keys, F.ceil(F.col("count") / block_edges).alias("blocks"))
+        self._large = None if self.all_fit else materialize(needs.where("blocks > 1"))
+
+    def small(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to networks of one block."""
+        return rows if self.all_fit else rows.join(self._large, self.keys, "left_anti")
+
+    def large(self, rows: DataFrame) -> DataFrame:
+        """The rows that belong to networks of several blocks."""
+        return rows.join(self._large, self.keys, "left_semi")
+
+    def cut(self, edges: DataFrame) -> DataFrame:
+        """The edges of the large networks, each with its ``block``.
+
+        Edges with the same value in the column ``strand`` share a block. The more of a path they
+        make up, as the hops of one trip do, the fewer passes an algorithm needs. Without that
+        column every edge is placed on its own.
+        """
+        strand = ["strand"] if "strand" in edges.columns else edges.columns
+        block = F.pmod(F.xxhash64(*strand), "blocks").alias("block")
+        return materialize(edges.join(self._large, self.keys).select(*edges.columns, block))
+
+    def solve(self, edges: DataFrame, solver: Callable[[Graph], pa.Array], result: str) -> DataFrame:
+        """One row per block and ``node``, with the solver's value in the column ``result`` declares."""
+        keys = [*self.keys, "block"] if "block" in edges.columns else self.keys
+        name = result.split()[0]
+
+        def solve_bundle(bundle):
+            graph = Graph(bundle, keys)
+            return graph.nodes.append_column(name, solver(graph))
+
+        kinds = dict(edges.dtypes)
+        columns = [*(f"{key} {kinds[key]}" for key in keys), f"node {kinds['source']}", result]
+        bundled = edges.withColumn("bundle", F.pmod(F.xxhash64(*keys), self._bundles))
+        return bundled.groupBy("bundle").applyInArrow(solve_bundle, ", ".join(columns))

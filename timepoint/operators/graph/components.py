@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import BLOCK_EDGES, Block, oversized_networks, solve_blocks
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -24,15 +24,14 @@ def connected_components(
     edges: DataFrame, network: Sequence[str], block_edges: int = BLOCK_EDGES, seed: int = 0
 ) -> DataFrame:
     """Each ``node`` with its ``component``, named after an arbitrary member. Direction is ignored."""
-    network = list(network)
     edges = edges.select(*network, "source", "target")
+    networks = Networks(edges, network, block_edges)
     result = f"component {dict(edges.dtypes)['source']}"
-    oversized = oversized_networks(edges, network, block_edges)
-    if oversized is None:
-        return solve_blocks(edges, network, _union_find, result)
+    small = networks.solve(networks.small(edges), _union_find, result)
+    if networks.all_fit:
+        return small
 
-    small = solve_blocks(edges.join(oversized, network, "left_anti"), network, _union_find, result)
-    leaders, merged = _contract(edges.join(oversized, network, "left_semi"), network, seed)
+    leaders, merged = _contract(networks.large(edges), networks.keys, seed)
     above = connected_components(merged, network, block_edges, seed + 1)
     large = leaders.join(above.withColumnRenamed("node", "leader"), [*network, "leader"], "left")
     large = large.selectExpr(*network, "node", "coalesce(component, leader) AS component")
@@ -52,8 +51,8 @@ def _contract(edges: DataFrame, network: list[str], seed: int) -> tuple[DataFram
     return leaders, materialize(edges.where("source != target").distinct())
 
 
-def _union_find(block: Block) -> pa.Array:
-    parent = list(range(len(block.nodes)))
+def _union_find(graph: Graph) -> pa.Array:
+    parent = list(range(len(graph.nodes)))
 
     def root(node: int) -> int:
         while parent[node] != node:
@@ -61,6 +60,6 @@ def _union_find(block: Block) -> pa.Array:
             node = parent[node]
         return node
 
-    for source, target in zip(block.sources.tolist(), block.targets.tolist()):
+    for source, target in zip(graph.sources.tolist(), graph.targets.tolist()):
         parent[root(source)] = root(target)
-    return block.nodes.take([root(node) for node in range(len(parent))])
+    return graph.nodes["node"].take([root(node) for node in range(len(parent))])

@@ -7,7 +7,7 @@ walker leaves them by the same uniform jump that the final normalisation account
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import (
-    BLOCK_EDGES,
-    Block,
-    cut_into_blocks,
-    oversized_networks,
-    solve_blocks,
-)
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
@@ -42,48 +36,38 @@ def pagerank(
     ``tolerance`` bounds the relative error of every single rank: once no node has more than that
     much mass left to pass on, the rest could add at most that fraction to what any node has.
     """
-    network = list(network)
+    networks = Networks(edges, network, block_edges)
     outgoing = edges.groupBy(*network, "source").agg(F.sum("weight").alias("outgoing"))
     flows = edges.join(outgoing, [*network, "source"]).withColumns(
         {"share": F.col("weight") / F.col("outgoing") * damping, "inflow": F.lit(1.0)}
     )
-    oversized = oversized_networks(edges, network, block_edges)
-    if oversized is None:
-        gains = [solve_blocks(flows, network, _pass_on, "gain double")]
-    else:
-        small = flows.join(oversized, network, "left_anti")
-        gains = [
-            solve_blocks(small, network, _pass_on, "gain double"),
-            *_exchange(cut_into_blocks(flows, oversized, network), network, tolerance),
-        ]
-    held = union_all(gains).groupBy(*network, "node").agg(F.expr("1 + sum(gain) AS mass"))
-    held = materialize(held)
+    gains = [networks.solve(networks.small(flows), _pass_on, "gain double")]
+    if not networks.all_fit:
+        gains += _exchange(networks, networks.cut(flows), tolerance)
+    held = materialize(union_all(gains).groupBy(*network, "node").agg(F.expr("1 + sum(gain) AS mass")))
     totals = held.groupBy(*network).agg(F.sum("mass").alias("total"))
-    return held.join(totals, network).selectExpr(*network, "node", "mass / total AS rank")
+    return held.join(totals, networks.keys).selectExpr(*network, "node", "mass / total AS rank")
 
 
-def _exchange(blocks: DataFrame, network: list[str], tolerance: float) -> list[DataFrame]:
+def _exchange(networks: Networks, blocks: DataFrame, tolerance: float) -> Iterator[DataFrame]:
     """The gains of every pass, in each of which a block passes on what the others gave its nodes."""
-    keys = [*network, "block"]
-    passes, flows = [], blocks
+    node = [*networks.keys, "source"]
+    flows = blocks
     while not flows.where(F.col("inflow") > tolerance).isEmpty():
-        gains = materialize(solve_blocks(flows, keys, _pass_on, "gain double"))
-        passes.append(gains)
+        gains = materialize(networks.solve(flows, _pass_on, "gain double"))
+        yield gains
         own = gains.withColumnRenamed("node", "source")
-        overall = own.groupBy(*network, "source").agg(F.sum("gain").alias("overall"))
-        inflows = own.join(overall, [*network, "source"]).selectExpr(
-            *keys, "source", "overall - gain AS inflow"
-        )
-        flows = blocks.drop("inflow").join(inflows, [*keys, "source"])
-    return passes
+        overall = own.groupBy(*node).agg(F.sum("gain").alias("overall"))
+        inflows = own.join(overall, node).selectExpr(*node, "block", "overall - gain AS inflow")
+        flows = blocks.drop("inflow").join(inflows, [*node, "block"])
 
 
-def _pass_on(block: Block) -> pa.Array:
-    """The mass that each node gains as the inflow travels along the block's edges."""
-    shares = block.edges["share"].to_numpy()
-    moving, gained = np.zeros((2, len(block.nodes)))
-    moving[block.sources] = block.edges["inflow"].to_numpy()
+def _pass_on(graph: Graph) -> pa.Array:
+    """The mass that each node gains as the inflow travels along the graph's edges."""
+    shares = graph.edges["share"].to_numpy()
+    moving, gained = np.zeros((2, len(graph.nodes)))
+    moving[graph.sources] = graph.edges["inflow"].to_numpy()
     while moving.max() > _NEGLIGIBLE_MASS:
-        moving = np.bincount(block.targets, moving[block.sources] * shares, len(moving))
+        moving = np.bincount(graph.targets, moving[graph.sources] * shares, len(moving))
         gained += moving
     return pa.array(gained)

@@ -5,23 +5,20 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import (
-    BLOCK_EDGES,
-    Block,
-    cut_into_blocks,
-    oversized_networks,
-    solve_blocks,
-)
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_NO_TIME = 2**62
+
 
 def earliest_reach(
     edges: DataFrame, starts: DataFrame, network: Sequence[str], block_edges: int = BLOCK_EDGES
@@ -32,52 +29,50 @@ def earliest_reach(
     its ``departs`` is null it can be entered whenever its source is reached; otherwise it leaves
     at that time and no other. Seconds may be negative as long as no cycle is.
     """
-    network = list(network)
-    starts = starts.select(*network, "node", F.col("time").cast("long"), F.lit(True).alias("new"))
-    oversized = oversized_networks(edges, network, block_edges)
-    if oversized is None:
-        return _advance(edges, starts, network, network).drop("new")
-
-    small = [frame.join(oversized, network, "left_anti") for frame in (edges, starts)]
-    blocks = cut_into_blocks(edges, oversized, network)
-    known = starts.join(oversized, network, "left_semi")
-    while not known.where("new").isEmpty():
-        known = materialize(_advance(blocks, known, network, [*network, "block"]))
-    return _advance(*small, network, network).unionByName(known).drop("new")
+    networks = Networks(edges, network, block_edges)
+    starts = starts.selectExpr(*network, "node", "BIGINT(time) AS time", "true AS new")
+    reached = _advance(networks, networks.small(edges), networks.small(starts))
+    if not networks.all_fit:
+        blocks, known = networks.cut(edges), networks.large(starts)
+        while not known.where("new").isEmpty():
+            known = materialize(_advance(networks, blocks, known))
+        reached = reached.unionByName(known)
+    return reached.drop("new")
 
 
-def _advance(edges: DataFrame, known: DataFrame, network: list[str], keys: list[str]) -> DataFrame:
+def _advance(networks: Networks, edges: DataFrame, known: DataFrame) -> DataFrame:
     """Search on from the ``new`` times as far as each block leads, and mark what that improves."""
-    frontier = known.where("new").selectExpr(*network, "node AS source", "time AS reached")
-    seeded = edges.select(*keys, "source", "target", "departs", "seconds").join(
-        frontier, [*network, "source"], "left"
-    )
-    found = solve_blocks(seeded, keys, _search, "time long").where("time IS NOT NULL")
+    frontier = known.where("new").selectExpr(*networks.keys, "node AS source", "time AS reached")
+    seeded = edges.drop("strand").join(frontier, [*networks.keys, "source"], "left")
+    found = networks.solve(seeded, _search, "time long").where(f"time < {_NO_TIME}")
     return (
         union_all([known.withColumn("before", F.col("time")), found])
-        .groupBy(*network, "node")
+        .groupBy(*networks.keys, "node")
         .agg(F.min("time").alias("time"), F.expr("NOT min(time) <=> min(before) AS new"))
     )
 
 
-def _search(block: Block) -> pa.Array:
-    """Dijkstra's search within a block, taking a node up again whenever its time improves."""
-    best = [None] * len(block.nodes)
-    leaving = [[] for _ in best]
-    details = (block.edges[name].to_pylist() for name in ("departs", "seconds", "reached"))
-    for source, target, departs, seconds, reached in zip(
-        block.sources.tolist(), block.targets.tolist(), *details
-    ):
-        leaving[source].append((target, departs, seconds))
-        best[source] = reached
-    queue = sorted((time, node) for node, time in enumerate(best) if time is not None)
+def _search(graph: Graph) -> pa.Array:
+    """Dijkstra's search, taking a node up again whenever its time improves."""
+    departs, seconds, reached = (
+        graph.edges[name].cast(pa.int64()).fill_null(_NO_TIME).to_numpy()
+        for name in ("departs", "seconds", "reached")
+    )
+    order = np.argsort(graph.sources)
+    first_edge = np.searchsorted(graph.sources[order], np.arange(len(graph.nodes) + 1)).tolist()
+    edges = list(zip(*(values[order].tolist() for values in (graph.targets, departs, seconds))))
+    best = np.full(len(graph.nodes), _NO_TIME)
+    best[graph.sources] = reached
+    best = best.tolist()
+
+    queue = sorted((time, node) for node, time in enumerate(best) if time < _NO_TIME)
     while queue:
         time, node = heapq.heappop(queue)
         if time > best[node]:
             continue
-        for target, departs, seconds in leaving[node]:
-            leaves = time if departs is None else departs
-            if leaves >= time and (best[target] is None or leaves + seconds < best[target]):
-                best[target] = leaves + seconds
+        for target, departure, duration in edges[first_edge[node] : first_edge[node + 1]]:
+            leaves = time if departure == _NO_TIME else departure
+            if leaves >= time and leaves + duration < best[target]:
+                best[target] = leaves + duration
                 heapq.heappush(queue, (best[target], target))
     return pa.array(best, pa.int64())

@@ -38,20 +38,11 @@ def number_in_order(
 
     The column ``block`` must cut the order into stretches: every row of a lesser block comes
     before every row of a greater. Blocks are numbered on their own and then shifted by the sizes
-    of the blocks before them. Each row also gets its ``group_size``. ``frame`` is read twice.
+    of the blocks before them. ``frame`` is read twice.
     """
     keys = [*group, block]
-    blocks = Window.partitionBy(*group).orderBy(block)
-    whole_group = blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        frame.groupBy(*keys)
-        .count()
-        .select(
-            *keys,
-            (F.sum("count").over(blocks) - F.col("count")).alias("rows_before"),
-            F.sum("count").over(whole_group).alias("group_size"),
-        )
-    )
+    rows_before = F.sum("count").over(Window.partitionBy(*group).orderBy(block)) - F.col("count")
+    offsets = frame.groupBy(*keys).count().select(*keys, rows_before.alias("rows_before"))
     return (
         frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .join(offsets, keys)

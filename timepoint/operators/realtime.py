@@ -33,8 +33,7 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     readable = snapshots.where("readable").withColumn("folder", F.concat("feed", F.lit("/")))
     order = ["file_path", "archive_path"]
-    numbered = number_in_order(readable, AGENCY_DAY, "folder", order, "snapshot_no")
-    return numbered.drop("folder", "group_size")
+    return number_in_order(readable, AGENCY_DAY, "folder", order, "snapshot_no").drop("folder")
 
 
 def entity_fault(entity: Column) -> Column:

@@ -24,8 +24,8 @@ def predict_downstream_delay(
 ) -> DataFrame:
     """At each stop of the held-out runs, how late the run is predicted to end."""
     study = Study(spark, folder, as_of)
-    visits, planned = study.visits(), study.planned_visits()
-    return downstream_delay.predict_final_delay(visits, planned, held_out_from).predictions
+    arrivals, planned = within_days(study.arrivals, end=as_of), study.planned_visits()
+    return downstream_delay.predict_final_delay(arrivals, planned, held_out_from).predictions
 
 
 def predict_late_runs(

@@ -7,7 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analytics import service
+from timepoint.operators.visits import observed_visits
 from timepoint.plans.study import AS_OF, Study
+from timepoint.sources.scratch import materialize
 
 
 def station_approach_delays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -22,7 +24,10 @@ def headway_regularity(spark: SparkSession, folder: str, as_of: date = AS_OF) ->
 
 def missed_transfers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """How often delays broke a planned connection between two routes at a station."""
-    return service.missed_transfers(Study(spark, folder, as_of).visits(routes=True, stations=True))
+    study = Study(spark, folder, as_of)
+    planned = materialize(study.planned_visits(routes=True, stations=True))
+    visits = observed_visits(study.arrivals, service.with_interchanges(planned), as_of)
+    return service.missed_transfers(visits)
 
 
 def knock_on_delays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,18 @@ _JDBC_TIMESTAMP = 93
 _UPLOAD_ATTEMPTS = 3
 
 
+class _TimeCasts(NamedTuple):
+    to_text: str
+    from_text: str
+
+
+_STANDARD_CASTS = _TimeCasts("CAST({0} AS CHAR(19))", "CAST({0} AS {kind})")
+# Derby's standard casts go by way of its own machine's time zone.
+_DERBY_CASTS = _TimeCasts(
+    "CHAR(DATE({0})) || 'T' || CHAR(TIME({0}))", "TIMESTAMP(CAST({0} AS CHAR(19)))"
+)
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings. ``properties`` carries the user, the password and the like."""
@@ -63,7 +75,7 @@ class Database:
         source = f"({statement}) given"
         with self._connection() as connection:
             columns = _describe(connection, source)
-        selected = ", ".join(f"{column.outgoing} AS {column.quoted}" for column in columns)
+        selected = ", ".join(f"{c.converted(self._casts.to_text)} AS {c.quoted}" for c in columns)
         reader = self._reader(f"SELECT {selected} FROM {source}")
         if split_by is not None and self.connections > 1:
             key = next(column.quoted for column in columns if column.name == split_by)
@@ -79,6 +91,10 @@ class Database:
         times = [column.name for column in columns if column.is_time]
         return reader.load().withColumns({n: F.col(n).cast("timestamp_ntz") for n in times})
 
+    @property
+    def _casts(self) -> _TimeCasts:
+        return _DERBY_CASTS if self.url.startswith("jdbc:derby:") else _STANDARD_CASTS
+
     def _load(self, rows: DataFrame, table: str, keep_rows: bool) -> None:
         self._writer(rows.limit(0), table).mode("ignore").save()
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
@@ -86,7 +102,7 @@ class Database:
         with self._uploaded(as_text, table) as upload, self._connection() as connection:
             columns = [c for c in _describe(connection, table) if c.name in rows.columns]
             names = ", ".join(column.quoted for column in columns)
-            values = ", ".join(column.incoming for column in columns)
+            values = ", ".join(column.converted(self._casts.from_text) for column in columns)
             if not keep_rows:
                 _execute(connection, f"DELETE FROM {table}")
             _execute(connection, f"INSERT INTO {table} ({names}) SELECT {values} FROM {upload}")
@@ -155,20 +171,8 @@ class _SqlColumn:
     type_name: str
     is_time: bool
 
-    @property
-    def outgoing(self) -> str:
-        if not self.is_time:
-            return self.quoted
-        # Derby would spell out a whole timestamp by way of its own machine's zone.
-        day = f"CAST(CAST({self.quoted} AS DATE) AS CHAR(10))"
-        clock = f"CAST(CAST({self.quoted} AS TIME) AS CHAR(8))"
-        return f"{{fn CONCAT({day}, {{fn CONCAT('T', {clock})}})}}"
-
-    @property
-    def incoming(self) -> str:
-        if not self.is_time:
-            return self.quoted
-        return f"CAST(CAST({self.quoted} AS CHAR(19)) AS {self.type_name})"
+    def converted(self, template: str) -> str:
+        return template.format(self.quoted, kind=self.type_name) if self.is_time else self.quoted
 
 
 def _describe(connection: Any, source: str) -> list[_SqlColumn]:

@@ -46,7 +46,7 @@ class Dataset:
 
     @cached_property
     def timetable_files(self) -> DataFrame:
-        return spread(self.read(tables.TIMETABLE_FILES))
+        return self.read(tables.TIMETABLE_FILES)
 
     @cached_property
     def feed_snapshots(self) -> DataFrame:

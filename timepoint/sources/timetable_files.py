@@ -62,7 +62,11 @@ TRIP_FILES = FileKind(
 def read_records(
     files: DataFrame, kind: FileKind, agencies: Sequence[str] | None = None
 ) -> DataFrame:
-    """One typed row for each non-empty line below the header of each acceptable file."""
+    """One typed row for each non-empty line below the header of each acceptable file.
+
+    The lines are clustered by edition before they are parsed, so the result is ready to be stored
+    and the work on one very large file is shared among many tasks.
+    """
     positions = F.struct(*(F.array_position("header", name).alias(name) for name in kind.fields))
     lines = (
         _inspect(files, kind, agencies)
@@ -70,6 +74,7 @@ def read_records(
         .select(*EDITION, positions.alias("positions"), "file_text")
         .select(*EDITION, "positions", F.posexplode(text.split_lines("file_text")))
         .where("pos > 0 AND col != ''")
+        .hint("rebalance", *EDITION)
         .select(*EDITION, "positions", text.split_fields("col").alias("fields"))
     )
     # An absent column has position 0, which leads outside the fields and so to null.

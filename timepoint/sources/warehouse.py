@@ -70,7 +70,7 @@ class StoredTable:
             folders = [self._home.path] if self.exists() else []
         else:
             stored = set(self.partitions()) & set(map(str, partitions))
-            folders = [self._folder_of(value) for value in sorted(stored)]
+            folders = [self._folder_of(value).path for value in sorted(stored)]
         if not folders:
             return no_rows(self._spark, self._table.schema)
         reader = self._spark.read.schema(self._table.schema).option("basePath", self._home.path)
@@ -161,13 +161,13 @@ class StoredTable:
         ready = change / "ready"
         terms = json.loads(ready.read_text())
         rows = self._spark.read.schema(self._table.schema).parquet(f"{change.path}/rows")
-        emptied = set(terms["cleared"]) & set(self.partitions()) if terms["cleared"] else set()
-        if emptied:
-            emptied -= set(map(str, self.partitions_of(rows)))
         rows = self._arrange(rows, clustered=True)
+        cleared = [self._folder_of(value) for value in terms["cleared"]]
+        old_files = [folder.names() for folder in cleared]
         self._write(rows, terms["scope"])
-        for value in emptied:
-            self._write(rows.limit(0), "static", self._folder_of(value))
+        for folder, names in zip(cleared, old_files):
+            if names and folder.names() == names:
+                self._write(rows.limit(0), "static", folder.path)
         if terms["stamp"] is not None:
             (self._home / _STAMP).write_text(str(terms["stamp"]))
         ready.move_to(change / "applied")
@@ -186,8 +186,8 @@ class StoredTable:
             writer = writer.partitionBy(self._partitioning.column)
         writer.parquet(path or self._home.path)
 
-    def _folder_of(self, value: str) -> str:
-        return f"{self._home.path}/{self._partitioning.column}={value}"
+    def _folder_of(self, value: str) -> Location:
+        return self._home / f"{self._partitioning.column}={value}"
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

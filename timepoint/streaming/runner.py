@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint import tables
@@ -17,17 +17,16 @@ from timepoint.streaming import monitoring, tracking
 
 
 def start_named_stream(
-    spark: SparkSession,
     name: str,
     input_root: str,
-    output_root: str,
+    warehouse: Warehouse,
     zone: str = DEFAULT_ZONE,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start or resume the stream of that name. It uses the timetable as stored at this moment."""
     if name not in STREAMS:
         raise ValueError(f"unknown stream {name!r}; the streams are {', '.join(STREAMS)}")
-    return STREAMS[name](Streams(Warehouse(spark, output_root), input_root, zone, every))
+    return STREAMS[name](Streams(warehouse, input_root, zone, every))
 
 
 class Streams:
