@@ -20,7 +20,7 @@ from timepoint.plans.study import STATION_AGENCY
 # The last two sort one way by code point and the other way by UTF-16 unit.
 TRIP_IDS = ["T2", "t2", "T2 ", "2", "002", "", "a,b", 'q"', "ｱ", "𠮷"]
 STOP_IDS = ["C100_1", "C100_2", "C1001_1", "c100_1", "", "S", "ｱ", "𠮷"]
-STOP_NAMES = ["Ｐａｒｋ", "park ", "Pa rk", "駅前", "　", None]
+STOP_NAMES = ["Ｐａｒｋ", "park ", "Pa rk", "駅前", "\u3000", None]
 DELAYS = [-3601, -3600, -61, -60, 0, 0, 20, 60, 61, 120, 180, 300, 301, 420, 420, 900, 3600, 3601]
 EDITIONS = {
     STATION_AGENCY: [date(2024, 3, 1), date(2024, 3, 10), date(2024, 3, 22), date(2024, 4, 9)],
@@ -152,7 +152,7 @@ class _Maker(Random):
             fields = self.choice([fields] * 30 + [fields[:-1], [*fields, "more"], [], [" "]])
             lines.append(",".join(fields))
         end = self.choice(["\n", "\r\n"])
-        return self.choice(["", "﻿"]) + end.join(lines) + self.choice(["", end, end * 2])
+        return self.choice(["", "\ufeff"]) + end.join(lines) + self.choice(["", end, end * 2])
 
     def field(self, name, value):
         if value is None or isinstance(value, str):

@@ -24,7 +24,7 @@ def root(tmp_path):
 @pytest.mark.parametrize("site, named", [("", "./"), ("north/", "north/")])
 def test_timetables_of_one_site_or_of_several(spark, root, site, named):
     files = {
-        f"{AGENCY}/2024-04-01/stops.txt": '﻿stop_name,stop_id\r\n"Park, ""East""",007\r\n\r\n',
+        f"{AGENCY}/2024-04-01/stops.txt": '\ufeffstop_name,stop_id\r\n"Park, ""East""",007\r\n\r\n',
         "other/2024-04-01/stops.txt": "stop_id,stop_lat\n7,35.5",
         "other/latest/stops.txt": "stop_id\n8",
         "other/2024-04-02/stops.txt": "",

@@ -96,7 +96,8 @@ def test_clusters_of_positions_equal_those_from_all_pairs(spark, direct_comparis
         for j, (other_name, *other) in enumerate(points)
         if name == other_name and by_hand.metres(*one, *other) <= 100
     )
-    rows = frame(spark, "name string, lat double, lon double, id int", [(*p, i) for i, p in enumerate(points)])
+    numbered = [(*point, number) for number, point in enumerate(points)]
+    rows = frame(spark, "name string, lat double, lon double, id int", numbered)
     found = cluster_positions(rows, ["name"], 100, direct_comparisons).select("name", "cluster", "id")
     clusters = by_hand.grouped(rows_of(found), 2).values()
     assert {frozenset(i for (i,) in members) for members in clusters} == set(expected.values())

@@ -24,7 +24,8 @@ class Case:
         self.result = lambda query: results.get(query, name)
         self.hops = stated_rows(folder, "section_delays_by_sequence")
         self.directory = stated_rows(folder, "stop_directory")
-        self.links = {a: rows for (a,), rows in by_hand.grouped(stated_rows(folder, "station_links"), 1).items()}
+        links = by_hand.grouped(stated_rows(folder, "station_links"), 1)
+        self.links = {agency: rows for (agency,), rows in links.items()}
 
     def hub(self, agency):
         departures = Counter()

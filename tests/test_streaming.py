@@ -11,8 +11,11 @@ from tests.support.builders import at, data_files, entity, frame, snapshot, snap
 from tests.support.compare import assert_same_rows
 from tests.support.failures import StoppingWarehouse
 from timepoint import tables
+from timepoint.sources.folders import watch_snapshot_folder
+from timepoint.sources.snapshots import read_snapshots
 from timepoint.streaming.runner import start_named_stream
 from timepoint.streaming.tracking import quarantine_log
+from timepoint.streaming.trip_state import follow_trips
 
 MON, TUE = date(2024, 4, 1), date(2024, 4, 2)
 DUE = {1: "22:40", 2: "23:10", 3: "23:40", 4: "24:10"}
@@ -134,3 +137,24 @@ def test_a_late_visit_joins_two_episodes_across_midnight(feeder, warehouse):
     assert_same_rows(warehouse[tables.DISRUPTIONS].read(), [episode(1, 2), episode(4, 4)])
     feeder.arrivals("disruptions", 3, 2)
     assert_same_rows(warehouse[tables.DISRUPTIONS].read(), [episode(1, 4)])
+
+
+def test_keyed_state_remembers_a_gap_and_forgets_a_closed_day(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "accepted")
+    inbox.mkdir()
+    snapshots = read_snapshots(watch_snapshot_folder(spark, str(inbox)))
+    numbered = snapshots.selectExpr("*", "BIGINT(substr(file_path, -6, 1)) AS snapshot_no")
+
+    def trips_remembered_after(*files):
+        builders.write_files(inbox, files)
+        writer = follow_trips(numbered).writeStream.trigger(availableNow=True)
+        query = writer.start(output, "parquet", checkpointLocation=str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert trips_remembered_after(poll(1, late(1, 10)), poll(2, late(1, 20)), poll(3)) == 1
+    assert trips_remembered_after(poll(4, late(1, 40)), poll(1, late(1, 5), agency="B")) == 2
+    next_week = snapshot_path("A", date(2024, 4, 8), 1), snapshot(entity("T"))
+    assert trips_remembered_after(next_week) == 1
+    accepted = spark.read.parquet(output).select("agency", "snapshot_no")
+    assert_same_rows(accepted, [("A", 1), ("A", 2), ("B", 1)])

@@ -39,6 +39,11 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
         warehouse.require(ARRIVALS)
 
 
+def test_a_table_that_was_written_without_rows_has_no_versions(spark, warehouse):
+    warehouse[ARRIVALS].replace(frame(spark, ARRIVALS, []))
+    assert warehouse.require(ARRIVALS).isEmpty() and warehouse[ARRIVALS].versions().isEmpty()
+
+
 def test_groups_are_replaced_or_emptied_and_other_days_stay_untouched(spark, warehouse, arrivals):
     before = data_files(warehouse.root)
     replacement = frame(spark, ARRIVALS, [arrival("A", TUE, "09:00")])

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from timepoint import tables
+from timepoint.keys import EDITION
 from timepoint.operators.sections import scheduled_sections
 from timepoint.operators.stops import audit_stops, stop_history
 from timepoint.session import side_by_side
@@ -58,14 +59,18 @@ def merge_timetables(
     A rejected or header-only file deletes nothing. The other timetable tables are kept in step,
     as far as the warehouse has them.
     """
-    kinds = [STOP_TIME_FILES, *(k for k in (STOP_FILES, TRIP_FILES) if warehouse[k.table].exists())]
-    report_rejected_files(files, kinds, warehouse, agencies)
-    for kind in kinds:
-        warehouse[kind.table].replace_partitions(read_records(files, kind, agencies))
-    sections = warehouse[tables.SCHEDULED_SECTIONS]
-    if sections.exists():
-        incoming = read_records(files, STOP_TIME_FILES, agencies)
-        sections.replace_partitions(scheduled_sections(incoming))
+    companions = [kind for kind in (STOP_FILES, TRIP_FILES) if warehouse[kind.table].exists()]
+    report_rejected_files(files, [STOP_TIME_FILES, *companions], warehouse, agencies)
+    stop_times = read_records(files, STOP_TIME_FILES, agencies)
+    warehouse[tables.STOP_TIMES].replace_partitions(stop_times, clustered=True)
+
+    incoming = {kind.table: read_records(files, kind, agencies) for kind in companions}
+    if warehouse[tables.SCHEDULED_SECTIONS].exists():
+        incoming[tables.SCHEDULED_SECTIONS] = scheduled_sections(stop_times)
+    for table, rows in incoming.items():
+        with Scratch(warehouse.spark) as scratch:
+            held = scratch.hold(rows)
+            warehouse[table].replace_groups(held, held.select(*EDITION).distinct())
 
 
 def report_rejected_files(

@@ -15,6 +15,7 @@ QUARTERS = ["q1", "q2", "q3", "q4"]
 
 # The search ends once a step moves at most this share of the trips and of the squared distances.
 _SETTLED = 0.02
+_MOST_STEPS = 100
 
 
 def quarter_profiles(visits: DataFrame) -> DataFrame:
@@ -40,7 +41,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     profiles = materialize(profiles)
     previous = centres = [[0.0] * len(QUARTERS)]
     previous_scatter = math.inf
-    while found := _measure(profiles, centres, previous):
+    for _ in range(_MOST_STEPS):
+        found = _measure(profiles, centres, previous)
+        if not found:
+            break
         scatter = sum(sum(cluster.scatter) for cluster in found)
         moved = sum(cluster.moved for cluster in found) / sum(cluster.size for cluster in found)
         settled = moved <= _SETTLED and scatter >= (1 - _SETTLED) * previous_scatter

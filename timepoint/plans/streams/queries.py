@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
@@ -21,7 +22,7 @@ def stream_archive_ingest(spark: SparkSession, folder: str, zone: str = DEFAULT_
     warehouse = study.warehouse()
     replay(
         study.feed_archives,
-        "received_at",
+        F.unix_timestamp("received_at"),
         lambda stream: tracking.ingest_archives(stream, warehouse, zone),
     )
     return warehouse[tables.ARRIVALS].read()
@@ -33,7 +34,7 @@ def stream_trip_tracking(spark: SparkSession, folder: str, zone: str = DEFAULT_Z
     warehouse = study.warehouse()
     replay(
         study.feed_snapshots,
-        "received_at",
+        F.unix_timestamp("received_at"),
         lambda stream: tracking.track_trips(stream, warehouse, zone),
     )
     return warehouse[tables.LIVE_ARRIVALS].read()
@@ -45,7 +46,7 @@ def stream_stop_delays(spark: SparkSession, folder: str, zone: str = DEFAULT_ZON
     warehouse = study.warehouse()
     replay(
         study.feed_snapshots,
-        "received_at",
+        F.unix_timestamp("received_at"),
         lambda stream: tracking.track_delays(stream, study.stop_times, warehouse, zone),
     )
     return warehouse[tables.LIVE_DELAYS].read()
@@ -57,7 +58,7 @@ def stream_late_alerts(spark: SparkSession, folder: str, zone: str = DEFAULT_ZON
     warehouse = study.warehouse()
     replay(
         study.feed_snapshots,
-        "received_at",
+        F.unix_timestamp("received_at"),
         lambda stream: tracking.raise_late_alerts(stream, study.stop_times, warehouse, zone),
     )
     return warehouse[tables.LATE_ALERTS].read()
@@ -69,7 +70,7 @@ def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = study.warehouse()
     replay(
         study.feed_snapshots,
-        "received_at",
+        F.unix_timestamp("received_at"),
         lambda stream: monitoring.monitor_feeds(stream, warehouse),
     )
     return warehouse[tables.FEED_HEALTH].read()
@@ -82,7 +83,7 @@ def stream_punctuality_windows(spark: SparkSession, folder: str, as_of: date = A
     planned = materialize(study.planned_visits())
     replay(
         within_days(study.arrivals, end=as_of),
-        "actual_arrival_time",
+        F.unix_timestamp("actual_arrival_time"),
         lambda stream: monitoring.monitor_punctuality(stream, planned, warehouse),
     )
     return warehouse[tables.PUNCTUALITY_WINDOWS].read().drop("total_delay")
@@ -95,7 +96,7 @@ def stream_disruption_sessions(spark: SparkSession, folder: str, as_of: date = A
     planned = materialize(study.planned_visits(routes=True))
     replay(
         within_days(study.arrivals, end=as_of),
-        "actual_arrival_time",
+        F.unix_timestamp("actual_arrival_time"),
         lambda stream: monitoring.monitor_disruptions(stream, planned, warehouse),
     )
     return warehouse[tables.DISRUPTIONS].read()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.operators import cleaning, delays, sections, visits
 from timepoint.operators.stops import with_stations
-from timepoint.session import side_by_side
+from timepoint.session import shuffle_partitions, side_by_side
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_snapshots
@@ -67,6 +68,11 @@ class Study(Dataset):
     def warehouse(self, *copied: Table) -> Warehouse:
         """A temporary warehouse, holding a copy of some input tables for a job to change."""
         warehouse = Warehouse.temporary(self.spark)
-        copies = (lambda table=table: warehouse[table].replace(self.read(table)) for table in copied)
-        side_by_side(self.spark, *copies)
+
+        def copy(table: Table) -> None:
+            agency, day, trip = table.columns[:3]
+            rows = self.read(table).repartitionByRange(shuffle_partitions(self.spark), day, agency, trip)
+            warehouse[table].replace(rows, clustered=True)
+
+        side_by_side(self.spark, *(partial(copy, table) for table in copied))
         return warehouse

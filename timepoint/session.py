@@ -31,6 +31,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's width of a shuffle, for steps whose cost isn't in proportion to their bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

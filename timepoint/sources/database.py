@@ -51,7 +51,10 @@ class Database:
         if not is_local(spark):
             raise RuntimeError("executors cannot reach an embedded database; name a JDBC URL")
         folder = Location(spark, Scratch(spark).path).absolute_path()
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        # The database goes when the application ends, so it needn't wait for the disk.
+        settings = {"stream.error.file": f"{folder}/derby.log", "system.durability": "test"}
+        for name, value in settings.items():
+            spark._jvm.System.setProperty(f"derby.{name}", value)
         return cls(spark, f"jdbc:derby:{folder}/database;create=true", connections=1)
 
     def replace(self, rows: DataFrame, table: str) -> None:

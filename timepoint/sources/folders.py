@@ -3,6 +3,9 @@
 The frames have the columns of the corresponding tables in :mod:`timepoint.tables`, so every job
 reads either form. Paths are relative to the root. Filters on them are applied while listing, so a
 file that is filtered out is never opened.
+
+Spark's file source sets three limits: a file must be under 2 GiB, names that start with an
+underscore are not listed, and a stream doesn't see files of zero bytes.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from timepoint.functions.clock import DEFAULT_ZONE, local_time
 from timepoint.sources.location import Location
 from timepoint.tables import BYTES, LONG, TEXT, record
 
-BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
+_BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 # A file stream forgets files after a week by default, and would then skip backfilled ones.
 _NEVER_FORGET = "36500d"
 
@@ -70,7 +73,7 @@ def _watch_files(spark: SparkSession, root: str, names: str, zone: str) -> DataF
     scan = spark.readStream.load(
         root,
         "binaryFile",
-        BINARY_FILE,
+        _BINARY_FILE,
         recursiveFileLookup=True,
         pathGlobFilter=names,
         maxFileAge=_NEVER_FORGET,

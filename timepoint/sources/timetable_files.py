@@ -18,6 +18,9 @@ from timepoint.functions import paths, text
 from timepoint.functions.clock import clock_seconds
 from timepoint.keys import EDITION
 from timepoint.operators.unions import union_all
+from timepoint.session import shuffle_partitions
+
+_STRETCH_LINES = 200_000
 
 
 @dataclass(frozen=True)
@@ -64,17 +67,18 @@ def read_records(
 ) -> DataFrame:
     """One typed row for each non-empty line below the header of each acceptable file.
 
-    The lines are clustered by edition before they are parsed, so the result is ready to be stored
-    and the work on one very large file is shared among many tasks.
+    The lines are dealt out in long stretches before they are parsed. One very large file is thus
+    shared among many tasks, and the result is clustered well enough to be stored as it is.
     """
+    tasks = shuffle_partitions(files.sparkSession)
     positions = F.struct(*(F.array_position("header", name).alias(name) for name in kind.fields))
     lines = (
         _inspect(files, kind, agencies)
         .where("reason IS NULL")
-        .select(*EDITION, positions.alias("positions"), "file_text")
-        .select(*EDITION, "positions", F.posexplode(text.split_lines("file_text")))
+        .withColumn("positions", positions)
+        .select(*EDITION, "file_path", "positions", F.posexplode(text.split_lines("file_text")))
         .where("pos > 0 AND col != ''")
-        .hint("rebalance", *EDITION)
+        .repartition(tasks, "file_path", F.expr(f"pos DIV {_STRETCH_LINES}"))
         .select(*EDITION, "positions", text.split_fields("col").alias("fields"))
     )
     # An absent column has position 0, which leads outside the fields and so to null.

@@ -15,12 +15,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from timepoint.sources.folders import BINARY_FILE
+from timepoint.functions.paths import segment
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
-from timepoint.tables import Table
+from timepoint.tables import TEXT, Table, record
 
 _STAMP = "_stamp"
 
@@ -86,14 +86,13 @@ class StoredTable:
 
         Spark gives the files of every write new names, so no data needs to be read.
         """
-        column = self._partitioning.column
-        schema = StructType([*BINARY_FILE, StructField(column, self._partitioning.kind)])
         if self.exists():
-            files = self._spark.read.load(self._home.path, "binaryFile", schema)
+            files = self._spark.read.load(self._home.path, "binaryFile", recursiveFileLookup=True)
         else:
-            files = no_rows(self._spark, schema)
-        name = F.substring_index("path", "/", -1)
-        return files.groupBy(column).agg(F.min(name).alias("version"))
+            files = no_rows(self._spark, record(path=TEXT))
+        value = F.substring_index(segment("path", -2), "=", -1).cast(self._partitioning.kind)
+        version = F.min(segment("path", -1)).alias("version")
+        return files.groupBy(value.alias(self._partitioning.column)).agg(version)
 
     def stamp(self) -> int | None:
         """The stamp that came with the latest stamped change, if any."""
@@ -109,17 +108,23 @@ class StoredTable:
 
     def rewrite(self, rows: DataFrame, *, stamp: int | None = None) -> None:
         """Replace all rows, losing nothing if stopped. ``rows`` may read this table."""
-        self._change(rows, {"scope": "static", "cleared": [], "stamp": stamp})
+        self._change(self._arrange(rows), scope="static", cleared=[], stamp=stamp)
 
     def replace_partitions(
-        self, rows: DataFrame, cleared: Collection = (), *, stamp: int | None = None
+        self,
+        rows: DataFrame,
+        cleared: Collection = (),
+        *,
+        clustered: bool = False,
+        stamp: int | None = None,
     ) -> None:
         """Replace the partitions in which ``rows`` fall, and leave the others untouched.
 
         The partitions ``cleared`` lose their old rows even if they get no new ones. A ``stamp``
         is stored along with the change, so that a caller can tell later whether it was made.
         """
-        self._change(rows, {"scope": "dynamic", "cleared": list(map(str, cleared)), "stamp": stamp})
+        arranged = self._arrange(rows, clustered)
+        self._change(arranged, scope="dynamic", cleared=list(map(str, cleared)), stamp=stamp)
 
     def replace_groups(
         self, rows: DataFrame, groups: DataFrame, touched: Collection | None = None
@@ -147,9 +152,9 @@ class StoredTable:
             if (change / "ready").exists():
                 self._apply(change)
 
-    def _change(self, rows: DataFrame, terms: dict) -> None:
+    def _change(self, rows: DataFrame, **terms: object) -> None:
         change = self._changes / uuid.uuid4().hex
-        self._arrange(rows).write.parquet(f"{change.path}/rows")
+        rows.write.parquet(f"{change.path}/rows")
         draft = change / "draft"
         draft.write_text(json.dumps(terms))
         draft.move_to(change / "ready")

@@ -27,13 +27,11 @@ def start_stream(
     table: Table,
     handle_batch: Callable[[DataFrame, int], None],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Handle a batch ``every`` so often, as in ``"5 minutes"``; or else catch up once and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
+        rows.writeStream.option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(handle_batch)
         .start()

@@ -1,4 +1,8 @@
-"""Streams that keep running totals: feed health, punctuality windows and disruptions."""
+"""Streams that keep running totals: feed health, punctuality windows and disruptions.
+
+Each batch is reduced on its own and then merged into the stored rows of the days it touches. The
+table is stamped with the batch's id in the same change, so a batch that runs again adds nothing.
+"""
 
 from __future__ import annotations
 
@@ -23,62 +27,52 @@ from timepoint.streaming.batches import BatchLog, start_stream
 def monitor_feeds(
     files: DataFrame, warehouse: Warehouse, late_after: int = 5 * MINUTE, every: str | None = None
 ) -> StreamingQuery:
-    """Count each agency's files, broken files, late deliveries and missing trip ids by the hour.
-
-    The state is one small row per agency and hour, so Spark's own state store can hold it all.
-    """
+    """Count each agency's files, broken files, late deliveries and missing trip ids by the hour."""
     nameless = F.filter("entities", lambda entity: entity_fault(entity) == "no_trip_id")
-    hourly = (
-        read_snapshots(files)
-        .groupBy("agency", F.window("polled_at", "1 hour"))
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(~F.col("readable")).alias("unreadable_files"),
-            F.count_if(seconds_between("polled_at", "received_at") > late_after).alias("late_files"),
-            F.sum(F.array_size("entities")).alias("entities"),
-            F.sum(F.array_size(nameless)).alias("no_trip_id"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .fillna(0)
+    counts = {
+        "files": F.lit(1),
+        "unreadable_files": ~F.col("readable"),
+        "late_files": seconds_between("polled_at", "received_at") > late_after,
+        "entities": F.array_size("entities"),
+        "no_trip_id": F.array_size(nameless),
+    }
+    per_file = read_snapshots(files).select(
+        "agency",
+        F.window("polled_at", "1 hour"),
+        *(F.zeroifnull(count.cast("long")).alias(name) for name, count in counts.items()),
     )
 
-    def store_changed_hours(batch: DataFrame, batch_id: int) -> None:
+    def add(stored: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        hourly = batch.groupBy("agency", "window").agg(*(F.sum(name).alias(name) for name in counts))
         with Scratch(warehouse.spark) as scratch:
-            hours = scratch.hold(batch)
-            health = warehouse[tables.FEED_HEALTH]
-            health.replace_groups(hours, hours.select("agency", "window_start"))
+            totals = _window_totals(stored, scratch.hold(hourly), list(counts))
+            stored.replace_partitions(totals, stamp=batch_id)
 
-    return start_stream(hourly, warehouse, tables.FEED_HEALTH, store_changed_hours, every, "update")
+    return _add_each_batch_once(per_file, warehouse, tables.FEED_HEALTH, add, every)
 
 
 def monitor_punctuality(
     arrivals: DataFrame, planned: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each agency's punctuality in one-hour windows that start every quarter of an hour."""
+    table, counts = tables.PUNCTUALITY_WINDOWS, ["visits", "late", "total_delay"]
 
-    def add_to_windows(stored: StoredTable, visits: DataFrame) -> tuple[DataFrame, list]:
-        counts = ["visits", "late", "total_delay"]
-        added = (
-            visits.groupBy("agency", F.window("actual_arrival_time", "15 minutes").alias("quarter"))
+    def add(stored: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        visits = observed_visits(batch, planned, None).select(*VISIT, "actual_arrival_time", "delay")
+        windows = (
+            _first_sightings(visits, batch, batch_id, warehouse, table)
+            .groupBy("agency", F.window("actual_arrival_time", "15 minutes").alias("quarter"))
             .agg(
                 F.count("*").alias("visits"),
                 F.count_if(F.col("delay") > LATE_ABOVE).alias("late"),
                 F.sum("delay").alias("total_delay"),
             )
             .select("agency", F.window("quarter.start", "1 hour", "15 minutes"), *counts)
-            .withColumn("window_start", F.col("window.start"))
         )
-        totals = (
-            union_all([stored.read(stored.partitions_of(added)), added])
-            .groupBy("agency", "window_start")
-            .agg(*(F.sum(name).alias(name) for name in counts))
-        )
-        return totals.withColumn("mean_delay", F.expr("total_delay / visits")), []
-
-    def events(batch: DataFrame) -> DataFrame:
-        return observed_visits(batch, planned, None).select(*VISIT, "actual_arrival_time", "delay")
+        totals = _window_totals(stored, windows, counts)
+        stored.replace_partitions(totals.selectExpr("*", "total_delay / visits mean_delay"), stamp=batch_id)
 
-    return _fold(arrivals, events, add_to_windows, warehouse, tables.PUNCTUALITY_WINDOWS, every)
+    return _add_each_batch_once(arrivals, warehouse, table, add, every)
 
 
 def monitor_disruptions(
@@ -92,8 +86,15 @@ def monitor_disruptions(
 
     ``planned`` must have routes. A visit that comes late can join two stored episodes into one.
     """
-
-    def add_to_episodes(stored: StoredTable, visits: DataFrame) -> tuple[DataFrame, list]:
+    table, routed = tables.DISRUPTIONS, planned.where("route_id IS NOT NULL")
+
+    def add(stored: StoredTable, batch: DataFrame, batch_id: int) -> None:
+        late = observed_visits(batch, routed, None).where(f"delay > {LATE_ABOVE}")
+        late = late.select(*VISIT, "route_id", "actual_arrival_time", "delay")
+        visits = _first_sightings(late, batch, batch_id, warehouse, table)
+        (first_day,) = visits.agg(time_after(F.min("actual_arrival_time"), F.lit(-gap)).cast("date")).first()
+        if first_day is None:
+            return
         # Visits within one slot of the gap's length always share an episode, so a route of any
         # size enters the merge with at most one piece per slot.
         pieces = visits.groupBy(*ROUTE, F.window("actual_arrival_time", f"{gap} seconds")).agg(
@@ -102,17 +103,47 @@ def monitor_disruptions(
             F.count("*").alias("late_visits"),
             F.max("delay").alias("max_delay"),
         )
-        reach = time_after(F.min("actual_arrival_time"), F.lit(-gap)).cast("date")
-        (first_day,) = visits.agg(reach).first()
         days = [day for day in stored.partitions() if day >= str(first_day)]
-        return _merge_episodes(union_all([stored.read(days), pieces]), gap), days
+        episodes = _merge_episodes(union_all([stored.read(days), pieces]), gap)
+        stored.replace_partitions(episodes, days, stamp=batch_id)
+
+    return _add_each_batch_once(arrivals, warehouse, table, add, every)
+
+
+def _add_each_batch_once(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: tables.Table,
+    add: Callable[[StoredTable, DataFrame, int], None],
+    every: str | None,
+) -> StreamingQuery:
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        stored = warehouse[table]
+        if stored.stamp() != batch_id:
+            add(stored, batch, batch_id)
 
-    def events(batch: DataFrame) -> DataFrame:
-        visits = observed_visits(batch, planned.where("route_id IS NOT NULL"), None)
-        late = visits.where(f"delay > {LATE_ABOVE}")
-        return late.select(*VISIT, "route_id", "actual_arrival_time", "delay")
+    return start_stream(rows, warehouse, table, handle_batch, every)
 
-    return _fold(arrivals, events, add_to_episodes, warehouse, tables.DISRUPTIONS, every)
+
+def _first_sightings(
+    visits: DataFrame, batch: DataFrame, batch_id: int, warehouse: Warehouse, table: tables.Table
+) -> DataFrame:
+    """Log and return those of a batch's visits that no earlier batch had."""
+    log = BatchLog(warehouse, table, "visits", visits.schema)
+    days = [day for (day,) in batch.select("archive_date").distinct().collect()]
+    unseen = visits.join(log.read(days).where(f"batch_id < {batch_id}"), VISIT, "left_anti")
+    log.write(unseen.hint("rebalance", "archive_date"), batch_id)
+    return log.read(days).where(f"batch_id = {batch_id}")
+
+
+def _window_totals(stored: StoredTable, windows: DataFrame, counts: list[str]) -> DataFrame:
+    """The stored windows of the days that ``windows`` touch, with its counts added."""
+    added = windows.withColumn("window_start", F.col("window.start"))
+    return (
+        union_all([stored.read(stored.partitions_of(added)), added])
+        .groupBy("agency", "window_start")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
 
 
 def _merge_episodes(pieces: DataFrame, gap: int) -> DataFrame:
@@ -129,35 +160,3 @@ def _merge_episodes(pieces: DataFrame, gap: int) -> DataFrame:
             F.max("max_delay").alias("max_delay"),
         )
     )
-
-
-def _fold(
-    arrivals: DataFrame,
-    events: Callable[[DataFrame], DataFrame],
-    add: Callable[[StoredTable, DataFrame], tuple[DataFrame, list]],
-    warehouse: Warehouse,
-    table: tables.Table,
-    every: str | None,
-) -> StreamingQuery:
-    """Add each visit among a batch's ``events`` to a table exactly once.
-
-    A log of the visits counted so far keeps out repeats from earlier batches. The table's stamp
-    keeps out a batch that is run again. ``add`` returns the new rows of the days that change, and
-    the days that might be left without any.
-    """
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse[table]
-        if stored.stamp() == batch_id:
-            return
-        visits = events(batch)
-        counted = BatchLog(warehouse, table, "visits", visits.schema)
-        days = [day for (day,) in batch.select("archive_date").distinct().collect()]
-        earlier = counted.read(days).where(f"batch_id < {batch_id}")
-        unseen = visits.join(earlier, VISIT, "left_anti")
-        counted.write(unseen.hint("rebalance", "archive_date"), batch_id)
-        if counted.days_of(batch_id):
-            rows, cleared = add(stored, counted.read(days).where(f"batch_id = {batch_id}"))
-            stored.replace_partitions(rows, cleared, stamp=batch_id)
-
-    return start_stream(arrivals, warehouse, table, handle_batch, every)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,15 +14,15 @@ from timepoint.sources.scratch import Scratch
 
 
 def replay(
-    rows: DataFrame, time: str, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
+    rows: DataFrame, order: Column, start: Callable[[DataFrame], StreamingQuery], deliveries: int = 3
 ) -> None:
-    """Deliver all rows to a stream in the order of the column ``time``, in about equal parts.
+    """Deliver all rows to a stream by the ascending number ``order``, in about equal parts.
 
     ``start`` is given the stream and must start a query that stops once it has caught up. It is
     called after each delivery, so every part but the first resumes from the query's checkpoint.
     """
     spark = rows.sparkSession
-    timed = rows.withColumn("moment", F.unix_timestamp(time))
+    timed = rows.withColumn("moment", order)
     cuts = timed.approxQuantile("moment", [n / deliveries for n in range(1, deliveries)], 0.01)
     delivery = sum(((F.col("moment") > cut).cast("int") for cut in cuts), F.lit(0))
     with Scratch(spark) as scratch:
@@ -35,4 +35,4 @@ def replay(
             part = waiting / f"delivery={number}"
             if part.exists():
                 part.move_to(inbox / f"part-{number}")
-                start(stream).awaitTermination()
+            start(stream).awaitTermination()

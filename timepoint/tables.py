@@ -52,10 +52,16 @@ class Table:
         """A table with the same layout and columns, and perhaps some more."""
         return replace(self, name=name, schema=T.StructType([*self.schema, *record(**added)]))
 
+    def cut(self, partitioning: Partitioning | None) -> Table:
+        """The same table in another layout."""
+        return replace(self, partitioning=partitioning)
+
 
 # Facts are cut by day alone: agencies are too many and too unequal to get a folder each per day.
 BY_DAY = Partitioning("archive_date", DATE, "archive_date")
-# The agency enters as a digest because names may differ in ways that file systems ignore.
+BY_START_DATE = Partitioning("start_date", DATE, "start_date")
+# The stop times are large enough for a folder per edition, so that a merge writes no other. The
+# agency enters as a digest because names may differ in ways that file systems ignore.
 BY_EDITION = Partitioning("edition", TEXT, "concat_ws('_', start_date, md5(agency))")
 
 TIMETABLE_FILES = Table("timetable_files", record(file_path=TEXT, file_text=TEXT))
@@ -67,7 +73,7 @@ FEED_ARCHIVES = Table(
     "feed_archives", record(file_path=TEXT, received_at=LOCAL_TIME, file_bytes=BYTES)
 )
 
-_EDITION_ROWS = Table("", record(agency=TEXT, start_date=DATE), BY_EDITION)
+_EDITION_ROWS = Table("", record(agency=TEXT, start_date=DATE), BY_START_DATE)
 STOP_TIMES = _EDITION_ROWS.variant(
     "stop_times",
     trip_id=TEXT,
@@ -76,7 +82,7 @@ STOP_TIMES = _EDITION_ROWS.variant(
     arrival_time=INT,
     departure_time=INT,
     stop_headsign=TEXT,
-)
+).cut(BY_EDITION)
 STOPS = _EDITION_ROWS.variant(
     "stops",
     stop_id=TEXT,
@@ -111,7 +117,7 @@ VISITS = DELAYS.variant("visits", start_date=DATE)
 SECTION_DELAYS = _RUN_ROWS.variant("section_delays", o_id=TEXT, d_id=TEXT, delay=LONG)
 
 STATION_TRIPS = Table("station_trips", record(agency=TEXT, trip_id=TEXT))
-STOP_AUDIT = replace(STOPS.variant("stop_audit", variants=LONG), partitioning=None)
+STOP_AUDIT = STOPS.variant("stop_audit", variants=LONG).cut(None)
 STOP_HISTORY = Table(
     "stop_history",
     record(
