@@ -10,7 +10,7 @@ from tests.support.by_hand import grouped
 from tests.support.compare import rows_of, run_sql, stated_rows
 from timepoint.models.retiming import LEAST_LAYOVER, on_time_shares, propose_timetable
 from timepoint.operators.visits import observed_visits, planned_visits
-from timepoint.plans.study import AS_OF, HELD_OUT_FROM
+from timepoint.plans.study import AS_OF, HELD_OUT
 from timepoint.sources.scratch import materialize
 from timepoint.tables import ARRIVALS, STOP_TIMES, STOPS, TRIPS
 
@@ -76,7 +76,7 @@ def test_held_out_days_are_more_punctual_under_the_proposal(results, folders, ta
     delays = [
         (delay, (actual - at(day, times[agency, edition, trip, n])).total_seconds())
         for agency, day, trip, n, _, _, actual, delay, edition in visits
-        if day >= HELD_OUT_FROM and (agency, edition, trip, n) in times
+        if day >= AS_OF - HELD_OUT and (agency, edition, trip, n) in times
     ]
     before, after = (fmean(-60 <= delay <= 300 for delay in own) for own in zip(*delays))
     assert after > before + 0.01

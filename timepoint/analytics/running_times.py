@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import metres_between
-from timepoint.keys import RUN, SECTION
+from timepoint.keys import RUN, SECTION, STOP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.ordering import top_per
 from timepoint.operators.percentiles import exact_percentiles
 from timepoint.operators.stops import stop_positions
+from timepoint.sources.scratch import materialize
 
 
 def worst_sections(counted: DataFrame, top: int = 10, limit: int = DELAY_LIMIT) -> DataFrame:
@@ -69,32 +70,43 @@ def section_speeds(hops: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
-def journey_reliability(visits: DataFrame) -> DataFrame:
+def number_stops(stop_times: DataFrame) -> DataFrame:
+    """A stored frame with a distinct ``stop_no`` for each stop of the timetables."""
+    stops = stop_times.select(*STOP).distinct()
+    return materialize(stops.withColumn("stop_no", F.monotonically_increasing_id()))
+
+
+def journey_reliability(visits: DataFrame, stop_numbers: DataFrame) -> DataFrame:
     """Per two stops that a run connects, the usual ride and the buffer that covers 19 in 20.
 
     A ride may lead from any stop of a run to any later one, so the length of a trip bounds the
-    rides per run. They are generated where the run lies and counted before they move.
+    rides per run. They are generated where the run lies and counted before they move. Being so
+    many, they go by the ``stop_no`` that the visits carry, and get their ids back at the end.
     """
-    call = F.struct("stop_sequence", "stop_id", "planned_seconds", "actual_seconds")
+    call = F.struct("stop_sequence", "stop_no", "planned_seconds", "actual_seconds")
     rides = (
         visits.groupBy(*RUN)
         .agg(F.sort_array(F.collect_list(call)).alias("calls"))
-        .selectExpr("agency", "calls", "posexplode(calls) AS (place, boards)")
-        .selectExpr("agency", "boards", "explode(slice(calls, place + 2, size(calls))) AS alights")
+        .selectExpr("calls", "posexplode(calls) AS (place, boards)")
+        .selectExpr("boards", "explode(slice(calls, place + 2, size(calls))) AS alights")
         .selectExpr(
-            "agency",
-            "boards.stop_id AS o_id",
-            "alights.stop_id AS d_id",
+            "boards.stop_no AS o_no",
+            "alights.stop_no AS d_no",
             "alights.actual_seconds - boards.actual_seconds AS seconds",
             "alights.planned_seconds - boards.planned_seconds AS scheduled",
         )
-        .where("o_id != d_id AND seconds >= 0")
+        .where("o_no != d_no AND seconds >= 0")
     )
-    return exact_percentiles(rides, SECTION, "seconds", [50, 95], {"scheduled": "sum"}).selectExpr(
-        *SECTION,
-        "size AS journeys",
-        "scheduled / size AS mean_scheduled",
-        "p50 AS p50_seconds",
-        "p95 AS p95_seconds",
-        "p95 - p50 AS buffer_seconds",
+    return (
+        exact_percentiles(rides, ["o_no", "d_no"], "seconds", [50, 95], {"scheduled": "sum"})
+        .join(stop_numbers.selectExpr("agency", "stop_id AS o_id", "stop_no AS o_no"), "o_no")
+        .join(stop_numbers.selectExpr("stop_id AS d_id", "stop_no AS d_no"), "d_no")
+        .selectExpr(
+            *SECTION,
+            "size AS journeys",
+            "scheduled / size AS mean_scheduled",
+            "p50 AS p50_seconds",
+            "p95 AS p95_seconds",
+            "p95 - p50 AS buffer_seconds",
+        )
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from timepoint.functions.clock import DEFAULT_ZONE
+from timepoint.functions.clock import DEFAULT_ZONE, today
 from timepoint.jobs.arrivals import LOAD_MODES
 from timepoint.jobs.runner import JOBS, Settings, run_job
 from timepoint.plans.catalog import named_queries
@@ -40,20 +41,20 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("name", choices=choices, metavar="name")
         command.add_argument("--input", dest="input_root", required=True, help="folder to read")
+        command.add_argument("--zone", default=DEFAULT_ZONE, help="local time zone (default: %(default)s)")
         return command
 
     job = add_command("job", "run a batch job that writes to a warehouse", JOBS)
     job.set_defaults(run=_run_job)
-    job.add_argument("--as-of", type=date.fromisoformat, help="first day to leave out; today")
     job.add_argument("--agency", dest="agencies", action="append", help="load only this agency")
-    job.add_argument("--mode", choices=LOAD_MODES, help="which archived days to load; all")
-    job.add_argument("--limit", type=int, help="greatest delay that cleaning keeps; 3600 seconds")
+    job.add_argument("--mode", choices=LOAD_MODES, help="which archived days to load (default: all)")
+    job.add_argument("--limit", type=int, help="greatest delay that cleaning keeps (default: 3600)")
     job.add_argument("--in-place", action="store_true", help="clean the delay table itself")
     job.add_argument("--station-agency", help="agency of the station to extract")
     job.add_argument("--station-prefix", help="prefix of the station's stop ids")
     job.add_argument("--station-from-cleaned", action="store_true", help="extract cleaned delays")
     job.add_argument("--database-url", help="JDBC URL to publish to")
-    job.add_argument("--database-table", help="table to publish to; clean_delays")
+    job.add_argument("--database-table", help="table to publish to (default: clean_delays)")
     job.add_argument(
         "--database-properties",
         type=_read_properties,
@@ -67,12 +68,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     for command in (job, stream):
         command.add_argument("--output", dest="output_root", required=True, help="the warehouse")
-        command.add_argument("--zone", default=DEFAULT_ZONE, help="the agencies' time zone")
 
     query = add_command("query", "run a named query over a folder of tables", named_queries())
     query.set_defaults(run=_run_query)
-    query.add_argument("--as-of", type=date.fromisoformat, help="first day to leave out")
     query.add_argument("--output", help="new Parquet folder for the result; else show its start")
+
+    for command in (job, query):
+        command.add_argument("--as-of", type=date.fromisoformat, help="first day left out (default: today)")
     return parser
 
 
@@ -90,8 +92,10 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    parameters = {"as_of": options.as_of} if options.as_of else {}
-    result = named_queries()[options.name](spark, options.input_root, **parameters)
+    query = named_queries()[options.name]
+    given = {"as_of": options.as_of or today(options.zone), "zone": options.zone}
+    taken = given.keys() & inspect.signature(query).parameters.keys()
+    result = query(spark, options.input_root, **{name: given[name] for name in taken})
     if options.output:
         result.write.parquet(options.output)
     else:

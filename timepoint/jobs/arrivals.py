@@ -39,6 +39,7 @@ def load_arrivals(
         raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
     arrivals = warehouse[tables.ARRIVALS]
     if mode == "append":
+        # One row per day, from the listing alone.
         loaded = [row.archive_date for row in arrivals.versions().collect()]
         archives = daily_archives(archives).where(~F.col("archive_date").isin(loaded))
     with _opened(archives, warehouse, agencies) as snapshots:

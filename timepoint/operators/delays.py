@@ -18,7 +18,7 @@ MATCH_KEYS = ["agency", "trip_id", "stop_sequence"]
 
 def dated_schedule(stop_times: DataFrame) -> DataFrame:
     """What delays need of each timetable row, with its edition's period."""
-    rows = stop_times.selectExpr(*TRIP, "stop_sequence", "stop_id", "arrival_time planned_seconds")
+    rows = stop_times.selectExpr(*TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds")
     return with_end_date(rows, stop_times)
 
 

@@ -106,18 +106,18 @@ def upsert_arrivals(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
 
 
 def refresh_delays(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, later_as_of: date = FILES_AS_OF
+    spark: SparkSession, folder: str, as_of: date = FILES_AS_OF, built_as_of: date = AS_OF
 ) -> DataFrame:
     """Build the delay table, take in the new timetables and archives, and refresh it."""
     study = Study(spark, folder)
     warehouse = study.warehouse(tables.ARRIVALS, tables.STOP_TIMES)
-    refresh.refresh_delays(warehouse, as_of)
+    refresh.refresh_delays(warehouse, built_as_of)
     side_by_side(
         spark,
         lambda: timetables.merge_timetables(study.timetable_files, warehouse),
         lambda: arrivals.load_arrivals(study.feed_archives, warehouse, "append"),
     )
-    return refresh.refresh_delays(warehouse, later_as_of)
+    return refresh.refresh_delays(warehouse, as_of)
 
 
 def files_to_clean_delays(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,32 +15,32 @@ from timepoint.models import (
     runs,
 )
 from timepoint.operators.editions import within_days
-from timepoint.plans.study import AS_OF, HELD_OUT_FROM, Study
+from timepoint.plans.study import AS_OF, HELD_OUT, Study
 from timepoint.sources.scratch import materialize
 
 
 def predict_downstream_delay(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out: timedelta = HELD_OUT
 ) -> DataFrame:
     """At each stop of the held-out runs, how late the run is predicted to end."""
     study = Study(spark, folder, as_of)
     arrivals, planned = within_days(study.arrivals, end=as_of), study.planned_visits()
-    return downstream_delay.predict_final_delay(arrivals, planned, held_out_from).predictions
+    return downstream_delay.predict_final_delay(arrivals, planned, as_of - held_out).predictions
 
 
 def predict_late_runs(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out: timedelta = HELD_OUT
 ) -> DataFrame:
     """The risk, known before departure, that each held-out run ends over five minutes late."""
-    return runs.predict_late_runs(Study(spark, folder, as_of).runs(), held_out_from).predictions
+    return runs.predict_late_runs(Study(spark, folder, as_of).runs(), as_of - held_out).predictions
 
 
 def forecast_route_delay(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out: timedelta = HELD_OUT
 ) -> DataFrame:
     """Each route's forecast and actual mean delay on the held-out days."""
     visits = Study(spark, folder, as_of).visits(routes=True)
-    return route_forecast.forecast_route_delay(visits, held_out_from).predictions
+    return route_forecast.forecast_route_delay(visits, as_of - held_out).predictions
 
 
 def delay_carryover_fit(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
@@ -61,14 +61,14 @@ def cluster_route_day_profiles(spark: SparkSession, folder: str, as_of: date = A
 
 
 def propose_retimed_timetable(
-    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out_from: date = HELD_OUT_FROM
+    spark: SparkSession, folder: str, as_of: date = AS_OF, held_out: timedelta = HELD_OUT
 ) -> DataFrame:
     """A more punctual edition from ``as_of`` on that keeps layovers and connections workable."""
     study = Study(spark, folder, as_of)
     visits = materialize(study.visits())
-    training = within_days(visits, end=held_out_from)
+    training = within_days(visits, end=as_of - held_out)
     proposal = materialize(
         retiming.propose_timetable(training, study.stop_times, study.trips, study.stops, as_of)
     )
-    retiming.on_time_shares(within_days(visits, start=held_out_from), proposal)
+    retiming.on_time_shares(within_days(visits, start=as_of - held_out), proposal)
     return proposal

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analytics import running_times
 from timepoint.jobs.delays import write_section_delays
+from timepoint.keys import STOP
 from timepoint.operators import sections
 from timepoint.plans.study import AS_OF, Study
 
@@ -43,4 +44,7 @@ def section_speeds(spark: SparkSession, folder: str, as_of: date = AS_OF) -> Dat
 
 def journey_time_reliability(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """How long a ride between two stops really takes, and what buffer a passenger needs."""
-    return running_times.journey_reliability(Study(spark, folder, as_of).visits())
+    study = Study(spark, folder, as_of)
+    numbers = running_times.number_stops(study.stop_times)
+    visits = study.observe(study.planned_visits().join(numbers, STOP))
+    return running_times.journey_reliability(visits, numbers)

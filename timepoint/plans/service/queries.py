@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.analytics import service
-from timepoint.operators.visits import observed_visits
 from timepoint.plans.study import AS_OF, Study
 from timepoint.sources.scratch import materialize
 
@@ -26,8 +25,7 @@ def missed_transfers(spark: SparkSession, folder: str, as_of: date = AS_OF) -> D
     """How often delays broke a planned connection between two routes at a station."""
     study = Study(spark, folder, as_of)
     planned = materialize(study.planned_visits(routes=True, stations=True))
-    visits = observed_visits(study.arrivals, service.with_interchanges(planned), as_of)
-    return service.missed_transfers(visits)
+    return service.missed_transfers(study.observe(service.with_interchanges(planned)))
 
 
 def knock_on_delays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timepoint.operators import cleaning, delays, sections, visits
 from timepoint.operators.stops import with_stations
@@ -19,8 +20,8 @@ from timepoint.tables import DELAYS, Table
 # The first day that the stored history doesn't cover completely, and the same for the raw files.
 AS_OF = date(2024, 3, 28)
 FILES_AS_OF = date(2024, 4, 3)
-# Models learn from the days before this one and are judged on the rest.
-HELD_OUT_FROM = date(2024, 3, 21)
+# Models are tested on the last days before the cut-off, and learn from the others.
+HELD_OUT = timedelta(days=7)
 # The station under study: the platforms of one agency's central station.
 STATION_AGENCY = "星見原交通"
 STATION_PREFIX = "C100_"
@@ -51,10 +52,12 @@ class Study(Dataset):
             planned = with_stations(planned, self.stops)
         return planned
 
-    def visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
-        planned = self.planned_visits(routes, stations)
+    def observe(self, planned: DataFrame) -> DataFrame:
         return visits.observed_visits(self.arrivals, planned, self.as_of)
 
+    def visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
+        return self.observe(self.planned_visits(routes, stations))
+
     def hops(self) -> DataFrame:
         return sections.hops(self.visits())
 
@@ -70,8 +73,8 @@ class Study(Dataset):
         warehouse = Warehouse.temporary(self.spark)
 
         def copy(table: Table) -> None:
-            agency, day, trip = table.columns[:3]
-            rows = self.read(table).repartitionByRange(shuffle_partitions(self.spark), day, agency, trip)
+            order = [F.expr(table.partitioning.expression), "agency", "trip_id"]
+            rows = self.read(table).repartitionByRange(shuffle_partitions(self.spark), *order)
             warehouse[table].replace(rows, clustered=True)
 
         side_by_side(self.spark, *(partial(copy, table) for table in copied))

@@ -15,7 +15,6 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from timepoint.session import is_local
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
 
@@ -47,8 +46,8 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
-        """A new Derby database inside this process, for trials on a single machine."""
-        if not is_local(spark):
+        """A new Derby database inside this process, for trials in local mode."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("executors cannot reach an embedded database; name a JDBC URL")
         folder = Location(spark, Scratch(spark).path).absolute_path()
         # The database goes when the application ends, so it needn't wait for the disk.

@@ -69,8 +69,8 @@ def monitor_punctuality(
             )
             .select("agency", F.window("quarter.start", "1 hour", "15 minutes"), *counts)
         )
-        totals = _window_totals(stored, windows, counts)
-        stored.replace_partitions(totals.selectExpr("*", "total_delay / visits mean_delay"), stamp=batch_id)
+        totals = _window_totals(stored, windows, counts).selectExpr("*", "total_delay / visits AS mean_delay")
+        stored.replace_partitions(totals, stamp=batch_id)
 
     return _add_each_batch_once(arrivals, warehouse, table, add, every)
 
