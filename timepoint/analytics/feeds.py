@@ -1,4 +1,4 @@
-"""How well the realtime feeds work."""
+"""How well the realtime feeds work. ``snapshots`` is always a stored snapshot frame."""
 
 from __future__ import annotations
 
@@ -10,13 +10,12 @@ from timepoint.keys import AGENCY_DAY, EDITION, RUN, VISIT
 from timepoint.operators import realtime
 from timepoint.operators.editions import join_in_force, list_editions
 from timepoint.operators.unions import union_all
-from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_snapshots
 
 
 def snapshot_index(snapshots: DataFrame) -> DataFrame:
     """Every file; a readable one with its ``snapshot_no`` and its number of ``entities``."""
-    counted = materialize(snapshots.withColumn("entities", F.array_size("entities")))
+    counted = snapshots.withColumn("entities", F.array_size("entities"))
     files = union_all([realtime.number_snapshots(counted), counted.where("NOT readable")])
     return files.select(
         "file_path", "agency", "feed", "archive_date", "readable", "snapshot_no", "entities"

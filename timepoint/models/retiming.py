@@ -1,7 +1,7 @@
 """Proposing a timetable edition that vehicles can keep.
 
 1. Each section's usual loss is learnt from the visits. Adding all of it to the timetable would
-   make half the runs early, so each agency adds the share that would have put most visits on time.
+   make half the runs early, so each trip gets the share that would have put most visits on time.
 2. Longer trips eat into layovers and connections. Every later call that would become unworkable
    is held back just enough, and the hold travels on through trips, vehicles and connections until
    some slack absorbs it. These are difference constraints, solved as a shortest-path problem.
@@ -100,7 +100,7 @@ def _in_time_order(calls: DataFrame) -> DataFrame:
 
 
 def _best_shares(visits: DataFrame, calls: DataFrame) -> DataFrame:
-    """Per agency, the least ``share`` of the expected loss that would have been most punctual."""
+    """Per trip, the least ``share`` of the expected loss that would have been most punctual."""
     scores = ", ".join(
         f"count_if(delay - {share}D * expected_loss BETWEEN {EARLY_BELOW} AND {LATE_ABOVE})"
         for share in _SHARES
@@ -108,9 +108,9 @@ def _best_shares(visits: DataFrame, calls: DataFrame) -> DataFrame:
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return (
         visits.join(calls.select(*_CALL, "expected_loss"), _CALL)
-        .groupBy("agency")
+        .groupBy("agency", "trip_id")
         .agg(F.expr(f"array({scores}) AS scores"))
-        .select("agency", F.element_at(F.lit(_SHARES), best).alias("share"))
+        .select("agency", "trip_id", F.element_at(F.lit(_SHARES), best).alias("share"))
     )
 
 
@@ -118,7 +118,7 @@ def _pad(calls: DataFrame, shares: DataFrame) -> DataFrame:
     """Add ``draft_seconds``, the time before any holds, and name each call as a ``node``."""
     trip = Window.partitionBy(*TRIP).orderBy("stop_sequence")
     padded = F.expr("planned_seconds + BIGINT(round(coalesce(share, 0) * expected_loss))")
-    return calls.join(shares, "agency", "left").withColumns(
+    return calls.join(shares, ["agency", "trip_id"], "left").withColumns(
         {
             "draft_seconds": F.max(padded).over(trip),
             "node": F.concat_ws(":", "stop_sequence", "trip_id"),

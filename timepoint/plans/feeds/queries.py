@@ -10,15 +10,16 @@ from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.jobs.arrivals import quarantine
 from timepoint.operators import realtime
 from timepoint.plans.study import Study
-from timepoint.sources.raw_files import RawFiles
-from timepoint.sources.snapshots import read_snapshots
 
 _ENTITY = ["agency", "archive_date", "snapshot_no", "trip_id"]
 
 
 def snapshot_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Every snapshot file: whether it is readable, and its number within its agency's day."""
-    return feeds.snapshot_index(read_snapshots(RawFiles(spark, folder).snapshots()))
+    """Every snapshot file with its number within its agency's day. Unreadable ones are reported."""
+    study = Study(spark, folder)
+    snapshots = study.snapshots()
+    quarantine(snapshots.where("NOT readable"), study.warehouse(), tables.SNAPSHOT_QUARANTINE)
+    return feeds.snapshot_index(snapshots)
 
 
 def snapshot_entities(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from timepoint.operators import cleaning, delays, sections, visits
 from timepoint.operators.stops import with_stations
 from timepoint.session import shuffle_partitions, side_by_side
 from timepoint.sources.dataset import Dataset
+from timepoint.sources.raw_files import RawFiles
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.warehouse import Warehouse
@@ -65,8 +66,8 @@ class Study(Dataset):
         return visits.summarise_runs(self.visits(routes=True))
 
     def snapshots(self) -> DataFrame:
-        """The loose snapshots, parsed once."""
-        return materialize(read_snapshots(self.feed_snapshots))
+        """The loose snapshots, from their table or their folder tree, parsed once."""
+        return materialize(read_snapshots(RawFiles(self.spark, self.folder).snapshots()))
 
     def warehouse(self, *copied: Table) -> Warehouse:
         """A temporary warehouse, holding a copy of some input tables for a job to change."""

@@ -10,6 +10,8 @@ underscore are not listed, and a stream doesn't see files of zero bytes.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -24,29 +26,41 @@ _BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG,
 _NEVER_FORGET = "36500d"
 
 
+class _Branch(NamedTuple):
+    """A site's subfolder, and the names of the files that are wanted anywhere below it."""
+
+    folder: str
+    names: str
+
+
+_TIMETABLES = _Branch("gtfs", "*.txt")
+_ARCHIVES = _Branch("zip", "*.tar.gz")
+_SNAPSHOTS = _Branch("data", "*.json")
+
+
 def read_timetable_folder(spark: SparkSession, root: str) -> DataFrame:
     """The timetable files under ``root``, which is one site or a folder of sites."""
-    return tables.TIMETABLE_FILES.conform(_read_files(spark, root, "*.txt", DEFAULT_ZONE))
+    return tables.TIMETABLE_FILES.conform(_read_files(spark, root, _TIMETABLES, DEFAULT_ZONE))
 
 
 def read_archive_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The daily archives under ``root``, which is one site or a folder of sites."""
-    return tables.FEED_ARCHIVES.conform(_read_files(spark, root, "*.tar.gz", zone))
+    return tables.FEED_ARCHIVES.conform(_read_files(spark, root, _ARCHIVES, zone))
 
 
 def read_snapshot_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """The loose snapshots of the site ``root``, polled and received when last modified."""
-    return tables.FEED_SNAPSHOTS.conform(_read_files(spark, root, "*.json", zone))
+    return tables.FEED_SNAPSHOTS.conform(_read_files(spark, root, _SNAPSHOTS, zone))
 
 
 def watch_archive_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """:func:`read_archive_folder` as a stream of the archives that land."""
-    return tables.FEED_ARCHIVES.conform(_watch_files(spark, root, "*.tar.gz", zone))
+    return tables.FEED_ARCHIVES.conform(_watch_files(spark, root, _ARCHIVES, zone))
 
 
 def watch_snapshot_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """:func:`read_snapshot_folder` as a stream of the snapshots that land."""
-    return tables.FEED_SNAPSHOTS.conform(_watch_files(spark, root, "*.json", zone))
+    return tables.FEED_SNAPSHOTS.conform(_watch_files(spark, root, _SNAPSHOTS, zone))
 
 
 def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -56,31 +70,46 @@ def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) ->
     )
 
 
-def _read_files(spark: SparkSession, root: str, names: str, zone: str) -> DataFrame:
-    scan = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+def _read_files(spark: SparkSession, root: str, branch: _Branch, zone: str) -> DataFrame:
+    scan = spark.read.load(
+        _narrowed(spark, root, branch), "binaryFile", recursiveFileLookup=True, pathGlobFilter=branch.names
+    )
     found = _with_paths(scan, root)
     # Spark lists a file of zero bytes but gives it no row, and such files have to be reported.
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
     empty = (
-        listed.select(_relative_path(spark, F.col("uri"), root))
+        _listing(scan)
+        .select(_relative_path(spark, F.col("value"), root))
         .join(found, "file_path", "left_anti")
         .withColumn("content", F.lit(b""))
     )
     return _as_raw_files(found.unionByName(empty, allowMissingColumns=True), zone)
 
 
-def _watch_files(spark: SparkSession, root: str, names: str, zone: str) -> DataFrame:
+def _watch_files(spark: SparkSession, root: str, branch: _Branch, zone: str) -> DataFrame:
     scan = spark.readStream.load(
-        root,
+        _narrowed(spark, root, branch),
         "binaryFile",
         _BINARY_FILE,
         recursiveFileLookup=True,
-        pathGlobFilter=names,
+        pathGlobFilter=branch.names,
         maxFileAge=_NEVER_FORGET,
     )
     return _as_raw_files(_with_paths(scan, root), zone)
 
 
+def _narrowed(spark: SparkSession, root: str, branch: _Branch) -> str:
+    """The pattern of the folders to list, so that finding archives doesn't list every snapshot."""
+    pattern = f"{root}/{{{branch.folder},*/{branch.folder}}}"
+    return pattern if Location(spark, pattern).has_matches() else root
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The URIs in the file index that Spark already keeps for a scan, as the column ``value``."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark)
+
+
 def _with_paths(scan: DataFrame, root: str) -> DataFrame:
     path = _relative_path(scan.sparkSession, F.col("_metadata.file_path"), root)
     return scan.select(path, "modificationTime", "content")

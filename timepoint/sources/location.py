@@ -33,6 +33,10 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches the path, taken as a glob pattern."""
+        return bool(self.file_system.globStatus(self.hadoop_path))
+
     def names(self) -> list[str]:
         """The names in this folder, in order; none if there is no such folder."""
         if not self.exists():
