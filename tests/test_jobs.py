@@ -165,7 +165,7 @@ def test_a_refresh_recomputes_only_what_has_changed(spark, warehouse):
     assert refreshed_days(THU) == {MON, THU}
 
 
-def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse, tmp_path):
+def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse, tmp_path, capsys):
     raw = tmp_path / "raw"
     builders.write_files(raw, edition_files("A", MON) + edition_files("A", FRI, name="Renamed"))
     builders.write_files(raw, [archive_of(day, "A", late=45)[::2] for day in (MON, TUE)])
@@ -196,3 +196,5 @@ def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse
     query = ["query", "trip_run_summary", f"--input={warehouse.root}", f"--as-of={FRI}"]
     cli.main([*query, f"--output={report}"])
     assert_same_rows(spark.read.parquet(str(report)).select("route_id", "last_delay"), [("R", 45)] * 2)
+    cli.main(["sql", "SELECT sum(delay) AS visits FROM Clean_Delays", f"--input={warehouse.root}"])
+    assert "|    90|" in capsys.readouterr().out

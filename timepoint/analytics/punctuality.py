@@ -25,6 +25,7 @@ def tallies() -> list[Column]:
 def daily_punctuality(delays: DataFrame) -> DataFrame:
     """Per agency and day, the share of visits on time and the mean delay of the last seven days."""
     days = delays.groupBy(*AGENCY_DAY).agg(*tallies(), F.max("delay").alias("max_delay"))
+    # An agency's window holds one row per day.
     week = Window.partitionBy("agency").orderBy(F.unix_date("archive_date")).rangeBetween(-6, 0)
     trailing_mean = F.sum("total_delay").over(week) / F.sum("visits").over(week)
     return days.withColumn("mean_delay_7d", trailing_mean).selectExpr(
@@ -79,6 +80,7 @@ def timetable_change_impact(visits: DataFrame) -> DataFrame:
 
 def unusual_days(delays: DataFrame, spreads: int = 4) -> DataFrame:
     """The days whose median delay lies several median absolute deviations from the agency's usual."""
+    # An agency's window holds one row per day.
     median = "BIGINT(percentile_disc(0.5) WITHIN GROUP (ORDER BY {}) OVER (PARTITION BY agency))"
     deviation = "abs(day_median - usual_median)"
     return (

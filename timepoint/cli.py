@@ -1,4 +1,4 @@
-"""The command line: ``python -m timepoint job|stream|query ...``."""
+"""The command line: ``python -m timepoint job|stream|query|sql ...``."""
 
 from __future__ import annotations
 
@@ -6,16 +6,17 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from timepoint.functions.clock import DEFAULT_ZONE, today
 from timepoint.jobs.arrivals import LOAD_MODES
 from timepoint.jobs.runner import JOBS, Settings, run_job
 from timepoint.plans.catalog import named_queries
 from timepoint.session import start_session
+from timepoint.sources.dataset import Dataset
 from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming.runner import STREAMS, start_named_stream
 
@@ -31,21 +32,46 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="timepoint", description="Transit punctuality on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def add_command(name: str, purpose: str, choices: dict) -> argparse.ArgumentParser:
-        listing = (f"  {key:28}{item.__doc__.splitlines()[0]}" for key, item in choices.items())
-        command = commands.add_parser(
-            name,
-            help=purpose,
-            epilog="\n".join(["names:", *listing]),
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.add_argument("name", choices=choices, metavar="name")
+    job = commands.add_parser("job", help="run a batch job that writes to a warehouse")
+    job.set_defaults(run=_run_job)
+    _add_names(job, JOBS)
+    _add_job_options(job)
+
+    stream = commands.add_parser("stream", help="run a streaming job that keeps a table current")
+    stream.set_defaults(run=_run_stream)
+    _add_names(stream, STREAMS)
+    stream.add_argument("--every", help='keep running, as in "5 minutes"; else catch up and stop')
+
+    query = commands.add_parser("query", help="run a named query over a folder of tables")
+    query.set_defaults(run=_run_query)
+    _add_names(query, named_queries())
+
+    sql = commands.add_parser("sql", help="run Spark SQL over a folder of tables")
+    sql.set_defaults(run=_run_sql)
+    sql.add_argument("statement")
+
+    for command in (job, stream, query, sql):
         command.add_argument("--input", dest="input_root", required=True, help="folder to read")
+    for command in (job, stream):
+        command.add_argument("--output", dest="output_root", required=True, help="the warehouse")
+    for command in (query, sql):
+        command.add_argument("--output", help="new Parquet folder for the result; else show its start")
+    for command in (job, stream, query):
         command.add_argument("--zone", default=DEFAULT_ZONE, help="local time zone (default: %(default)s)")
-        return command
+    for command in (job, query):
+        command.add_argument("--as-of", type=date.fromisoformat, help="first day left out (default: today)")
+    return parser
 
-    job = add_command("job", "run a batch job that writes to a warehouse", JOBS)
-    job.set_defaults(run=_run_job)
+
+def _add_names(command: argparse.ArgumentParser, choices: Mapping[str, Callable]) -> None:
+    """Take one of these names, and list each in the help with the first line of its docstring."""
+    command.add_argument("name", choices=choices, metavar="name")
+    listing = (f"  {name:30}{inspect.getdoc(item).splitlines()[0]}" for name, item in choices.items())
+    command.epilog = "\n".join(["names:", *listing])
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
+def _add_job_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--agency", dest="agencies", action="append", help="load only this agency")
     job.add_argument("--mode", choices=LOAD_MODES, help="which archived days to load (default: all)")
     job.add_argument("--limit", type=int, help="greatest delay that cleaning keeps (default: 3600)")
@@ -62,21 +88,6 @@ def build_parser() -> argparse.ArgumentParser:
         help="file of name=value lines, such as the user and password",
     )
 
-    stream = add_command("stream", "run a streaming job that keeps a table current", STREAMS)
-    stream.set_defaults(run=_run_stream)
-    stream.add_argument("--every", help='keep running, as in "5 minutes"; else catch up and stop')
-
-    for command in (job, stream):
-        command.add_argument("--output", dest="output_root", required=True, help="the warehouse")
-
-    query = add_command("query", "run a named query over a folder of tables", named_queries())
-    query.set_defaults(run=_run_query)
-    query.add_argument("--output", help="new Parquet folder for the result; else show its start")
-
-    for command in (job, query):
-        command.add_argument("--as-of", type=date.fromisoformat, help="first day left out (default: today)")
-    return parser
-
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     given = {field.name: getattr(options, field.name) for field in dataclasses.fields(Settings)}
@@ -95,9 +106,16 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
     given = {"as_of": options.as_of or today(options.zone), "zone": options.zone}
     taken = given.keys() & inspect.signature(query).parameters.keys()
-    result = query(spark, options.input_root, **{name: given[name] for name in taken})
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(query(spark, options.input_root, **{name: given[name] for name in taken}), options.output)
+
+
+def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(Dataset(spark, options.input_root).sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show()
 

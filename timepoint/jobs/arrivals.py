@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.keys import AGENCY_DAY, VISIT
 from timepoint.operators.realtime import actual_arrivals, rejected_records
+from timepoint.session import side_by_side
 from timepoint.sources.archives import daily_archives
 from timepoint.sources.scratch import Scratch
 from timepoint.sources.snapshots import read_archived_snapshots, read_snapshots
@@ -42,9 +43,15 @@ def load_arrivals(
         # One row per day, from the listing alone.
         loaded = [row.archive_date for row in arrivals.versions().collect()]
         archives = daily_archives(archives).where(~F.col("archive_date").isin(loaded))
-    with _opened(archives, warehouse, agencies) as snapshots:
-        store = arrivals.rewrite if mode == "all" else arrivals.replace_partitions
-        store(actual_arrivals(snapshots, zone))
+    with Scratch(warehouse.spark) as scratch:
+        snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
+        report = partial(quarantine, snapshots, warehouse, tables.ARCHIVE_QUARANTINE)
+        if mode == "all":
+            side_by_side(warehouse.spark, report, lambda: arrivals.rewrite(actual_arrivals(snapshots, zone)))
+        else:
+            # The report comes first, because a day that is loaded will not be opened again.
+            report()
+            arrivals.replace_partitions(actual_arrivals(snapshots, zone))
 
 
 def reload_archive_days(
@@ -54,8 +61,13 @@ def reload_archive_days(
     agencies: Sequence[str] | None = None,
 ) -> None:
     """Wholly replace each agency's days for which the archives give rows, keeping all others."""
-    with _opened(archives, warehouse, agencies) as snapshots, Scratch(warehouse.spark) as scratch:
-        incoming = scratch.hold(actual_arrivals(snapshots, zone))
+    with Scratch(warehouse.spark) as scratch:
+        snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
+        incoming, _ = side_by_side(
+            warehouse.spark,
+            lambda: scratch.hold(actual_arrivals(snapshots, zone)),
+            lambda: quarantine(snapshots, warehouse, tables.ARCHIVE_QUARANTINE),
+        )
         warehouse[tables.ARRIVALS].replace_groups(incoming, incoming.select(*AGENCY_DAY).distinct())
 
 
@@ -94,14 +106,3 @@ def quarantine(snapshots: DataFrame, warehouse: Warehouse, table: tables.Table)
         stored.replace(rejected_records(snapshots))
     for reason, count in sorted(stored.read(days).groupBy("reason").count().collect()):
         logger.warning("%s: %d records; see the table %s", reason, count, table.name)
-
-
-@contextmanager
-def _opened(
-    archives: DataFrame, warehouse: Warehouse, agencies: Sequence[str] | None
-) -> Iterator[DataFrame]:
-    """The archives' snapshots, unpacked and parsed once, with their faults already reported."""
-    with Scratch(warehouse.spark) as scratch:
-        snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
-        quarantine(snapshots, warehouse, tables.ARCHIVE_QUARANTINE)
-        yield snapshots

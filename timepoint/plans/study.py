@@ -36,6 +36,7 @@ class Study(Dataset):
         self.as_of = as_of
 
     def delays(self) -> DataFrame:
+        """The rows of the delay table, without storing them; likewise the next two."""
         return delays.stop_delays(self.arrivals, self.stop_times, self.as_of)
 
     def known_delays(self) -> DataFrame:
@@ -46,6 +47,7 @@ class Study(Dataset):
         return cleaning.derive_clean_delays(self.arrivals, self.stop_times, self.as_of)
 
     def planned_visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
+        """The timetable's side of the visits, with only the details that are asked for."""
         planned = visits.planned_visits(self.stop_times)
         if routes:
             planned = visits.with_routes(planned, self.trips)
@@ -54,6 +56,7 @@ class Study(Dataset):
         return planned
 
     def observe(self, planned: DataFrame) -> DataFrame:
+        """The visits before the cut-off, with all the columns of ``planned``."""
         return visits.observed_visits(self.arrivals, planned, self.as_of)
 
     def visits(self, routes: bool = False, stations: bool = False) -> DataFrame:

@@ -89,7 +89,8 @@ def _members(content: bytes, label: str) -> Iterator[tuple[str, str]]:
     """Stream the day's snapshots out of an archive, raising wherever it is damaged."""
     with gzip.GzipFile(fileobj=io.BytesIO(content)) as unzipped:
         with tarfile.open(fileobj=unzipped, mode="r:", encoding="utf-8", errors="replace") as tar:
-            for member in tar:
+            while member := tar.next():
+                tar.members.clear()  # or it would keep every header it has read
                 named = _SNAPSHOT_MEMBER.fullmatch(member.name)
                 if member.isfile() and named and named[2] == label:
                     yield member.name, tar.extractfile(member).read().decode(errors="replace")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import tables
+from timepoint.sources.location import Location
 from timepoint.tables import Table
 
 
@@ -20,9 +22,19 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
+    def has(self, table: Table) -> bool:
+        return Location(self.spark, table.path_in(self.folder)).exists()
+
     def read(self, table: Table) -> DataFrame:
-        path = f"{self.folder}/{table.name}.parquet"
-        return self.spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
+        reader = self.spark.read.schema(table.schema)
+        return reader.parquet(table.path_in(self.folder)).selectExpr(*table.columns)
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which the folder's tables go by their names."""
+        for name in tables.BY_NAME.keys() & re.findall(r"\w+", statement.lower()):
+            if self.has(tables.BY_NAME[name]):
+                self.read(tables.BY_NAME[name]).createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     @cached_property
     def arrivals(self) -> DataFrame:

@@ -8,7 +8,6 @@ from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.sources import folders
 from timepoint.sources.dataset import Dataset
-from timepoint.sources.location import Location
 
 
 class RawFiles:
@@ -21,19 +20,16 @@ class RawFiles:
         self._dataset = Dataset(spark, self._root)
 
     def timetables(self) -> DataFrame:
-        if self._has(tables.TIMETABLE_FILES):
+        if self._dataset.has(tables.TIMETABLE_FILES):
             return self._dataset.timetable_files
         return folders.read_timetable_folder(self._spark, self._root)
 
     def archives(self) -> DataFrame:
-        if self._has(tables.FEED_ARCHIVES):
+        if self._dataset.has(tables.FEED_ARCHIVES):
             return self._dataset.feed_archives
         return folders.read_archive_folder(self._spark, self._root, self._zone)
 
     def snapshots(self) -> DataFrame:
-        if self._has(tables.FEED_SNAPSHOTS):
+        if self._dataset.has(tables.FEED_SNAPSHOTS):
             return self._dataset.feed_snapshots
         return folders.read_snapshot_folder(self._spark, self._root, self._zone)
-
-    def _has(self, table: tables.Table) -> bool:
-        return Location(self._spark, f"{self._root}/{table.name}.parquet").exists()

@@ -58,7 +58,7 @@ class StoredTable:
         self._spark = warehouse.spark
         self._table = table
         self._partitioning = table.partitioning
-        self._home = Location(self._spark, f"{warehouse.root}/{table.name}.parquet")
+        self._home = Location(self._spark, table.path_in(warehouse.root))
         self._changes = Location(self._spark, f"{warehouse.root}/changes/{table.name}")
 
     def exists(self) -> bool:

@@ -42,6 +42,9 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def path_in(self, folder: str) -> str:
+        return f"{folder}/{self.name}.parquet"
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Select, order and cast the table's columns, dropping all others."""
         return frame.selectExpr(
@@ -187,3 +190,5 @@ DISRUPTIONS = Table(
     ),
     Partitioning("day", DATE, "CAST(ended_at AS DATE)"),
 )
+
+BY_NAME = {table.name: table for table in list(globals().values()) if isinstance(table, Table) and table.name}
