@@ -9,7 +9,7 @@ from tests.support.builders import frame
 from tests.support.by_hand import grouped
 from tests.support.compare import assert_same_rows
 from timepoint.operators.copies import count_copies, pair_with_next, spell_out
-from timepoint.operators.ordering import first_per, nulls_last, number_in_order
+from timepoint.operators.ordering import first_per, latest_before, nulls_last, number_in_order
 from timepoint.operators.percentiles import exact_percentiles
 
 
@@ -41,6 +41,13 @@ def test_numbering_by_blocks_equals_numbering_the_whole_group(spark):
     assert_same_rows(numbered.select("key", "value", "number"), expected)
 
 
+def test_looking_back_by_blocks_equals_looking_back_over_the_whole_group(spark):
+    places = spark.range(60).selectExpr("id % 2 AS key", "id", "id DIV 6 AS block")
+    found = latest_before(places, ["key"], "block", ["id"], F.expr("IF(id % 13 = 4, id, NULL)"), "latest")
+    expected = [(n, max((m for m in range(n % 2, n, 2) if m % 13 == 4), default=None)) for n in range(60)]
+    assert_same_rows(found.select("id", "latest"), expected)
+
+
 def test_pairing_counted_rows_equals_pairing_all_their_copies(spark):
     counted = count_copies(frame(spark, "key string, value long", skewed_rows()))
     pairs = spell_out(pair_with_next(counted, ["key"], ["value"], ["value"]), ["key"], chunk_copies=4)

@@ -55,9 +55,10 @@ def test_work_on_runs_and_trips_adds_no_shuffle_to_the_visits(study, analysis):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
-def test_predictions_are_reduced_where_their_entities_lie(study):
+def test_stop_updates_are_read_once_and_reduced_where_their_feed_was_numbered(study):
     plan = plan_of(realtime.actual_arrivals(study.snapshots()))
-    assert shuffles_above(plan, "Generate")[0] == 0
+    assert shuffles_above(plan, "stopTimeUpdate:array") == [2]
+    assert shuffles_above(plan, "partial_max_by") == [1]
 
 
 def test_a_snapshot_is_parsed_once_whatever_is_asked_of_it(study):

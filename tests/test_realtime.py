@@ -70,6 +70,21 @@ def test_only_the_first_unbroken_series_of_a_trip_counts(spark):
     )
 
 
+def test_a_series_goes_on_in_the_next_feed_only_without_a_gap(spark):
+    polls = {
+        ("TripUpdate", 1): ["through", "returns"],
+        ("TripUpdate", 2): ["through", "skips a feed"],
+        ("TripUpdate_b", 1): ["through", "returns"],
+        ("TripUpdate_c", 1): ["through", "returns", "skips a feed"],
+    }
+    files = [
+        (snapshot_path("A", DAY, name, feed), snapshot(*(says(trip_id, time) for trip_id in trips)))
+        for time, ((feed, name), trips) in enumerate(polls.items())
+    ]
+    found = actual_arrivals(parsed(spark, files)).select("trip_id", "actual_arrival_time")
+    assert_same_rows(found, [("through", at(DAY, 3)), ("returns", at(DAY, 0)), ("skips a feed", at(DAY, 1))])
+
+
 ENTITY = st.builds(
     lambda trip_id, times, relationship: says(trip_id, *times, relationship=relationship),
     st.sampled_from(["T", "T", "t", None]),

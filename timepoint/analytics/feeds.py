@@ -40,29 +40,21 @@ def daily_quality(snapshots: DataFrame) -> DataFrame:
 
 def reused_trip_ids(snapshots: DataFrame) -> DataFrame:
     """Each unbroken stretch of snapshots of the trips that left the feed and came back that day."""
-    present = (
-        realtime.list_entities(realtime.number_snapshots(snapshots))
-        .where("fault IS NULL")
-        .select(*RUN, "snapshot_no", "polled_at")
-    )
-    trip = Window.partitionBy(*RUN)
-    # Along a stretch the snapshot number and the rank rise in step.
-    missed = F.col("snapshot_no") - F.dense_rank().over(trip.orderBy("snapshot_no"))
     stretches = (
-        present.withColumn("missed", missed)
-        .groupBy(*RUN, "missed")
+        realtime.number_stretches(realtime.stretches_by_feed(snapshots))
+        .groupBy(*RUN, "stretch_no")
         .agg(
-            F.min("snapshot_no").alias("first_snapshot"),
-            F.max("snapshot_no").alias("last_snapshot"),
-            F.min_by("polled_at", "snapshot_no").alias("came_at"),
-            F.max_by("polled_at", "snapshot_no").alias("left_at"),
+            F.min("first_snapshot").alias("first_snapshot"),
+            F.max("last_snapshot").alias("last_snapshot"),
+            F.min_by("came_at", "first_snapshot").alias("came_at"),
+            F.max_by("left_at", "last_snapshot").alias("left_at"),
         )
     )
-    in_order = trip.orderBy("first_snapshot")
+    in_order = Window.partitionBy(*RUN).orderBy("stretch_no")
     return (
         stretches.select(
             *RUN,
-            F.row_number().over(in_order).alias("stretch_no"),
+            "stretch_no",
             "first_snapshot",
             "last_snapshot",
             seconds_between(F.lag("left_at").over(in_order), "came_at").alias("absent_seconds"),

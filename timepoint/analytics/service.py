@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import HOUR, MINUTE, seconds_between
+from timepoint.functions.clock import HOUR, MINUTE, seconds_between, seconds_into
 from timepoint.keys import AGENCY_DAY, EDITION, ROUTE, RUN
+from timepoint.operators.ordering import WINDOW_ROWS, largest_group, latest_before
 from timepoint.operators.visits import along_run
+from timepoint.sources.scratch import materialize
 
 # A connection leaves a passenger at least two minutes to change and at most thirty to wait.
 CHANGE_SECONDS = 2 * MINUTE
@@ -142,35 +145,35 @@ def missed_transfers(visits: DataFrame) -> DataFrame:
     )
 
 
-def knock_on_delays(runs: DataFrame, late_start: int = MINUTE) -> DataFrame:
+def knock_on_delays(runs: DataFrame, late_start: int = MINUTE, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Each run after a vehicle's first of the day, and whether it inherited a late start.
 
     It did if the run before came in later than the layover could absorb. ``origin_trip_id`` is
-    then the run at the head of that chain.
+    then the run at the head of that chain. If some block id, a placeholder perhaps, has more than
+    ``window_rows`` runs in a day, days are worked through by the minute.
     """
-    duty = Window.partitionBy(*AGENCY_DAY, "block_id").orderBy("first_time", "trip_id")
-    inherited = f"incoming_delay > greatest(layover, 0) AND first_delay > {late_start}"
-    origin = F.last(F.expr("IF(knock_on, NULL, trip_id)"), ignorenulls=True).over(duty)
-    return (
-        runs.where("block_id IS NOT NULL")
-        .withColumns(
-            {
-                "previous_trip_id": F.lag("trip_id").over(duty),
-                "layover": seconds_between(F.lag("last_time").over(duty), "first_time"),
-                "incoming_delay": F.lag("last_delay").over(duty),
-            }
-        )
+    minute = F.floor(seconds_into("archive_date", "first_time") / MINUTE).alias("minute")
+    ends = ["first_time", "last_time", "first_delay", "last_delay"]
+    driven = materialize(runs.where("block_id IS NOT NULL").select(*RUN, "block_id", minute, *ends))
+    duty = [*AGENCY_DAY, "block_id"]
+    block = "minute" if largest_group(driven, duty) > window_rows else None
+    look_back = partial(latest_before, group=duty, block=block, order=["first_time", "trip_id"])
+
+    previous = F.struct("trip_id", "last_time", "last_delay")
+    inherited = f"previous.last_delay > greatest(layover, 0) AND first_delay > {late_start}"
+    linked = (
+        look_back(driven, value=previous, name="previous")
+        .withColumn("layover", seconds_between("previous.last_time", "first_time"))
         .withColumn("knock_on", F.expr(inherited))
-        .withColumn("origin_trip_id", F.when(F.col("knock_on"), origin))
-        .where("previous_trip_id IS NOT NULL")
-        .select(
-            *RUN,
-            "block_id",
-            "previous_trip_id",
-            "layover",
-            "incoming_delay",
-            "first_delay",
-            "knock_on",
-            "origin_trip_id",
-        )
+    )
+    traced = look_back(linked, value=F.expr("IF(knock_on, NULL, trip_id)"), name="origin")
+    return traced.where("previous IS NOT NULL").selectExpr(
+        *RUN,
+        "block_id",
+        "previous.trip_id AS previous_trip_id",
+        "layover",
+        "previous.last_delay AS incoming_delay",
+        "first_delay",
+        "knock_on",
+        "IF(knock_on, origin, NULL) AS origin_trip_id",
     )

@@ -11,7 +11,7 @@ once, each time for other columns. Give them a stored one, so that no text is pa
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint import tables
@@ -23,30 +23,26 @@ from timepoint.operators.unions import union_all
 
 VERDICTS = ["accepted", "no_trip_update", "not_scheduled", "no_trip_id", "repeated", "after_gap"]
 
+FEED_DAY = [*AGENCY_DAY, "folder"]
+
 _EPOCH_SECONDS = r"[0-9]{1,10}"
 
 
 def number_snapshots(snapshots: DataFrame) -> DataFrame:
     """The readable snapshots, numbered from 0 per agency and day in the order of their paths.
 
-    Paths sort by feed first, so each feed's day is numbered in a task of its own.
+    Paths sort by feed first, so each feed's day is numbered on its own. The result is partitioned
+    by :data:`FEED_DAY`, in which ``folder`` is the feed's name as it sorts.
     """
     readable = snapshots.where("readable").withColumn("folder", F.concat("feed", F.lit("/")))
     order = ["file_path", "archive_path"]
-    return number_in_order(readable, AGENCY_DAY, "folder", order, "snapshot_no").drop("folder")
+    return number_in_order(readable, AGENCY_DAY, "folder", order, "snapshot_no")
 
 
 def entity_fault(entity: Column) -> Column:
-    """Why an entity is no appearance of a scheduled trip; null if it is one.
-
-    An absent relationship means ``SCHEDULED``, as the GTFS-Realtime specification has it.
-    """
+    """Why an entity is no appearance of a scheduled trip; null if it is one."""
     update = entity["tripUpdate"]
-    return (
-        F.when(update.isNull(), "no_trip_update")
-        .when(update["trip"]["scheduleRelationship"] != "SCHEDULED", "not_scheduled")
-        .when(update["trip"]["tripId"].isNull(), "no_trip_id")
-    )
+    return F.when(update.isNull(), "no_trip_update").otherwise(_trip_fault(update["trip"]))
 
 
 def list_entities(snapshots: DataFrame) -> DataFrame:
@@ -62,20 +58,55 @@ def list_entities(snapshots: DataFrame) -> DataFrame:
 
 
 def judge_entities(snapshots: DataFrame) -> DataFrame:
-    """Every entity of every readable snapshot with its ``verdict``, one of :data:`VERDICTS`."""
-    entities = list_entities(number_snapshots(snapshots))
-    # Faulty entities need no neighbours. Kept apart by snapshot, those of a feed that has lost
-    # all its trip ids don't pile up in one task.
-    apart = F.when(F.isnotnull("fault"), F.col("snapshot_no"))
-    continuity = _continuity(Window.partitionBy(*RUN, apart))
-    return entities.withColumn("verdict", F.coalesce("fault", continuity))
+    """Every entity of every readable snapshot with its ``verdict``, one of :data:`VERDICTS`.
+
+    Entities stay where their feed's day was numbered and are judged there, however many feeds
+    share a trip id. All that a feed must be told is which of its trips had broken off before it.
+    """
+    numbered = number_snapshots(snapshots).join(_trips_broken_off(snapshots), FEED_DAY, "left")
+    trip = Window.partitionBy(*FEED_DAY, "trip_id", "fault")
+    number, by_snapshot = F.col("snapshot_no"), trip.orderBy("snapshot_no")
+    repeated = number == F.lag(number).over(trip.orderBy("snapshot_no", "entity_pos"))
+    gap = number - F.min(number).over(by_snapshot) >= F.dense_rank().over(by_snapshot)
+    verdict = F.when(repeated, "repeated").when(gap | F.col("broken_off"), "after_gap").otherwise("accepted")
+    return (
+        list_entities(numbered)
+        .withColumn("broken_off", F.expr("array_contains(broken_off, trip_id)"))
+        .withColumn("verdict", F.coalesce("fault", verdict))
+        .drop("broken_off")
+    )
 
 
-def accepted_entities(snapshots: DataFrame) -> DataFrame:
-    """The accepted entities alone, partitioned by run so that later steps need no shuffle."""
-    appearances = list_entities(number_snapshots(snapshots)).where("fault IS NULL")
-    judged = appearances.withColumn("verdict", _continuity(Window.partitionBy(*RUN)))
-    return judged.where("verdict = 'accepted'")
+def stretches_by_feed(snapshots: DataFrame) -> DataFrame:
+    """One row for each unbroken series of one feed's snapshots in which a trip appears."""
+    trip = [*FEED_DAY, "trip_id"]
+    # Along a stretch the snapshot number and the rank rise in step.
+    missed = F.col("snapshot_no") - F.dense_rank().over(Window.partitionBy(*trip).orderBy("snapshot_no"))
+    # Without their stop updates, the entities are a small fraction of the data.
+    trips = snapshots.withColumn("entities", F.col("entities.tripUpdate.trip"))
+    return (
+        number_snapshots(trips)
+        .withColumn("trip", F.explode("entities"))
+        .where(_trip_fault(F.col("trip")).isNull())
+        .withColumn("trip_id", F.col("trip.tripId"))
+        .withColumn("missed", missed)
+        .groupBy(*trip, "missed")
+        .agg(
+            F.min("snapshot_no").alias("first_snapshot"),
+            F.max("snapshot_no").alias("last_snapshot"),
+            F.min_by("polled_at", "snapshot_no").alias("came_at"),
+            F.max_by("polled_at", "snapshot_no").alias("left_at"),
+        )
+        .drop("missed")
+    )
+
+
+def number_stretches(stretches: DataFrame) -> DataFrame:
+    """Add a trip's ``stretch_no``, from 1. A stretch that goes on in the next feed keeps its number."""
+    in_order = Window.partitionBy(*RUN).orderBy("first_snapshot")
+    after_gap = F.col("first_snapshot") > F.lag("last_snapshot").over(in_order) + 1
+    marked = stretches.withColumn("after_gap", after_gap)
+    return marked.withColumn("stretch_no", (F.count_if("after_gap").over(in_order) + 1).cast("int"))
 
 
 def list_stop_updates(entities: DataFrame) -> DataFrame:
@@ -101,7 +132,8 @@ def accepted_predictions(snapshots: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     ``predicted_time`` is local to ``zone``. ``reading_order`` packs snapshot and list position
     into one number, which Spark can aggregate by hashing where a pair would force a sort.
     """
-    return usable_stop_updates(accepted_entities(snapshots)).withColumns(
+    accepted = judge_entities(snapshots).where("verdict = 'accepted'")
+    return usable_stop_updates(accepted).withColumns(
         {
             "predicted_time": local_time("epoch", zone),
             "reading_order": F.expr(f"snapshot_no * {2**31} + stop_pos"),
@@ -146,11 +178,19 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
     return tables.ARCHIVE_QUARANTINE.conform(union_all([files, nameless, updates]))
 
 
-def _continuity(trip: WindowSpec) -> Column:
-    """The verdict on each appearance of a trip, given all its appearances of the day."""
-    in_order = trip.orderBy("snapshot_no", "entity_pos")
-    number = F.col("snapshot_no")
-    repeated = number == F.lag(number).over(in_order)
-    by_snapshot = trip.orderBy("snapshot_no")
-    unbroken = number - F.min(number).over(by_snapshot) + 1 == F.dense_rank().over(by_snapshot)
-    return F.when(repeated, "repeated").when(unbroken, "accepted").otherwise("after_gap")
+def _trips_broken_off(snapshots: DataFrame) -> DataFrame:
+    """Per feed and day, those of its trips whose first stretch lies wholly in earlier feeds."""
+    return (
+        number_stretches(stretches_by_feed(snapshots))
+        .groupBy(*FEED_DAY, "trip_id")
+        .agg(F.min("stretch_no").alias("first_stretch"))
+        .where("first_stretch > 1")
+        .groupBy(*FEED_DAY)
+        .agg(F.collect_list("trip_id").alias("broken_off"))
+    )
+
+
+def _trip_fault(trip: Column) -> Column:
+    """An absent relationship means ``SCHEDULED``, as the GTFS-Realtime specification has it."""
+    unscheduled = trip["scheduleRelationship"] != "SCHEDULED"
+    return F.when(unscheduled, "not_scheduled").when(trip["tripId"].isNull(), "no_trip_id")

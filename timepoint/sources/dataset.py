@@ -62,19 +62,19 @@ class Dataset:
 
     @cached_property
     def feed_snapshots(self) -> DataFrame:
-        return spread(self.read(tables.FEED_SNAPSHOTS))
+        return spread(self.read(tables.FEED_SNAPSHOTS), splits_per_core=0.5)
 
     @cached_property
     def feed_archives(self) -> DataFrame:
-        return spread(self.read(tables.FEED_ARCHIVES))
+        return spread(self.read(tables.FEED_ARCHIVES), splits_per_core=1)
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Share raw files among all cores, if they come in too few splits to keep the cores busy.
+def spread(files: DataFrame, splits_per_core: float) -> DataFrame:
+    """Share raw files among all cores, unless they come in more than so many splits per core.
 
-    Parsing a file costs far more than reading it. Large inputs have splits enough and don't move.
+    Parsing a file costs far more than moving it. Large inputs have splits enough and don't move.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() > cores:
+    if files.rdd.getNumPartitions() > splits_per_core * cores:
         return files
     return files.repartition(cores, "file_path")
