@@ -10,3 +10,7 @@ from pyspark import cloudpickle
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, in place of a name to import."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A task may refer to a shipped module as a whole, and so to this function among that module's names.
+ship_with_tasks(__name__)

@@ -1,7 +1,9 @@
 """Graph algorithms over many separate networks of very unequal size.
 
-An edge frame has the columns that name its network, and ``source`` and ``target``. It is read
-more than once, so it should be a stored frame. No task is ever given more than about
-``block_edges`` edges: a network within that size is solved at one go, and a larger one is cut up
-and solved in as many passes as it takes.
+An edge frame has the columns that name its network, if any, and ``source`` and ``target``. It is
+read more than once, so it should be a stored frame.
+
+Every algorithm runs the same loop at every size. The edges are dealt into blocks of about
+``block_edges``; each pass lets the blocks work on their own and then reconciles the nodes that they
+share; and the loop ends when the blocks agree.
 """

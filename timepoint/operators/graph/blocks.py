@@ -14,7 +14,7 @@ from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-BLOCK_EDGES = 500_000
+BLOCK_EDGES = 100_000
 
 # Small blocks go to the solver in bundles of about this many edges, as one disconnected graph.
 _BUNDLE_EDGES = 10_000
@@ -38,47 +38,36 @@ class Graph:
         self.sources, self.targets = np.split(numbers, 2)
 
 
-class Networks:
-    """The networks of an edge frame, measured: which fit into one block and which need several."""
+class Blocks:
+    """The ``edges`` of all networks, each network dealt into a number of blocks that follows its size.
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str], block_edges: int):
-        self.keys = list(keys)
-        sizes = edges.groupBy(*keys).count()
-        total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-        self.all_fit = largest <= block_edges
-        self._bundles = total // _BUNDLE_EDGES + 1
-        needs = sizes.select(*keys, F.ceil(F.col("count") / block_edges).alias("blocks"))
-        self._large = None if self.all_fit else materialize(needs.where("blocks > 1"))
-
-    def small(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to networks of one block."""
-        return rows if self.all_fit else rows.join(self._large, self.keys, "left_anti")
-
-    def large(self, rows: DataFrame) -> DataFrame:
-        """The rows that belong to networks of several blocks."""
-        return rows.join(self._large, self.keys, "left_semi")
+    Edges with the same value in the column ``strand`` share a ``block``. The more of a path they
+    make up, as the hops of one trip do, the fewer passes an algorithm needs. Without that column
+    every edge is placed on its own.
+    """
 
-    def cut(self, edges: DataFrame) -> DataFrame:
-        """The edges of the large networks, each with its ``block``.
-
-        Edges with the same value in the column ``strand`` share a block. The more of a path they
-        make up, as the hops of one trip do, the fewer passes an algorithm needs. Without that
-        column every edge is placed on its own.
-        """
+    def __init__(self, edges: DataFrame, network: Sequence[str], block_edges: int):
+        self.network = list(network)
+        total = edges.count()
+        self._bundles = total // _BUNDLE_EDGES + 1
+        if network:
+            sized = edges.join(materialize(edges.groupBy(*network).count()), self.network)
+        else:
+            sized = edges.withColumn("count", F.lit(total))
         strand = ["strand"] if "strand" in edges.columns else edges.columns
-        block = F.pmod(F.xxhash64(*strand), "blocks").alias("block")
-        return materialize(edges.join(self._large, self.keys).select(*edges.columns, block))
+        block = F.pmod(F.xxhash64(*strand), F.expr(f"count div {block_edges} + 1"))
+        self.edges = sized.select(*edges.columns, block.alias("block")).drop("strand")
 
-    def solve(self, edges: DataFrame, solver: Callable[[Graph], pa.Array], result: str) -> DataFrame:
-        """One row per block and ``node``, with the solver's value in the column ``result`` declares."""
-        keys = [*self.keys, "block"] if "block" in edges.columns else self.keys
-        name = result.split()[0]
+    def solve(self, edges: DataFrame, solver: Callable[[Graph], list[pa.Array]], *results: str) -> DataFrame:
+        """One row per block and ``node``, with the solver's values in the columns that ``results`` declare."""
+        keys = [*self.network, "block"]
+        names = [*keys, "node", *(result.split()[0] for result in results)]
 
         def solve_bundle(bundle):
             graph = Graph(bundle, keys)
-            return graph.nodes.append_column(name, solver(graph))
+            return pa.table([*graph.nodes.columns, *solver(graph)], names)
 
         kinds = dict(edges.dtypes)
-        columns = [*(f"{key} {kinds[key]}" for key in keys), f"node {kinds['source']}", result]
+        columns = [*(f"{key} {kinds[key]}" for key in keys), f"node {kinds['source']}", *results]
         bundled = edges.withColumn("bundle", F.pmod(F.xxhash64(*keys), self._bundles))
         return bundled.groupBy("bundle").applyInArrow(solve_bundle, ", ".join(columns))

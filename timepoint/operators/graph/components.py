@@ -1,20 +1,21 @@
-"""Connected components.
+"""Connected components, by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-Oversized networks shrink by randomised contraction (Bögeholz, Brand and Todor, 2020): each pass
-merges every node into a neighbour and leaves at most three quarters of them in expectation, so
-even a single long chain fits into a block after logarithmically many passes.
+Each pass merges every node into the first, in a random order, of the nodes that some block connects
+it with. That leaves at most three quarters of them in expectation, so even a single long chain takes
+only logarithmically many passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Blocks, Graph
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -24,42 +25,38 @@ def connected_components(
     edges: DataFrame, network: Sequence[str], block_edges: int = BLOCK_EDGES, seed: int = 0
 ) -> DataFrame:
     """Each ``node`` with its ``component``, named after an arbitrary member. Direction is ignored."""
-    edges = edges.select(*network, "source", "target")
-    networks = Networks(edges, network, block_edges)
-    result = f"component {dict(edges.dtypes)['source']}"
-    small = networks.solve(networks.small(edges), _union_find, result)
-    if networks.all_fit:
-        return small
-
-    leaders, merged = _contract(networks.large(edges), networks.keys, seed)
-    above = connected_components(merged, network, block_edges, seed + 1)
-    large = leaders.join(above.withColumnRenamed("node", "leader"), [*network, "leader"], "left")
-    large = large.selectExpr(*network, "node", "coalesce(component, leader) AS component")
-    return materialize(small.unionByName(large))
-
-
-def _contract(edges: DataFrame, network: list[str], seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``leader``, drawn from itself and its neighbours, and the edges among leaders."""
-    neighbours = edges.selectExpr(
-        *network, "array(source, target) AS ends", "explode(array(source, target)) AS node"
-    ).selectExpr(*network, "node", "explode(ends) AS neighbour")
-    leader = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("leader")
-    leaders = materialize(neighbours.groupBy(*network, "node").agg(leader))
-    for end in ("source", "target"):
-        led = edges.join(leaders.withColumnRenamed("node", end), [*network, end])
-        edges = led.drop(end).withColumnRenamed("leader", end)
-    return leaders, materialize(edges.where("source != target").distinct())
-
-
-def _union_find(graph: Graph) -> pa.Array:
-    parent = list(range(len(graph.nodes)))
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for source, target in zip(graph.sources.tolist(), graph.targets.tolist()):
-        parent[root(source)] = root(target)
-    return graph.nodes["node"].take([root(node) for node in range(len(parent))])
+    blocks = Blocks(edges.select(*network, "source", "target"), network, block_edges)
+    lots = {f"{end}_lot": F.xxhash64(F.lit(seed), end) for end in ("source", "target")}
+    root = f"root {dict(edges.dtypes)['source']}"
+    stars = materialize(
+        blocks.solve(blocks.edges.withColumns(lots), _roots, root)
+        .groupBy(*network, "node")
+        .agg(
+            F.min_by("root", F.xxhash64(F.lit(seed), "root")).alias("leader"),
+            F.collect_set("root").alias("roots"),
+        )
+    )
+    leaders = stars.drop("roots")
+    if stars.where("size(roots) > 1").isEmpty():
+        return leaders.withColumnRenamed("leader", "component")
+
+    spokes = stars.selectExpr(*network, "leader AS source", "explode(roots) AS node").distinct()
+    merged = spokes.join(leaders, [*network, "node"]).selectExpr(*network, "source", "leader AS target")
+    above = connected_components(materialize(merged.where("source != target")), network, block_edges, seed + 1)
+    resolved = leaders.join(above.withColumnRenamed("node", "leader"), [*network, "leader"], "left")
+    return materialize(resolved.selectExpr(*network, "node", "coalesce(component, leader) AS component"))
+
+
+def _roots(graph: Graph) -> list[pa.Array]:
+    """For each node, the connected node with the least lot: trees hook onto each other and flatten."""
+    lots = np.empty(len(graph.nodes), np.int64)
+    lots[graph.sources], lots[graph.targets] = graph.edges["source_lot"], graph.edges["target_lot"]
+    order = np.argsort(lots)
+    place, parent = np.argsort(order), np.arange(len(order))
+    ends = place[np.stack([graph.sources, graph.targets])]
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent != (grandparent := parent[parent])).any():
+            parent = grandparent
+        ends = parent[ends]
+    return [graph.nodes["node"].take(order[parent[place]])]

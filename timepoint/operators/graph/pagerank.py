@@ -8,6 +8,7 @@ walker leaves them by the same uniform jump that the final normalisation account
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Blocks, Graph
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-_NEGLIGIBLE_MASS = 1e-9
-
 
 def pagerank(
     edges: DataFrame,
@@ -36,38 +35,40 @@ def pagerank(
     ``tolerance`` bounds the relative error of every single rank: once no node has more than that
     much mass left to pass on, the rest could add at most that fraction to what any node has.
     """
-    networks = Networks(edges, network, block_edges)
     outgoing = edges.groupBy(*network, "source").agg(F.sum("weight").alias("outgoing"))
-    flows = edges.join(outgoing, [*network, "source"]).withColumns(
-        {"share": F.col("weight") / F.col("outgoing") * damping, "inflow": F.lit(1.0)}
-    )
-    gains = [networks.solve(networks.small(flows), _pass_on, "gain double")]
-    if not networks.all_fit:
-        gains += _exchange(networks, networks.cut(flows), tolerance)
-    held = materialize(union_all(gains).groupBy(*network, "node").agg(F.expr("1 + sum(gain) AS mass")))
+    share = F.col("weight") / F.col("outgoing") * damping
+    blocks = Blocks(edges, network, block_edges)
+    flows = blocks.edges.join(outgoing, [*network, "source"]).withColumn("share", share)
+    gains = union_all(list(_passes(blocks, flows, tolerance)))
+    held = gains.groupBy(*network, "node").agg(F.expr("1 + sum(gain) AS mass"))
     totals = held.groupBy(*network).agg(F.sum("mass").alias("total"))
-    return held.join(totals, networks.keys).selectExpr(*network, "node", "mass / total AS rank")
+    return held.join(totals, blocks.network).selectExpr(*network, "node", "mass / total AS rank")
 
 
-def _exchange(networks: Networks, blocks: DataFrame, tolerance: float) -> Iterator[DataFrame]:
-    """The gains of every pass, in each of which a block passes on what the others gave its nodes."""
-    node = [*networks.keys, "source"]
-    flows = blocks
-    while not flows.where(F.col("inflow") > tolerance).isEmpty():
-        gains = materialize(networks.solve(flows, _pass_on, "gain double"))
+def _passes(blocks: Blocks, flows: DataFrame, tolerance: float) -> Iterator[DataFrame]:
+    """The gains of every pass. A block passes on what it had left and what others gave its nodes."""
+    node = [*blocks.network, "source"]
+    solver = partial(_pass_on, tolerance=tolerance)
+    fed = flows.withColumn("inflow", F.lit(1.0))
+    while True:
+        gains = materialize(blocks.solve(fed, solver, "gain double", "rest double"))
         yield gains
         own = gains.withColumnRenamed("node", "source")
-        overall = own.groupBy(*node).agg(F.sum("gain").alias("overall"))
-        inflows = own.join(overall, node).selectExpr(*node, "block", "overall - gain AS inflow")
-        flows = blocks.drop("inflow").join(inflows, [*node, "block"])
+        overall = own.groupBy(*node).agg(
+            F.sum("gain").alias("overall"), F.expr("sum(gain) + max(rest - gain) AS waiting")
+        )
+        if overall.where(F.col("waiting") > tolerance).isEmpty():
+            return
+        inflows = own.join(overall, node).selectExpr(*node, "block", "overall - gain + rest AS inflow")
+        fed = flows.join(inflows, [*node, "block"])
 
 
-def _pass_on(graph: Graph) -> pa.Array:
-    """The mass that each node gains as the inflow travels along the graph's edges."""
+def _pass_on(graph: Graph, tolerance: float) -> list[pa.Array]:
+    """The mass that each node gains as the inflow travels along the edges, and the rest it holds back."""
     shares = graph.edges["share"].to_numpy()
     moving, gained = np.zeros((2, len(graph.nodes)))
     moving[graph.sources] = graph.edges["inflow"].to_numpy()
-    while moving.max() > _NEGLIGIBLE_MASS:
+    while moving.max() > tolerance:
         moving = np.bincount(graph.targets, moving[graph.sources] * shares, len(moving))
         gained += moving
-    return pa.array(gained)
+    return [pa.array(gained), pa.array(moving)]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.operators.graph.blocks import BLOCK_EDGES, Graph, Networks
+from timepoint.operators.graph.blocks import BLOCK_EDGES, Blocks, Graph
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
@@ -29,30 +29,27 @@ def earliest_reach(
     its ``departs`` is null it can be entered whenever its source is reached; otherwise it leaves
     at that time and no other. Seconds may be negative as long as no cycle is.
     """
-    networks = Networks(edges, network, block_edges)
-    starts = starts.selectExpr(*network, "node", "BIGINT(time) AS time", "true AS new")
-    reached = _advance(networks, networks.small(edges), networks.small(starts))
-    if not networks.all_fit:
-        blocks, known = networks.cut(edges), networks.large(starts)
-        while not known.where("new").isEmpty():
-            known = materialize(_advance(networks, blocks, known))
-        reached = reached.unionByName(known)
-    return reached.drop("new")
+    blocks = Blocks(edges, network, block_edges)
+    known = starts.groupBy(*network, "node").agg(F.expr("BIGINT(min(time)) AS time"), F.expr("true AS new"))
+    while True:
+        known = materialize(_advance(blocks, known))
+        if known.where("new").isEmpty():
+            return known.drop("new")
 
 
-def _advance(networks: Networks, edges: DataFrame, known: DataFrame) -> DataFrame:
-    """Search on from the ``new`` times as far as each block leads, and mark what that improves."""
-    frontier = known.where("new").selectExpr(*networks.keys, "node AS source", "time AS reached")
-    seeded = edges.drop("strand").join(frontier, [*networks.keys, "source"], "left")
-    found = networks.solve(seeded, _search, "time long").where(f"time < {_NO_TIME}")
+def _advance(blocks: Blocks, known: DataFrame) -> DataFrame:
+    """Search on as far as each block leads. A time is ``new`` while a block with its node lacks it."""
+    seeds = known.selectExpr(*blocks.network, "node AS source", "time AS reached", "new")
+    found = blocks.solve(blocks.edges.join(seeds, [*blocks.network, "source"], "left"), _search, "time long")
     return (
-        union_all([known.withColumn("before", F.col("time")), found])
-        .groupBy(*networks.keys, "node")
-        .agg(F.min("time").alias("time"), F.expr("NOT min(time) <=> min(before) AS new"))
+        union_all([known, found])
+        .groupBy(*blocks.network, "node")
+        .agg(F.min("time").alias("time"), F.expr("min(time) < max(time) FILTER (WHERE block >= 0) AS new"))
+        .where(f"time < {_NO_TIME}")
     )
 
 
-def _search(graph: Graph) -> pa.Array:
+def _search(graph: Graph) -> list[pa.Array]:
     """Dijkstra's search, taking a node up again whenever its time improves."""
     departs, seconds, reached = (
         graph.edges[name].cast(pa.int64()).fill_null(_NO_TIME).to_numpy()
@@ -65,7 +62,8 @@ def _search(graph: Graph) -> pa.Array:
     best[graph.sources] = reached
     best = best.tolist()
 
-    queue = sorted((time, node) for node, time in enumerate(best) if time < _NO_TIME)
+    frontier = np.unique(graph.sources[graph.edges["new"].fill_null(False).to_numpy()])
+    queue = sorted((best[node], node) for node in frontier.tolist())
     while queue:
         time, node = heapq.heappop(queue)
         if time > best[node]:
@@ -75,4 +73,4 @@ def _search(graph: Graph) -> pa.Array:
             if leaves >= time and leaves + duration < best[target]:
                 best[target] = leaves + duration
                 heapq.heappush(queue, (best[target], target))
-    return pa.array(best, pa.int64())
+    return [pa.array(best, pa.int64())]
