@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from timepoint.functions.clock import HOUR, MINUTE, seconds_between, seconds_into
 from timepoint.keys import AGENCY_DAY, EDITION, ROUTE, RUN
-from timepoint.operators.ordering import WINDOW_ROWS, largest_group, latest_before
+from timepoint.operators.ordering import latest_before
 from timepoint.operators.visits import along_run
 from timepoint.sources.scratch import materialize
 
@@ -145,19 +145,18 @@ def missed_transfers(visits: DataFrame) -> DataFrame:
     )
 
 
-def knock_on_delays(runs: DataFrame, late_start: int = MINUTE, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def knock_on_delays(runs: DataFrame, late_start: int = MINUTE) -> DataFrame:
     """Each run after a vehicle's first of the day, and whether it inherited a late start.
 
     It did if the run before came in later than the layover could absorb. ``origin_trip_id`` is
-    then the run at the head of that chain. If some block id, a placeholder perhaps, has more than
-    ``window_rows`` runs in a day, days are worked through by the minute.
+    then the run at the head of that chain. Days are worked through by the minute, because a
+    placeholder for a block id may hold any number of runs.
     """
     minute = F.floor(seconds_into("archive_date", "first_time") / MINUTE).alias("minute")
     ends = ["first_time", "last_time", "first_delay", "last_delay"]
     driven = materialize(runs.where("block_id IS NOT NULL").select(*RUN, "block_id", minute, *ends))
     duty = [*AGENCY_DAY, "block_id"]
-    block = "minute" if largest_group(driven, duty) > window_rows else None
-    look_back = partial(latest_before, group=duty, block=block, order=["first_time", "trip_id"])
+    look_back = partial(latest_before, group=duty, block="minute", order=["first_time", "trip_id"])
 
     previous = F.struct("trip_id", "last_time", "last_delay")
     inherited = f"previous.last_delay > greatest(layover, 0) AND first_delay > {late_start}"

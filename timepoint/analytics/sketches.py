@@ -82,17 +82,19 @@ def sample_runs(arrivals: DataFrame, one_in: int = 10, seed: int = 42) -> DataFr
     agency = Window.partitionBy("agency")
     quota = F.ceil(F.sum("count").over(agency) / one_in)
     taken_before = F.sum("count").over(agency.orderBy("lot")) - F.col("count")
-    deciding_lots = (
-        runs.groupBy("agency", "lot")
-        .count()
-        .withColumn("places_left", quota - taken_before)
-        .where("places_left BETWEEN 1 AND count")
+    winning_lots = (
+        runs.groupBy("agency", "lot").count().withColumn("places_left", quota - taken_before).where("places_left > 0")
     )
     last_winners = (
-        runs.join(deciding_lots, ["agency", "lot"])
+        runs.join(winning_lots.where("places_left < count"), ["agency", "lot"])
         .withColumn("place", F.row_number().over(agency.orderBy("ticket")))
         .where("place = places_left")
-        .selectExpr("agency", "ticket AS last_winner")
+        .selectExpr("agency", "lot", "ticket AS last_winner")
+    )
+    winning = (
+        arrivals.withColumn("ticket", ticket)
+        .withColumn("lot", lot)
+        .join(winning_lots.join(last_winners, ["agency", "lot"], "left"), ["agency", "lot"])
+        .where("last_winner IS NULL OR ticket <= last_winner")
     )
-    winning = arrivals.join(last_winners, "agency").where(ticket <= F.col("last_winner"))
     return winning.select(*arrivals.columns).distinct()

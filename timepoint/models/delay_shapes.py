@@ -15,7 +15,6 @@ QUARTERS = ["q1", "q2", "q3", "q4"]
 
 # The search ends once a step moves at most this share of the trips and of the squared distances.
 _SETTLED = 0.02
-_MOST_STEPS = 100
 
 
 def quarter_profiles(visits: DataFrame) -> DataFrame:
@@ -32,16 +31,17 @@ def quarter_profiles(visits: DataFrame) -> DataFrame:
     return placed.where("length >= 4").groupBy("agency", "trip_id").agg(*means)
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 5, most_steps: int = 1000) -> DataFrame:
     """Add a ``cluster_id`` by k-means. There are fewer clusters only for want of distinct profiles.
 
     The search starts from one cluster and splits the loosest until there are enough, so it needs
-    no random start, and a cluster that runs empty is replaced in the same way.
+    no random start, and a cluster that runs empty is replaced in the same way. It raises if it has
+    not settled within ``most_steps``.
     """
     profiles = materialize(profiles)
     previous = centres = [[0.0] * len(QUARTERS)]
     previous_scatter = math.inf
-    for _ in range(_MOST_STEPS):
+    for _ in range(most_steps):
         found = _measure(profiles, centres, previous)
         if not found:
             break
@@ -54,6 +54,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 5) -> DataFrame:
         previous_scatter = scatter
         if len(found) < clusters and scatter > 0:
             centres, previous_scatter = _split_loosest(found), math.inf
+    else:
+        raise RuntimeError(f"k-means has not settled after {most_steps} steps")
     return profiles.withColumn("cluster_id", _nearest(previous))
 
 

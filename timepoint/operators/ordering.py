@@ -9,14 +9,6 @@ from pyspark.sql import functions as F
 
 from timepoint.functions import ColumnOrName
 
-# How many rows of one group a task sorts without holding up the others.
-WINDOW_ROWS = 500_000
-
-
-def largest_group(frame: DataFrame, group: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return frame.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-
 
 def top_per(
     frame: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int
@@ -60,19 +52,17 @@ def number_in_order(
 
 
 def latest_before(
-    frame: DataFrame, group: Sequence[str], block: str | None, order: Sequence[str], value: Column, name: str
+    frame: DataFrame, group: Sequence[str], block: str, order: Sequence[str], value: Column, name: str
 ) -> DataFrame:
     """Add as ``name`` the last non-null ``value`` of the group's earlier rows.
 
-    Large groups need a ``block`` as in :func:`number_in_order`. A row that finds no value in its
-    own block then takes the one that the blocks before it ended with, and ``frame`` is read twice.
+    ``block`` cuts the order as in :func:`number_in_order`. A row that finds no value in its
+    own block takes the one that the blocks before it ended with, and ``frame`` is read twice.
     """
 
     def last_of_earlier(values: ColumnOrName, window: WindowSpec) -> Column:
         return F.last(values, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    if block is None:
-        return frame.withColumn(name, last_of_earlier(value, Window.partitionBy(*group).orderBy(*order)))
     keys = [*group, block]
     tails = frame.groupBy(*keys).agg(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name))
     carried = last_of_earlier(name, Window.partitionBy(*group).orderBy(block)).alias("carried")
