@@ -2,15 +2,19 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import at, frame
+from tests.support.builders import at, entity, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows, rows_of
 from timepoint import tables
 from timepoint.analytics.places import match_stops
 from timepoint.analytics.service import missed_transfers
+from timepoint.operators.realtime import accepted_predictions, judge_entities
 from timepoint.operators.sections import hops, section_delays
 from timepoint.operators.visits import observed_visits, planned_visits
+from timepoint.sources.scratch import materialize
+from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.timetable_files import STOP_FILES, read_records
 
 DAY = date(2024, 4, 1)
@@ -65,3 +69,43 @@ def test_one_huge_timetable_file_is_parsed_by_several_tasks(spark):
     files = frame(spark, tables.TIMETABLE_FILES, [(f"s/gtfs/A/{DAY}/stops.txt", "stop_id\n" + "S\n" * lines)])
     shares = rows_of(read_records(files, STOP_FILES).groupBy(F.spark_partition_id()).count())
     assert len(shares) > 1 and sum(count for _, count in shares) == lines
+
+
+@pytest.fixture(scope="module")
+def cluster(spark):
+    """A session that deals rows out as it would if they were many: no broadcasts, no merged tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    return session
+
+
+def polls(session, feeds, count, trip_ids):
+    text = snapshot(*(entity(trip_id, (1, at(DAY, 0))) for trip_id in trip_ids))
+    paths = (snapshot_path("A", DAY, f"{n:03}", f"TripUpdate{feed}") for feed in range(feeds) for n in range(count))
+    gaps = [(snapshot_path("A", DAY, "end", f"TripUpdate{feed}"), None, None, "{}") for feed in range(feeds)]
+    files = frame(session, tables.FEED_SNAPSHOTS, [*gaps, *((path, None, None, text) for path in paths)])
+    return materialize(read_snapshots(files))
+
+
+def task_shares(rows):
+    return [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+
+
+def test_one_huge_feed_spreads_over_the_tasks(cluster):
+    shares = task_shares(accepted_predictions(polls(cluster, 1, 60, map(str, range(500)))))
+    assert sum(shares) == 30_000 and max(shares) < 30_000 / 4
+
+
+@pytest.mark.parametrize("trip_id, accepted", [(None, 0), ("unknown", 60)])
+def test_missing_and_placeholder_trip_ids_do_not_pile_up(cluster, trip_id, accepted):
+    judged = judge_entities(polls(cluster, 1, 60, [trip_id] * 500))
+    shares = task_shares(judged)
+    assert sum(shares) == 30_000 and max(shares) < 30_000 / 3
+    assert judged.where("verdict = 'accepted'").count() == accepted
+
+
+def test_two_feeds_that_share_all_their_trip_ids(cluster):
+    verdicts = judge_entities(polls(cluster, 2, 1, map(str, range(CROWD)))).groupBy("verdict").count()
+    assert_same_rows(verdicts, [("accepted", CROWD), ("after_gap", CROWD)])

@@ -25,18 +25,31 @@ VERDICTS = ["accepted", "no_trip_update", "not_scheduled", "no_trip_id", "repeat
 
 FEED_DAY = [*AGENCY_DAY, "folder"]
 
+# What names a snapshot, and orders those of a day.
+FILE = ["file_path", "archive_path"]
+
 _EPOCH_SECONDS = r"[0-9]{1,10}"
 
 
+def readable_by_feed(snapshots: DataFrame) -> DataFrame:
+    """The readable snapshots with their :data:`FEED_DAY`, in which ``folder`` is the feed's name as it sorts."""
+    return snapshots.where("readable").withColumn("folder", F.concat("feed", F.lit("/")))
+
+
 def number_snapshots(snapshots: DataFrame) -> DataFrame:
     """The readable snapshots, numbered from 0 per agency and day in the order of their paths.
 
-    Paths sort by feed first, so each feed's day is numbered on its own. The result is partitioned
-    by :data:`FEED_DAY`, in which ``folder`` is the feed's name as it sorts.
+    Only the paths are sorted, each feed's on their own, and the numbers are joined back by file.
     """
-    readable = snapshots.where("readable").withColumn("folder", F.concat("feed", F.lit("/")))
-    order = ["file_path", "archive_path"]
-    return number_in_order(readable, AGENCY_DAY, "folder", order, "snapshot_no")
+    readable = readable_by_feed(snapshots)
+    numbers = number_in_order(readable.select(*FEED_DAY, *FILE), AGENCY_DAY, "folder", FILE, "snapshot_no")
+    return with_numbers(readable, numbers)
+
+
+def with_numbers(snapshots: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Give each snapshot the ``snapshot_no`` that its file has in ``numbers``."""
+    known = numbers.selectExpr("file_path AS path", "archive_path AS archive", "snapshot_no")
+    return snapshots.join(known, F.expr("file_path = path AND archive_path <=> archive")).drop("path", "archive")
 
 
 def entity_fault(entity: Column) -> Column:
@@ -57,24 +70,38 @@ def list_entities(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def judge_entities(snapshots: DataFrame) -> DataFrame:
-    """Every entity of every readable snapshot with its ``verdict``, one of :data:`VERDICTS`.
+def list_appearances(snapshots: DataFrame) -> DataFrame:
+    """:func:`list_entities`, where a trip's later entities in one file have the ``fault`` of being repeated.
 
-    Entities stay where their feed's day was numbered and are judged there, however many feeds
-    share a trip id. All that a feed must be told is which of its trips had broken off before it.
+    That is settled within each file, by sorting its trip ids, so an id that a feed gives to all its
+    trips counts once per snapshot before anything is shuffled.
     """
-    numbered = number_snapshots(snapshots).join(_trips_broken_off(snapshots), FEED_DAY, "left")
-    trip = Window.partitionBy(*FEED_DAY, "trip_id", "fault")
-    number, by_snapshot = F.col("snapshot_no"), trip.orderBy("snapshot_no")
-    repeated = number == F.lag(number).over(trip.orderBy("snapshot_no", "entity_pos"))
-    gap = number - F.min(number).over(by_snapshot) >= F.dense_rank().over(by_snapshot)
-    verdict = F.when(repeated, "repeated").when(gap | F.col("broken_off"), "after_gap").otherwise("accepted")
-    return (
-        list_entities(numbered)
-        .withColumn("broken_off", F.expr("array_contains(broken_off, trip_id)"))
-        .withColumn("verdict", F.coalesce("fault", verdict))
-        .drop("broken_off")
-    )
+
+    def claim(entity: Column, position: Column) -> Column:
+        trip = entity["tripUpdate"]["trip"]
+        return F.struct(F.when(_trip_fault(trip).isNull(), trip["tripId"]).alias("id"), position.alias("at"))
+
+    def repeats(claims: Column) -> Column:
+        marks = F.transform(
+            claims, lambda own, place: F.struct(own.at, (own.id == F.get(claims, place - 1).id).alias("again"))
+        )
+        return F.sort_array(marks)["again"]
+
+    # The outer transform binds the sorted claims, so that they aren't sorted anew for each entity.
+    marked = F.transform(F.array(F.sort_array(F.transform("entities", claim))), repeats)[0]
+    ids = F.col("entities.tripUpdate.trip.tripId")
+    again = F.when(F.size(F.array_distinct(ids)) < F.size(ids), marked).otherwise(F.array())
+    zipped = F.arrays_zip(F.col("entities.tripUpdate").alias("tripUpdate"), again.alias("again"))
+    entities = list_entities(snapshots.withColumn("entities", zipped))
+    return entities.withColumn("fault", F.coalesce("fault", F.when(F.col("entity.again"), "repeated")))
+
+
+def judge_entities(snapshots: DataFrame) -> DataFrame:
+    """Every entity of every readable snapshot with its ``verdict``, one of :data:`VERDICTS`."""
+    entities = list_appearances(number_snapshots(snapshots))
+    sound = _with_first_stretch(entities, snapshots)
+    verdict = "coalesce(fault, IF(snapshot_no <= accepted_until, 'accepted', 'after_gap')) AS verdict"
+    return union_all([sound, entities.where("fault IS NOT NULL")]).selectExpr("*", verdict)
 
 
 def stretches_by_feed(snapshots: DataFrame) -> DataFrame:
@@ -132,7 +159,8 @@ def accepted_predictions(snapshots: DataFrame, zone: str = DEFAULT_ZONE) -> Data
     ``predicted_time`` is local to ``zone``. ``reading_order`` packs snapshot and list position
     into one number, which Spark can aggregate by hashing where a pair would force a sort.
     """
-    accepted = judge_entities(snapshots).where("verdict = 'accepted'")
+    entities = list_appearances(number_snapshots(snapshots))
+    accepted = _with_first_stretch(entities, snapshots).where("snapshot_no <= accepted_until")
     return usable_stop_updates(accepted).withColumns(
         {
             "predicted_time": local_time("epoch", zone),
@@ -178,16 +206,15 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
     return tables.ARCHIVE_QUARANTINE.conform(union_all([files, nameless, updates]))
 
 
-def _trips_broken_off(snapshots: DataFrame) -> DataFrame:
-    """Per feed and day, those of its trips whose first stretch lies wholly in earlier feeds."""
-    return (
+def _with_first_stretch(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The entities without a fault, with the snapshot that their trip is ``accepted_until``."""
+    first_stretches = (
         number_stretches(stretches_by_feed(snapshots))
-        .groupBy(*FEED_DAY, "trip_id")
-        .agg(F.min("stretch_no").alias("first_stretch"))
-        .where("first_stretch > 1")
-        .groupBy(*FEED_DAY)
-        .agg(F.collect_list("trip_id").alias("broken_off"))
+        .where("stretch_no = 1")
+        .groupBy(*RUN)
+        .agg(F.max("last_snapshot").alias("accepted_until"))
     )
+    return entities.where("fault IS NULL").join(first_stretches, RUN)
 
 
 def _trip_fault(trip: Column) -> Column:
