@@ -28,15 +28,19 @@ def plan_of(frame):
     return printed.getvalue()
 
 
-def shuffles_above(plan, leaf):
-    """For each line that mentions ``leaf``, the number of shuffles between it and the result."""
-    counts, ancestors = [], []
+def exchanges_above(plan, leaf):
+    """For each line that mentions ``leaf``, the shuffles between it and the result."""
+    found, ancestors = [], []
     for line in plan.splitlines():
         depth = len(re.match(r"[ :+-]*", line)[0])
         ancestors = [(d, text) for d, text in ancestors if d < depth] + [(depth, line)]
         if leaf in line:
-            counts.append(sum("Exchange" in text for _, text in ancestors))
-    return counts
+            found.append([text for _, text in ancestors if "Exchange" in text])
+    return found
+
+
+def shuffles_above(plan, leaf):
+    return list(map(len, exchanges_above(plan, leaf)))
 
 
 def test_the_cut_off_and_the_columns_reach_the_scans(study):
@@ -55,10 +59,17 @@ def test_work_on_runs_and_trips_adds_no_shuffle_to_the_visits(study, analysis):
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
-def test_stop_updates_are_read_once_and_reduced_where_their_feed_was_numbered(study):
+def test_delays_are_never_shuffled_by_agency_alone_and_meet_only_editions_in_force(study):
+    plan = plan_of(study.delays())
+    assert not re.search(r"hashpartitioning\(agency#\d+, \d+\)", plan)
+    assert plan.count("stop_times.parquet") == 1 and re.search(r"start_date#\d+\], LeftSemi", plan)
+
+
+def test_stop_updates_are_read_once_and_never_gathered_by_feed(study):
     plan = plan_of(realtime.actual_arrivals(study.snapshots()))
-    assert shuffles_above(plan, "stopTimeUpdate:array") == [2]
-    assert shuffles_above(plan, "partial_max_by") == [1]
+    (shuffles,) = exchanges_above(plan, "stopTimeUpdate:array")
+    assert len(shuffles) == 2 and all(re.search("file_path|trip_id", shuffle) for shuffle in shuffles)
+    assert shuffles_above(plan, "partial_max_by") == [0] and "collect_list" not in plan
 
 
 def test_a_snapshot_is_parsed_once_whatever_is_asked_of_it(study):

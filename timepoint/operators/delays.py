@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import seconds_into, time_after
-from timepoint.keys import TRIP
-from timepoint.operators.editions import join_in_force, list_editions, with_end_date, within_days
+from timepoint.keys import AGENCY_DAY, EDITION, TRIP
+from timepoint.operators.editions import editions_by_day, join_in_force, with_end_date, within_days
+from timepoint.sources.scratch import materialize
 
 # What an arrival and a timetable row must share to match.
 MATCH_KEYS = ["agency", "trip_id", "stop_sequence"]
 
+_SCHEDULE = [*TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds"]
+
 
 def dated_schedule(stop_times: DataFrame) -> DataFrame:
     """What delays need of each timetable row, with its edition's period."""
-    rows = stop_times.selectExpr(*TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds")
-    return with_end_date(rows, stop_times)
+    return with_end_date(stop_times.selectExpr(*_SCHEDULE), stop_times)
 
 
 def stop_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None) -> DataFrame:
@@ -27,12 +29,21 @@ def stop_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None)
 
     An arrival that matches nothing stays, with a null stop, scheduled time and delay. Days without
     an edition are left out, as are days from ``as_of`` on, which may still be incomplete.
+    ``arrivals`` is read twice, first only for its agencies and days.
     """
     observed = within_days(arrivals, end=as_of)
-    matched = join_in_force(observed, dated_schedule(stop_times), MATCH_KEYS, "left")
-    # This join comes second so that Spark has measured the editions before it plans a shuffle.
-    governed = join_in_force(matched.drop("start_date"), list_editions(stop_times))
-    return _with_delay(governed).selectExpr(*tables.DELAYS.columns)
+    return delays_under(observed, stop_times, materialize(editions_by_day(observed, stop_times)))
+
+
+def delays_under(arrivals: DataFrame, stop_times: DataFrame, editions: DataFrame) -> DataFrame:
+    """The delays of the agencies' days in ``editions``, each against the ``start_date`` named there.
+
+    ``editions`` should be stored, so that Spark knows its size and broadcasts it while it is small.
+    The timetable's other editions don't reach the join with the arrivals.
+    """
+    schedule = stop_times.join(editions, EDITION, "left_semi").selectExpr(*_SCHEDULE)
+    matched = arrivals.join(editions, AGENCY_DAY).join(schedule, [*TRIP, "stop_sequence"], "left")
+    return _with_delay(matched).selectExpr(*tables.DELAYS.columns)
 
 
 def known_delays(arrivals: DataFrame, schedule: DataFrame, as_of: date | None) -> DataFrame:

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from timepoint.keys import EDITION
+from timepoint.keys import AGENCY_DAY, EDITION
 
 
 def covers(day: str = "archive_date") -> str:
@@ -49,6 +49,18 @@ def join_in_force(
     return joined.drop(*renamed.values(), "end_date")
 
 
+def editions_by_day(observed: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The agencies' days that have observations and an edition, with that edition's ``start_date``."""
+    days = observed.select(*AGENCY_DAY).distinct()
+    return join_in_force(days, list_editions(stop_times)).select(*AGENCY_DAY, "start_date")
+
+
+def in_force_on(dated: DataFrame, days: Sequence[date | str]) -> DataFrame:
+    """The rows whose edition's period reaches into the span of these days."""
+    first, last = (F.lit(day).cast("date") for day in (min(days), max(days)))
+    return dated.where((F.col("start_date") <= last) & (F.isnull("end_date") | (F.col("end_date") > first)))
+
+
 def within_days(observed: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
     """The rows filed from ``start`` up to but not including ``end``. ``None`` is no bound."""
     if start is not None:
