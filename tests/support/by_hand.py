@@ -22,8 +22,11 @@ def unpack(archives):
         except ValueError:
             continue
         try:
-            with tarfile.open(fileobj=io.BytesIO(gzip.decompress(content)), mode="r:") as tar:
+            unzipped = gzip.decompress(content)
+            with tarfile.open(fileobj=io.BytesIO(unzipped), mode="r:") as tar:
                 files = {m.name: tar.extractfile(m).read() for m in tar.getmembers() if m.isfile()}
+                if any(unzipped[tar.offset :]):
+                    raise tarfile.ReadError("the members end before the data does")
         except Exception:
             yield path, None, day, None, None, True
             continue

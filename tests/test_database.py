@@ -7,8 +7,9 @@ import pytest
 
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows
+from timepoint.jobs.publishing import account_for, publish_tables
 from timepoint.sources.database import Database
-from timepoint.tables import DELAYS
+from timepoint.tables import ARRIVALS, DELAYS
 
 # The session's zone skips the first of these times and passes the second twice.
 SKIPPED, DOUBLED = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)
@@ -45,6 +46,20 @@ def test_replacing_and_appending(spark, database):
     assert database.query(leftovers).isEmpty()
 
 
+def test_the_account_shows_what_publishing_again_and_appending_leave(spark, database):
+    spring, autumn = ("A ", SKIPPED.date(), "T", 1, SKIPPED), ("A ", DOUBLED.date(), "T", 1, DOUBLED)
+    for arrivals in ([spring], [spring, spring, autumn]):
+        rows = {DELAYS: frame(spark, DELAYS, ROWS), ARRIVALS: frame(spark, ARRIVALS, arrivals)}
+        publish_tables(database, rows, append_arrivals=True)
+    expected = [
+        ("stop_delays", "交通𠮷", SKIPPED.date(), 2, 1, 2, 14, -10),
+        ("stop_delays", "a'b", DOUBLED.date(), 1, 1, 2, 40_004, 0),
+        ("arrivals", "A ", SKIPPED.date(), 1, 1, 0, 3, 9000),
+        ("arrivals", "A ", DOUBLED.date(), 1, 1, 0, 3, 5400),
+    ]
+    assert_same_rows(account_for(database, [DELAYS, ARRIVALS]), expected)
+
+
 def test_a_task_that_commits_twice_doubles_no_rows(spark, database):
     doubled = []
 

@@ -1,13 +1,17 @@
 """Reading raw files from a folder tree."""
 
+import gzip
+import os
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import archive, archive_path, snapshot_path, write_files
-from tests.support.compare import assert_same_rows
-from timepoint.sources.archives import daily_archives, unpack_archives
+from tests.support.builders import archive, archive_path, frame, snapshot_path, write_files
+from tests.support.compare import assert_same_rows, rows_of
+from timepoint import tables
+from timepoint.sources import file_store
+from timepoint.sources.archives import audit_archives, daily_archives, unpack_archives
 from timepoint.sources.raw_files import RawFiles
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.timetable_files import STOP_FILES, STOP_TIME_FILES, read_records, rejected_files
@@ -68,4 +72,53 @@ def test_archives_of_other_days_are_never_opened(spark, root):
     listed = RawFiles(spark, root).archives()
     (root / archive_path(other_day)).unlink()
     wanted = daily_archives(listed).where(~F.col("archive_date").isin([other_day]))
-    assert_same_rows(wanted.select("file_path", "file_bytes"), [(archive_path(DAY), b"bytes")])
+    assert_same_rows(unpack_archives(wanted).select("archive_path", "damaged"), [(archive_path(DAY), True)])
+
+
+@pytest.mark.parametrize("task_names", [file_store.TASK_NAMES, 6])
+def test_a_tree_gives_the_same_files_as_a_table(spark, root, monkeypatch, task_names):
+    monkeypatch.setattr(file_store, "TASK_NAMES", task_names)
+    sites = ["s2", "north/s1", "_far/.away/data/zip/s3"]
+    timetables = [(f"{site}/gtfs/_{n}/{DAY}/stops.txt", "stop_id\nS" * n) for n, site in enumerate(sites)]
+    snapshots = [(snapshot_path(agency, DAY, name), text) for agency in ("A", "_B") for name, text in ((0, "{}"), ("_1", ""))]
+    archives = [(archive_path(DAY, site), archive(snapshots)[: 999 * n]) for n, site in enumerate(sites)]
+    write_files(root, [*timetables, *snapshots, *archives])
+
+    found, table = RawFiles(spark, root), frame(spark, tables.FEED_ARCHIVES, [(p, None, b) for p, b in archives])
+    assert_same_rows(found.timetables(), timetables)
+    assert_same_rows(found.snapshots().select("file_path", "file_text"), snapshots)
+    assert_same_rows(unpack_archives(found.archives(), buffer_bytes=1), rows_of(unpack_archives(table)))
+
+
+def test_each_kind_of_damage_is_named_and_gives_no_members(spark, root):
+    own, stray = snapshot_path("A", DAY, 1), snapshot_path("A", date(2024, 4, 2), 1)
+    members = [(own, "{}"), (own, "{ }"), (snapshot_path("B", DAY, 1), ""), *[(stray, "{}")] * 2, ("log", "x"), ("data", None)]
+    sound = archive(members)
+    tar = gzip.decompress(sound)
+    # Archives deliberately corrupted for the test. The second member's header starts at byte 1024.
+    tars = [b"", b"no tar", tar[:513], tar[:1100], tar[:1024] + b"?" + tar[1025:], tar[:1024] + bytes(512) + tar[1536:]]
+    damaged = [
+        ("empty", b""),
+        ("not_gzip", b"\x1f"),
+        ("not_gzip", tar),
+        *(("truncated", sound[:length]) for length in (2, len(sound) // 2, -1)),
+        ("truncated", gzip.compress(b"no tar" * 999)[:-9]),
+        ("corrupt_gzip", sound[:-8] + bytes(8)),
+        ("corrupt_gzip", sound[:10] + b"\xff" + sound[11:]),
+        *(("broken_tar", gzip.compress(content)) for content in tars),
+    ]
+    files = [(archive_path(DAY, f"site{n}"), status, content) for n, (status, content) in enumerate(damaged)]
+    write_files(root, [(archive_path(DAY), sound), *((path, content) for path, _, content in files)])
+
+    listed = RawFiles(spark, root).archives()
+    expected = [(path, DAY, len(content), status, *[None] * 5) for path, status, content in files]
+    assert_same_rows(audit_archives(listed), [(archive_path(DAY), DAY, len(sound), "sound", 6, 10, 2, 2, 1), *expected])
+    unpacked = unpack_archives(listed).select("archive_path", "damaged")
+    assert_same_rows(unpacked, [(archive_path(DAY), False)] * 2 + [(path, True) for path, *_ in files])
+
+
+def test_an_archive_too_large_for_a_cell_is_examined(spark, root):
+    write_files(root, [(archive_path(DAY), b"")])
+    os.truncate(root / archive_path(DAY), 3 * 2**30)
+    found = audit_archives(RawFiles(spark, root).archives()).select("packed_bytes", "status")
+    assert_same_rows(found, [(3 * 2**30, "not_gzip")])

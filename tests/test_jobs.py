@@ -3,6 +3,7 @@
 import logging
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -16,6 +17,7 @@ from timepoint.jobs.refresh import refresh_delays
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.operators.delays import stop_delays
 from timepoint.sources.database import Database
+from timepoint.sources.warehouse import Warehouse
 
 MON, TUE, WED, THU, FRI = (date(2024, 4, day) for day in range(1, 6))
 STOPS = ["S0", "HUB_1", "S2", "S3"]
@@ -64,6 +66,12 @@ def test_unknown_modes_and_jobs_are_errors(spark, warehouse):
         run_job(spark, "stop_delays", Settings("", warehouse.root))
 
 
+def test_an_append_of_only_some_agencies_is_refused(spark, warehouse):
+    archives = frame(spark, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
+    with pytest.raises(ValueError, match="all agencies"):
+        arrivals.load_arrivals(archives, warehouse, "append", agencies=["A"])
+
+
 def test_a_damaged_day_is_reported_and_tried_again(spark, warehouse):
     def append(*archives):
         arrivals.load_arrivals(frame(spark, tables.FEED_ARCHIVES, archives), warehouse, "append")
@@ -83,11 +91,17 @@ def test_a_damaged_day_is_reported_and_tried_again(spark, warehouse):
 
 
 def test_a_load_stopped_between_two_agencies_does_not_leave_the_day_half_loaded(spark, warehouse):
-    def only_one_agency(write, rows, scope):
-        write(rows.where("agency = 'A'"), scope)
-
-    archives = frame(spark, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
-    stopping = StoppingWarehouse(warehouse, tables.ARRIVALS, "_write", only_one_agency)
+    def only_one_file(_, staged):
+        first, *others = sorted(Path(staged.path).rglob("part-*.parquet"))
+        target = Path(tables.ARRIVALS.path_in(warehouse.root), first.relative_to(staged.path))
+        target.parent.mkdir(parents=True)
+        first.rename(target)
+        assert others
+
+    small_files = spark.newSession()
+    small_files.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    archives = frame(small_files, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
+    stopping = StoppingWarehouse(Warehouse(small_files, warehouse.root), tables.ARRIVALS, "_move_in", only_one_file)
     with pytest.raises(Stopped):
         arrivals.load_arrivals(archives, stopping, "append")
     arrivals.load_arrivals(archives, warehouse, "append")
@@ -141,6 +155,28 @@ def test_cleaning_is_never_applied_twice(spark, warehouse, caplog):
     assert {"1 rows have no delay", "5 rows before cleaning, 2 after"} <= set(caplog.messages)
 
 
+def test_cleaning_refuses_a_missing_table_and_a_second_limit(spark, warehouse):
+    with pytest.raises(ValueError, match="no table delays"):
+        delays.write_clean_delays(warehouse)
+    warehouse[tables.DELAYS].replace(frame(spark, tables.DELAYS, []), stamp=3600)
+    with pytest.raises(ValueError, match="limit of 3600"):
+        delays.write_clean_delays(warehouse, limit=60)
+
+
+def test_repairing_rewrites_only_stale_days_and_changes_nothing_the_second_time(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "timepoint")
+    observed = frame(spark, tables.ARRIVALS, run_of("A", MON) + run_of("A", TUE) + run_of("B", TUE))
+    stop_times = frame(spark, tables.STOP_TIMES, edition("A", MON) + edition("A", TUE, 60)[1:] + edition("B", MON))
+    delays.write_delays(observed, stop_times, warehouse)
+
+    def repair():
+        assert_same_rows(delays.repair_stale_days(observed, stop_times, warehouse).select("delay"), [(0,)] * 12)
+
+    assert rewritten_days(warehouse, tables.DELAYS, repair) == {TUE}
+    repair()
+    assert {f"{n} rows had no delay before the repair, 0 after" for n in (0, 1)} <= set(caplog.messages)
+
+
 def test_a_refresh_recomputes_only_what_has_changed(spark, warehouse):
     observed, stop_times = warehouse[tables.ARRIVALS], warehouse[tables.STOP_TIMES]
     history = [row for day in (MON, TUE, THU, FRI) for a in "AB" for row in run_of(a, day)]
@@ -172,8 +208,11 @@ def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse
     database = Database.embedded(spark)
     options = [f"--input={raw}", f"--output={warehouse.root}", f"--as-of={TUE}"]
     options += ["--station-agency=A", "--station-prefix=HUB_", f"--database-url={database.url}"]
-    for job in ("all", "load_trips", "publish"):
+    for job in ("all", "load_trips", "publish", "audit_archives"):
         cli.main(["job", job, *options])
+    cli.main(["job", "publish", *options, "--table=section_delays", "--database-table=hops"])
+    cli.main(["job", "publish_tables", *options, "--table=delays", "--table=archive_audit"])
+    assert [database.read(name).count() for name in ("hops", "stop_delays", "archive_audit")] == [3, 4, 1]
 
     sizes = {
         tables.ARRIVALS: 8,
@@ -192,9 +231,27 @@ def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse
     run_job(spark, "all", replace(settings, mode="append"))
     assert {table: warehouse[table].read().count() for table in sizes} == sizes
 
+    run_job(spark, "all", replace(settings, mode="append", in_place=True))
+    assert [warehouse.require(table).count() for table in (tables.DELAYS, tables.STATION_DELAYS)] == [2, 4]
+
     report = tmp_path / "report"
     query = ["query", "trip_run_summary", f"--input={warehouse.root}", f"--as-of={FRI}"]
     cli.main([*query, f"--output={report}"])
     assert_same_rows(spark.read.parquet(str(report)).select("route_id", "last_delay"), [("R", 45)] * 2)
     cli.main(["sql", "SELECT sum(delay) AS visits FROM Clean_Delays", f"--input={warehouse.root}"])
     assert "|    90|" in capsys.readouterr().out
+
+
+def test_the_command_line_passes_its_options_to_a_query(spark, warehouse, tmp_path, caplog):
+    builders.write_table(tmp_path, tables.ARRIVALS, run_of("A", MON))
+    builders.write_table(tmp_path, tables.STOP_TIMES, edition("A", MON))
+    builders.write_table(tmp_path, tables.TIMETABLE_FILES, [("site/gtfs/A/latest/stops.txt", "")])
+    extract = ["query", "station_delays", f"--input={tmp_path}", f"--output={tmp_path}/extract"]
+    with pytest.raises(ValueError, match="needs --station-agency"):
+        cli.main(extract)
+    cli.main([*extract, "--station-agency=A", "--station-prefix=HUB_"])
+    assert spark.read.parquet(f"{tmp_path}/extract").count() == 4
+
+    cli.main(["query", "read_stop_files", f"--input={tmp_path}", f"--reports={warehouse.root}"])
+    assert warehouse.require(tables.REJECTED_FILES).count() == 1
+    assert tables.REJECTED_FILES.path_in(warehouse.root) in caplog.text

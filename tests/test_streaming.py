@@ -1,7 +1,9 @@
 """Late files, repeats, failures and restarts in the streams."""
 
+import time
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.support import builders
 from tests.support.builders import at, data_files, entity, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows
-from tests.support.failures import StoppingWarehouse
+from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint import tables
-from timepoint.sources.folders import watch_snapshot_folder
+from timepoint.sources.folders import watch_parquet_folder
 from timepoint.sources.snapshots import read_snapshots
-from timepoint.streaming.runner import start_named_stream
+from timepoint.streaming.runner import Streams, run_named_stream
 from timepoint.streaming.tracking import quarantine_log
 from timepoint.streaming.trip_state import follow_trips
 
@@ -41,15 +43,15 @@ class Feeder:
         self._warehouse = sound
 
     def catch_up(self, stream):
-        start_named_stream(stream, str(self._folder), self._warehouse).awaitTermination()
+        run_named_stream(stream, str(self._folder), self._warehouse)
 
     def files(self, stream, *files):
         builders.write_files(self._folder, files)
         self.catch_up(stream)
 
-    def arrivals(self, stream, *sequences):
+    def arrivals(self, stream, *sequences, day=MON):
         self._deliveries += 1
-        rows = [("A", MON, "T", *late(sequence, 600)) for sequence in sequences]
+        rows = [("A", day, "T", *late(sequence, 600, day)) for sequence in sequences]
         builders.write_table(self._folder, tables.ARRIVALS, rows, f"delivery{self._deliveries}")
         self.catch_up(stream)
 
@@ -62,8 +64,8 @@ def feeder(spark, warehouse, tmp_path):
     return Feeder(warehouse, tmp_path / "inbox")
 
 
-def late(sequence, delay):
-    return sequence, at(MON, builders.seconds(DUE[sequence]) + delay)
+def late(sequence, delay, day=MON):
+    return sequence, at(day, builders.seconds(DUE[sequence]) + delay)
 
 
 def poll(number, *predictions, agency="A", feed="TripUpdate"):
@@ -86,6 +88,41 @@ def test_a_late_snapshot_can_withdraw_rows_of_a_trip_it_does_not_mention(feeder,
     assert data_files(warehouse.root) == before
 
 
+def test_snapshots_in_their_feeds_order_are_taken_in_without_the_log(feeder, warehouse):
+    def second(number, *predictions):
+        return poll(number, *predictions, feed="TripUpdate2")
+
+    def assert_live(*predictions):
+        assert_same_rows(warehouse.require(tables.LIVE_ARRIVALS), [("A", MON, "T", *one) for one in predictions])
+
+    feeder.files("trips", poll(1, late(1, 10), late(2, 10)), second(1, late(2, 50)))
+    for logged in Path(warehouse.root).glob("streams/*/snapshots.parquet/*/*/part-*"):
+        logged.write_text("deliberately spoilt for the test, so that reading it fails")
+    feeder.files("trips", poll(2, late(1, 20), late(2, 20)), second(2), second(3, late(3, 70)))
+    assert_live(late(1, 20), late(2, 50))
+    feeder.files("trips", poll(3))
+    assert_live(late(1, 20), late(2, 20))
+    with pytest.raises(StreamingQueryException, match="FAILED_READ_FILE"):
+        feeder.files("trips", poll(0))
+
+
+def test_a_running_stream_counts_empty_files_and_those_with_an_underscore(warehouse, tmp_path, monkeypatch):
+    look_for_files, deadline = Streams.look_for_files, time.monotonic() + 300
+
+    def land_more_then_stop(streams):
+        builders.write_files(tmp_path, [(snapshot_path("_B", MON, "_1"), "")])
+        look_for_files(streams)
+        if (tmp_path / "warehouse/streams/feed_health/checkpoint/commits/1").exists() or time.monotonic() > deadline:
+            raise Stopped
+
+    monkeypatch.setattr(Streams, "look_for_files", land_more_then_stop)
+    builders.write_files(tmp_path, [poll(0)])
+    with pytest.raises(Stopped):
+        run_named_stream("feed_health", str(tmp_path), warehouse, every="1 second")
+    health = warehouse.require(tables.FEED_HEALTH).select("agency", "files", "unreadable_files")
+    assert_same_rows(health, [("A", 1, 0), ("_B", 1, 1)])
+
+
 def test_an_alert_outlasts_a_recovery_but_not_a_late_gap(feeder, warehouse):
     feeder.files("alerts", poll(1, late(1, 300)), poll(3, late(1, 301)), poll(4, late(1, 0)))
     alerts = warehouse[tables.LATE_ALERTS]
@@ -139,22 +176,40 @@ def test_a_late_visit_joins_two_episodes_across_midnight(feeder, warehouse):
     assert_same_rows(warehouse[tables.DISRUPTIONS].read(), [episode(1, 4)])
 
 
-def test_keyed_state_remembers_a_gap_and_forgets_a_closed_day(spark, tmp_path):
-    inbox, output = tmp_path / "inbox", str(tmp_path / "accepted")
-    inbox.mkdir()
-    snapshots = read_snapshots(watch_snapshot_folder(spark, str(inbox)))
-    numbered = snapshots.selectExpr("*", "BIGINT(substr(file_path, -6, 1)) AS snapshot_no")
+def test_an_old_event_leaves_the_files_of_later_days_untouched(feeder, warehouse):
+    folder = tables.DISRUPTIONS.path_in(warehouse.root)
+    feeder.arrivals("disruptions", 1, day=TUE)
+    before = data_files(folder)
+    feeder.arrivals("disruptions", 1)
+    assert before < data_files(folder) and warehouse.require(tables.DISRUPTIONS).count() == 2
+
+
+def land_polls(folder, *polls):
+    """One delivery of numbered polls, each given as agency, day and number, in which trip T appears."""
+    text = snapshot(entity("T", late(1, 0)))
+    rows = [(snapshot_path(agency, day, number), None, None, text, number) for agency, day, number in polls]
+    builders.write_table(folder, tables.NUMBERED_POLLS, rows, f"delivery{time.time_ns()}")
+
+
+def test_keyed_state_remembers_a_gap_and_loses_nothing_to_a_lag_or_a_future_date(feeder, warehouse, tmp_path):
+    first = [("A", MON, 1), ("A", MON, 2), ("A", date(2099, 1, 1), 1)]
+    lagging = [("B", date(2024, 3, 1), 1), ("B", date(2024, 3, 1), 2)]
+    for polls in (first, [("A", MON, 4), lagging[0]], lagging[1:]):
+        land_polls(tmp_path / "inbox", *polls)
+        feeder.catch_up("predictions")
+    accepted = warehouse.require(tables.ACCEPTED_PREDICTIONS).select("agency", "archive_date", "snapshot_no")
+    assert_same_rows(accepted, first + lagging)
+
 
-    def trips_remembered_after(*files):
-        builders.write_files(inbox, files)
-        writer = follow_trips(numbered).writeStream.trigger(availableNow=True)
-        query = writer.start(output, "parquet", checkpointLocation=str(tmp_path / "checkpoint"))
+def test_keyed_state_forgets_runs_that_have_fallen_silent(spark, tmp_path):
+    def runs_remembered_after(*polls):
+        land_polls(tmp_path / "inbox", *polls)
+        snapshots = read_snapshots(watch_parquet_folder(spark, f"{tmp_path}/inbox", tables.NUMBERED_POLLS.schema))
+        writer = follow_trips(snapshots, forget_after=1).writeStream.trigger(availableNow=True)
+        query = writer.start(format="noop", checkpointLocation=f"{tmp_path}/checkpoint")
         query.awaitTermination()
         return query.lastProgress["stateOperators"][0]["numRowsTotal"]
 
-    assert trips_remembered_after(poll(1, late(1, 10)), poll(2, late(1, 20)), poll(3)) == 1
-    assert trips_remembered_after(poll(4, late(1, 40)), poll(1, late(1, 5), agency="B")) == 2
-    next_week = snapshot_path("A", date(2024, 4, 8), 1), snapshot(entity("T"))
-    assert trips_remembered_after(next_week) == 1
-    accepted = spark.read.parquet(output).select("agency", "snapshot_no")
-    assert_same_rows(accepted, [("A", 1), ("A", 2), ("B", 1)])
+    assert runs_remembered_after(("A", MON, 1), ("B", MON, 1)) == 2
+    time.sleep(1)
+    assert runs_remembered_after(("B", MON, 2)) == 1

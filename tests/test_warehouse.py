@@ -10,6 +10,8 @@ from tests.support.builders import at, data_files, frame
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint.sources import scratch
+from timepoint.sources.dataset import Dataset
+from timepoint.sources.journal import Journal, UnfinishedChange
 from timepoint.tables import ARRIVALS, STOP_TIMES
 
 MON, TUE, WED = (date(2024, 4, day) for day in (1, 2, 3))
@@ -55,24 +57,47 @@ def test_groups_are_replaced_or_emptied_and_other_days_stay_untouched(spark, war
     assert not data_files(Path(warehouse.root, "changes"))
 
 
-def test_a_change_stopped_while_overwriting_is_finished_by_the_next_reader(warehouse, arrivals):
-    def only_wipe(write, rows, scope):
-        write(rows.limit(0), scope)
-
-    stopping = StoppingWarehouse(warehouse, ARRIVALS, "_write", only_wipe)
+@pytest.mark.parametrize("step", ["_truncate", "_move_in"])
+def test_a_stopped_change_is_refused_by_readers_and_finished_by_the_next_writer(spark, warehouse, arrivals, step):
+    stopping = StoppingWarehouse(warehouse, ARRIVALS, step, lambda take, folder: take(folder))
     with pytest.raises(Stopped):
-        stopping[ARRIVALS].rewrite(arrivals.read().where("agency = 'A'"), stamp=7)
+        stopping[ARRIVALS].replace(arrivals.read().where("agency = 'A'"), stamp=7)
+
+    stopped = set(Path(warehouse.root).rglob("*"))
+    for read in (warehouse.require, Dataset(spark, warehouse.root).read, lambda table: warehouse[table].versions()):
+        with pytest.raises(UnfinishedChange):
+            read(ARRIVALS)
+    assert set(Path(warehouse.root).rglob("*")) == stopped
 
-    assert arrivals.read().isEmpty()
-    assert_same_rows(warehouse[ARRIVALS].read(), [row for row in STORED if row[0] == "A"])
+    assert_same_rows(warehouse.for_update(ARRIVALS).read(), [row for row in STORED if row[0] == "A"])
     assert warehouse[ARRIVALS].stamp() == 7
     finished = data_files(warehouse.root)
-    assert warehouse[ARRIVALS].exists() and data_files(warehouse.root) == finished
+    assert warehouse.for_update(ARRIVALS).exists() and data_files(warehouse.root) == finished
+
+
+def test_a_reader_does_not_disturb_a_writer_and_rows_are_encoded_once(spark, warehouse, arrivals, monkeypatch):
+    move_in, staged_files = arrivals._move_in, set()
+
+    def read_first(staged):
+        staged_files.update(data_files(staged.path))
+        with pytest.raises(UnfinishedChange):
+            warehouse.require(ARRIVALS)
+        move_in(staged)
+
+    monkeypatch.setattr(arrivals, "_move_in", read_first)
+    arrivals.replace_partitions(frame(spark, ARRIVALS, [arrival("C", MON)]))
+    assert_same_rows(warehouse.require(ARRIVALS), [arrival("C", MON), *STORED[2:]])
+    assert staged_files and staged_files < data_files(ARRIVALS.path_in(warehouse.root))
+
+
+def test_a_whole_change_while_a_reader_lists_files_is_noticed(spark, warehouse, arrivals):
+    with pytest.raises(UnfinishedChange), Journal(spark, warehouse.root, ARRIVALS).at_rest():
+        arrivals.replace(frame(spark, ARRIVALS, []))
 
 
 def test_a_change_that_fails_while_being_computed_leaves_no_trace(warehouse, arrivals):
     with pytest.raises(Exception, match="stopped"):
-        arrivals.rewrite(arrivals.read().where("assert_true(agency = 'A', 'stopped') IS NULL"))
+        arrivals.replace(arrivals.read().where("assert_true(agency = 'A', 'stopped') IS NULL"))
     assert_same_rows(warehouse[ARRIVALS].read(), STORED)
 
 

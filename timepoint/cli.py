@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, today
 from timepoint.jobs.arrivals import LOAD_MODES
 from timepoint.jobs.runner import JOBS, Settings, run_job
@@ -18,7 +19,9 @@ from timepoint.plans.catalog import named_queries
 from timepoint.session import start_session
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.warehouse import Warehouse
-from timepoint.streaming.runner import STREAMS, start_named_stream
+from timepoint.streaming.runner import STREAMS, run_named_stream
+
+_QUERY_OPTIONS = ("agencies", "limit", "station_agency", "station_prefix", "reports")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query over a folder of tables")
     query.set_defaults(run=_run_query)
     _add_names(query, named_queries())
+    query.add_argument("--reports", help="warehouse that keeps the reports of rejected input")
 
     sql = commands.add_parser("sql", help="run Spark SQL over a folder of tables")
     sql.set_defaults(run=_run_sql)
@@ -60,6 +64,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--zone", default=DEFAULT_ZONE, help="local time zone (default: %(default)s)")
     for command in (job, query):
         command.add_argument("--as-of", type=date.fromisoformat, help="first day left out (default: today)")
+        command.add_argument("--agency", dest="agencies", action="append", help="load only this agency")
+        command.add_argument("--limit", type=int, help="greatest delay that cleaning keeps (default: 3600)")
+        command.add_argument("--station-agency", help="agency of the station to extract")
+        command.add_argument("--station-prefix", help="prefix of the station's stop ids")
     return parser
 
 
@@ -72,15 +80,14 @@ def _add_names(command: argparse.ArgumentParser, choices: Mapping[str, Callable]
 
 
 def _add_job_options(job: argparse.ArgumentParser) -> None:
-    job.add_argument("--agency", dest="agencies", action="append", help="load only this agency")
     job.add_argument("--mode", choices=LOAD_MODES, help="which archived days to load (default: all)")
-    job.add_argument("--limit", type=int, help="greatest delay that cleaning keeps (default: 3600)")
     job.add_argument("--in-place", action="store_true", help="clean the delay table itself")
-    job.add_argument("--station-agency", help="agency of the station to extract")
-    job.add_argument("--station-prefix", help="prefix of the station's stop ids")
     job.add_argument("--station-from-cleaned", action="store_true", help="extract cleaned delays")
     job.add_argument("--database-url", help="JDBC URL to publish to")
-    job.add_argument("--database-table", help="table to publish to (default: clean_delays)")
+    job.add_argument(
+        "--table", dest="published", action="append", choices=tables.BY_NAME, metavar="NAME", help="table to publish"
+    )
+    job.add_argument("--database-table", help="its name in the database, for the job publish")
     job.add_argument(
         "--database-properties",
         type=_read_properties,
@@ -97,16 +104,20 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, options.output_root)
-    start_named_stream(
-        options.name, options.input_root, warehouse, options.zone, options.every
-    ).awaitTermination()
+    run_named_stream(options.name, options.input_root, warehouse, options.zone, options.every)
 
 
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = named_queries()[options.name]
-    given = {"as_of": options.as_of or today(options.zone), "zone": options.zone}
-    taken = given.keys() & inspect.signature(query).parameters.keys()
-    _deliver(query(spark, options.input_root, **{name: given[name] for name in taken}), options.output)
+    parameters = inspect.signature(query).parameters
+    standing = {"as_of": options.as_of or today(options.zone), "zone": options.zone}
+    chosen = {name: getattr(options, name) for name in _QUERY_OPTIONS if getattr(options, name) is not None}
+    if unknown := sorted(chosen.keys() - parameters.keys()):
+        raise ValueError(f"the query {options.name} takes no {', '.join(unknown)}")
+    if "station_agency" in parameters and not {"station_agency", "station_prefix"} <= chosen.keys():
+        raise ValueError(f"the query {options.name} needs --station-agency and --station-prefix")
+    given = {name: value for name, value in standing.items() if name in parameters}
+    _deliver(query(spark, options.input_root, **given, **chosen), options.output)
 
 
 def _run_sql(spark: SparkSession, options: argparse.Namespace) -> None:

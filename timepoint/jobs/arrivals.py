@@ -24,6 +24,14 @@ logger = logging.getLogger(__name__)
 LOAD_MODES = ("all", "append")
 
 
+def check_mode(mode: str, agencies: Sequence[str] | None) -> None:
+    """Refuse an unknown mode, and an append that would leave its days with only some agencies for good."""
+    if mode not in LOAD_MODES:
+        raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
+    if mode == "append" and agencies is not None:
+        raise ValueError("an append must take all agencies; use reload_archive_days to load only some")
+
+
 def load_arrivals(
     archives: DataFrame,
     warehouse: Warehouse,
@@ -36,9 +44,8 @@ def load_arrivals(
     A day counts as loaded once any agency has a row for it, so all its agencies are stored in one
     change. Damaged archives and unusable records go to the quarantine table.
     """
-    if mode not in LOAD_MODES:
-        raise ValueError(f"mode must be one of {', '.join(LOAD_MODES)}, not {mode!r}")
-    arrivals = warehouse[tables.ARRIVALS]
+    check_mode(mode, agencies)
+    arrivals = warehouse.for_update(tables.ARRIVALS)
     if mode == "append":
         # One row per day, from the listing alone.
         loaded = [row.archive_date for row in arrivals.versions().collect()]
@@ -47,7 +54,7 @@ def load_arrivals(
         snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
         report = partial(quarantine, snapshots, warehouse, tables.ARCHIVE_QUARANTINE)
         if mode == "all":
-            side_by_side(warehouse.spark, report, lambda: arrivals.rewrite(actual_arrivals(snapshots, zone)))
+            side_by_side(warehouse.spark, report, lambda: arrivals.replace(actual_arrivals(snapshots, zone)))
         else:
             # The report comes first, because a day that is loaded will not be opened again.
             report()
@@ -68,7 +75,7 @@ def reload_archive_days(
             lambda: scratch.hold(actual_arrivals(snapshots, zone)),
             lambda: quarantine(snapshots, warehouse, tables.ARCHIVE_QUARANTINE),
         )
-        warehouse[tables.ARRIVALS].replace_groups(incoming, incoming.select(*AGENCY_DAY).distinct())
+        warehouse.for_update(tables.ARRIVALS).replace_groups(incoming, incoming.select(*AGENCY_DAY).distinct())
 
 
 def upsert_arrivals(files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -76,7 +83,7 @@ def upsert_arrivals(files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_
 
     Returns the rows that were ``inserted`` or ``updated``. Only their days are rewritten.
     """
-    arrivals, changes = warehouse[tables.ARRIVALS], warehouse[tables.ARRIVAL_CHANGES]
+    arrivals, changes = warehouse.for_update(tables.ARRIVALS), warehouse[tables.ARRIVAL_CHANGES]
     with Scratch(warehouse.spark) as scratch:
         snapshots = scratch.hold(read_snapshots(files))
         stored = (
@@ -105,4 +112,4 @@ def quarantine(snapshots: DataFrame, warehouse: Warehouse, table: tables.Table)
         days = None
         stored.replace(rejected_records(snapshots))
     for reason, count in sorted(stored.read(days).groupBy("reason").count().collect()):
-        logger.warning("%s: %d records; see the table %s", reason, count, table.name)
+        logger.warning("%s: %d records; see %s", reason, count, table.path_in(warehouse.root))

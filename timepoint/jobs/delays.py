@@ -8,16 +8,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from timepoint import tables
+from timepoint.analytics.diagnostics import stale_edition_days
 from timepoint.functions.clock import today
+from timepoint.keys import AGENCY_DAY
 from timepoint.operators.cleaning import DELAY_LIMIT, clean_delays
 from timepoint.operators.delays import (
     count_null_delays,
     delays_of_trips,
+    delays_under,
     stop_delays,
     trips_serving,
 )
+from timepoint.operators.editions import editions_by_day, within_days
 from timepoint.operators.sections import section_delays
 from timepoint.operators.visits import observed_visits, planned_visits
+from timepoint.sources.scratch import materialize
 from timepoint.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -58,24 +63,54 @@ def write_clean_delays(
     """Clean the stored delays into a table of their own, or ``in_place``.
 
     A delay table that was cleaned in place is stamped with the limit, and is not cleaned again
-    until it has been rebuilt.
+    until it has been rebuilt. Asking for another limit meanwhile is an error.
     """
-    source = warehouse[tables.DELAYS]
+    source = warehouse.for_update(tables.DELAYS) if in_place else warehouse[tables.DELAYS]
     target = source if in_place else warehouse[tables.CLEAN_DELAYS]
-    delays = source.read()
-    rows_before = delays.count()
-    already_cleaned = source.stamp() is not None
-    if already_cleaned:
-        logger.warning("the delays were already cleaned, with a limit of %d", source.stamp())
-    if not in_place:
-        target.replace(delays if already_cleaned else clean_delays(delays, limit))
-    elif not already_cleaned:
-        target.rewrite(clean_delays(delays, limit), stamp=limit)
+    delays = warehouse.require(tables.DELAYS)
+    rows_before, cleaned_to = delays.count(), source.stamp()
+    if cleaned_to not in (None, limit):
+        raise ValueError(f"the delays were cleaned in place with a limit of {cleaned_to}; rebuild them first")
+    if cleaned_to is None:
+        target.replace(clean_delays(delays, limit), stamp=limit)
+    elif not in_place:
+        target.replace(delays, stamp=limit)
     cleaned = target.read()
     logger.info("%d rows before cleaning, %d after", rows_before, cleaned.count())
     return cleaned
 
 
+def repair_stale_days(
+    arrivals: DataFrame, stop_times: DataFrame, warehouse: Warehouse, as_of: date | None = None
+) -> DataFrame:
+    """Compare the days on which a feed still followed the previous edition with that edition instead.
+
+    All stored rows of such an agency's day are replaced. The result adds the ``start_date`` of the
+    edition that each row was compared with, and whether it was ``repaired``. A later rebuild or
+    refresh goes by the edition in force again, so this job belongs after it.
+    """
+    stored = warehouse.for_update(tables.DELAYS)
+    nulls_before = count_null_delays(warehouse.require(tables.DELAYS))
+    if stored.stamp() is not None:
+        raise ValueError("the delays were cleaned in place; rebuild them before repairing them")
+    observed = within_days(arrivals, end=as_of or today())
+    stale = stale_edition_days(observed, stop_times).where("stale").select(*AGENCY_DAY, "previous_start_date")
+    followed = materialize(
+        editions_by_day(observed, stop_times)
+        .join(stale, AGENCY_DAY, "left")
+        .selectExpr(
+            *AGENCY_DAY,
+            "coalesce(previous_start_date, start_date) AS start_date",
+            "previous_start_date IS NOT NULL AS repaired",
+        )
+    )
+    repaired = followed.where("repaired")
+    stored.replace_groups(delays_under(observed, stop_times, repaired), repaired.select(*AGENCY_DAY))
+    delays = stored.read()
+    logger.info("%d rows had no delay before the repair, %d after", nulls_before, count_null_delays(delays))
+    return delays.join(followed, AGENCY_DAY, "left").fillna({"repaired": False})
+
+
 def write_station_delays(
     delays: DataFrame, stop_times: DataFrame, warehouse: Warehouse, agency: str, stop_prefix: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into
-from timepoint.keys import RUN, TRIP
+from timepoint.keys import TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.delays import MATCH_KEYS
 from timepoint.operators.editions import join_in_force, with_end_date
@@ -21,19 +21,16 @@ def earliest_scheduled_times(stop_times: DataFrame) -> DataFrame:
     return with_end_date(times, stop_times)
 
 
-def late_alerts(
+def late_predictions(
     predictions: DataFrame,
     schedule: DataFrame,
     late_above: int = LATE_ABOVE,
     limit: int = DELAY_LIMIT,
 ) -> DataFrame:
-    """Each run's first prediction that is late, but not so late as to be a fault of the feed."""
+    """The predictions that are late, but not so late as to be a fault of the feed."""
     predicted_seconds = seconds_into("archive_date", "predicted_time")
-    alert = ["stop_sequence", "polled_at", "predicted_delay"]
     return (
         join_in_force(predictions.withColumn("seconds", predicted_seconds), schedule, MATCH_KEYS)
         .withColumn("predicted_delay", F.expr("seconds - planned_seconds"))
         .where(f"predicted_delay > {late_above} AND predicted_delay <= {limit}")
-        .groupBy(*RUN)
-        .agg(*(F.min_by(name, "reading_order").alias(name) for name in alert))
     )

@@ -34,13 +34,13 @@ def station_delays(
     spark: SparkSession,
     folder: str,
     as_of: date = AS_OF,
-    agency: str = STATION_AGENCY,
-    stop_prefix: str = STATION_PREFIX,
+    station_agency: str = STATION_AGENCY,
+    station_prefix: str = STATION_PREFIX,
 ) -> DataFrame:
     """All the delays, uncleaned, of the trips that serve one station."""
     study = Study(spark, folder, as_of)
     return jobs.write_station_delays(
-        study.delays(), study.stop_times, study.warehouse(), agency, stop_prefix
+        study.delays(), study.stop_times, study.warehouse(), station_agency, station_prefix
     )
 
 
@@ -73,6 +73,14 @@ def stale_edition_days(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.stale_edition_days(study.arrivals, study.stop_times)
 
 
+def repair_stale_edition_delays(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The stored delays after the days on which a feed followed the previous edition are mended."""
+    study = Study(spark, folder, as_of)
+    warehouse = study.warehouse()
+    jobs.write_delays(study.arrivals, study.stop_times, warehouse, as_of)
+    return jobs.repair_stale_days(study.arrivals, study.stop_times, warehouse, as_of)
+
+
 def missing_agency_days(spark: SparkSession, folder: str) -> DataFrame:
     """The days missing from each agency's history, half-loaded ones marked."""
     return diagnostics.missing_agency_days(Study(spark, folder).arrivals)

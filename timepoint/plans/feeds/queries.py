@@ -14,11 +14,11 @@ from timepoint.plans.study import Study
 _ENTITY = ["agency", "archive_date", "snapshot_no", "trip_id"]
 
 
-def snapshot_index(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_index(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
     """Every snapshot file with its number within its agency's day. Unreadable ones are reported."""
     study = Study(spark, folder)
     snapshots = study.snapshots()
-    quarantine(snapshots.where("NOT readable"), study.warehouse(), tables.SNAPSHOT_QUARANTINE)
+    quarantine(snapshots.where("NOT readable"), study.reports(reports), tables.SNAPSHOT_QUARANTINE)
     return feeds.snapshot_index(snapshots)
 
 
@@ -33,11 +33,13 @@ def snapshot_entities(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def prediction_log(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+def prediction_log(
+    spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE, reports: str | None = None
+) -> DataFrame:
     """Every accepted arrival prediction. Unusable stop updates go to the quarantine table."""
     study = Study(spark, folder)
     snapshots = study.snapshots()
-    quarantine(snapshots, study.warehouse(), tables.SNAPSHOT_QUARANTINE)
+    quarantine(snapshots, study.reports(reports), tables.SNAPSHOT_QUARANTINE)
     return realtime.accepted_predictions(snapshots, zone).select(
         "file_path",
         "entity_pos",

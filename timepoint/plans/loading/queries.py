@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
-from timepoint.jobs import arrivals, refresh, timetables
+from timepoint.jobs import arrivals, delays, publishing, refresh, timetables
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.keys import VISIT
+from timepoint.operators.sections import scheduled_sections
 from timepoint.plans.study import AS_OF, FILES_AS_OF, STATION_AGENCY, STATION_PREFIX, Study
 from timepoint.session import side_by_side
 from timepoint.sources import archives
 from timepoint.sources.database import Database
 from timepoint.sources.raw_files import RawFiles
-from timepoint.sources.scratch import Scratch
+from timepoint.sources.scratch import Scratch, materialize
 from timepoint.sources.timetable_files import STOP_FILES, read_records
 from timepoint.sources.warehouse import Warehouse
 
@@ -40,10 +41,10 @@ def load_trip_lists(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse[tables.TRIPS].read()
 
 
-def read_stop_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_stop_files(spark: SparkSession, folder: str, reports: str | None = None) -> DataFrame:
     """The stop files of all editions as one typed table. Rejected files are reported."""
     files = RawFiles(spark, folder).timetables()
-    timetables.report_rejected_files(files, [STOP_FILES], Warehouse.temporary(spark))
+    timetables.report_rejected_files(files, [STOP_FILES], Study(spark, folder).reports(reports))
     return read_records(files, STOP_FILES)
 
 
@@ -66,6 +67,11 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
     return archives.unpack_archives(RawFiles(spark, folder).archives())
 
 
+def audit_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """How each daily archive is damaged, or what it holds and how much of that is misfiled."""
+    return archives.audit_archives(RawFiles(spark, folder).archives())
+
+
 def load_arrivals_full(
     spark: SparkSession,
     folder: str,
@@ -149,9 +155,42 @@ def publish_delays_to_database(
     Without a ``database``, the session's ``spark.timepoint.database.url`` names it. Without that,
     a single machine falls back on an embedded database, which only its own process can see.
     """
-    if database is None:
-        url = spark.conf.get(DATABASE_URL_SETTING, None)
-        database = Database(spark, url) if url else Database.embedded(spark)
+    database = database or _configured_database(spark)
     with Scratch(spark) as scratch:
         database.replace(scratch.hold(Study(spark, folder, as_of).clean_delays()), table)
     return tables.CLEAN_DELAYS.conform(database.read(table, split_by="archive_date"))
+
+
+def publish_tables_to_database(
+    spark: SparkSession,
+    folder: str,
+    database: Database | None = None,
+    chosen: Sequence[tables.Table] = publishing.CORE_TABLES,
+    append_arrivals: bool = False,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Publish the timetable, arrival and delay tables, and return the database's control totals.
+
+    Derived tables that the folder doesn't hold are computed first. The database is found as for
+    :func:`publish_delays_to_database`.
+    """
+    study, warehouse = Study(spark, folder, as_of), Warehouse.temporary(spark)
+    derived = {
+        tables.SCHEDULED_SECTIONS: lambda: materialize(scheduled_sections(study.stop_times)),
+        tables.DELAYS: lambda: delays.write_delays(study.arrivals, study.stop_times, warehouse, as_of),
+        tables.SECTION_DELAYS: lambda: delays.write_section_delays(study.arrivals, study.stop_times, warehouse, as_of),
+        tables.STATION_DELAYS: lambda: delays.write_station_delays(
+            study.delays(), study.stop_times, warehouse, STATION_AGENCY, STATION_PREFIX
+        ),
+    }
+    absent = [table for table in chosen if table in derived and not study.has(table)]
+    rows = dict(zip(absent, side_by_side(spark, *map(derived.get, absent))))
+    rows |= {table: study.read(table) for table in chosen if table not in absent}
+    database = database or _configured_database(spark)
+    publishing.publish_tables(database, rows, append_arrivals)
+    return publishing.account_for(database, chosen)
+
+
+def _configured_database(spark: SparkSession) -> Database:
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return Database(spark, url) if url else Database.embedded(spark)

@@ -72,6 +72,10 @@ class Study(Dataset):
         """The loose snapshots, from their table or their folder tree, parsed once."""
         return materialize(read_snapshots(RawFiles(self.spark, self.folder).snapshots()))
 
+    def reports(self, root: str | None) -> Warehouse:
+        """The warehouse at ``root`` for reports of rejected input, or one that ends with the application."""
+        return Warehouse(self.spark, root) if root else Warehouse.temporary(self.spark)
+
     def warehouse(self, *copied: Table) -> Warehouse:
         """A temporary warehouse, holding a copy of some input tables for a job to change."""
         warehouse = Warehouse.temporary(self.spark)

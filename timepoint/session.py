@@ -25,10 +25,12 @@ LOCAL_TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
+_MOST_ACTIONS_AT_ONCE = 16
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -59,6 +61,6 @@ def start_session(
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that each fills the cores the others leave idle."""
-    with ThreadPoolExecutor(len(actions) or 1) as pool:
+    with ThreadPoolExecutor(_MOST_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -1,29 +1,35 @@
-"""Daily ``tar.gz`` archives of realtime snapshots, opened in memory on the executors."""
+"""Daily ``tar.gz`` archives of realtime snapshots, streamed through the executors' memory.
+
+``files`` is either the table of archives or a listing from :mod:`timepoint.sources.folders`. A
+listed archive is read from its store piece by piece, so it may be of any size.
+"""
 
 from __future__ import annotations
 
 import gzip
-import io
 import re
 import tarfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from timepoint.functions import paths
 from timepoint.functions.shipping import ship_with_tasks
+from timepoint.sources.file_store import BUFFER_BYTES, FileStores, in_batches
+from timepoint.tables import LONG, TEXT, record
 
 ship_with_tasks(__name__)
 
-# How much unpacked text a task holds at a time, however large the archive.
-BUFFER_BYTES = 32 * 1024 * 1024
+Opener = Callable[[], pa.NativeFile]
 
 _SNAPSHOT_MEMBER = re.compile(paths.SNAPSHOT_PATH)
+_GZIP_MAGIC = b"\x1f\x8b"
 _SIGNS_OF_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
-_MEMBER_COLUMNS = ["archive_path", "member_path", "member_text"]
 
 
 def daily_archives(files: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def archive_days(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     days = (
         daily_archives(files)
         .groupBy("archive_date")
-        .agg(F.count("*").alias("archives"), F.sum(F.length("file_bytes")).alias("total_bytes"))
+        .agg(F.count("*").alias("archives"), F.sum(_packed_bytes(files)).alias("total_bytes"))
     )
     loaded = arrivals.select("archive_date").distinct().withColumn("loaded", F.lit(True))
     return days.join(loaded, "archive_date", "left").select(
@@ -57,57 +63,112 @@ def unpack_archives(
     Damage may show only in the checksum at the very end, so an archive is read through before
     any of its members is let out. Of two members with one name, the later counts.
     """
+    unpack = partial(_sound_members, buffer_bytes=buffer_bytes)
+    members = _read_each(files, unpack, record(member_path=TEXT, member_text=TEXT), buffer_bytes).select(
+        "archive_path",
+        "member_path",
+        "archive_date",
+        paths.segment("member_path", 2).alias("agency"),
+        "member_text",
+        F.isnull("member_path").alias("damaged"),
+    )
+    if agencies is None:
+        return members
+    return members.where(F.col("damaged") | F.col("agency").isin(list(agencies)))
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (path.as_py(), name, text)
-            for batch in batches
-            for path, label, content in zip(*batch.columns)
-            for name, text in _sound_members(content.as_py(), label.as_py(), buffer_bytes)
-        )
-        return _in_batches(rows, buffer_bytes)
 
-    members = (
+def audit_archives(files: DataFrame) -> DataFrame:
+    """Each archive's ``status`` and, if it is ``sound``, what it holds.
+
+    The first fault that applies names it: ``empty``, ``not_gzip``, ``truncated``, ``corrupt_gzip``
+    or ``broken_tar``. ``files`` and ``unpacked_bytes`` cover all regular members. ``misfiled``
+    counts the snapshots that a load passes over because they lie in another day's folder.
+    """
+    findings = record(status=TEXT, files=LONG, unpacked_bytes=LONG, snapshots=LONG, agencies=LONG, misfiled=LONG)
+    return _read_each(files, _audit, findings, BUFFER_BYTES)
+
+
+def _packed_bytes(files: DataFrame) -> Column:
+    return F.col("size") if "place" in files.columns else F.length("file_bytes").cast("long")
+
+
+def _read_each(
+    files: DataFrame, read: Callable[[Opener, str], Iterator[tuple]], fields: StructType, buffer_bytes: int
+) -> DataFrame:
+    """The rows that ``read`` gives for each archive and its day's label, behind its path, day and size."""
+    schema = StructType([*record(archive_path=TEXT, packed_bytes=LONG), *fields])
+    listed = "place" in files.columns
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        stores = FileStores()
+        for batch in batches:
+            for path, size, label, source in zip(*batch.columns):
+                if listed:
+                    opener = partial(stores[source["root"].as_py()].open, source["file_path"].as_py())
+                else:
+                    opener = partial(pa.BufferReader, source.as_buffer())
+                archive = path.as_py(), size.as_py()
+                yield from (archive + row for row in read(opener, label.as_py()))
+
+    return (
         daily_archives(files)
-        .select("file_path", paths.day_label("archive_date").alias("label"), "file_bytes")
-        .mapInArrow(unpack, ", ".join(f"{name} string" for name in _MEMBER_COLUMNS))
         .select(
-            "archive_path",
-            "member_path",
-            paths.archive_day("archive_path").alias("archive_date"),
-            paths.segment("member_path", 2).alias("agency"),
-            "member_text",
-            F.isnull("member_path").alias("damaged"),
+            "file_path",
+            _packed_bytes(files).alias("packed_bytes"),
+            paths.day_label("archive_date").alias("label"),
+            "place" if listed else "file_bytes",
         )
+        .mapInArrow(lambda batches: in_batches(rows(batches), schema, buffer_bytes), schema)
+        .select("archive_path", paths.archive_day("archive_path").alias("archive_date"), *schema.names[1:])
     )
-    if agencies is None:
-        return members
-    return members.where(F.col("damaged") | F.col("agency").isin(list(agencies)))
 
 
-def _members(content: bytes, label: str) -> Iterator[tuple[str, str]]:
-    """Stream the day's snapshots out of an archive, raising wherever it is damaged."""
-    with gzip.GzipFile(fileobj=io.BytesIO(content)) as unzipped:
-        with tarfile.open(fileobj=unzipped, mode="r:", encoding="utf-8", errors="replace") as tar:
+class _StrictHeader(tarfile.TarInfo):
+    """Left alone, ``tarfile`` takes any header after the first that it can't read for the end."""
+
+    @classmethod
+    def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
+        try:
+            return super().fromtarfile(tar)
+        except (tarfile.InvalidHeaderError, tarfile.TruncatedHeaderError) as fault:
+            raise tarfile.ReadError(str(fault)) from fault
+        except tarfile.EOFHeaderError as blank:
+            if any(tar.fileobj.read(tarfile.BLOCKSIZE)):
+                raise tarfile.ReadError("a header is blank") from blank
+            raise
+
+
+def _regular_files(opener: Opener) -> Iterator[tuple[tarfile.TarFile, tarfile.TarInfo]]:
+    """Stream through an archive to its very end, raising wherever it is damaged."""
+    with opener() as packed, gzip.GzipFile(fileobj=packed, mode="rb") as unzipped:
+        with tarfile.open(None, "r:", unzipped, tarinfo=_StrictHeader, encoding="utf-8", errors="replace") as tar:
             while member := tar.next():
                 tar.members.clear()  # or it would keep every header it has read
-                named = _SNAPSHOT_MEMBER.fullmatch(member.name)
-                if member.isfile() and named and named[2] == label:
-                    yield member.name, tar.extractfile(member).read().decode(errors="replace")
-        while unzipped.read(1024 * 1024):
-            pass
+                if member.isfile():
+                    yield tar, member
+        _drain(unzipped)
+
+
+def _drain(unzipped: gzip.GzipFile) -> None:
+    while unzipped.read(1024 * 1024):
+        pass
 
 
-def _sound_members(
-    content: bytes, label: str, buffer_bytes: int
-) -> Iterator[tuple[str | None, str | None]]:
+def _snapshots(opener: Opener, label: str) -> Iterator[tuple[str, str]]:
+    for tar, member in _regular_files(opener):
+        named = _SNAPSHOT_MEMBER.fullmatch(member.name)
+        if named and named[2] == label:
+            yield member.name, tar.extractfile(member).read().decode(errors="replace")
+
+
+def _sound_members(opener: Opener, label: str, buffer_bytes: int) -> Iterator[tuple[str | None, str | None]]:
     """The snapshots of a sound archive, or a single pair of nulls for a damaged one.
 
     An archive whose snapshots overflow the buffer is checked first and then read a second time.
     """
     last_place, held, size = {}, {}, 0
     try:
-        for place, (name, text) in enumerate(_members(content, label)):
+        for place, (name, text) in enumerate(_snapshots(opener, label)):
             last_place[name] = place
             size += len(text)
             if size <= buffer_bytes:
@@ -119,22 +180,38 @@ def _sound_members(
         yield from held.items()
         return
     held.clear()
-    for place, (name, text) in enumerate(_members(content, label)):
+    for place, (name, text) in enumerate(_snapshots(opener, label)):
         if last_place[name] == place:
             yield name, text
 
 
-def _in_batches(rows: Iterator[tuple], buffer_bytes: int) -> Iterator[pa.RecordBatch]:
-    def as_batch(held: list[tuple]) -> pa.RecordBatch:
-        columns = [pa.array(values, pa.string()) for values in zip(*held)]
-        return pa.record_batch(columns, names=_MEMBER_COLUMNS)
-
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += sum(len(value) for value in row if value)
-        if size >= buffer_bytes:
-            yield as_batch(held)
-            held, size = [], 0
-    if held:
-        yield as_batch(held)
+def _audit(opener: Opener, label: str) -> Iterator[tuple]:
+    files, unpacked_bytes, agency_of, misfiled = 0, 0, {}, set()
+    try:
+        for _, member in _regular_files(opener):
+            files, unpacked_bytes = files + 1, unpacked_bytes + member.size
+            named = _SNAPSHOT_MEMBER.fullmatch(member.name)
+            if named and named[2] == label:
+                agency_of[member.name] = named[1]
+            elif named:
+                misfiled.add(member.name)
+    except _SIGNS_OF_DAMAGE:
+        yield _name_damage(opener), None, None, None, None, None
+    else:
+        yield "sound", files, unpacked_bytes, len(agency_of), len(set(agency_of.values())), len(misfiled)
+
+
+def _name_damage(opener: Opener) -> str:
+    """Examine the gzip stream on its own, for a fault there shows as nonsense in the tar first."""
+    with opener() as packed:
+        start = packed.read(len(_GZIP_MAGIC))
+    if start != _GZIP_MAGIC:
+        return "not_gzip" if start else "empty"
+    try:
+        with opener() as packed, gzip.GzipFile(fileobj=packed, mode="rb") as unzipped:
+            _drain(unzipped)
+    except EOFError:
+        return "truncated"
+    except (gzip.BadGzipFile, zlib.error):
+        return "corrupt_gzip"
+    return "broken_tar"

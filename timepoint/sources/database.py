@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.session import is_local
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
 
@@ -47,7 +48,7 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database inside this process, for trials in local mode."""
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("executors cannot reach an embedded database; name a JDBC URL")
         folder = Location(spark, Scratch(spark).path).absolute_path()
         # The database goes when the application ends, so it needn't wait for the disk.
@@ -68,6 +69,14 @@ class Database:
         """Like :meth:`replace`, but the table keeps the rows it has."""
         self._load(rows, table, keep_rows=True)
 
+    def append_missing(self, rows: DataFrame, table: str, day: str) -> None:
+        """Append the rows of those days, in the column ``day``, of which the table has no row yet."""
+        self._create(rows, table)
+        with self._connection() as connection:
+            key = next(column.quoted for column in _describe(connection, table) if column.name == day)
+        held = [found for (found,) in self.query(f"SELECT DISTINCT {key} FROM {table}").dropna().collect()]
+        self.append(rows.where(~F.col(day).isin(held)), table)
+
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, over several connections if ``split_by`` names a date or number column."""
         return self.query(f"SELECT * FROM {table}", split_by)
@@ -97,8 +106,11 @@ class Database:
     def _casts(self) -> _TimeCasts:
         return _DERBY_CASTS if self.url.startswith("jdbc:derby:") else _STANDARD_CASTS
 
-    def _load(self, rows: DataFrame, table: str, keep_rows: bool) -> None:
+    def _create(self, rows: DataFrame, table: str) -> None:
         self._writer(rows.limit(0), table).mode("ignore").save()
+
+    def _load(self, rows: DataFrame, table: str, keep_rows: bool) -> None:
+        self._create(rows, table)
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
         with self._uploaded(as_text, table) as upload, self._connection() as connection:

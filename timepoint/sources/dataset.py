@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import tables
+from timepoint.sources.journal import Journal
 from timepoint.sources.location import Location
 from timepoint.tables import Table
 
@@ -26,8 +27,9 @@ class Dataset:
         return Location(self.spark, table.path_in(self.folder)).exists()
 
     def read(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.schema)
-        return reader.parquet(table.path_in(self.folder)).selectExpr(*table.columns)
+        with Journal(self.spark, self.folder, table).at_rest():
+            reader = self.spark.read.schema(table.schema)
+            return reader.parquet(table.path_in(self.folder)).selectExpr(*table.columns)
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which the folder's tables go by their names."""

@@ -1,135 +1,112 @@
 """A collector's folder tree as tables of raw files, one file per row.
 
 The frames have the columns of the corresponding tables in :mod:`timepoint.tables`, so every job
-reads either form. Paths are relative to the root. Filters on them are applied while listing, so a
-file that is filtered out is never opened.
-
-Spark's file source sets three limits: a file must be under 2 GiB, names that start with an
-underscore are not listed, and a stream doesn't see files of zero bytes.
+reads either form. Only archives differ: they may be of any size, so they come with their place in
+the store and not with their bytes. Paths are relative to the root, and sites may lie at any depth.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructType
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, local_time
+from timepoint.sources.file_store import LISTING, Wanted, deal_files, list_files, with_content
 from timepoint.sources.location import Location
-from timepoint.tables import BYTES, LONG, TEXT, record
+from timepoint.sources.scratch import Scratch, materialize
 
-_BINARY_FILE = record(path=TEXT, modificationTime=TimestampType(), length=LONG, content=BYTES)
 # A file stream forgets files after a week by default, and would then skip backfilled ones.
 _NEVER_FORGET = "36500d"
 
+# A feed's day holds nothing but snapshots, and most files of a tree are in such folders.
+_FEED_DAY = r"(^|/)data/[^/]+/[^/]+/[0-9]{4}年[0-9]{2}月[0-9]{2}日$"
 
-class _Branch(NamedTuple):
-    """A site's subfolder, and the names of the files that are wanted anywhere below it."""
-
-    folder: str
-    names: str
-
-
-_TIMETABLES = _Branch("gtfs", "*.txt")
-_ARCHIVES = _Branch("zip", "*.tar.gz")
-_SNAPSHOTS = _Branch("data", "*.json")
+TIMETABLES = Wanted(r"(^|/)gtfs/[^/]+/[^/]+/(stop_times|stops|trips)\.txt$", _FEED_DAY)
+ARCHIVES = Wanted(r"(^|/)zip/[^/]+\.tar\.gz$", _FEED_DAY)
+SNAPSHOTS = Wanted(r"^data/[^/]+/TripUpdate[^/]*/[^/]+/[^/]+\.json$", r"^(?!data(/[^/]+(/TripUpdate.*)?)?$)")
 
 
 def read_timetable_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The timetable files under ``root``, which is one site or a folder of sites."""
-    return tables.TIMETABLE_FILES.conform(_read_files(spark, root, _TIMETABLES, DEFAULT_ZONE))
+    """The timetable files under ``root``. Each is opened once, however often the frame is read."""
+    with Scratch(spark) as scratch:
+        files = _as_texts(list_files(spark, root, TIMETABLES, scratch), DEFAULT_ZONE)
+        return materialize(tables.TIMETABLE_FILES.conform(files))
 
 
 def read_archive_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The daily archives under ``root``, which is one site or a folder of sites."""
-    return tables.FEED_ARCHIVES.conform(_read_files(spark, root, _ARCHIVES, zone))
+    """The daily archives under ``root``. One that a job filters out is never opened."""
+    return as_archives(list_files(spark, root, ARCHIVES, Scratch(spark)), zone)
 
 
 def read_snapshot_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The loose snapshots of the site ``root``, polled and received when last modified."""
-    return tables.FEED_SNAPSHOTS.conform(_read_files(spark, root, _SNAPSHOTS, zone))
-
+    """The loose snapshots of the site ``root``."""
+    return as_snapshots(list_files(spark, root, SNAPSHOTS, Scratch(spark)), zone)
 
-def watch_archive_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """:func:`read_archive_folder` as a stream of the archives that land."""
-    return tables.FEED_ARCHIVES.conform(_watch_files(spark, root, _ARCHIVES, zone))
 
-
-def watch_snapshot_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """:func:`read_snapshot_folder` as a stream of the snapshots that land."""
-    return tables.FEED_SNAPSHOTS.conform(_watch_files(spark, root, _SNAPSHOTS, zone))
-
-
-def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that land anywhere under ``root``, as a stream."""
-    return spark.readStream.load(
-        root, "parquet", schema, recursiveFileLookup=True, maxFileAge=_NEVER_FORGET
+def as_archives(listing: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Listed archives, each with its ``size`` and its ``place`` in the store."""
+    return deal_files(listing).select(
+        _site_path().alias("file_path"),
+        local_time("modified", zone).alias("received_at"),
+        "size",
+        F.struct("root", "file_path").alias("place"),
     )
 
 
-def _read_files(spark: SparkSession, root: str, branch: _Branch, zone: str) -> DataFrame:
-    scan = spark.read.load(
-        _narrowed(spark, root, branch), "binaryFile", recursiveFileLookup=True, pathGlobFilter=branch.names
-    )
-    found = _with_paths(scan, root)
-    # Spark lists a file of zero bytes but gives it no row, and such files have to be reported.
-    empty = (
-        _listing(scan)
-        .select(_relative_path(spark, F.col("value"), root))
-        .join(found, "file_path", "left_anti")
-        .withColumn("content", F.lit(b""))
-    )
-    return _as_raw_files(found.unionByName(empty, allowMissingColumns=True), zone)
+def as_snapshots(listing: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Listed snapshots with their text, as polled and received when they were last modified."""
+    return tables.FEED_SNAPSHOTS.conform(_as_texts(listing, zone))
 
 
-def _watch_files(spark: SparkSession, root: str, branch: _Branch, zone: str) -> DataFrame:
-    scan = spark.readStream.load(
-        _narrowed(spark, root, branch),
-        "binaryFile",
-        _BINARY_FILE,
-        recursiveFileLookup=True,
-        pathGlobFilter=branch.names,
-        maxFileAge=_NEVER_FORGET,
-    )
-    return _as_raw_files(_with_paths(scan, root), zone)
+class FolderWatch:
+    """A stream of the files that land in a folder tree, each listed once.
 
+    Every :meth:`poll` adds the new files to a manifest in the folder ``state``, which :meth:`stream`
+    follows. A file must appear whole, as it does when it is renamed into place.
+    """
 
-def _narrowed(spark: SparkSession, root: str, branch: _Branch) -> str:
-    """The pattern of the folders to list, so that finding archives doesn't list every snapshot."""
-    pattern = f"{root}/{{{branch.folder},*/{branch.folder}}}"
-    return pattern if Location(spark, pattern).has_matches() else root
+    def __init__(self, spark: SparkSession, root: str, wanted: Wanted, state: str):
+        self._spark, self._root, self._wanted = spark, root, wanted
+        self._state = Location(spark, state)
+        self._manifest = self._state / "manifest"
+        self._manifest.make_folder()
 
+    def poll(self) -> None:
+        known = self._spark.read.schema(LISTING).parquet(self._manifest.path, recursiveFileLookup=True)
+        with Scratch(self._spark) as scratch:
+            listing = list_files(self._spark, self._root, self._wanted, scratch)
+            landed = scratch.hold(listing.join(known, "file_path", "left_anti"))
+            if not landed.isEmpty():
+                name = uuid.uuid4().hex
+                draft = self._state / f"drafts/{name}"
+                landed.hint("rebalance").write.parquet(draft.path)
+                draft.move_to(self._manifest / name)
 
-def _listing(scan: DataFrame) -> DataFrame:
-    """The URIs in the file index that Spark already keeps for a scan, as the column ``value``."""
-    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
-    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    return DataFrame(spark._jsparkSession.createDataset(uris, jvm.Encoders.STRING()).toDF(), spark)
+    def stream(self) -> DataFrame:
+        return watch_parquet_folder(self._spark, self._manifest.path, LISTING)
 
 
-def _with_paths(scan: DataFrame, root: str) -> DataFrame:
-    path = _relative_path(scan.sparkSession, F.col("_metadata.file_path"), root)
-    return scan.select(path, "modificationTime", "content")
+def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that land anywhere under ``root``, as a stream."""
+    return spark.readStream.load(
+        root, "parquet", schema, recursiveFileLookup=True, maxFileAge=_NEVER_FORGET
+    )
 
 
-def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
-    encoded = F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    root_length = len(Location(spark, root).absolute_path().rstrip("/"))
-    relative = F.substr(absolute, F.lit(root_length + 2))
-    # A root that is itself a site goes by the site name ".".
-    return F.regexp_replace(relative, r"\A(gtfs|zip)/", "./$1/").alias("file_path")
+def _site_path() -> Column:
+    """A root that is itself a site goes by the site name ``.``."""
+    return F.regexp_replace("file_path", r"\A(gtfs/[^/]+/[^/]+|zip)/[^/]+\z", "./$0")
 
 
-def _as_raw_files(files: DataFrame, zone: str) -> DataFrame:
-    modified = local_time(F.unix_seconds("modificationTime"), zone)
-    return files.select(
-        "file_path",
+def _as_texts(listing: DataFrame, zone: str) -> DataFrame:
+    modified = local_time("modified", zone)
+    return with_content(listing).select(
+        _site_path().alias("file_path"),
         modified.alias("polled_at"),
         modified.alias("received_at"),
-        F.col("content").alias("file_bytes"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
     )

@@ -1,0 +1,64 @@
+"""The journal of a table's changes, which keeps readers from seeing a change half made.
+
+A change is a folder with the new rows and one marker file, whose name says how far it has come.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+from timepoint.sources.location import Location
+from timepoint.tables import Table
+
+# The new rows are complete; the old ones are gone; the new ones are in place.
+READY, EMPTIED, APPLIED = "ready", "emptied", "applied"
+
+
+class UnfinishedChange(RuntimeError):
+    """A table is being changed, or its writer was stopped in the middle of a change."""
+
+
+class Journal:
+    """The changes of one table in a warehouse."""
+
+    def __init__(self, spark: SparkSession, root: str, table: Table):
+        self._name = table.name
+        self._home = Location(spark, f"{root}/changes/{table.name}")
+        self._latest = self._home / "latest"
+
+    def new_change(self) -> Location:
+        return self._home / uuid.uuid4().hex
+
+    def declare_ready(self, change: Location, terms: dict) -> None:
+        """From here on, the change will be made, by this writer or the next."""
+        draft = change / "draft"
+        draft.write_text(json.dumps(terms))
+        draft.move_to(change / READY)
+
+    def declare_applied(self, change: Location) -> None:
+        self._latest.write_text(uuid.uuid4().hex)
+        (change / EMPTIED).move_to(change / APPLIED)
+
+    def unfinished(self) -> list[Location]:
+        changes = (self._home / name for name in self._home.names() if name != "latest")
+        return [change for change in changes if (change / READY).exists() or (change / EMPTIED).exists()]
+
+    @contextmanager
+    def at_rest(self) -> Iterator[None]:
+        """Make sure that the files listed within the block are those of one whole version."""
+        before = self._version()
+        yield
+        if self._version() != before:
+            raise UnfinishedChange(f"the table {self._name} was changed while it was opened; try again")
+
+    def _version(self) -> str | None:
+        if self.unfinished():
+            raise UnfinishedChange(
+                f"the table {self._name} is in the middle of a change; wait for its job, or run that again"
+            )
+        return self._latest.read_text() if self._latest.exists() else None

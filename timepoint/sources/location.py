@@ -30,13 +30,13 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self.file_system.makeQualified(self.hadoop_path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The whole address, with scheme and host, percent-encoded."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches the path, taken as a glob pattern."""
-        return bool(self.file_system.globStatus(self.hadoop_path))
-
     def names(self) -> list[str]:
         """The names in this folder, in order; none if there is no such folder."""
         if not self.exists():
@@ -57,6 +57,14 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def merge_into(self, target: Location) -> None:
+        """Move a folder's files into another. Whatever the target lacks is moved in one step."""
+        if not target.exists():
+            self.move_to(target)
+        elif self.file_system.getFileStatus(self.hadoop_path).isDirectory():
+            for name in self.names():
+                (self / name).merge_into(target / name)
+
     def read_text(self) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self.hadoop_path)

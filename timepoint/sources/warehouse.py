@@ -1,23 +1,26 @@
 """Stored tables: plain partitioned Parquet that any tool can read.
 
-Parquet has no transactions, so a change to a table's existing rows takes two steps. The new rows
-are first written beside the table and marked ready; then Spark overwrites the table, or some of
-its partitions, from that copy. Whoever opens the table next finishes a change that was stopped
-between the two. A change is therefore seen whole or not at all, and may be computed from the very
-rows it replaces. One job writes to a table at a time.
+Parquet has no transactions, so every write takes two steps. The new rows are first written beside
+the table. Then the table, or some of its partitions, is emptied, and the new files are moved in.
+Rows are thus encoded once, and may be computed from the very rows they replace.
+
+One job writes to a table at a time, and first finishes any change that was stopped midway. Reading
+never writes: it sees a whole version, or raises :class:`~timepoint.sources.journal.UnfinishedChange`.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.functions.paths import segment
+from timepoint.session import side_by_side
+from timepoint.sources.journal import EMPTIED, READY, Journal
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
 from timepoint.tables import TEXT, Table, record
@@ -38,8 +41,11 @@ class Warehouse:
         return cls(spark, Scratch(spark).path)
 
     def __getitem__(self, table: Table) -> StoredTable:
-        """Open a table, first finishing any change to it that was stopped midway."""
-        stored = StoredTable(self, table)
+        return StoredTable(self, table)
+
+    def for_update(self, table: Table) -> StoredTable:
+        """Open a table as its writer, so that it can be read even after a change was stopped."""
+        stored = self[table]
         stored.finish_changes()
         return stored
 
@@ -59,37 +65,34 @@ class StoredTable:
         self._table = table
         self._partitioning = table.partitioning
         self._home = Location(self._spark, table.path_in(warehouse.root))
-        self._changes = Location(self._spark, f"{warehouse.root}/changes/{table.name}")
+        self._journal = Journal(self._spark, warehouse.root, table)
 
     def exists(self) -> bool:
         return self._home.exists()
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """All rows, or those of some partitions; the others are not even listed."""
-        if partitions is None:
-            folders = [self._home.path] if self.exists() else []
-        else:
-            stored = set(self.partitions()) & set(map(str, partitions))
-            folders = [self._folder_of(value).path for value in sorted(stored)]
-        if not folders:
-            return no_rows(self._spark, self._table.schema)
-        reader = self._spark.read.schema(self._table.schema).option("basePath", self._home.path)
-        return reader.parquet(*folders).selectExpr(*self._table.columns)
+        with self._journal.at_rest():
+            folders = [folder.path for folder in self._stored_folders(partitions)]
+            if not folders:
+                return no_rows(self._spark, self._table.schema)
+            reader = self._spark.read.schema(self._table.schema).option("basePath", self._home.path)
+            return reader.parquet(*folders).selectExpr(*self._table.columns)
 
     def partitions(self) -> list[str]:
         """The values of the partition column that have a folder, as text, in order."""
-        prefix = f"{self._partitioning.column}="
-        return [name.removeprefix(prefix) for name in self._home.names() if name.startswith(prefix)]
+        return self._partitions_in(self._home)
 
     def versions(self) -> DataFrame:
         """Each partition that has rows, with a ``version`` that changes when it is rewritten.
 
         Spark gives the files of every write new names, so no data needs to be read.
         """
-        if self.exists():
-            files = self._spark.read.load(self._home.path, "binaryFile", recursiveFileLookup=True)
-        else:
-            files = no_rows(self._spark, record(path=TEXT))
+        with self._journal.at_rest():
+            if self.exists():
+                files = self._spark.read.load(self._home.path, "binaryFile", recursiveFileLookup=True)
+            else:
+                files = no_rows(self._spark, record(path=TEXT))
         value = F.substring_index(segment("path", -2), "=", -1).cast(self._partitioning.kind)
         version = F.min(segment("path", -1)).alias("version")
         return files.groupBy(value.alias(self._partitioning.column)).agg(version)
@@ -99,16 +102,9 @@ class StoredTable:
         file = self._home / _STAMP
         return int(file.read_text()) if file.exists() else None
 
-    def replace(self, rows: DataFrame, *, clustered: bool = False) -> None:
-        """Overwrite the table in one step, with rows that can be computed again from elsewhere.
-
-        ``clustered`` says that the rows already lie together by partition and need no shuffle.
-        """
-        self._write(self._arrange(rows, clustered), "static")
-
-    def rewrite(self, rows: DataFrame, *, stamp: int | None = None) -> None:
-        """Replace all rows, losing nothing if stopped. ``rows`` may read this table."""
-        self._change(self._arrange(rows), scope="static", cleared=[], stamp=stamp)
+    def replace(self, rows: DataFrame, *, clustered: bool = False, stamp: int | None = None) -> None:
+        """Replace all rows. ``clustered`` says that they lie together by partition and need no shuffle."""
+        self._change(self._arrange(rows, clustered), None, stamp)
 
     def replace_partitions(
         self,
@@ -123,8 +119,7 @@ class StoredTable:
         The partitions ``cleared`` lose their old rows even if they get no new ones. A ``stamp``
         is stored along with the change, so that a caller can tell later whether it was made.
         """
-        arranged = self._arrange(rows, clustered)
-        self._change(arranged, scope="dynamic", cleared=list(map(str, cleared)), stamp=stamp)
+        self._change(self._arrange(rows, clustered), list(map(str, cleared)), stamp)
 
     def replace_groups(
         self, rows: DataFrame, groups: DataFrame, touched: Collection | None = None
@@ -146,36 +141,40 @@ class StoredTable:
         return [value for (value,) in values.collect()]
 
     def finish_changes(self) -> None:
-        """Apply whatever change an earlier, stopped run left ready."""
-        for name in self._changes.names():
-            change = self._changes / name
-            if (change / "ready").exists():
-                self._apply(change)
-
-    def _change(self, rows: DataFrame, **terms: object) -> None:
-        change = self._changes / uuid.uuid4().hex
-        rows.write.parquet(f"{change.path}/rows")
-        draft = change / "draft"
-        draft.write_text(json.dumps(terms))
-        draft.move_to(change / "ready")
+        """Apply whatever change an earlier, stopped run left unfinished. Only a writer may do so."""
+        for change in self._journal.unfinished():
+            self._apply(change)
+
+    def _change(self, rows: DataFrame, cleared: list[str] | None, stamp: int | None) -> None:
+        self.finish_changes()
+        change = self._journal.new_change()
+        staged = change / "rows"
+        rows.write.parquet(staged.path, partitionBy=self._partitioning and self._partitioning.column)
+        if cleared is not None:
+            cleared += self._partitions_in(staged)
+        self._journal.declare_ready(change, {"cleared": cleared, "stamp": stamp})
         self._apply(change)
         change.file_system.delete(change.hadoop_path, True)
 
     def _apply(self, change: Location) -> None:
-        """Copy a ready change into the table. Doing so twice does no harm."""
-        ready = change / "ready"
-        terms = json.loads(ready.read_text())
-        rows = self._spark.read.schema(self._table.schema).parquet(f"{change.path}/rows")
-        rows = self._arrange(rows, clustered=True)
-        cleared = [self._folder_of(value) for value in terms["cleared"]]
-        old_files = [folder.names() for folder in cleared]
-        self._write(rows, terms["scope"])
-        for folder, names in zip(cleared, old_files):
-            if names and folder.names() == names:
-                self._write(rows.limit(0), "static", folder.path)
-        if terms["stamp"] is not None:
-            (self._home / _STAMP).write_text(str(terms["stamp"]))
-        ready.move_to(change / "applied")
+        """Take a change through its remaining steps. Each step may be stopped and done again."""
+        if (change / READY).exists():
+            outdated = self._stored_folders(json.loads((change / READY).read_text())["cleared"])
+            side_by_side(self._spark, *(partial(self._truncate, folder) for folder in outdated))
+            (change / READY).move_to(change / EMPTIED)
+        if (change / "rows").exists():
+            self._move_in(change / "rows")
+        if (stamp := json.loads((change / EMPTIED).read_text())["stamp"]) is not None:
+            (self._home / _STAMP).write_text(str(stamp))
+        self._journal.declare_applied(change)
+
+    def _truncate(self, folder: Location) -> None:
+        """A partitioned write of no rows leaves no data file behind."""
+        nothing = no_rows(self._spark, self._table.schema).write.option("partitionOverwriteMode", "static")
+        nothing.parquet(folder.path, "overwrite", partitionBy=self._table.columns[0])
+
+    def _move_in(self, staged: Location) -> None:
+        staged.merge_into(self._home)
 
     def _arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Bring each partition's rows together; Spark splits large ones among several tasks."""
@@ -185,14 +184,16 @@ class StoredTable:
         rows = rows.withColumn(self._partitioning.column, F.expr(self._partitioning.expression))
         return rows if clustered else rows.hint("rebalance", self._partitioning.column)
 
-    def _write(self, rows: DataFrame, scope: str, path: str | None = None) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        if self._partitioning is not None:
-            writer = writer.partitionBy(self._partitioning.column)
-        writer.parquet(path or self._home.path)
+    def _stored_folders(self, partitions: Collection | None) -> list[Location]:
+        """The folders that exist of these partitions, or of the whole table."""
+        if partitions is None:
+            return [self._home] if self.exists() else []
+        stored = set(self.partitions()) & set(map(str, partitions))
+        return [self._home / f"{self._partitioning.column}={value}" for value in sorted(stored)]
 
-    def _folder_of(self, value: str) -> Location:
-        return self._home / f"{self._partitioning.column}={value}"
+    def _partitions_in(self, folder: Location) -> list[str]:
+        prefix = f"{self._partitioning.column}="
+        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

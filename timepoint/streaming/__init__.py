@@ -5,5 +5,5 @@ must remember therefore lives in tables partitioned by day, where a finished day
 until a straggler reopens it. Each stream ends with the same rows as its batch counterpart,
 whatever the order of files, the cuts between batches or the restarts.
 
-The exception is :mod:`timepoint.streaming.trip_state`, for sources that keep their order.
+Only :mod:`timepoint.streaming.trip_state`, for sources that keep their order, uses Spark's own state.
 """

@@ -6,7 +6,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from timepoint.sources.location import Location
@@ -21,6 +21,13 @@ def stream_folder(warehouse: Warehouse, table: Table) -> str:
     return f"{warehouse.root}/streams/{table.name}"
 
 
+def stream_writer(rows: DataFrame, warehouse: Warehouse, table: Table, every: str | None) -> DataStreamWriter:
+    """A writer that takes a batch ``every`` so often, as in ``"5 minutes"``, or else catches up and stops."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    checkpoint = f"{stream_folder(warehouse, table)}/checkpoint"
+    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
 def start_stream(
     rows: DataFrame,
     warehouse: Warehouse,
@@ -28,14 +35,8 @@ def start_stream(
     handle_batch: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Handle a batch ``every`` so often, as in ``"5 minutes"``; or else catch up once and stop."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.option("checkpointLocation", f"{stream_folder(warehouse, table)}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    """Start a :func:`stream_writer` that hands each batch and its id to a function."""
+    return stream_writer(rows, warehouse, table, every).foreachBatch(handle_batch).start()
 
 
 class BatchLog:
@@ -65,6 +66,14 @@ class BatchLog:
         folders = [name for name in self._home.names() if name.startswith(_DAY_FOLDER)]
         if days is not None:
             folders = sorted(set(folders) & {f"{_DAY_FOLDER}{day}" for day in days})
+        return self._read(folders)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without listing the files of any other."""
+        folders = [f"{_DAY_FOLDER}{day}/batch_id={batch_id}" for day in self.days_of(batch_id)]
+        return self._read(folders).drop("batch_id")
+
+    def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._home.path)

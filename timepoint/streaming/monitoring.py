@@ -92,9 +92,6 @@ def monitor_disruptions(
         late = observed_visits(batch, routed, None).where(f"delay > {LATE_ABOVE}")
         late = late.select(*VISIT, "route_id", "actual_arrival_time", "delay")
         visits = _first_sightings(late, batch, batch_id, warehouse, table)
-        (first_day,) = visits.agg(time_after(F.min("actual_arrival_time"), F.lit(-gap)).cast("date")).first()
-        if first_day is None:
-            return
         # Visits within one slot of the gap's length always share an episode, so a route of any
         # size enters the merge with at most one piece per slot.
         pieces = visits.groupBy(*ROUTE, F.window("actual_arrival_time", f"{gap} seconds")).agg(
@@ -103,9 +100,8 @@ def monitor_disruptions(
             F.count("*").alias("late_visits"),
             F.max("delay").alias("max_delay"),
         )
-        days = [day for day in stored.partitions() if day >= str(first_day)]
-        episodes = _merge_episodes(union_all([stored.read(days), pieces]), gap)
-        stored.replace_partitions(episodes, days, stamp=batch_id)
+        with Scratch(warehouse.spark) as scratch:
+            _join_episodes(stored, scratch.hold(pieces.drop("window")), gap, batch_id, scratch)
 
     return _add_each_batch_once(arrivals, warehouse, table, add, every)
 
@@ -118,7 +114,7 @@ def _add_each_batch_once(
     every: str | None,
 ) -> StreamingQuery:
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse[table]
+        stored = warehouse.for_update(table)
         if stored.stamp() != batch_id:
             add(stored, batch, batch_id)
 
@@ -146,6 +142,25 @@ def _window_totals(stored: StoredTable, windows: DataFrame, counts: list[str]) -
     )
 
 
+def _join_episodes(stored: StoredTable, pieces: DataFrame, gap: int, batch_id: int, scratch: Scratch) -> None:
+    """Merge the pieces with the stored episodes within ``gap`` of them, rewriting only those episodes' days."""
+    reach = pieces.select(
+        *(F.col(key).alias(f"near_{key}") for key in ROUTE),
+        time_after("started_at", F.lit(-gap)).alias("earliest"),
+        time_after("ended_at", F.lit(gap)).alias("latest"),
+    )
+    (first_day,) = reach.agg(F.min("earliest").cast("date")).first()
+    if first_day is None:
+        return
+    near = [*(f"{key} = near_{key}" for key in ROUTE), "ended_at >= earliest", "started_at <= latest"]
+    later = stored.read([day for day in stored.partitions() if day >= str(first_day)])
+    joined = scratch.hold(later.join(reach, F.expr(" AND ".join(near)), "left_semi"))
+    touched = union_all([joined, pieces])
+    days = stored.partitions_of(touched)
+    kept = stored.read(days).join(joined, [*ROUTE, "started_at"], "left_anti")
+    stored.replace_partitions(union_all([kept, _merge_episodes(touched, gap)]), days, stamp=batch_id)
+
+
 def _merge_episodes(pieces: DataFrame, gap: int) -> DataFrame:
     in_order = Window.partitionBy(*ROUTE).orderBy("started_at", "ended_at")
     last_end = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

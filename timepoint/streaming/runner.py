@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,22 +12,35 @@ from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.operators.visits import planned_visits, with_routes
 from timepoint.sources import folders
+from timepoint.sources.file_store import Wanted
 from timepoint.sources.scratch import materialize
+from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.warehouse import Warehouse
-from timepoint.streaming import monitoring, tracking
+from timepoint.streaming import monitoring, tracking, trip_state
+from timepoint.streaming.batches import stream_folder
 
 
-def start_named_stream(
+def run_named_stream(
     name: str,
     input_root: str,
     warehouse: Warehouse,
     zone: str = DEFAULT_ZONE,
     every: str | None = None,
-) -> StreamingQuery:
-    """Start or resume the stream of that name. It uses the timetable as stored at this moment."""
+) -> None:
+    """Resume the stream of that name and let it catch up, or look for files ``every`` so often until stopped.
+
+    It uses the timetable as stored at this moment.
+    """
     if name not in STREAMS:
         raise ValueError(f"unknown stream {name!r}; the streams are {', '.join(STREAMS)}")
-    return STREAMS[name](Streams(warehouse, input_root, zone, every))
+    pause = every and math.ceil(warehouse.spark.sql(f"SELECT INTERVAL {every}").first()[0].total_seconds())
+    streams = Streams(warehouse, input_root, zone, every)
+    query = STREAMS[name](streams)
+    try:
+        while query.awaitTermination(pause) is False:
+            streams.look_for_files()
+    finally:
+        query.stop()
 
 
 class Streams:
@@ -38,27 +52,39 @@ class Streams:
         self._root = root
         self._zone = zone
         self._every = every
+        self._watches: list[folders.FolderWatch] = []
+
+    def look_for_files(self) -> None:
+        for watch in self._watches:
+            watch.poll()
 
     def archives(self) -> StreamingQuery:
         """Keep the arrivals current as daily archives land."""
-        archives = folders.watch_archive_folder(self._spark, self._root, self._zone)
+        archives = folders.as_archives(self._watch(folders.ARCHIVES, tables.ARRIVALS), self._zone)
         return tracking.ingest_archives(archives, self._warehouse, self._zone, self._every)
 
     def trips(self) -> StreamingQuery:
         """Keep each trip's latest arrival times as snapshots land."""
-        return tracking.track_trips(self._snapshots(), self._warehouse, self._zone, self._every)
+        files = self._snapshots(tables.LIVE_ARRIVALS)
+        return tracking.track_trips(files, self._warehouse, self._zone, self._every)
+
+    def predictions(self) -> StreamingQuery:
+        """Log each accepted prediction as Parquet files of numbered polls land in order."""
+        polls = folders.watch_parquet_folder(self._spark, self._root, tables.NUMBERED_POLLS.schema)
+        return trip_state.log_predictions(read_snapshots(polls), self._warehouse, self._zone, self._every)
 
     def delays(self) -> StreamingQuery:
         """Keep a live delay table as snapshots land."""
-        return self._against_timetable(tracking.track_delays)
+        return self._against_timetable(tracking.track_delays, tables.LIVE_DELAYS)
 
     def alerts(self) -> StreamingQuery:
         """Keep one alert per run that is predicted to be late, as snapshots land."""
-        return self._against_timetable(tracking.raise_late_alerts)
+        return self._against_timetable(tracking.raise_late_alerts, tables.LATE_ALERTS)
 
     def feed_health(self) -> StreamingQuery:
         """Count each agency's files and their faults by the hour, as snapshots land."""
-        return monitoring.monitor_feeds(self._snapshots(), self._warehouse, every=self._every)
+        files = self._snapshots(tables.FEED_HEALTH)
+        return monitoring.monitor_feeds(files, self._warehouse, every=self._every)
 
     def punctuality(self) -> StreamingQuery:
         """Keep sliding one-hour punctuality as Parquet files of arrivals land."""
@@ -75,13 +101,18 @@ class Streams:
             self._arrivals(), planned, self._warehouse, every=self._every
         )
 
-    def _against_timetable(self, start: Callable[..., StreamingQuery]) -> StreamingQuery:
-        # A copy, so that the timetable can be reloaded while the stream runs.
-        stop_times = materialize(self._warehouse.require(tables.STOP_TIMES))
-        return start(self._snapshots(), stop_times, self._warehouse, self._zone, self._every)
+    def _against_timetable(self, start: Callable[..., StreamingQuery], table: tables.Table) -> StreamingQuery:
+        stop_times = self._warehouse.require(tables.STOP_TIMES)
+        return start(self._snapshots(table), stop_times, self._warehouse, self._zone, self._every)
+
+    def _snapshots(self, table: tables.Table) -> DataFrame:
+        return folders.as_snapshots(self._watch(folders.SNAPSHOTS, table), self._zone)
 
-    def _snapshots(self) -> DataFrame:
-        return folders.watch_snapshot_folder(self._spark, self._root, self._zone)
+    def _watch(self, wanted: Wanted, table: tables.Table) -> DataFrame:
+        watch = folders.FolderWatch(self._spark, self._root, wanted, stream_folder(self._warehouse, table))
+        self._watches.append(watch)
+        watch.poll()
+        return watch.stream()
 
     def _arrivals(self) -> DataFrame:
         return folders.watch_parquet_folder(self._spark, self._root, tables.ARRIVALS.schema)
@@ -90,6 +121,7 @@ class Streams:
 STREAMS: dict[str, Callable[[Streams], StreamingQuery]] = {
     "archives": Streams.archives,
     "trips": Streams.trips,
+    "predictions": Streams.predictions,
     "delays": Streams.delays,
     "alerts": Streams.alerts,
     "feed_health": Streams.feed_health,

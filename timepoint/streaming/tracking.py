@@ -1,29 +1,36 @@
 """Streams over snapshots and archives: live arrivals, delays and alerts.
 
-A late snapshot takes its place among the earlier ones, where it can change a trip's times or open
-a gap that withdraws rows already written, even for trips it doesn't mention. State per trip would
-never hear of that. So each batch is parsed once into a log, and the agencies' days that it touches
-are derived afresh from the log by the batch operators.
+Each batch is parsed once into a log. Snapshots that come in their feed's order are merged into the
+stored state of its trips (:mod:`timepoint.streaming.feed_state`), and the log is not read again.
+
+A late snapshot takes its place among the earlier ones, where it can change a trip's times or open a
+gap that withdraws rows already written, even for trips it doesn't mention. So the state of that one
+feed's day is then built afresh from the log.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from timepoint import tables
-from timepoint.functions.clock import DEFAULT_ZONE
+from timepoint.functions.clock import DEFAULT_ZONE, local_time
 from timepoint.keys import AGENCY_DAY
-from timepoint.operators.alerts import earliest_scheduled_times, late_alerts
-from timepoint.operators.delays import stop_delays
-from timepoint.operators.realtime import accepted_predictions, actual_arrivals, rejected_records
+from timepoint.operators.alerts import earliest_scheduled_times, late_predictions
+from timepoint.operators.delays import delays_under
+from timepoint.operators.editions import editions_by_day, in_force_on, with_end_date
+from timepoint.operators.realtime import FEED_DAY, readable_by_feed, rejected_records
 from timepoint.session import side_by_side
+from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_archived_snapshots, read_snapshots
-from timepoint.sources.warehouse import Warehouse
+from timepoint.sources.warehouse import StoredTable, Warehouse
 from timepoint.streaming.batches import BatchLog, start_stream
+from timepoint.streaming.feed_state import Watch, accepted_findings, feeds_out_of_order, take_in
+from timepoint.tables import INT, LOCAL_TIME, LONG, record
 
 logger = logging.getLogger(__name__)
 
@@ -32,26 +39,14 @@ def ingest_archives(
     archives: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE, every: str | None = None
 ) -> StreamingQuery:
     """Keep the arrivals table current from a stream of daily archives, however late they land."""
-    return _maintain(
-        read_archived_snapshots(archives),
-        warehouse,
-        tables.ARRIVALS,
-        lambda snapshots: actual_arrivals(snapshots, zone),
-        every,
-    )
+    return _maintain(read_archived_snapshots(archives), warehouse, tables.ARRIVALS, _arrivals(zone), every)
 
 
 def track_trips(
     files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE, every: str | None = None
 ) -> StreamingQuery:
     """Keep each trip's latest accepted arrival times from a stream of snapshot files."""
-    return _maintain(
-        read_snapshots(files),
-        warehouse,
-        tables.LIVE_ARRIVALS,
-        lambda snapshots: actual_arrivals(snapshots, zone),
-        every,
-    )
+    return _maintain(read_snapshots(files), warehouse, tables.LIVE_ARRIVALS, _arrivals(zone), every)
 
 
 def track_delays(
@@ -62,13 +57,13 @@ def track_delays(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a live delay table, today included, from a stream of snapshot files."""
-    return _maintain(
-        read_snapshots(files),
-        warehouse,
-        tables.LIVE_DELAYS,
-        lambda snapshots: stop_delays(actual_arrivals(snapshots, zone), stop_times, as_of=None),
-        every,
-    )
+    timetable = _stored_by_period(with_end_date(stop_times.drop("stop_headsign"), stop_times))
+
+    def compare(arrivals: DataFrame, touched: DataFrame, days: Sequence[str]) -> DataFrame:
+        current = in_force_on(timetable, days)
+        return delays_under(arrivals, current, editions_by_day(touched, current))
+
+    return _maintain(read_snapshots(files), warehouse, tables.LIVE_DELAYS, _arrivals(zone), every, compare)
 
 
 def raise_late_alerts(
@@ -78,15 +73,15 @@ def raise_late_alerts(
     zone: str = DEFAULT_ZONE,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep one alert for each run that the feed has predicted to be late."""
-    schedule = earliest_scheduled_times(stop_times)
-    return _maintain(
-        read_snapshots(files),
-        warehouse,
-        tables.LATE_ALERTS,
-        lambda snapshots: late_alerts(accepted_predictions(snapshots, zone), schedule),
-        every,
-    )
+    """Keep one alert for each run that the feed has predicted to be late: the first such prediction."""
+    schedule = _stored_by_period(earliest_scheduled_times(stop_times))
+
+    def find(updates: DataFrame, days: Sequence[str]) -> DataFrame:
+        predictions = updates.withColumns({"slot": F.lit(0), "predicted_time": local_time("epoch", zone)})
+        return late_predictions(predictions, in_force_on(schedule, days))
+
+    watch = Watch(record(stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG), find, F.min)
+    return _maintain(read_snapshots(files), warehouse, tables.LATE_ALERTS, watch, every)
 
 
 def quarantine_log(warehouse: Warehouse, table: tables.Table) -> BatchLog:
@@ -94,12 +89,25 @@ def quarantine_log(warehouse: Warehouse, table: tables.Table) -> BatchLog:
     return BatchLog(warehouse, table, "quarantine", tables.SNAPSHOT_QUARANTINE.schema)
 
 
+def _arrivals(zone: str) -> Watch:
+    def find(updates: DataFrame, days: Sequence[str]) -> DataFrame:
+        return updates.withColumns({"slot": F.col("stop_sequence"), "actual_arrival_time": local_time("epoch", zone)})
+
+    return Watch(record(stop_sequence=INT, actual_arrival_time=LOCAL_TIME), find, F.max)
+
+
+def _stored_by_period(dated: DataFrame) -> DataFrame:
+    """A copy in which a batch can skip past editions, and which outlasts a reload of the timetable."""
+    return materialize(dated.orderBy("end_date", "agency", "trip_id"))
+
+
 def _maintain(
     snapshots: DataFrame,
     warehouse: Warehouse,
     table: tables.Table,
-    derive: Callable[[DataFrame], DataFrame],
+    watch: Watch,
     every: str | None,
+    finish: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None,
 ) -> StreamingQuery:
     log = BatchLog(warehouse, table, "snapshots", snapshots.schema)
     quarantine = quarantine_log(warehouse, table)
@@ -109,13 +117,15 @@ def _maintain(
         days = log.days_of(batch_id)
         if not days:
             return
-        logged = log.read(days)
-        landed = logged.where(f"batch_id = {batch_id}")
-        touched = landed.where("readable").select(*AGENCY_DAY).distinct()
+        landed = log.read_batch(batch_id)
 
         def update_table() -> None:
-            rows = derive(logged.join(touched, AGENCY_DAY, "left_semi"))
-            warehouse[table].replace_groups(rows, touched, days)
+            state = warehouse.for_update(watch.state_table(table))
+            if state.stamp() != batch_id:
+                state.replace_partitions(_advanced(state, landed, log, watch, days), stamp=batch_id)
+            touched = landed.where("readable").select(*AGENCY_DAY).distinct()
+            rows = accepted_findings(state.read(days).join(touched, AGENCY_DAY, "left_semi"), watch)
+            warehouse.for_update(table).replace_groups(finish(rows, touched, days) if finish else rows, touched, days)
 
         def report_faults() -> None:
             quarantine.write(rejected_records(landed).hint("rebalance", "archive_date"), batch_id)
@@ -125,3 +135,14 @@ def _maintain(
         side_by_side(warehouse.spark, update_table, report_faults)
 
     return start_stream(snapshots, warehouse, table, handle_batch, every)
+
+
+def _advanced(stored: StoredTable, landed: DataFrame, log: BatchLog, watch: Watch, days: Sequence[str]) -> DataFrame:
+    """The state of these days after a batch. Only feeds with a late snapshot go back to the log."""
+    state, snapshots = stored.read(days), readable_by_feed(landed)
+    disordered = feeds_out_of_order(state, snapshots)
+    if reopened := stored.partitions_of(disordered):
+        replayed = readable_by_feed(log.read(reopened).drop("batch_id")).join(disordered, FEED_DAY, "left_semi")
+        snapshots = snapshots.join(disordered, FEED_DAY, "left_anti").unionByName(replayed)
+        state = state.join(disordered, FEED_DAY, "left_anti")
+    return take_in(state, snapshots, watch, days)

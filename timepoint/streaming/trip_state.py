@@ -8,33 +8,43 @@ intervals. Where they can come late, use :mod:`timepoint.streaming.tracking`.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from timepoint import tables
 from timepoint.functions.clock import DAY, DEFAULT_ZONE, local_time
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.keys import RUN
 from timepoint.operators.realtime import list_entities, usable_stop_updates
+from timepoint.sources.warehouse import Warehouse
+from timepoint.streaming.batches import stream_writer
 
 ship_with_tasks(__name__)
 
-# A day's trips are forgotten once a snapshot is filed more than this many days later. Its own
-# trips run past midnight, so it has to stay open beyond the start of the next.
-OPEN_DAYS = 2
-
 _ACCEPTED = "agency string, archive_date date, trip_id string, snapshot_no long, stop_updates string"
 
 
-def follow_trips(snapshots: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The stream of accepted predictions, from a stream of readable snapshots with ``snapshot_no``.
+def log_predictions(
+    snapshots: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE, every: str | None = None
+) -> StreamingQuery:
+    """Append the predictions that :func:`follow_trips` accepts to their table, each exactly once."""
+    table = tables.ACCEPTED_PREDICTIONS
+    writer = stream_writer(follow_trips(snapshots, zone), warehouse, table, every)
+    return writer.start(table.path_in(warehouse.root), "parquet", partitionBy=table.partitioning.column)
+
+
+def follow_trips(snapshots: DataFrame, zone: str = DEFAULT_ZONE, forget_after: int = 7 * DAY) -> DataFrame:
+    """The stream of accepted predictions, from a stream of snapshots with ``snapshot_no``.
 
     Each prediction is emitted once. For a visit, the latest by ``snapshot_no`` and ``stop_pos`` is
-    its actual arrival so far.
+    its actual arrival so far. A run is forgotten when it hasn't been heard of for ``forget_after``
+    seconds. That goes by the clock of the batches and never by the dates in the data, so no row is
+    dropped, however far its agency lags behind the others.
     """
     entities = list_entities(snapshots).where("fault IS NULL")
     # The stop updates only pass through Python, which text does far more cheaply than nested lists.
@@ -43,10 +53,11 @@ def follow_trips(snapshots: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         "snapshot_no",
         "entity_pos",
         F.to_json("stop_updates").alias("stop_updates"),
-        F.timestamp_seconds(F.unix_date("archive_date").cast("long") * DAY).alias("filed"),
+        F.current_timestamp().alias("heard_at"),
+        F.unix_millis(F.current_timestamp()).alias("heard_ms"),
     )
     accepted = (
-        appearances.withWatermark("filed", f"{OPEN_DAYS} days")
+        appearances.withWatermark("heard_at", f"{forget_after} seconds")
         .groupBy(*RUN)
         .applyInPandasWithState(
             _accept, _ACCEPTED, "last_accepted long", "append", GroupStateTimeout.EventTimeTimeout
@@ -65,11 +76,9 @@ def _accept(run: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
         return
     entities = pd.concat(chunks).sort_values(["snapshot_no", "entity_pos"]).drop_duplicates("snapshot_no")
     last = state.get[0] if state.exists else int(entities["snapshot_no"].min()) - 1
+    heard_ms = int(entities["heard_ms"].max())
     entities = entities[entities["snapshot_no"] > last]
     unbroken = entities["snapshot_no"] == last + 1 + np.arange(len(entities))
     state.update((last + int(unbroken.sum()),))
-
-    _, day, _ = run
-    day_ends = ((day - date(1970, 1, 1)).days + 1) * DAY * 1000
-    state.setTimeoutTimestamp(max(day_ends - 1, state.getCurrentWatermarkMs()))
+    state.setTimeoutTimestamp(heard_ms)
     yield entities.loc[unbroken, [*RUN, "snapshot_no", "stop_updates"]]

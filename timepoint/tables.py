@@ -72,6 +72,7 @@ FEED_SNAPSHOTS = Table(
     "feed_snapshots",
     record(file_path=TEXT, polled_at=LOCAL_TIME, received_at=LOCAL_TIME, file_text=TEXT),
 )
+NUMBERED_POLLS = FEED_SNAPSHOTS.variant("numbered_polls", snapshot_no=LONG)
 FEED_ARCHIVES = Table(
     "feed_archives", record(file_path=TEXT, received_at=LOCAL_TIME, file_bytes=BYTES)
 )
@@ -156,9 +157,26 @@ ARCHIVE_QUARANTINE = Table(
     BY_DAY,
 )
 SNAPSHOT_QUARANTINE = ARCHIVE_QUARANTINE.variant("snapshot_quarantine")
+ARCHIVE_AUDIT = Table(
+    "archive_audit",
+    record(
+        archive_path=TEXT,
+        archive_date=DATE,
+        packed_bytes=LONG,
+        status=TEXT,
+        files=LONG,
+        unpacked_bytes=LONG,
+        snapshots=LONG,
+        agencies=LONG,
+        misfiled=LONG,
+    ),
+)
 
 LIVE_ARRIVALS = ARRIVALS.variant("live_arrivals")
 LIVE_DELAYS = DELAYS.variant("live_delays")
+ACCEPTED_PREDICTIONS = _RUN_ROWS.variant(
+    "accepted_predictions", stop_sequence=INT, snapshot_no=LONG, stop_pos=INT, predicted_time=LOCAL_TIME
+)
 LATE_ALERTS = _RUN_ROWS.variant(
     "late_alerts", stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG
 )
