@@ -76,17 +76,15 @@ def pack_pieces(
     Sequences are numbered from 0 without gaps, and hold their pieces without gaps. The plan rounds
     lengths up to one of ``length_classes`` sizes and fits combinations of up to ``depth`` pieces.
     Pieces of equal size are dealt out by a hash of their document, so neighbours in the corpus
-    don't end up together. Columns with either new name are replaced.
+    don't end up together. Only the lengths take part in that; the ids are shuffled once, to meet their
+    places. Columns with either new name are replaced.
     """
     spark, classes = pieces.sparkSession, min(length_classes, max_tokens)
     size = F.expr(f"(length * {classes} + {max_tokens - 1}) div {max_tokens}")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 32)
-    sized = materialize(pieces.drop("sequence_id", "offset")).select(
-        F.struct("*").alias("piece"),
-        size.alias("size"),
-        draw.alias("draw"),
-        F.shiftright(draw * shuffle_partitions(spark), 32).alias("block"),
-    )
+    block = F.shiftright(draw * shuffle_partitions(spark), 32)
+    stored = materialize(pieces.drop("sequence_id", "offset"))
+    sized = stored.select("doc_id", "start", "length").withColumns({"size": size, "draw": draw, "block": block})
     histogram = np.zeros(classes + 1, np.int64)
     for found, count in sized.groupBy(F.least("size", F.lit(classes + 1))).count().collect():
         if not 0 < found <= classes:
@@ -94,15 +92,16 @@ def pack_pieces(
         histogram[found] = count
 
     slots = spark.createDataFrame(_slots(plan_recipes(histogram, depth)))
-    ranked = number_in_order(sized, ["size"], "block", ["draw", "piece.doc_id", "piece.start"], "rank")
+    ranked = number_in_order(sized, ["size"], "block", ["draw", "doc_id", "start"], "rank")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    return (
+    places = (
         ranked.join(F.broadcast(slots), "size")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .withColumn("offset", F.sum("piece.length").over(in_sequence) - F.col("piece.length"))
-        .select("piece.*", "sequence_id", "offset")
+        .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
+        .select("doc_id", "start", "sequence_id", "offset")
     )
+    return stored.join(places, ["doc_id", "start"])
 
 
 def assemble_sequences(packed: DataFrame, max_tokens: int = MAX_TOKENS, pad_id: int = 0) -> DataFrame:
