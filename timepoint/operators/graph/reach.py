@@ -38,13 +38,14 @@ def earliest_reach(
 
 
 def _advance(blocks: Blocks, known: DataFrame) -> DataFrame:
-    """Search on as far as each block leads. A time is ``new`` while a block with its node lacks it."""
+    """Search on as far as each block leads. A time is ``new`` while a block that could use it lacks it."""
     seeds = known.selectExpr(*blocks.network, "node AS source", "time AS reached", "new")
-    found = blocks.solve(blocks.edges.join(seeds, [*blocks.network, "source"], "left"), _search, "time long")
+    seeded = blocks.edges.join(seeds, [*blocks.network, "source"], "left")
+    found = blocks.solve(seeded, _search, "time long", "leads_on boolean")
     return (
         union_all([known, found])
         .groupBy(*blocks.network, "node")
-        .agg(F.min("time").alias("time"), F.expr("min(time) < max(time) FILTER (WHERE block >= 0) AS new"))
+        .agg(F.min("time").alias("time"), F.expr("min(time) < max(time) FILTER (WHERE leads_on) AS new"))
         .where(f"time < {_NO_TIME}")
     )
 
@@ -73,4 +74,4 @@ def _search(graph: Graph) -> list[pa.Array]:
             if leaves >= time and leaves + duration < best[target]:
                 best[target] = leaves + duration
                 heapq.heappush(queue, (best[target], target))
-    return [pa.array(best, pa.int64())]
+    return [pa.array(best, pa.int64()), pa.array(np.diff(first_edge) > 0)]
