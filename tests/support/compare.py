@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 from collections import Counter
 from collections.abc import Iterable
@@ -32,6 +34,12 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run SQL in DuckDB over those input tables that a folder has."""
     with duckdb.connect() as connection:

@@ -80,7 +80,8 @@ def test_a_tree_gives_the_same_files_as_a_table(spark, root, monkeypatch, task_n
     monkeypatch.setattr(file_store, "TASK_NAMES", task_names)
     sites = ["s2", "north/s1", "_far/.away/data/zip/s3"]
     timetables = [(f"{site}/gtfs/_{n}/{DAY}/stops.txt", "stop_id\nS" * n) for n, site in enumerate(sites)]
-    snapshots = [(snapshot_path(agency, DAY, name), text) for agency in ("A", "_B") for name, text in ((0, "{}"), ("_1", ""))]
+    texts = {"0": "{}", "_1": ""}
+    snapshots = [(snapshot_path(agency, DAY, name), texts[name]) for agency in ("A", "_B") for name in texts]
     archives = [(archive_path(DAY, site), archive(snapshots)[: 999 * n]) for n, site in enumerate(sites)]
     write_files(root, [*timetables, *snapshots, *archives])
 
@@ -92,8 +93,8 @@ def test_a_tree_gives_the_same_files_as_a_table(spark, root, monkeypatch, task_n
 
 def test_each_kind_of_damage_is_named_and_gives_no_members(spark, root):
     own, stray = snapshot_path("A", DAY, 1), snapshot_path("A", date(2024, 4, 2), 1)
-    members = [(own, "{}"), (own, "{ }"), (snapshot_path("B", DAY, 1), ""), *[(stray, "{}")] * 2, ("log", "x"), ("data", None)]
-    sound = archive(members)
+    members = [(own, "{}"), (own, "{ }"), (snapshot_path("B", DAY, 1), ""), *[(stray, "{}")] * 2]
+    sound = archive([*members, ("log", "x"), ("data", None)])
     tar = gzip.decompress(sound)
     # Archives deliberately corrupted for the test. The second member's header starts at byte 1024.
     tars = [b"", b"no tar", tar[:513], tar[:1100], tar[:1024] + b"?" + tar[1025:], tar[:1024] + bytes(512) + tar[1536:]]

@@ -1,11 +1,10 @@
 """The shapes of the physical plans on which running at scale depends."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
+from tests.support.compare import plan_of
 from timepoint.analytics import punctuality
 from timepoint.operators import realtime
 from timepoint.plans.study import Study
@@ -22,12 +21,6 @@ def study(spark, folders):
     return Study(session, folders["odd"])
 
 
-def plan_of(frame):
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
-
-
 def exchanges_above(plan, leaf):
     """For each line that mentions ``leaf``, the shuffles between it and the result."""
     found, ancestors = [], []
