@@ -4,8 +4,7 @@ import hashlib
 import re
 
 from tests.llm.support import CLASHING, ODD_ROWS, by_id, documents, stored
-from tests.support.compare import assert_same_rows, rows_of
-from tests.test_query_plans import plan_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 from timepoint.llm.credentials import redact_secrets, scan_secrets
 from timepoint.llm.queries import secret_scan
 
@@ -54,7 +53,12 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     findings = scan_secrets(documents(spark, rows))
     assert_same_rows(
         findings.select("kind", "n_documents", "n_repositories", "n_owners", "verdict").distinct(),
-        [("access", 3, 3, 3, "example"), ("hex", 5, 2, 1, "live"), ("assign", 1, 1, 1, "placeholder"), ("url", 1, 1, 1, "live")],
+        [
+            ("access", 3, 3, 3, "example"),
+            ("hex", 5, 2, 1, "live"),
+            ("assign", 1, 1, 1, "placeholder"),
+            ("url", 1, 1, 1, "live"),
+        ],
     )
     assert not re.search("Python|Arrow|Pandas", plan_of(findings))
 

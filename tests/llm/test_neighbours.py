@@ -54,7 +54,8 @@ def test_recall_holds_for_untried_queries_with_a_third_of_the_vectors_equal(spar
     points = np.random.default_rng(2).normal(size=(900, 12)).tolist()
     vectors = {key: points[0 if key % 3 == 0 else key] for key in range(900)}
     rows = frame(spark, VECTORS, vectors.items())
-    found = nearest_neighbours(rows, rows.where("vec_id % 5 = 0"), tables=3, cell_rows=8, trial_queries=40, block_rows=8)
+    queries = rows.where("vec_id % 5 = 0")
+    found = nearest_neighbours(rows, queries, tables=3, cell_rows=8, trial_queries=40, block_rows=8)
     assert recall_of(found, vectors, range(0, 900, 5)) >= 0.9
 
 

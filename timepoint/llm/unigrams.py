@@ -60,7 +60,8 @@ def score_tokens(docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, max
                 }
             )
 
-    looked_up = materialize(texts_of(docs).mapInArrow(look_up, "doc_id long, n_tokens long, gain double, rare array<long>"))
+    schema = "doc_id long, n_tokens long, gain double, rare array<long>"
+    looked_up = materialize(texts_of(docs).mapInArrow(look_up, schema))
     rare = (
         looked_up.select("doc_id", F.explode("rare").alias("key"))
         .join(counts.where(octave < least), "key")
