@@ -7,8 +7,9 @@ single row, a null text counts as empty, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from timepoint.llm.corpus import one_row_per_document, read_table
 from timepoint.llm.credentials import redact_secrets, scan_secrets
@@ -17,6 +18,7 @@ from timepoint.llm.near_duplicates import near_duplicate_groups
 from timepoint.llm.packing import cut_pieces, pack_pieces
 from timepoint.llm.shuffles import without
 from timepoint.llm.toxicity import fit_toxicity, score_toxicity
+from timepoint.session import start_session
 from timepoint.sources.scratch import materialize
 
 
@@ -63,5 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(start_session(), options.corpus).write.parquet(options.output)
+
+
 def _drop(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return without(one_row_per_document(docs), materialize(rejected.select("doc_id")), "doc_id")
+
+
+if __name__ == "__main__":
+    main()
