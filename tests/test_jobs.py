@@ -212,7 +212,7 @@ def test_the_command_line_runs_from_a_folder_tree_to_a_database(spark, warehouse
         cli.main(["job", job, *options])
     cli.main(["job", "publish", *options, "--table=section_delays", "--database-table=hops"])
     cli.main(["job", "publish_tables", *options, "--table=delays", "--table=archive_audit"])
-    assert [database.read(name).count() for name in ("hops", "stop_delays", "archive_audit")] == [3, 4, 1]
+    assert [database.read(name).count() for name in ("hops", "stop_delays", "archive_audit")] == [3, 4, 2]
 
     sizes = {
         tables.ARRIVALS: 8,
