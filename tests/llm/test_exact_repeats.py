@@ -6,6 +6,7 @@ from itertools import groupby
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from tests.llm.support import ODD_ROWS, by_id, documents, stored, text
 from tests.support.compare import assert_same_rows
 from timepoint.llm.exact_repeats import BUCKET_SUFFIXES, remove_repeats
 from timepoint.llm.queries import repeat_removal
-from timepoint.llm.suffix_order import multikey_quicksort
+from timepoint.llm.suffix_order import COMMON_SLOTS, cut_runs, multikey_quicksort, settle_copies, string_hashes
 
 
 def without_repeats(rows, length):
@@ -39,6 +40,19 @@ def test_multikey_quicksort_ranks_like_a_plain_sort(data):
     assert ranks.tolist() == [sorted(strings).index(string) for string in strings]
 
 
+def test_the_suffixes_around_a_common_passage_do_not_crowd_under_one_token():
+    passage, common = text("passage", 100), np.zeros(COMMON_SLOTS, bool)
+    texts = [f"{text(n, 30)}{chr(300 + n)}{passage}{chr(300 + n)}{text(-n, 30)}" for n in range(1, 1001)]
+
+    def largest_crowd():
+        runs = cut_runs(pa.record_batch({"doc_id": range(1000), "text": texts}), 200, common)
+        return max(Counter(settle_copies(runs)[1]["token"].to_pylist()).values())
+
+    assert largest_crowd() > 500
+    common[string_hashes(np.frombuffer(passage.encode(), np.uint8)) % COMMON_SLOTS] = True
+    assert largest_crowd() < 100
+
+
 @pytest.mark.parametrize("length, bucket_suffixes", [(200, BUCKET_SUFFIXES), (200, 2000), (37, 5000)])
 def test_edges_overlaps_crowds_and_odd_rows(spark, length, bucket_suffixes):
     random = Random(0)

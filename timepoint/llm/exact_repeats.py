@@ -13,14 +13,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm import arrays
 from timepoint.llm.corpus import texts_of
-from timepoint.llm.shuffles import attach
-from timepoint.llm.suffix_order import TOKEN_BYTES, Suffixes, cut_runs, repeated_spans
+from timepoint.llm.shuffles import attach, count_keys
+from timepoint.llm.suffix_order import (
+    COMMON_SLOTS,
+    TOKEN_BYTES,
+    Suffixes,
+    cut_runs,
+    repeated_spans,
+    settle_copies,
+    string_hashes,
+)
 from timepoint.operators.ordering import number_in_order
 from timepoint.session import shuffle_partitions
 from timepoint.sources.scratch import materialize
@@ -46,42 +55,67 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = BU
     if length < TOKEN_BYTES:
         raise ValueError(f"repeats must be at least {TOKEN_BYTES} bytes long")
     texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
-    splitters = docs.sparkSession.sparkContext.broadcast(_sample_splitters(texts, length, bucket_suffixes))
+    sample, broadcast = _sample_suffixes(texts, length, bucket_suffixes), docs.sparkSession.sparkContext.broadcast
+    common = broadcast(_common_strings(sample))
+    splitters = broadcast(_splitters(sample, length, common))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of a task's equal runs only one is sent to be sorted. Their spans pass by under a negative bucket."""
         for batch in arrays.text_slices(batches, _PACKING_BYTES):
-            runs = (cut_runs(few["doc_id"].to_numpy(), few["text"], length) for few in arrays.text_slices([batch]))
-            yield _packets(pa.concat_tables(_in_buckets(some, splitters.value, length) for some in runs))
+            runs = pa.concat_tables(cut_runs(few, length, common.value) for few in arrays.text_slices([batch]))
+            settled, distinct = settle_copies(runs.combine_chunks())
+            parts = [(batch["doc_id"][0].as_py() | -(2**63), settled), *_by_bucket(distinct, splitters.value, length)]
+            yield pa.RecordBatch.from_pylist([{"bucket": bucket, "rows": _packed(rows)} for bucket, rows in parts])
 
     def sort(packets: pa.Table) -> pa.Table:
         bucket, keys = packets["bucket"][0].as_py(), splitters.value
+        rows = pa.concat_tables(pa.ipc.open_stream(packet.as_buffer()).read_all() for packet in packets["rows"])
+        if bucket < 0:
+            return rows
         lower, upper = (keys[at : at + 1].tobytes() or None for at in (bucket - 1, bucket))
-        runs = pa.concat_tables(pa.ipc.open_stream(packet.as_buffer()).read_all() for packet in packets["runs"])
-        return repeated_spans(runs, lower, upper, length)
+        return repeated_spans(rows, lower, upper, length)
 
-    buckets = texts.mapInArrow(deal, "bucket long, runs binary").groupBy("bucket")
+    buckets = texts.mapInArrow(deal, "bucket long, rows binary").groupBy("bucket")
     spans = buckets.applyInArrow(sort, "doc_id long, start long, end long")
     spans = materialize(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return attach(texts, spans, "doc_id", "left").mapInArrow(_cut_out, schema)
 
 
-def _sample_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np.ndarray:
-    """The keys of evenly spaced suffixes in a sorted sample, which is drawn evenly from all texts."""
+def _sample_suffixes(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
+    """The ``start`` and first bytes of some suffixes for each bucket, drawn evenly from all texts."""
     suffixes = F.greatest(F.lit(0), F.length("text") - length + 1).cast("long")
     total = texts.agg(F.sum(suffixes)).first()[0] or 0
     buckets = min(MAX_SPLITTERS, max(shuffle_partitions(texts.sparkSession), total // bucket_suffixes))
     stride = F.lit(total // (buckets * _SAMPLES_PER_BUCKET) + 1).cast("long")
     phase = F.pmod(F.xxhash64("doc_id"), stride)
-    sample = (
+    return materialize(
         texts.where(phase < suffixes)
         .select("doc_id", "text", F.explode(F.sequence(phase, suffixes - 1, stride)).alias("start"))
         .withColumn("text", F.expr(f"substring(text, int(start) + 1, {length})"))
     )
 
+
+def _common_strings(sample: DataFrame) -> np.ndarray:
+    """Which slots of the hash table hold a string that the sample has again and again."""
+
+    def strings_of(texts: pa.Array) -> np.ndarray:
+        data, bounds = arrays.flat_bytes(texts)
+        return string_hashes(data)[arrays.whole_windows(bounds, TOKEN_BYTES)[0]]
+
+    frequent = count_keys(sample, strings_of).where(f"count >= {_SAMPLES_PER_BUCKET // 4}")
+    slots = frequent.selectExpr(f"key & {COMMON_SLOTS - 1} AS slot").distinct().toArrow()
+    common = np.zeros(COMMON_SLOTS, bool)
+    common[slots["slot"].to_numpy()] = True
+    return common
+
+
+def _splitters(sample: DataFrame, length: int, common: Broadcast) -> np.ndarray:
+    """The keys of evenly spaced suffixes in the sorted sample."""
+
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            runs = cut_runs(batch["doc_id"].to_numpy(), batch["text"], length)
+            runs = cut_runs(batch, length, common.value)
             keys = Suffixes(runs.drop("start").append_column("start", batch["start"]), length).keys()
             yield pa.record_batch({"key": arrays.binary_array(keys, np.arange(len(keys) + 1))})
 
@@ -91,8 +125,8 @@ def _sample_splitters(texts: DataFrame, length: int, bucket_suffixes: int) -> np
     return np.sort(arrays.flat_bytes(chosen["key"].combine_chunks())[0].view(f"S{length + 24}"))
 
 
-def _in_buckets(runs: pa.Table, splitters: np.ndarray, length: int) -> pa.Table:
-    """Each run once for every ``bucket`` that one of its suffixes falls into.
+def _by_bucket(runs: pa.Table, splitters: np.ndarray, length: int) -> Iterator[tuple[int, pa.Table]]:
+    """Each bucket with the runs of which a suffix falls into it.
 
     The token settles that for the whole run, unless a splitter has the same token.
     """
@@ -104,20 +138,17 @@ def _in_buckets(runs: pa.Table, splitters: np.ndarray, length: int) -> pa.Table:
         suffixes = Suffixes(runs.take(some), length)
         places.append(np.unique(some[suffixes.run] * count + np.searchsorted(splitters, suffixes.keys(), "right")))
     run, bucket = np.divmod(np.concatenate(places), count)
-    return runs.take(run).append_column("bucket", pa.array(bucket))
-
-
-def _packets(runs: pa.Table) -> pa.RecordBatch:
-    """The runs of each bucket as one compressed cell, which halves the shuffle."""
-    runs = runs.sort_by([("bucket", "ascending"), ("token", "ascending")])
-    buckets, firsts, counts = np.unique(runs["bucket"].to_numpy(), return_index=True, return_counts=True)
-    runs, options, packets = runs.drop("bucket"), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
-    for first, count in zip(firsts, counts):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, runs.schema, options=options) as writer:
-            writer.write_table(runs.slice(first, count))
-        packets.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": buckets, "runs": pa.array(packets, pa.binary())})
+    ordered = runs.take(run[np.lexsort((runs["token"].to_numpy()[run], bucket))])
+    buckets, sizes = np.unique(bucket, return_counts=True)
+    return zip(buckets.tolist(), map(ordered.slice, arrays.bounds_of(sizes), sizes))
+
+
+def _packed(rows: pa.Table) -> bytes:
+    """Rows as one compressed cell, which halves the shuffle."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write_table(rows)
+    return sink.getvalue().to_pybytes()
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

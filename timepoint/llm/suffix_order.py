@@ -5,6 +5,9 @@ Only the first ``length`` bytes of a suffix matter. Its *leading token* is the l
 place. Equal suffixes have equal tokens, so they sort side by side as in any suffix array. But
 successive suffixes of a text mostly share their token too, and so travel together as a *run* that
 holds their bytes once: about three times the text is moved, and not ``length`` times.
+
+Strings that are *common* in the corpus lead only suffixes that have no other. So the many different
+suffixes around the copies of a passage don't crowd under one token.
 """
 
 from __future__ import annotations
@@ -22,14 +25,23 @@ ship_with_tasks(__name__)
 
 TOKEN_BYTES = 32
 
+# The size of the table that marks the common strings by their hashes.
+COMMON_SLOTS = 1 << 22
+
 # In text that repeats itself, a token recurs without end. Its runs are cut about so many bytes apart.
 _PERIODIC_RUN = 256
 
 
-def cut_runs(doc_ids: np.ndarray, texts: pa.Array, length: int) -> pa.Table:
+def string_hashes(data: np.ndarray) -> np.ndarray:
+    """At each position, a hash of the :data:`TOKEN_BYTES` bytes from there on."""
+    return arrays.window_hashes(arrays.eight_bytes_at(data).copy(), TOKEN_BYTES // 8, step=8)
+
+
+def cut_runs(texts: pa.RecordBatch, length: int, common: np.ndarray) -> pa.Table:
     """All suffixes of ``length`` bytes or more, in runs. ``recurs`` marks a run that holds its token twice."""
-    data, bounds = arrays.flat_bytes(texts)
-    hashes = arrays.window_hashes(arrays.eight_bytes_at(data).copy(), TOKEN_BYTES // 8, step=8)
+    data, bounds = arrays.flat_bytes(texts["text"])
+    hashes = string_hashes(data) & (2**63 - 1)
+    hashes[common.take(hashes.view(np.int64) & (COMMON_SLOTS - 1))] |= 2**63
     starts, _ = arrays.whole_windows(bounds, length)
     anchors = arrays.least_ahead(hashes, length - TOKEN_BYTES + 1)[starts]
     firsts = np.flatnonzero(arrays.changes(anchors))
@@ -41,8 +53,8 @@ def cut_runs(doc_ids: np.ndarray, texts: pa.Array, length: int) -> pa.Table:
     spans = zip(begins.tolist(), (begins + suffixes + length - 1).tolist())
     return pa.table(
         {
-            "token": tokens[opening],
-            "doc_id": doc_ids[document[opening]],
+            "token": arrays.mix(tokens[opening]),
+            "doc_id": texts["doc_id"].take(document[opening]),
             "start": offsets[opening],
             "recurs": np.diff(opening, append=len(firsts)) > 1,
             "bytes": pa.array([raw[begin:end] for begin, end in spans], pa.binary()),
@@ -76,24 +88,25 @@ class Suffixes:
         return keys.view(f"S{layout.itemsize}")
 
 
+def settle_copies(runs: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The spans of the runs that equal another, and so are repeated throughout; and each distinct run once."""
+    contents = runs["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
+    _, originals, copies = np.unique(contents, return_index=True, return_counts=True)
+    twins = runs.filter(copies[contents] > 1)
+    return twins.select(["doc_id", "start"]).append_column("end", pa.array(_ends(twins))), runs.take(originals)
+
+
 def repeated_spans(runs: pa.Table, lower: bytes | None, upper: bytes | None, length: int) -> pa.Table:
     """The byte spans of the repeated suffixes in the bucket from the key ``lower`` up to ``upper``.
 
     ``upper`` is the suffix that opens the next bucket. It is sorted along with this one, which
-    compares the two buckets across their boundary. Runs with equal bytes are repeated throughout,
-    and enter the sort once.
+    compares the two buckets across their boundary. Equal runs enter the sort once.
     """
     if upper is not None:
         runs = _with_suffix(runs, upper, length)
     runs = runs.sort_by("token")
-    runs = runs.filter(_can_repeat(runs))
-    contents = runs["bytes"].combine_chunks().dictionary_encode().indices.to_numpy()
-    _, originals, copies = np.unique(contents, return_index=True, return_counts=True)
-    twins = runs.filter(copies[contents] > 1)
-    spans = [twins.select(["doc_id", "start"]).append_column("end", pa.array(_ends(twins)))]
-
-    distinct = runs.take(originals)
-    distinct = distinct.filter(_can_repeat(distinct))
+    settled, distinct = settle_copies(runs.filter(_can_repeat(runs)))
+    distinct, spans = distinct.filter(_can_repeat(distinct)), [settled]
     groups = np.append(np.flatnonzero(arrays.changes(distinct["token"].to_numpy())), len(distinct))
     for some in arrays.stretches(np.diff(groups), arrays.SLICE_BYTES // length):
         suffixes = Suffixes(distinct[groups[some.start] : groups[some.stop]], length)
@@ -135,7 +148,8 @@ def multikey_quicksort(data: np.ndarray, begins: np.ndarray, length: int, tokens
         ranks[active] = lesser[child]
         stay, live = np.flatnonzero(unsorted[child]), np.flatnonzero(unsorted)
         sizes[live] = np.arange(len(live))
-        active, begins, part, lesser, depths = active[stay], begins[stay], sizes[child[stay]], lesser[live], depths[live]
+        active, begins, part = active[stay], begins[stay], sizes[child[stay]]
+        lesser, depths = lesser[live], depths[live]
     return ranks
 
 
