@@ -32,9 +32,10 @@ def token_ids(rows):
     return {key: [*tokenizer.encode(given, add_special_tokens=False).ids, 1] for key, given in by_id(rows).items()}
 
 
+@pytest.mark.parametrize("memo", [(), (7, 20)])
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
-def test_the_encoder_gives_the_tokenizers_own_ids(name):
-    encoder, tokenizer = TextEncoder(definition(name)), Tokenizer.from_str(definition(name))
+def test_the_encoder_gives_the_tokenizers_own_ids(name, memo):
+    encoder, tokenizer = TextEncoder(definition(name), *memo), Tokenizer.from_str(definition(name))
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
@@ -70,7 +71,8 @@ def test_the_stored_documents_are_packed_whole_with_little_padding(spark, folder
     ids = token_ids(stored(folders["medium"], "documents", "doc_id", "text"))
     pieces = rows_of(packed_pieces(spark, folders["medium"]))
     for doc_id, start, length, checksum, total, _, _ in pieces:
-        assert total == len(ids[doc_id]) and checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
+        assert total == len(ids[doc_id])
+        assert checksum == zlib.crc32(np.array(ids[doc_id][start : start + length], "<u4"))
     sequences = grouped(sorted((row[5], row[6], row[2]) for row in pieces), 1)
     for own in [*sequences.values(), *grouped(sorted(row[:3] for row in pieces), 1).values()]:
         assert [start for start, _ in own] == [0, *(start + length for start, length in own[:-1])]
@@ -86,7 +88,8 @@ def test_odd_documents_come_back_out_of_the_sequences(spark):
     for size, ids in sequences.values():
         assert ids[size:] == [-1] * (0 if size.bit_count() == 1 else 100 - size)
     rebuilt = {key: [] for key in by_id(rows)}
-    for doc_id, _, length, key, offset in sorted(rows_of(packed.select("doc_id", "start", "length", "sequence_id", "offset"))):
+    places = rows_of(packed.select("doc_id", "start", "length", "sequence_id", "offset"))
+    for doc_id, _, length, key, offset in sorted(places):
         rebuilt[doc_id] += sequences[key][1][offset : offset + length]
     assert rebuilt == token_ids(rows)
 

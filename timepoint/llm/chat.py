@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, batched, groupby
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm.arrays import text_slices
 from timepoint.llm.shuffles import sieve
-from timepoint.llm.tokenizing import ENCODE_BYTES, TextEncoder, share_tokenizer
+from timepoint.llm.tokenizing import TextEncoder, share_encoder
 from timepoint.operators.ordering import first_per, top_per
 from timepoint.sources.scratch import materialize
 
@@ -84,7 +84,7 @@ def format_windows(
     the code-point ranges of the targets. A conversation is dealt to tasks in segments of
     ``segment_turns`` turn numbers, each of which starts a new window.
     """
-    definition = share_tokenizer(turns.sparkSession, tokenizer_path)
+    encoder = share_encoder(turns.sparkSession, tokenizer_path)
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
@@ -95,7 +95,7 @@ def format_windows(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = (
             {"conv_id": conv_id, "segment": segment, "window_no": window_no, **_window(context, fresh)}
-            for (conv_id, segment), own in groupby(_measured(batches, definition.value), attrgetter("segment_key"))
+            for (conv_id, segment), own in groupby(_measured(batches, encoder), attrgetter("segment_key"))
             for window_no, (context, fresh) in enumerate(_spans(own, budget))
         )
         return _record_batches(windows, _WINDOWS)
@@ -170,13 +170,11 @@ def _carried_over(rows: DataFrame, history_turns: int) -> DataFrame:
     )
 
 
-def _measured(batches: Iterator[pa.RecordBatch], definition: str) -> Iterator[_Turn]:
-    encoder = None
-    for batch in text_slices(batches, ENCODE_BYTES):
-        encoder = encoder or TextEncoder(definition)
+def _measured(batches: Iterator[pa.RecordBatch], encoder: Callable[[], TextEncoder]) -> Iterator[_Turn]:
+    for batch in text_slices(batches):
         rows = batch.to_pydict()
         rendered = list(map(render_turn, rows["role"], rows["text"]))
-        tokens = np.diff(encoder.encode(pa.array(rendered))[1]).tolist()
+        tokens = np.diff(encoder().encode(pa.array(rendered))[1]).tolist()
         keys = zip(rows["conv_id"], rows["segment"])
         yield from map(_Turn, keys, rows["is_context"], rows["role"], rendered, tokens)
 

@@ -20,7 +20,7 @@ from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm.arrays import bounds_of, list_array, owners, ranges, text_slices
 from timepoint.llm.corpus import texts_of
 from timepoint.llm.packing_plan import Recipe, plan_recipes
-from timepoint.llm.tokenizing import ENCODE_BYTES, TextEncoder, share_tokenizer
+from timepoint.llm.tokenizing import share_encoder
 from timepoint.operators.ordering import number_in_order
 from timepoint.session import shuffle_partitions
 from timepoint.sources.scratch import materialize
@@ -29,43 +29,45 @@ ship_with_tasks(__name__)
 
 MAX_TOKENS = 2048
 
-_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
+_PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 _SLOT_FIELDS = ("size", "first_rank", "end_rank", "first_sequence", "per_sequence")
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, max_tokens: int = MAX_TOKENS, end_id: int = 1
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    max_tokens: int = MAX_TOKENS,
+    end_id: int = 1,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Each document's token ``ids``, closed by ``end_id``, in full pieces and one shorter rest.
 
     ``start`` counts the document's ids before a piece and ``doc_tokens`` all of them. ``ids_crc32``
     is the checksum of the piece's ids as little-endian 32-bit numbers. An empty or null text is one
-    piece that holds only ``end_id``.
+    piece that holds only ``end_id``. A caller that wants just the layout can do without the ids.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_path)
+    encoder = share_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches, ENCODE_BYTES):
-            encoder = encoder or TextEncoder(definition.value)
-            ids, bounds = encoder.encode(batch["text"])
+        for batch in text_slices(batches):
+            ids, bounds = encoder().encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id).astype("<i4"), np.diff(bounds) + 1
             counts = -(-totals // max_tokens)
             document, starts = owners(bounds_of(counts)), ranges(0, counts) * max_tokens
             lengths = np.minimum(max_tokens, totals[document] - starts)
             edges = bounds_of(lengths)
-            yield pa.record_batch(
+            pieces = pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(document),
                     "start": starts,
                     "length": lengths,
                     "ids_crc32": [zlib.crc32(piece) for piece in np.split(ids, edges[1:-1])],
                     "doc_tokens": totals[document],
-                    "ids": list_array(ids, edges),
                 }
             )
+            yield pieces.append_column("ids", list_array(ids, edges)) if with_ids else pieces
 
-    return texts_of(docs).mapInArrow(cut, _PIECES)
+    return texts_of(docs).mapInArrow(cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)
 
 
 def pack_pieces(

@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in the training sequences."""
-    return pack_pieces(cut_pieces(read_table(spark, sf_dir, "documents")).drop("ids"))
+    return pack_pieces(cut_pieces(read_table(spark, sf_dir, "documents"), with_ids=False))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,100 +3,126 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.llm.arrays import binary_array, bounds_of, flat_bytes, flat_lists, is_space, list_array, owners
+from timepoint.llm import arrays
 
 ship_with_tasks(__name__)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-# How much text to encode at a time, and how many bytes of words and their ids a task remembers.
-ENCODE_BYTES = 1 << 22
-_MEMO_BYTES = 1 << 26
+# How many words, and how many of their ids, a worker remembers at most.
+MEMO_WORDS = 1 << 22
+MEMO_IDS = 1 << 23
 
-_WORDS_PER_CALL = 4096
-_IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 _TRIAL_TEXT = "It's  A\ttrial, ISN'T it?!\nCafé no. 12 (x-y)... "
 
 
-def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
-    """Send a tokenizer file to the executors; by default the usual one in ``$TOKENIZER_DIR``."""
+def share_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], TextEncoder]:
+    """Broadcast a tokenizer file, by default the usual one in ``$TOKENIZER_DIR``.
+
+    Tasks call the result to get their encoder. It is kept with the broadcast value, which a worker
+    holds from one task to the next.
+    """
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), encoding="utf-8") as file:
-        return spark.sparkContext.broadcast(file.read())
+        shared = spark.sparkContext.broadcast({"definition": file.read()})
+
+    def encoder() -> TextEncoder:
+        if "encoder" not in shared.value:
+            # Spark gives a task one core, and the library would use them all.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+            shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A tokenizer that ignores case and white space encodes a word the same way wherever it stands, so
-    each distinct word is encoded only once. Any other tokenizer gets the whole texts.
+    its ids are remembered under the word's 64-bit fingerprint. Any other gets the whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, memo_words: int = MEMO_WORDS, memo_ids: int = MEMO_IDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._special_openers = {token.content[:2] for token in added}
-        self._forget()
+        self._special_openers = {token.content[:2].lower() for token in added}
+        # Each word's fingerprint, and in one number the start and the count of its ids in the pool.
+        self._memo = np.zeros((memo_words, 2), np.int64)
+        self._pool, self._pooled = np.empty(memo_ids, np.int32), 0
         by_words, _ = self._encode_words(pa.array([_TRIAL_TEXT]))
-        self._splits_at_words = by_words.tolist() == self._encode_each([_TRIAL_TEXT])[0].as_py()
+        self._splits_at_words = [by_words.tolist()] == self._encode_each([_TRIAL_TEXT])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         if self._splits_at_words:
             return self._encode_words(texts)
-        return flat_lists(pa.concat_arrays([self._encode_each([text]) for text in texts.to_pylist()]))
-
-    def _forget(self) -> None:
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.int32()))
+        return _flat(self._encode_each(texts.to_pylist()))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
-            self._forget()
-        words, word_bounds = self._split(texts)
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        self._known_words = coded.dictionary
-        fresh = [
-            self._encode_each(self._known_words[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(known, len(self._known_words), _WORDS_PER_CALL)
-        ]
-        self._known_ids = pa.concat_arrays([self._known_ids, *fresh])
-        ids, bounds = flat_lists(self._known_ids.take(coded.indices[known:]))
-        return ids, bounds[word_bounds]
-
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words, with closing marks split off and capitals lowered where that can't change an id.
-
-        A capital stays if an accent might follow it, or if its text might hold a special token.
-        """
-        data, bounds = flat_bytes(texts)
+        if self._pooled >= len(self._pool) * 7 // 8:
+            self._memo[:], self._pooled = 0, 0
+        data, bounds = self._folded(texts)
+        is_letter, is_mark = (data | 32) - 97 < 26, (data == ord(".")) | (data == ord(","))
+        cuts = np.concatenate([bounds, np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1])
+        starts, ends = arrays.true_spans(~arrays.is_space(data), cuts)
+        keys = arrays.span_hashes(data, starts, ends).view(np.int64)
+        held_keys, places = self._memo.take(keys % len(self._memo), axis=0).T
+
+        missed = np.flatnonzero(held_keys != keys)
+        fresh, firsts, which = np.unique(keys[missed], return_index=True, return_inverse=True)
+        raw, spans = data.tobytes(), zip(starts[missed[firsts]].tolist(), ends[missed[firsts]].tolist())
+        fresh_places = self._add_to_pool([raw[start:end].decode() for start, end in spans])
+        self._memo[fresh % len(self._memo)] = np.column_stack([fresh, fresh_places])
+        places[missed] = fresh_places[which]
+
+        counts = places & 0xFFFFFFFF
+        ids = self._pool.take(arrays.ranges(places >> 32, counts))
+        return ids, arrays.bounds_of(counts)[np.searchsorted(starts, bounds)]
+
+    def _folded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes in lower case, except before a possible accent or in a text with a possible special token."""
+        data, bounds = arrays.flat_bytes(texts)
         capital = data - 65 < 26
         capital[:-1] &= data[1:] < 128
         for opener in self._special_openers:
-            special = pc.match_substring(texts, opener, ignore_case=True).to_numpy(zero_copy_only=False)
+            special = np.asarray(pc.match_substring(texts, opener, ignore_case=True))
             if special.any():
-                capital &= ~special[owners(bounds)]
-        inside = ~is_space(data)
-        opens = np.ones(len(data) + 1, bool)
-        opens[1:-1] = ~inside[:-1] | (((data[:-1] | 32) - 97 < 26) & _IS_CLOSING_MARK[data[1:]])
-        opens[bounds] = True
-        opens = opens[:-1] & inside
-        letters = (data + capital * np.uint8(32))[inside]
-        words = binary_array(letters, np.append(np.flatnonzero(opens[inside]), len(letters)))
-        return words.view(pa.string()), np.searchsorted(np.flatnonzero(opens), bounds)
-
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encoded = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(texts))
-        return list_array(np.array(encoded.ids, np.int32), bounds_of(counts))
+                capital &= ~special[arrays.owners(bounds)]
+        return data + capital * np.uint8(32), bounds
+
+    def _add_to_pool(self, words: list[str]) -> np.ndarray:
+        """Encode words and say where their ids lie. One of the letters a to z goes straight to the model."""
+        model = self._tokenizer.model
+        plain = [word.isascii() and word.isalpha() and word.islower() for word in words]
+        others = iter(self._encode_each([word for word, is_plain in zip(words, plain) if not is_plain]))
+        ids, bounds = _flat(
+            [
+                [token.id for token in model.tokenize(word)] if is_plain else next(others)
+                for word, is_plain in zip(words, plain)
+            ]
+        )
+        start, self._pooled = self._pooled, self._pooled + len(ids)
+        if self._pooled > len(self._pool):
+            self._pool = np.resize(self._pool, self._pooled)
+        self._pool[start : self._pooled] = ids
+        return (start + bounds[:-1]) << 32 | np.diff(bounds)
+
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        encode = self._tokenizer.encode_batch_fast
+        return [one.ids for some in batched(texts, 512) for one in encode(some, add_special_tokens=False)]
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.int32), arrays.bounds_of(list(map(len, lists)))
