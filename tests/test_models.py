@@ -142,6 +142,12 @@ def test_there_are_as_many_shape_clusters_as_the_profiles_allow(spark, levels):
     assert sorted(number for number, _ in assigned) == list(range(len(set(levels))))
 
 
+def test_a_search_that_has_not_settled_is_an_error(spark):
+    profiles = frame(spark, "q1 double, q2 double, q3 double, q4 double", [(n,) * 4 for n in range(9)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_profiles(profiles, most_steps=2)
+
+
 def test_day_profiles(case):
     found = case.result("cluster_route_day_profiles")
     hours = by_hand.grouped([(v[0], v[9], v[5].hour, v[7]) for v in case.visits if v[9] is not None], 3)
