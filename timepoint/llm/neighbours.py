@@ -128,9 +128,9 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    """One valid vector per id, with a digest of its ``content``."""
+    """One valid vector per id, with a 128-bit digest of its ``content``."""
     valid = vectors.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding").where(_VALID)
-    content = F.unhex(F.md5(F.col("embedding").cast("string")))
+    content = F.array(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding"))
     return first_per(valid, ["vec_id"], [F.desc("embedding")]).withColumn("content", content)
 
 
