@@ -16,6 +16,9 @@ from timepoint.llm.shuffles import sieve, without
 from timepoint.operators.ordering import first_per
 from timepoint.sources.scratch import materialize
 
+# Spark's default of 64 MB is held several times over in every task, outside the heap that it accounts for.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, a single file or a folder of files."""
@@ -36,7 +39,12 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, a ``text`` that is never null, and any ``more`` columns, once per document."""
+    """``doc_id``, a ``text`` that is never null, and any ``more`` columns, once per document.
+
+    Unless the session says otherwise, texts go to Python in small batches from here on.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
     return one_row_per_document(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *more))
 
