@@ -31,6 +31,9 @@ ship_with_tasks(__name__)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 
+# Every task returns a dense gradient at every step of the fit, so it should hold many examples.
+_TASK_EXAMPLES = 20_000
+
 # The 32-bit golden ratio, as the multiplier of the rolling hash.
 _MULTIPLIER = 0x9E3779B1
 
@@ -76,8 +79,9 @@ def fit_toxicity(
         if not len(buckets):
             return ToxicityModel(gram_lengths, buckets, ratios, 0.0)
         scaled = scratch.hold(_scaled_features(examples, ToxicityModel(gram_lengths, buckets, ratios, 0.0)))
-        regression = LogisticRegression(regParam=penalty / scaled.count(), standardization=False, maxIter=60)
-        fitted = regression.fit(scaled)
+        size = scaled.count()
+        regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=60)
+        fitted = regression.fit(scaled.coalesce(size // _TASK_EXAMPLES + 1))
     return ToxicityModel(gram_lengths, buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
 
 
