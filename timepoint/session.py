@@ -11,6 +11,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Settings that only count when a session starts. They cut the fixed cost of the jobs' many small steps.
+START_UP = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 TUNING = {
     # Split a hot join key even where the next step would like to reuse the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -42,11 +49,7 @@ def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or get a session. ``settings`` and the cluster's own configuration take precedence."""
-    builder = (
-        SparkSession.builder.appName("timepoint")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("timepoint").config(map={**START_UP, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     tuning = dict(TUNING)
     if is_local(spark):
