@@ -60,6 +60,7 @@ _PRIOR_STRENGTH = 20.0
 _STEP_EVENTS = 2048
 _SHARD_EVENTS = 1 << 17
 _MEMO_BITS = 22
+_STEPS_PER_BIT = 1 << 13
 
 
 class MixingModel(NamedTuple):
@@ -109,16 +110,10 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Recent events are remembered inverted, so that the zeros of an empty memo stand for no event.
-        remembered, costs_of = np.zeros(1 << _MEMO_BITS, np.uint64), np.zeros(1 << _MEMO_BITS, np.float32)
+        memo = np.zeros(1 << _MEMO_BITS, np.uint64)
         for batch in arrays.text_slices(batches):
             events, bounds = _events(batch["text"], model.contexts)
-            places = (arrays.mix(events) >> (64 - _MEMO_BITS)).view(np.int64)
-            costs, missed = costs_of[places], np.flatnonzero(remembered[places] != ~events)
-            fresh, which = np.unique(events[missed], return_inverse=True)
-            costs[missed] = event_costs(fresh, model)[which]
-            remembered[places[missed]], costs_of[places[missed]] = ~events[missed], costs[missed]
-            bits = np.add.reduceat(costs.astype(np.float64), bounds[:-1])
+            bits = np.add.reduceat(_remembered_costs(events, model, memo), bounds[:-1]) / _STEPS_PER_BIT
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -143,17 +138,33 @@ def event_costs(events: np.ndarray, model: MixingModel) -> np.ndarray:
     return costs
 
 
+def _remembered_costs(events: np.ndarray, model: MixingModel, memo: np.ndarray) -> np.ndarray:
+    """The events' costs in whole steps, computed only for those that the task hasn't met lately.
+
+    An event is scrambled one to one. The upper bits choose its place in the memo, and the place holds
+    the lower bits above the cost, so one look gives an exact answer. A cost is never 0.
+    """
+    scrambled = events * arrays.GOLDEN
+    places, tags = (scrambled >> (64 - _MEMO_BITS)).view(np.int64), scrambled << _MEMO_BITS
+    costs = memo.take(places) ^ tags
+    missed = np.flatnonzero((costs == 0) | (costs >= len(memo)))
+    fresh, which = np.unique(events[missed], return_inverse=True)
+    costs[missed] = np.rint(event_costs(fresh, model) * _STEPS_PER_BIT).clip(1, len(memo) - 1)[which]
+    memo[places[missed]] = tags[missed] | costs[missed]
+    return costs
+
+
 def _events(texts: pa.Array, contexts: Sequence[Context]) -> tuple[np.ndarray, np.ndarray]:
     """An event for each byte and the end of every text, and their bounds. End symbols precede a text."""
     data, bounds = arrays.flat_bytes(texts)
     padded = np.insert(arrays.lower_ascii(data), np.repeat(bounds, 7), _END)
     places = np.arange(len(padded), dtype=np.int32)
     word_offsets = places - np.maximum.accumulate(places * (arrays.is_space(padded) | (padded == _END)))
-    events = arrays.eight_bytes_at(padded)[: len(padded) - 7] >> 8 << 8
-    events |= np.minimum(word_offsets[6:-1], _LONGEST_WORD_OFFSET).astype(np.uint64)
+    events = arrays.eight_bytes_at(padded)[: len(padded) - 7].copy()
+    events.view(np.uint8)[::8] = np.minimum(word_offsets[6:-1], _LONGEST_WORD_OFFSET)
     events &= np.bitwise_or.reduce(np.array([0xFF << 56, *(context.mask for context in contexts)], np.uint64))
-    counts = np.diff(bounds) + 1
-    return events[arrays.ranges(bounds[:-1] + 7 * np.arange(len(counts)), counts)], arrays.bounds_of(counts)
+    past_the_end = (bounds[1:] + 7 * np.arange(len(texts)))[:, None] + np.arange(1, 7)
+    return np.delete(events, past_the_end.ravel()), bounds + np.arange(len(bounds))
 
 
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -169,27 +180,27 @@ def _slots(events: np.ndarray, contexts: Sequence[Context], size: int) -> tuple[
     byte = (events >> 56).view(np.int64)[:, None] | 256
     values, prefixes = byte >> np.arange(7, -1, -1) & 1, byte >> np.arange(8, 0, -1)
     masks = np.array([[context.mask] for context in contexts], np.uint64)
-    homes = (arrays.mix((events & masks) + arrays.mix(masks + 1)) >> 1).view(np.int64)
-    slots = (homes[:, :, None] ^ prefixes) & (size - 1)
-    return values.ravel(), prefixes.ravel(), slots.reshape(len(contexts), -1)
+    homes = (arrays.mix((events & masks) + arrays.mix(masks + 1)) >> 1).view(np.int64) & (size - 1)
+    return values.ravel(), prefixes.ravel(), np.repeat(homes, 8, axis=1) ^ prefixes.ravel()
 
 
 def _predict(events: np.ndarray, contexts: Sequence[Context], counters: np.ndarray, counted: bool = False) -> _Bits:
     """The contexts' log odds and a constant. A ``counted`` event doesn't get to see its own occurrence."""
     values, prefixes, slots = _slots(events, contexts, len(counters))
-    zeros, ones = np.moveaxis(counters.take(slots, axis=0), -1, 0)
+    zeros, ones = np.moveaxis(counters.take(slots, axis=0), -1, 0).copy()
     if counted:
         zeros, ones = zeros - (values == 0), ones - (values == 1)
     inputs = np.ones((len(contexts) + 1, len(values)), np.float32)
     np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT), out=inputs[:-1])
     seen = zeros + ones
-    experience = (seen[:-1] > 0).sum(axis=0) * (len(_CONFIDENCE_STEPS) + 1)
-    experience += sum(seen[-1] >= step for step in _CONFIDENCE_STEPS)
+    experience = (seen[:-1] > 0).sum(axis=0, dtype=np.int16) * (len(_CONFIDENCE_STEPS) + 1)
+    for step in _CONFIDENCE_STEPS:
+        experience += seen[-1] >= step
     return _Bits(values, prefixes, 8 * experience + np.tile(np.arange(8), len(events)), inputs)
 
 
 def _mix(bits: _Bits, weights: np.ndarray) -> np.ndarray:
-    return (weights.T[:, bits.gates] * bits.inputs).sum(axis=0).clip(-_STRETCH_LIMIT, _STRETCH_LIMIT)
+    return (weights.T.take(bits.gates, axis=1) * bits.inputs).sum(axis=0).clip(-_STRETCH_LIMIT, _STRETCH_LIMIT)
 
 
 def _map_cells(bits: _Bits, stretched: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

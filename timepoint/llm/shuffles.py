@@ -109,15 +109,14 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in text_slices(batches, _HELD_KEYS // 2):
-            held.append(np.unique(keys_of(batch["text"]).view(np.int64), return_counts=True))
-            if sum(len(keys) for keys, _ in held) > _HELD_KEYS:
-                held = [_merged(held)]
-                if len(held[0][0]) > _HELD_KEYS * 3 // 4:
-                    yield pa.record_batch(list(held.pop()), ["key", "count"])
-        if held:
-            yield pa.record_batch(list(_merged(held)), ["key", "count"])
+        held = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in text_slices(batches, _HELD_KEYS):
+            found = np.concatenate([keys_of(few["text"]).view(np.int64) for few in text_slices([batch])])
+            held = _counted_in(*held, found)
+            if len(held[0]) > _HELD_KEYS:
+                yield pa.record_batch(list(held), ["key", "count"])
+                held = held[0][:0], held[1][:0]
+        yield pa.record_batch(list(held), ["key", "count"])
 
     partial_counts = texts.select("text").mapInArrow(count, "key long, count long")
     return partial_counts.groupBy("key").agg(F.sum("count").alias("count"))
@@ -152,11 +151,15 @@ def sum_tables(
     return total
 
 
-def _merged(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = map(np.concatenate, zip(*counted))
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(changes(keys[order]))
-    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+def _counted_in(keys: np.ndarray, counts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and their counts after those ``found`` are added. It reuses the arrays that it is given."""
+    found.sort()
+    firsts = np.flatnonzero(changes(found))
+    distinct, repeats = found[firsts], np.diff(firsts, append=len(found))
+    places = np.searchsorted(keys, distinct)
+    known = keys.take(places, mode="clip") == distinct if len(keys) else np.zeros(len(distinct), bool)
+    counts[places[known]] += repeats[known]
+    return np.insert(keys, places[~known], distinct[~known]), np.insert(counts, places[~known], repeats[~known])
 
 
 def _block_row(start: int, block: np.ndarray) -> pa.RecordBatch:
