@@ -47,8 +47,12 @@ def number_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def with_numbers(snapshots: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Give each snapshot the ``snapshot_no`` that its file has in ``numbers``."""
-    known = numbers.selectExpr("file_path AS path", "archive_path AS archive", "snapshot_no")
+    """Give each snapshot the ``snapshot_no`` that its file has in ``numbers``.
+
+    Stored snapshots compress so well that Spark would otherwise broadcast them to the few tasks that
+    hold the numbers.
+    """
+    known = numbers.selectExpr("file_path AS path", "archive_path AS archive", "snapshot_no").hint("shuffle_hash")
     return snapshots.join(known, F.expr("file_path = path AND archive_path <=> archive")).drop("path", "archive")
 
 
