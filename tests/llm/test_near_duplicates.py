@@ -3,11 +3,19 @@
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from tests.llm.support import ODD_ROWS, by_id, documents, edited, prose, stored, words_of
 from tests.support import by_hand
 from tests.support.compare import assert_same_rows
 from timepoint.llm.near_duplicates import near_duplicate_groups
 from timepoint.llm.queries import near_duplicates
+from timepoint.llm.shuffles import tiles
+
+CROWDS = {
+    "one boilerplate": [prose("notice", 84) + prose(n, 20) for n in range(300)],
+    "one original": [edited(prose("original", 200), range(5 + n % 7, 195, 12)[: n % 10], n) for n in range(300)],
+}
 
 
 def groups_from_all_pairs(rows):
@@ -45,6 +53,20 @@ def test_thresholds_chains_crowds_and_odd_rows(spark):
     assert_same_rows(found, groups_from_all_pairs(rows))
 
 
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, monkeypatch, crowd):
+    comparisons = []
+
+    def counted_tiles(probes, members, *rest):
+        comparisons.append(probes.count() * members.count())
+        return tiles(probes, members, *rest)
+
+    monkeypatch.setattr("timepoint.llm.near_duplicates.tiles", counted_tiles)
+    rows = list(enumerate(map(" ".join, CROWDS[crowd])))
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), groups_from_all_pairs(rows))
+    assert comparisons[0] <= len(rows)
+
+
 def test_documents_without_links_and_no_documents(spark):
     assert_same_rows(near_duplicate_groups(documents(spark, [(1, None), (2, "a")])), [(1, 0, 1, True), (2, 1, 2, True)])
     assert near_duplicate_groups(documents(spark, [])).isEmpty()

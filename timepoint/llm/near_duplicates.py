@@ -2,11 +2,13 @@
 
 1. Documents with the same set of shingles are represented by the first of them.
 2. An LSH forest ties the representatives into *neighbourhoods*, loosely enough to keep links whole.
-3. Each member's full set is compared with that of its neighbourhood's *hub*, the most central one.
-4. The members that aren't linked to the hub are compared with all other members, in bounded tiles.
+3. Each member's full set is compared with that of its neighbourhood's *hub*, a central member. One
+   that isn't linked to the hub is an *outsider*.
+4. Where there are outsiders, the hub moves to the member that differs least from all the others.
+5. Exact bounds rule out most outsiders and members, and the rest are compared in bounded tiles.
 
 Every link is thus confirmed on full sets, and a group of any size that gathers around one original
-costs one comparison per member. See :mod:`timepoint.llm.corpus` for odd rows.
+or one boilerplate costs one comparison per member. See :mod:`timepoint.llm.corpus` for odd rows.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
@@ -59,10 +61,12 @@ def near_duplicate_groups(
     pairs = materialize(plausible_pairs(without(filled, copies, "doc_id"), forest, min_percent / 100))
     members = materialize(attach(texts, _hubs(pairs), "doc_id"))
     compared = materialize(_compare_with_hubs(members, shingle_words, min_percent))
+    recentred = materialize(_recentred(compared, min_percent))
     links = [
         copies.toDF("source", "target"),
-        compared.where("doc_id != label").selectExpr("doc_id AS source", "label AS target"),
-        _links_of_outsiders(compared, min_percent, tile_shingles),
+        _links_to_hubs(compared),
+        _links_to_hubs(recentred),
+        _links_of_outsiders(recentred, min_percent, tile_shingles),
     ]
     components = connected_components(materialize(union_all(links)), [])
     named = with_totals(components, ["component"], "node", F.min("node").alias("least"))
@@ -141,6 +145,40 @@ def _compare_with_hubs(members: DataFrame, width: int, min_percent: int) -> Data
     return salted_join(members, hubs, ["hub"], "doc_id").mapInArrow(compare, schema)
 
 
+def _recentred(compared: DataFrame, min_percent: int) -> DataFrame:
+    """The neighbourhoods that have outsiders, compared anew with their exact medoid as the hub.
+
+    ``private`` counts differences of a member that no other member has.
+    """
+    members, _ = sieve(compared, compared.where("label != hub"), "hub")
+    held = members.select("hub", "doc_id", F.explode("differences").alias("shingle"))
+    shared = (
+        with_totals(held, ["hub", "shingle"], "doc_id", F.count("*").alias("holders"), having="holders > 1")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("shared"), F.sum("holders").alias("company"))
+    )
+    members = materialize(members.join(shared, "doc_id", "left").fillna(0))
+
+    # A member's summed distance to all others, less the hub's.
+    remoteness = F.expr("crowd * size(differences) - 2 * company")
+    medoid = F.min_by(F.struct("doc_id", "size", "differences"), F.struct(remoteness, "doc_id")).alias("medoid")
+    medoids = with_totals(members, ["hub"], "doc_id", F.count("*").alias("crowd")).groupBy("hub").agg(medoid)
+    sides = "differences", "medoid.differences"
+    linked = _are_linked(F.col("size") + F.col("medoid.size"), F.size("differences"), min_percent)
+    return (
+        salted_join(members, medoids, ["hub"], "doc_id")
+        .withColumn("private", F.size("differences") - F.col("shared"))
+        .withColumn("differences", F.concat(F.array_except(*sides), F.array_except(*reversed(sides))))
+        .withColumn("hub", F.col("medoid.doc_id"))
+        .withColumn("label", F.when(linked, F.col("hub")).otherwise(F.col("doc_id")))
+        .select(*compared.columns, "private")
+    )
+
+
+def _links_to_hubs(compared: DataFrame) -> DataFrame:
+    return compared.where("doc_id != label").selectExpr("doc_id AS source", "label AS target")
+
+
 def _links_of_outsiders(compared: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
     """Enough links to connect each member not linked to its hub with everything that it is linked to."""
 
@@ -160,11 +198,40 @@ def _links_of_outsiders(compared: DataFrame, min_percent: int, tile_shingles: in
                 labels[np.isin(labels, met)] = doc_id
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
 
-    outsiders = compared.where("label != hub")
-    members, _ = sieve(compared, outsiders, "hub")
+    contenders = materialize(attach(compared, _contenders(compared, min_percent), "doc_id"))
+    outsiders, members = (contenders.where(role).select(compared.columns) for role in ("may_find", "may_be_found"))
     load = (F.size("differences") + 1) / tile_shingles
     return tiles(outsiders, members, "hub", "doc_id", load).applyInArrow(link, "source long, target long")
 
 
-def _are_linked(both_sizes: np.ndarray, differing: np.ndarray, min_percent: int) -> np.ndarray:
-    return 100 * (both_sizes - differing) >= min_percent * (both_sizes + differing)
+def _contenders(compared: DataFrame, min_percent: int) -> DataFrame:
+    """The outsiders that ``may_find`` a link, and the members that ``may_be_found`` by one.
+
+    Two members differ at least in the private differences of both. They also differ at least in all the
+    differences of one, plus the private ones of the other, less the rest of the other's. Either bound is
+    a sum of one term per member, as is the number of differences that a link allows. So each member has a
+    *slack*, and one whose slack stays negative with the best slack of the other side has no link there.
+    """
+
+    def slack(differing: str) -> Column:
+        return (100 - min_percent) * F.col("size") - (100 + min_percent) * F.expr(differing).cast("long")
+
+    is_outsider = F.col("label") != F.col("hub")
+    slacks = {
+        "outsider_private": F.when(is_outsider, slack("private")),
+        "member_private": slack("private"),
+        "outsider_whole": F.when(is_outsider, slack("size(differences)")),
+        "member_whole": slack("2 * private - size(differences)"),
+    }
+    members = compared.where("doc_id != hub").withColumns(slacks).select("doc_id", "hub", *slacks)
+    best = (F.max(name).alias(f"best_{name}") for name in slacks)
+    roles = with_totals(members, ["hub"], "doc_id", *best).selectExpr(
+        "doc_id",
+        "outsider_private + best_member_private >= 0 AND outsider_whole + best_member_whole >= 0 AS may_find",
+        "member_private + best_outsider_private >= 0 AND member_whole + best_outsider_whole >= 0 AS may_be_found",
+    )
+    return materialize(roles.where("may_find OR may_be_found"))
+
+
+def _are_linked(both_sizes: np.ndarray | Column, differing: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    return 100 * (both_sizes - differing) >= percent * (both_sizes + differing)
