@@ -42,6 +42,7 @@ BUCKET_SUFFIXES = 1 << 21
 MAX_SPLITTERS = 1 << 20
 
 _SAMPLES_PER_BUCKET = 16
+_BUCKETS_PER_TASK = 4
 _PACKING_BYTES = 1 << 23
 
 
@@ -75,7 +76,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, bucket_suffixes: int = BU
         lower, upper = (keys[at : at + 1].tobytes() or None for at in (bucket - 1, bucket))
         return repeated_spans(rows, lower, upper, length)
 
-    buckets = texts.mapInArrow(deal, "bucket long, rows binary").groupBy("bucket")
+    tasks = max(shuffle_partitions(docs.sparkSession), len(splitters.value) // _BUCKETS_PER_TASK)
+    buckets = texts.mapInArrow(deal, "bucket long, rows binary").repartition(tasks, "bucket").groupBy("bucket")
     spans = buckets.applyInArrow(sort, "doc_id long, start long, end long")
     spans = materialize(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
