@@ -28,7 +28,7 @@ def test_held_out_precision_and_recall(spark):
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) and predicted == (score >= 0.7)
     tested = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in found if held_out and doc_id in labels]
     caught = tested.count((1, 1))
-    assert caught / (caught + tested.count((0, 1))) > 0.95 and caught / (caught + tested.count((1, 0))) > 0.8
+    assert caught / (caught + tested.count((0, 1))) > 0.95 and caught / (caught + tested.count((1, 0))) > 0.9
 
 
 def test_odd_rows_and_unseen_spellings(spark):

@@ -1,7 +1,8 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
-Each n-gram that a text holds enters a logistic regression not as 1 but as the log of how much more
-often toxic texts hold it. Counting and fitting both cover all labelled documents, and a score
+An n-gram's *strength* in a text is one plus the log of its count, which tells a chance occurrence from a
+habit without letting one repeated word decide. It enters a logistic regression times the log of how much
+stronger the n-gram is in toxic texts. Counting and fitting both cover all labelled documents, and a score
 depends on the text alone. See :mod:`timepoint.llm.corpus` for odd rows.
 """
 
@@ -69,8 +70,8 @@ def fit_toxicity(
 
     def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in text_slices(batches):
-            rows, buckets = _distinct_grams(batch["text"], gram_lengths)
-            np.add.at(table, buckets + _BUCKETS * batch["toxic"].to_numpy(zero_copy_only=False)[rows], 1.0)
+            rows, buckets, strengths = _grams(batch["text"], gram_lengths)
+            np.add.at(table, buckets + _BUCKETS * batch["toxic"].to_numpy(zero_copy_only=False)[rows], strengths)
 
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.hold(attach(texts_of(docs), known, "doc_id").select("text", "toxic"))
@@ -92,8 +93,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows, features in _features(batches, model):
-            margin = model.bias + np.bincount(rows, model.weights[features], len(batch))
+        for batch, rows, _, values in _features(batches, model):
+            margin = model.bias + np.bincount(rows, values, len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": np.exp(-np.logaddexp(0, -margin))})
 
     scores = texts_of(docs).mapInArrow(score, "doc_id long, score double")
@@ -123,13 +124,13 @@ def _scaled_features(examples: DataFrame, ratios: ToxicityModel) -> DataFrame:
     layout = to_arrow_type(VectorUDT.sqlType())
 
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, rows, features in _features(batches, ratios):
+        for batch, rows, features, values in _features(batches, ratios):
             bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
             parts = [
                 np.zeros(len(batch), np.int8),
                 np.full(len(batch), len(ratios.buckets), np.int32),
                 list_array(features.astype(np.int32), bounds),
-                list_array(ratios.weights[features], bounds),
+                list_array(values, bounds),
             ]
             vectors = pa.StructArray.from_arrays(parts, layout.names).cast(layout)
             yield pa.record_batch({"label": batch["toxic"].cast(pa.float64()), "features": vectors})
@@ -139,19 +140,20 @@ def _scaled_features(examples: DataFrame, ratios: ToxicityModel) -> DataFrame:
 
 def _features(
     batches: Iterator[pa.RecordBatch], model: ToxicityModel
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches, each with the rows and feature numbers of the model's n-grams in it."""
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of the batches, each with the rows, feature numbers and weighted strengths of the model's n-grams."""
     wanted = np.zeros(_BUCKETS, bool)
     wanted[model.buckets] = True
     for batch in text_slices(batches):
-        rows, buckets = _distinct_grams(batch["text"], model.gram_lengths, wanted)
-        yield batch, rows, np.searchsorted(model.buckets, buckets)
+        rows, buckets, strengths = _grams(batch["text"], model.gram_lengths, wanted)
+        features = np.searchsorted(model.buckets, buckets)
+        yield batch, rows, features, model.weights[features] * strengths
 
 
-def _distinct_grams(
+def _grams(
     texts: pa.Array, lengths: range, wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row and bucket of each distinct n-gram, in order. Case and punctuation make no difference."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, bucket and strength of each distinct n-gram, in order. Case and punctuation make no difference."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     codes = np.where(_PARTS_WORDS.take(codes, mode="clip"), np.uint32(32), codes)
@@ -165,5 +167,6 @@ def _distinct_grams(
             at = at[row[at] == row[at + length - 1]]
             found.append(row[at] << _BUCKET_BITS | buckets[at])
     keys = np.sort(np.concatenate(found))
-    keys = keys[changes(keys)]
-    return keys >> _BUCKET_BITS, keys & (_BUCKETS - 1)
+    firsts = np.flatnonzero(changes(keys))
+    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
+    return keys >> _BUCKET_BITS, keys & (_BUCKETS - 1), 1 + np.log(counts)
