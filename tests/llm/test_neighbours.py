@@ -70,3 +70,12 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 def test_no_vectors_give_no_neighbours(spark):
     assert nearest_neighbours(frame(spark, VECTORS, []), frame(spark, VECTORS, [])).isEmpty()
+
+
+def test_a_query_far_from_all_clusters_still_gets_its_full_count(spark):
+    random = np.random.default_rng(5)
+    centre = random.normal(size=32)
+    points = [*(centre + 0.01 * random.normal(size=(300, 32))), -centre]
+    vectors = frame(spark, "vec_id long, embedding array<double>", list(enumerate(map(np.ndarray.tolist, points))))
+    found = nearest_neighbours(vectors, vectors).groupBy("query_id").count()
+    assert sorted(rows_of(found)) == [(key, 5) for key in range(len(points))]

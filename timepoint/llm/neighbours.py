@@ -2,7 +2,8 @@
 
 A pseudo-rotation of random signs and Hadamard transforms turns each vector, and the signed axis
 nearest to it is its hash. Every vector enters one cell of each table. A query probes the cells that
-lie closest to it, and their members are ranked by their exact cosine.
+lie closest to it, and their members are ranked by their exact cosine. A query in a sparse region, which
+finds too few, probes ever more cells until it has enough.
 
 - Rows without a ``vec_id``, and vectors that are null, zero or hold a null or non-finite component,
   take no part. Rows that share a ``vec_id`` count once, with the greatest vector.
@@ -32,6 +33,7 @@ ship_with_tasks(__name__)
 BLOCK_ROWS = 2048
 
 _ROTATION_ROUNDS = 3
+_PROBE_GROWTH = 8
 _ROUNDING = 1e-12
 _HITS = "query_id long, vec_id long, score double"
 _VALID = (
@@ -96,13 +98,15 @@ def nearest_neighbours(
     Tables get finer with the data, to hold about ``cell_rows`` vectors per cell. Up to
     ``trial_queries`` queries are first answered by brute force, which sets the number of ``probes``
     per table to the least that reaches ``target_recall``; ``trial_recall`` reports what it reached.
+    Every query gets ``k`` rows, or all other vectors if there are fewer.
     """
     # Of equal vectors, only the k + 1 with the least ids can be in a result. Equal queries search once.
     members = materialize(top_per(_usable(vectors), ["content"], ["vec_id"], k + 1).select("vec_id", "embedding"))
     askers = materialize(_usable(queries))
     searchers = materialize(first_per(askers, ["content"], ["vec_id"]))
     sizes = [side.agg(F.count("*"), F.max(F.size("embedding"))).first() for side in (members, searchers)]
-    bits = max(0, sizes[0][0] // cell_rows - 1).bit_length()
+    indexed = sizes[0][0]
+    bits = max(0, indexed // cell_rows - 1).bit_length()
     hashing = CrossPolytopes(max(dimensions or 1 for _, dimensions in sizes), tables, bits, seed)
 
     trial = searchers.orderBy(F.xxhash64("vec_id"), "vec_id").limit(trial_queries).toArrow()
@@ -112,9 +116,19 @@ def nearest_neighbours(
         is_probe = tile["is_probe"].to_numpy()
         return _best_matches(tile.filter(is_probe), tile.filter(~is_probe), hashing.width, k + 1).drop("embedding")
 
-    index, lookups = _in_cells(members, hashing, 1), _in_cells(searchers.drop("content"), hashing, probes)
-    hits = tiles(lookups, index, "cell", "vec_id", F.lit(1 / block_rows)).applyInArrow(rerank, _HITS)
-    best = top_per(hits.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k + 1)
+    def search(index: DataFrame, asking: DataFrame, probes: int) -> DataFrame:
+        lookups = _in_cells(asking, hashing, probes)
+        hits = tiles(lookups, index, "cell", "vec_id", F.lit(1 / block_rows)).applyInArrow(rerank, _HITS)
+        best = materialize(top_per(hits.distinct(), ["query_id"], [F.desc("score"), "vec_id"], k + 1))
+        best = best.withColumn("probes", F.lit(probes))
+        served = best.where(F.col("rank_no") == min(k + 1, indexed)).select("query_id")
+        short = asking.join(served.toDF("vec_id"), "vec_id", "left_anti")
+        if not indexed or probes >= 1 << hashing.bits or short.isEmpty():
+            return best
+        wider = search(index, materialize(short), min(probes * _PROBE_GROWTH, 1 << hashing.bits))
+        return best.join(served, "query_id", "left_semi").unionByName(wider)
+
+    best = search(_in_cells(members, hashing, 1), searchers.drop("content"), probes)
     best = best.join(searchers.selectExpr("vec_id AS query_id", "content"), "query_id").drop("query_id")
     answers = salted_join(askers.selectExpr("vec_id AS query_id", "content"), best, ["content"], "query_id")
     return top_per(answers.where("vec_id != query_id"), ["query_id"], [F.desc("score"), "vec_id"], k).select(
@@ -122,7 +136,7 @@ def nearest_neighbours(
         F.col("rank_no").alias("rank"),
         "vec_id",
         "score",
-        F.lit(probes).alias("probes"),
+        "probes",
         F.lit(recall).alias("trial_recall"),
     )
 
