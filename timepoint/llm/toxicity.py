@@ -14,16 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.llm.arrays import bounds_of, changes, list_array, owners, text_slices
+from timepoint.llm.arrays import bounds_of, changes, owners, text_slices
 from timepoint.llm.corpus import texts_of
+from timepoint.llm.logistic import fit_logistic
 from timepoint.llm.shuffles import attach, sum_tables
 from timepoint.sources.scratch import Scratch
 
@@ -32,8 +29,9 @@ ship_with_tasks(__name__)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 
-# Every task returns a dense gradient at every step of the fit, so it should hold many examples.
-_TASK_EXAMPLES = 20_000
+# The examples dealt to a task, and how many of their feature values are fitted at once.
+_TASK_EXAMPLES = 5_000
+_SHARD_VALUES = 1 << 22
 
 # The 32-bit golden ratio, as the multiplier of the rolling hash.
 _MULTIPLIER = 0x9E3779B1
@@ -63,7 +61,8 @@ def fit_toxicity(
 
     Null labels are ignored, and of several labels for one document the greatest holds. An n-gram
     takes part if the G statistic of its counts reaches ``min_evidence``; those below have a ratio
-    that chance explains. ``penalty`` weighs the squared weights against the summed loss. Without
+    that chance explains. The examples are dealt into bounded shards, whose regressions are averaged;
+    ``penalty`` weighs the squared weights against a shard's summed loss. Without
     examples of both kinds nothing can be learnt, and the model scores every text 0.5.
     """
     known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
@@ -74,16 +73,15 @@ def fit_toxicity(
             np.add.at(table, buckets + _BUCKETS * batch["toxic"].to_numpy(zero_copy_only=False)[rows], strengths)
 
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.hold(attach(texts_of(docs), known, "doc_id").select("text", "toxic"))
+        examples = scratch.hold(attach(texts_of(docs), known, "doc_id"))
         clean, toxic = sum_tables(examples, 2 * _BUCKETS, count).reshape(2, -1)
         buckets, ratios = log_count_ratios(toxic, clean, min_evidence, max_features)
         if not len(buckets):
             return ToxicityModel(gram_lengths, buckets, ratios, 0.0)
-        scaled = scratch.hold(_scaled_features(examples, ToxicityModel(gram_lengths, buckets, ratios, 0.0)))
-        size = scaled.count()
-        regression = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=60)
-        fitted = regression.fit(scaled.coalesce(size // _TASK_EXAMPLES + 1))
-    return ToxicityModel(gram_lengths, buckets, ratios * fitted.coefficients.toArray(), fitted.intercept)
+        dealt = examples.repartition(examples.count() // _TASK_EXAMPLES + 1)
+        mixed = dealt.sortWithinPartitions(F.xxhash64("doc_id"))
+        fitted = _mean_regression(mixed, ToxicityModel(gram_lengths, buckets, ratios, 0.0), penalty)
+    return ToxicityModel(gram_lengths, buckets, ratios * fitted[:-1], float(fitted[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
@@ -119,23 +117,27 @@ def log_count_ratios(
     return able[best], rates[0] - rates[1]
 
 
-def _scaled_features(examples: DataFrame, ratios: ToxicityModel) -> DataFrame:
-    """The ``label`` and the sparse ``features`` vector of each example."""
-    layout = to_arrow_type(VectorUDT.sqlType())
+def _mean_regression(examples: DataFrame, ratios: ToxicityModel, penalty: float) -> np.ndarray:
+    """The shards' weights and bias, averaged by their numbers of examples in one pass (Mann et al., 2009)."""
 
-    def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
+        parts, held_rows, held_values = [], 0, 0
         for batch, rows, features, values in _features(batches, ratios):
-            bounds = bounds_of(np.bincount(rows, minlength=len(batch)))
-            parts = [
-                np.zeros(len(batch), np.int8),
-                np.full(len(batch), len(ratios.buckets), np.int32),
-                list_array(features.astype(np.int32), bounds),
-                list_array(values, bounds),
-            ]
-            vectors = pa.StructArray.from_arrays(parts, layout.names).cast(layout)
-            yield pa.record_batch({"label": batch["toxic"].cast(pa.float64()), "features": vectors})
-
-    return examples.mapInArrow(scale, StructType().add("label", "double").add("features", VectorUDT()))
+            parts.append((batch["toxic"].to_numpy(zero_copy_only=False), rows + held_rows, features, values))
+            held_rows, held_values = held_rows + len(batch), held_values + len(values)
+            if held_values >= _SHARD_VALUES:
+                yield parts
+                parts, held_rows, held_values = [], 0, 0
+        if parts:
+            yield parts
+
+    def fit(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
+        for parts in shards(batches):
+            labels, *entries = map(np.concatenate, zip(*parts))
+            table += len(labels) * np.append(fit_logistic(labels, *entries, len(ratios.buckets), penalty), 1)
+
+    sums = sum_tables(examples, len(ratios.buckets) + 2, fit)
+    return sums[:-1] / sums[-1]
 
 
 def _features(
