@@ -1,6 +1,6 @@
 """Near-duplicate groups against the comparison of all pairs."""
 
-from itertools import combinations
+from itertools import combinations, groupby
 from random import Random
 
 import pytest
@@ -53,6 +53,21 @@ def test_thresholds_chains_crowds_and_odd_rows(spark):
     assert_same_rows(found, groups_from_all_pairs(rows))
 
 
+def test_tight_groups_that_are_barely_linked_become_one(spark):
+    texts = []
+    for pair in range(60):
+        for revision in range(2):
+            page = prose(f"page {pair}", 1524) + prose(f"revision {pair} {revision}", 238)
+            texts += [[*page, f"variant{n}"] for n in range(4 + (pair + revision) % 7)]
+    rows = list(enumerate(map(" ".join, texts)))
+    pages = [list(group) for _, group in groupby(rows, lambda row: row[1][:200])]
+    expected = [row for page in pages for row in groups_from_all_pairs(page)]
+    assert sum(kept for *_, kept in expected) == 60
+    found = near_duplicate_groups(documents(spark, rows))
+    assert found.where("kept").count() == 60
+    assert_same_rows(found, expected)
+
+
 @pytest.mark.parametrize("crowd", CROWDS)
 def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, monkeypatch, crowd):
     comparisons = []

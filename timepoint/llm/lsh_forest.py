@@ -3,8 +3,9 @@
 Each tree reads the MinHash signatures from another position on, and sorts them. Similar sets then
 share a long prefix and lie side by side. A set is paired with the few that share its longest
 prefixes, so the depth that counts adapts to the region: in a sparse one the root is enough, and in
-a crowded one, such as documents with the same boilerplate, only deep agreement is. The sort is by
-range, which spreads a region of any size over as many tasks as it needs.
+a crowded one, such as documents with the same boilerplate, only deep agreement is. A tight group
+would keep to itself that way, so sibling subtrees are paired too, at every depth, which connects all
+sets under one root. The sort is by range, which spreads a region of any size over as many tasks as it needs.
 """
 
 from __future__ import annotations
@@ -86,10 +87,12 @@ def _prefix_neighbours(signed: DataFrame, forest: Forest) -> DataFrame:
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = tail = np.empty((0, len(_LABEL)), np.int64)
         for batch in batches:
-            rows = np.vstack([tail, np.column_stack(batch.columns)])
-            head = head if len(head) == forest.partners else rows[: forest.partners]
-            tail = rows[-forest.partners :]
-            yield _sparse_batch(dict(zip(("source", "target"), _closest(rows, forest.partners))))
+            fresh = np.column_stack(batch.columns)
+            rows = np.vstack([tail, fresh])
+            head = _rim(np.vstack([head, fresh]), forest.partners)
+            tail = _rim(rows[::-1], forest.partners)[::-1]
+            pairs = np.hstack([_closest(rows, forest.partners), _siblings(rows, forest.partners)])
+            yield _sparse_batch(dict(zip(("source", "target"), pairs)))
         yield _sparse_batch(dict(zip(_LABEL, np.unique(np.vstack([head, tail]), axis=0).T)))
 
     schema = "root long, path long, doc_id long"
@@ -114,14 +117,11 @@ def _labels(signatures: np.ndarray, tree: int, forest: Forest) -> tuple[np.ndarr
 
 def _closest(rows: np.ndarray, partners: int) -> np.ndarray:
     """The lesser and greater ids of each sorted row and its neighbours with the longest common prefix."""
-    root, path, ids = rows.T
+    ids = rows[:, 2]
     distances = np.array([side * step for step in range(1, partners + 1) for side in (1, -1)])
-    level_limits = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
     depths = np.zeros((len(rows), len(distances)), np.int8)
     for step in range(1, partners + 1):
-        left = np.flatnonzero(root[:-step] == root[step:])
-        unequal_levels = np.searchsorted(level_limits, (path[left] ^ path[left + step]).view(np.uint64), "right")
-        depths[left, 2 * step - 2] = depths[left + step, 2 * step - 1] = 1 + _PATH_LEVELS - unequal_levels
+        depths[:-step, 2 * step - 2] = depths[step:, 2 * step - 1] = _common_depths(rows[:-step], rows[step:])
     crowded = np.flatnonzero(depths.any(axis=1))[:, None]
     best = np.argsort(-depths[crowded[:, 0]], kind="stable")[:, :partners]
     own, other = np.broadcast_arrays(crowded, crowded + distances[best])
@@ -129,6 +129,34 @@ def _closest(rows: np.ndarray, partners: int) -> np.ndarray:
     return np.sort(ids[np.stack(np.divmod(places, len(rows)))], axis=0)
 
 
+def _siblings(rows: np.ndarray, partners: int) -> np.ndarray:
+    """The lesser and greater ids of each subtree's last row and the first rows of its next siblings."""
+    depths = _common_depths(rows[:-1], rows[1:])
+    forks = np.flatnonzero(depths)
+    forks = forks[np.argsort(depths[forks], kind="stable")]
+    last = np.concatenate([forks[: len(forks[step:])] for step in range(partners)])
+    first = np.concatenate([forks[step:] + 1 for step in range(partners)])
+    same_parent = _common_depths(rows[last], rows[first]) == depths[last]
+    return np.sort(rows[np.stack([last, first])[:, same_parent & (last < first)], 2], axis=0)
+
+
+def _rim(rows: np.ndarray, partners: int) -> np.ndarray:
+    """The rows that one before them may be paired with: the first few, and those that open the first subtrees."""
+    rooted = rows[rows[:, 0] == rows[:1, 0]]
+    depths = _common_depths(rooted[:-1], rooted[1:])
+    openers = [np.flatnonzero(depths == depth)[:partners] + 1 for depth in np.unique(depths)]
+    return rows[np.unique(np.concatenate([np.arange(min(partners, len(rows))), *openers]))]
+
+
+def _common_depths(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many levels each two rows have in common, the root being the first."""
+    level_limits = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    depths, rooted = np.zeros(len(one), np.int8), np.flatnonzero(one[:, 0] == other[:, 0])
+    unequal_levels = np.searchsorted(level_limits, (one[rooted, 1] ^ other[rooted, 1]).view(np.uint64), "right")
+    depths[rooted] = 1 + _PATH_LEVELS - unequal_levels
+    return depths
+
+
 def _sparse_batch(given: dict[str, np.ndarray]) -> pa.RecordBatch:
     nulls = pa.nulls(len(next(iter(given.values()))), pa.int64())
     return pa.record_batch({name: given.get(name, nulls) for name in (*_LABEL, "source", "target")})
