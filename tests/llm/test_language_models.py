@@ -63,6 +63,20 @@ def test_unseen_prose_costs_close_to_its_entropy_and_noise_far_more(spark, model
     assert score == pytest.approx(-bits * (size + 1) * math.log10(2)) and capitalised[2] == score
 
 
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, model):
+    # The last text is junk made up for the test.
+    docs = documents(spark, [*ROWS, (100, text("unseen", 300)), (101, "q7#zX 0x9f~ jjw")])
+    cramped = fit_mixing_model(documents(spark, ROWS), table_bits=8)
+    assert_same_rows(score_texts(docs, cramped), rows_of(score_texts(docs, model)))
+
+
+def test_costs_do_not_depend_on_the_number_of_shards(model, monkeypatch):
+    events = model.events.toArrow()["key"].to_numpy().view(np.uint64)
+    in_one_shard = event_costs(events, model)
+    monkeypatch.setattr("timepoint.llm.context_mixing._SHARD_EVENTS", len(events) // 3)
+    assert event_costs(events, model) == pytest.approx(in_one_shard)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "abc"), (2, None)])
     blank = fit_mixing_model(nothing, table_bits=10)

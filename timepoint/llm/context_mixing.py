@@ -1,16 +1,19 @@
 """A byte-level language model by online logistic context mixing (Mahoney, 2005).
 
-Every bit of a text is predicted by several hashed contexts. A gate picks a set of weights by how much
+Every bit of a text is predicted by several contexts. A gate picks a set of weights by how much
 those contexts have seen, the weights mix the predictions in the logistic domain, and an adaptive
 probability map refines the result.
 
 All that the model can see of a byte and its past fits into one 64-bit *event*. The corpus is thus
 reduced to its distinct events and their counts, which is what lets every training byte take part:
 
-1. The events are counted into the contexts' bit counters.
+1. The events are dealt into shards by the two bytes before the predicted one. A context that sees those
+   bytes lies in one shard, which counts its bits exactly. Each shorter context has a broadcast counter.
 2. Each shard of events streams through a mixer that learns online, and the shards are then merged.
 3. A last stream adapts the probability map to the errors that the merged mixer still makes.
 
+The costs of the most frequent events are broadcast. All others are worked out in their shards and joined.
+
 Texts are read with A to Z in lower case and closed by an end symbol, so an empty text has a
 probability too. See :mod:`timepoint.llm.corpus` for odd rows.
 """
@@ -30,8 +33,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm import arrays
 from timepoint.llm.corpus import texts_of
-from timepoint.llm.shuffles import count_keys, sum_tables
-from timepoint.sources.scratch import Scratch
+from timepoint.llm.shuffles import count_keys, salted_join, sum_tables
+from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -59,17 +62,23 @@ _MAP_SHAPE = (256, 2 * _STRETCH_LIMIT + 1, 2)
 _PRIOR_STRENGTH = 20.0
 _STEP_EVENTS = 2048
 _SHARD_EVENTS = 1 << 17
-_MEMO_BITS = 22
+_SHARD_ORDER = 2
+_SHORT_SLOTS = 256 * (_LONGEST_WORD_OFFSET + 1) * 256
 _STEPS_PER_BIT = 1 << 13
 
 
 class MixingModel(NamedTuple):
-    """Counts of zeros and ones per hashed context, the weights of each gate, and the probability map."""
+    """The counted events, the short contexts' zeros and ones, the weights of each gate, and the probability map.
+
+    ``frequent`` holds some events and their costs, each at the place that its hash gives.
+    """
 
     contexts: Sequence[Context]
+    events: DataFrame
     counters: Broadcast
     weights: np.ndarray
     corrections: np.ndarray
+    frequent: Broadcast | None = None
 
 
 class _Bits(NamedTuple):
@@ -82,25 +91,27 @@ class _Bits(NamedTuple):
 
 
 def fit_mixing_model(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS, table_bits: int = 22) -> MixingModel:
-    """Learn from every byte of the documents. ``2 ** table_bits`` pairs of counters are broadcast.
+    """Learn from every byte of the documents. ``2 ** table_bits`` costs are broadcast, which changes no score.
 
     ``contexts`` go from the shortest to the longest. Without documents, every byte costs eight bits.
     """
-    spark = docs.sparkSession
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    short = [context for context in contexts if context.order < _SHARD_ORDER]
 
     def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for events, repeats in _steps(batches):
-            values, _, slots = _slots(events, contexts, 1 << table_bits)
-            np.add.at(table, (2 * slots + values).ravel(), np.tile(repeats, len(contexts)))
+        for batch in batches:
+            events, repeats = batch["key"].to_numpy().view(np.uint64), np.repeat(batch["count"].to_numpy(), 8)
+            values, prefixes = _bits_of(events)
+            for own, context in zip(table.reshape(-1, 2 * _SHORT_SLOTS), short):
+                np.add.at(own, 2 * _slots(events, prefixes, context) + values, repeats.astype(float))
 
-    with Scratch(spark) as scratch:
-        counted = scratch.hold(count_keys(texts_of(docs), lambda texts: _events(texts, contexts)[0]))
-        past = F.xxhash64(F.shiftleft("key", 8))
-        shards = counted.repartition(counted.count() // _SHARD_EVENTS + 1, past).sortWithinPartitions(past, "key")
-        counters = sum_tables(counted, 2 << table_bits, count).astype(np.float32)
-        shared = spark.sparkContext.broadcast(counters.reshape(-1, 2))
-        weights = _learn_weights(shards, contexts, shared)
-        return MixingModel(contexts, shared, weights, _learn_corrections(counted, contexts, shared, weights))
+    counted = materialize(count_keys(texts_of(docs), lambda texts: _events(texts, contexts)[0]))
+    counters = sum_tables(counted, 2 * _SHORT_SLOTS * len(short), count).astype(np.float32)
+    shared = broadcast(dict(zip((context.mask for context in short), counters.reshape(-1, _SHORT_SLOTS, 2))))
+    shards = _shards(counted)
+    weights = _learn_weights(shards, contexts, shared)
+    model = MixingModel(contexts, counted, shared, weights, _learn_corrections(shards, contexts, shared, weights))
+    return model._replace(frequent=broadcast(_frequent_costs(model, 1 << table_bits)))
 
 
 def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
@@ -108,50 +119,75 @@ def score_texts(docs: DataFrame, model: MixingModel) -> DataFrame:
 
     The end symbol counts as a byte in ``bits_per_byte``. Scoring doesn't change the model.
     """
+    contexts, frequent = model.contexts, model.frequent
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = np.zeros(1 << _MEMO_BITS, np.uint64)
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
-            events, bounds = _events(batch["text"], model.contexts)
-            bits = np.add.reduceat(_remembered_costs(events, model, memo), bounds[:-1]) / _STEPS_PER_BIT
+            events, bounds = _events(batch["text"], contexts)
+            held, costs = frequent.value.take(_places(events, len(frequent.value)), axis=0).T
+            rare = np.flatnonzero((held != events.view(np.int64)) | (costs == 0))
+            costs[rare] = 0
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": np.diff(bounds) - 1,
-                    "score": -bits * math.log10(2),
-                    "bits_per_byte": bits / np.diff(bounds),
+                    "cost": np.add.reduceat(costs, bounds[:-1]),
+                    "rare": arrays.list_array(events[rare].view(np.int64), np.searchsorted(rare, bounds)),
                 }
             )
 
-    return texts_of(docs).mapInArrow(score, "doc_id long, n_bytes long, score double, bits_per_byte double")
+    schema = "doc_id long, n_bytes long, cost long, rare array<long>"
+    looked_up = materialize(texts_of(docs).mapInArrow(look_up, schema))
+    rare = looked_up.select("doc_id", F.explode("rare").alias("key"))
+    costs = _costs(materialize(rare.select("key").distinct()), model).select("key", "cost")
+    rare_costs = salted_join(rare, costs, ["key"], "doc_id").groupBy("doc_id").agg(F.sum("cost").alias("rare_cost"))
+    bits = (F.col("cost") + F.coalesce("rare_cost", F.lit(0))) / _STEPS_PER_BIT
+    return looked_up.join(rare_costs, "doc_id", "left").select(
+        "doc_id",
+        "n_bytes",
+        (-bits * math.log10(2)).alias("score"),
+        (bits / (F.col("n_bytes") + 1)).alias("bits_per_byte"),
+    )
 
 
 def event_costs(events: np.ndarray, model: MixingModel) -> np.ndarray:
     """The bits that the model spends on the byte of each event."""
-    costs = np.empty(len(events), np.float32)
-    for start in range(0, len(events), _STEP_EVENTS):
-        bits = _predict(events[start : start + _STEP_EVENTS], model.contexts, model.counters.value)
-        stretched = _mix(bits, model.weights)
-        stretched += model.corrections[_map_cells(bits, stretched)]
-        nats = np.log1p(np.exp(np.where(bits.values, -stretched, stretched)))
-        costs[start : start + _STEP_EVENTS] = nats.reshape(-1, 8).sum(axis=1) / math.log(2)
-    return costs
+    keys, which = np.unique(events.view(np.int64), return_inverse=True)
+    wanted = model.events.sparkSession.createDataFrame(pa.table({"key": keys}))
+    return _costs(wanted, model).toArrow().sort_by("key")["cost"].to_numpy()[which] / _STEPS_PER_BIT
 
 
-def _remembered_costs(events: np.ndarray, model: MixingModel, memo: np.ndarray) -> np.ndarray:
-    """The events' costs in whole steps, computed only for those that the task hasn't met lately.
+def _costs(wanted: DataFrame, model: MixingModel) -> DataFrame:
+    """The ``count`` in training and the ``cost`` of each distinct event ``key``, in whole steps and never 0."""
+    contexts, counters, weights, corrections = model.contexts, model.counters, model.weights, model.corrections
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step, bits in _steps(batches, contexts, counters.value, counted=False):
+            stretched = _mix(bits, weights)
+            stretched += corrections[_map_cells(bits, stretched)]
+            nats = np.log1p(np.exp(np.where(bits.values, -stretched, stretched))).reshape(-1, 8).sum(axis=1)
+            yield step.append_column("cost", np.rint(nats / math.log(2) * _STEPS_PER_BIT).clip(1).astype(np.int64))
+
+    asked = wanted.selectExpr("key", "0L AS count", "true AS wanted")
+    rows = model.events.withColumn("wanted", F.lit(False)).unionByName(asked)
+    return _shards(rows).mapInArrow(price, "key long, count long, cost long")
 
-    An event is scrambled one to one. The upper bits choose its place in the memo, and the place holds
-    the lower bits above the cost, so one look gives an exact answer. A cost is never 0.
-    """
-    scrambled = events * arrays.GOLDEN
-    places, tags = (scrambled >> (64 - _MEMO_BITS)).view(np.int64), scrambled << _MEMO_BITS
-    costs = memo.take(places) ^ tags
-    missed = np.flatnonzero((costs == 0) | (costs >= len(memo)))
-    fresh, which = np.unique(events[missed], return_inverse=True)
-    costs[missed] = np.rint(event_costs(fresh, model) * _STEPS_PER_BIT).clip(1, len(memo) - 1)[which]
-    memo[places[missed]] = tags[missed] | costs[missed]
-    return costs
+
+def _frequent_costs(model: MixingModel, size: int) -> np.ndarray:
+    """``size`` places with an event and its cost, or with zeros. The more frequent of two events gets a place."""
+    octave = (F.length(F.bin("count")) - 1).alias("octave")
+    octaves = model.events.groupBy(octave).agg(F.count("*").alias("distinct")).collect()
+    least = next(n for n in range(64) if sum(row.distinct for row in octaves if row.octave >= n) <= size)
+    priced = _costs(model.events.where(octave >= least), model).toArrow().sort_by([("count", "descending")])
+    keys, costs = priced["key"].to_numpy(), priced["cost"].to_numpy()
+    places, winners = np.unique(_places(keys.view(np.uint64), size), return_index=True)
+    table = np.zeros((size, 2), np.int64)
+    table[places] = np.column_stack([keys[winners], costs[winners]])
+    return table
+
+
+def _places(events: np.ndarray, size: int) -> np.ndarray:
+    return (events * arrays.GOLDEN >> (65 - size.bit_length())).view(np.int64)
 
 
 def _events(texts: pa.Array, contexts: Sequence[Context]) -> tuple[np.ndarray, np.ndarray]:
@@ -167,36 +203,72 @@ def _events(texts: pa.Array, contexts: Sequence[Context]) -> tuple[np.ndarray, n
     return np.delete(events, past_the_end.ravel()), bounds + np.arange(len(bounds))
 
 
-def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few counted events at a time, and how often each of their bits occurs."""
-    for batch in batches:
-        for start in range(0, len(batch), _STEP_EVENTS):
-            step = batch.slice(start, _STEP_EVENTS)
-            yield step["key"].to_numpy().view(np.uint64), np.repeat(step["count"].to_numpy(), 8).astype(float)
+def _shards(events: DataFrame) -> DataFrame:
+    return events.repartition(events.count() // _SHARD_EVENTS + 1, F.col("key").bitwiseAND(Context(_SHARD_ORDER).mask))
 
 
-def _slots(events: np.ndarray, contexts: Sequence[Context], size: int) -> tuple[np.ndarray, ...]:
-    """Each bit's value, the bits before it behind a leading one, and its counters in every context."""
+def _steps(
+    batches: Iterator[pa.RecordBatch], contexts: Sequence[Context], counters: dict[int, np.ndarray], counted: bool
+) -> Iterator[tuple[pa.RecordBatch, _Bits]]:
+    """A shard's ``counted`` events, or else its ``wanted`` ones, a few at a time with their predicted bits."""
+    if not (held := list(batches)):
+        return
+    shard = pa.Table.from_batches(held)
+    events, which = np.unique(shard["key"].to_numpy().view(np.uint64), return_inverse=True)
+    counts = np.bincount(which, shard["count"].to_numpy()).astype(np.int64)
+    tallies = {context.mask: _tally(events, counts, context) for context in contexts if context.mask not in counters}
+    if counted:
+        chosen = np.argsort(arrays.mix(events << 8), kind="stable")
+    else:
+        chosen = np.sort(which[shard["wanted"].to_numpy()])
+    for start in range(0, len(chosen), _STEP_EVENTS):
+        step = chosen[start : start + _STEP_EVENTS]
+        values, prefixes = _bits_of(events[step])
+        seen = np.empty((2, len(contexts), len(values)), np.float32)
+        for number, context in enumerate(contexts):
+            if context.mask in counters:
+                seen[:, number] = counters[context.mask].take(_slots(events[step], prefixes, context), axis=0).T
+            else:
+                table, rows = tallies[context.mask]
+                seen[:, number] = table.take(rows[step], axis=0).reshape(-1, 2).T
+        batch = pa.record_batch({"key": events[step].view(np.int64), "count": counts[step]})
+        yield batch, _predict(values, prefixes, *seen, counted)
+
+
+def _tally(events: np.ndarray, counts: np.ndarray, context: Context) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct context and byte, the zeros and ones seen at its eight bits; and each event's row."""
+    keys, rows = np.unique((events & context.mask) << 8 | events >> 56, return_inverse=True)
+    totals, table = np.bincount(rows, counts), np.empty((len(keys), 8, 2), np.float32)
+    for bit in range(8):
+        nodes = np.cumsum(arrays.changes(keys >> (8 - bit))) - 1
+        sides = 2 * nodes + (keys >> (7 - bit) & 1).view(np.int64)
+        table[:, bit] = np.bincount(sides, totals, 2 * len(keys)).reshape(-1, 2).take(nodes, axis=0)
+    return table, rows
+
+
+def _bits_of(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bit's value, and the bits before it behind a leading one."""
     byte = (events >> 56).view(np.int64)[:, None] | 256
-    values, prefixes = byte >> np.arange(7, -1, -1) & 1, byte >> np.arange(8, 0, -1)
-    masks = np.array([[context.mask] for context in contexts], np.uint64)
-    homes = (arrays.mix((events & masks) + arrays.mix(masks + 1)) >> 1).view(np.int64) & (size - 1)
-    return values.ravel(), prefixes.ravel(), np.repeat(homes, 8, axis=1) ^ prefixes.ravel()
+    return (byte >> np.arange(7, -1, -1) & 1).ravel(), (byte >> np.arange(8, 0, -1)).ravel()
+
+
+def _slots(events: np.ndarray, prefixes: np.ndarray, context: Context) -> np.ndarray:
+    """Each bit's own pair of counters in a short context."""
+    past = (events & context.mask).view(np.int64)
+    return 256 * np.repeat(256 * (past & 0xFF) + (past >> 48), 8) + prefixes
 
 
-def _predict(events: np.ndarray, contexts: Sequence[Context], counters: np.ndarray, counted: bool = False) -> _Bits:
+def _predict(values: np.ndarray, prefixes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, counted: bool) -> _Bits:
     """The contexts' log odds and a constant. A ``counted`` event doesn't get to see its own occurrence."""
-    values, prefixes, slots = _slots(events, contexts, len(counters))
-    zeros, ones = np.moveaxis(counters.take(slots, axis=0), -1, 0).copy()
     if counted:
         zeros, ones = zeros - (values == 0), ones - (values == 1)
-    inputs = np.ones((len(contexts) + 1, len(values)), np.float32)
+    inputs = np.ones((len(zeros) + 1, len(values)), np.float32)
     np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT), out=inputs[:-1])
     seen = zeros + ones
     experience = (seen[:-1] > 0).sum(axis=0, dtype=np.int16) * (len(_CONFIDENCE_STEPS) + 1)
     for step in _CONFIDENCE_STEPS:
         experience += seen[-1] >= step
-    return _Bits(values, prefixes, 8 * experience + np.tile(np.arange(8), len(events)), inputs)
+    return _Bits(values, prefixes, 8 * experience + np.tile(np.arange(8), len(values) // 8), inputs)
 
 
 def _mix(bits: _Bits, weights: np.ndarray) -> np.ndarray:
@@ -216,8 +288,8 @@ def _learn_weights(shards: DataFrame, contexts: Sequence[Context], counters: Bro
     def learn(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         curvature, pull = np.split(table.reshape(gates, width, width + 1), [width], axis=2)
         weights = initial.copy()
-        for events, repeats in _steps(batches):
-            bits = _predict(events, contexts, counters.value, counted=True)
+        for step, bits in _steps(batches, contexts, counters.value, counted=True):
+            repeats = np.repeat(step["count"].to_numpy(), 8).astype(float)
             error = bits.values - 1 / (1 + np.exp(-_mix(bits, weights)))
             # The size of the error bounds the true curvature from above, so that no step overshoots.
             stiff = bits.inputs * (repeats * np.abs(error))
@@ -233,20 +305,20 @@ def _learn_weights(shards: DataFrame, contexts: Sequence[Context], counters: Bro
 
 
 def _learn_corrections(
-    counted: DataFrame, contexts: Sequence[Context], counters: Broadcast, weights: np.ndarray
+    shards: DataFrame, contexts: Sequence[Context], counters: Broadcast, weights: np.ndarray
 ) -> np.ndarray:
     """The shift in log odds that brings the bits expected in each cell of the map to those seen there."""
 
     def tally(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         seen, expected = table.reshape(2, -1)
-        for events, repeats in _steps(batches):
-            bits = _predict(events, contexts, counters.value, counted=True)
+        for step, bits in _steps(batches, contexts, counters.value, counted=True):
+            repeats = np.repeat(step["count"].to_numpy(), 8).astype(float)
             stretched = _mix(bits, weights).astype(float)
             zero_cells = np.ravel_multi_index((*_map_cells(bits, stretched), 0), _MAP_SHAPE)
             np.add.at(seen, zero_cells + bits.values, repeats)
             np.add.at(expected, zero_cells, repeats / (1 + np.exp(stretched)))
             np.add.at(expected, zero_cells + 1, repeats / (1 + np.exp(-stretched)))
 
-    sums = sum_tables(counted, 2 * math.prod(_MAP_SHAPE), tally) + _PRIOR_STRENGTH
+    sums = sum_tables(shards, 2 * math.prod(_MAP_SHAPE), tally) + _PRIOR_STRENGTH
     surplus = np.log(np.divide(*sums.reshape(2, *_MAP_SHAPE)))
     return (surplus[:, :, 1] - surplus[:, :, 0]).astype(np.float32)
