@@ -54,13 +54,13 @@ def find_contamination(
     doc_windows = materialize(_suspect_windows(texts_of(docs), item_windows))
     hits = salted_join(doc_windows, item_windows, ["key", "width"], "doc_id")
 
-    pairing = ["doc_id", "item_id", "wording", "item_tokens"]
+    pairing = ["doc_id", "item_id", "wording", "loose", "item_tokens"]
     by_shift = Window.partitionBy(*pairing).orderBy("shift")
     slot_pairs = "filter(arrays_zip(item_slots, slots), pair -> (pair.item_slots = pair.slots) IS NOT NULL)"
     sides = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_slots", "slots")]
     occurrences = (
         hits.withColumn("shift", F.col("at") - F.col("item_at"))
-        .withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > window // 2)
+        .withColumn("jumps", F.col("shift") - F.lag("shift").over(by_shift) > F.col("drift"))
         .withColumn("occurrence", F.count_if("jumps").over(by_shift))
         .groupBy(*pairing, "occurrence")
         .agg(
@@ -84,7 +84,11 @@ def find_contamination(
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """The distinct windows of each item, as it is worded and in lower case, where names don't show."""
+    """The distinct windows of each item, as it is worded and in lower case, where names don't show.
+
+    An item dense with slots is read by its ``loose`` keys as well. ``drift`` is how far the windows of one
+    occurrence may shift. Loose windows that recur in an item would pair the wrong slots, so they allow none.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -94,6 +98,9 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
                 starts, bounds = whole_windows(template.bounds, width)
                 fitting = np.minimum(tokens, window)[owners(bounds)] == width
                 starts, item = starts[fitting], owners(bounds)[fitting]
+                strict_keys, loose_keys = (keys[starts] for keys in template.window_keys(width))
+                dense = np.isin(item, item[strict_keys != loose_keys])
+                starts, item = np.append(starts, starts[dense]), np.append(item, item[dense])
                 yield pa.record_batch(
                     {
                         "item_id": batch["item_id"].take(item),
@@ -101,15 +108,20 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
                         "item_tokens": tokens[item],
                         "item_at": starts - template.bounds[item],
                         "width": np.full(len(starts), width),
-                        "key": template.window_keys(width)[starts].view(np.int64),
+                        "key": np.append(strict_keys, loose_keys[dense]).view(np.int64),
                         "item_slots": template.slot_values(starts, width),
+                        "loose": np.arange(len(starts)) >= len(strict_keys),
                     }
                 )
 
     wordings = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "explode(array(text, lower(text))) AS text")
     schema = "item_id long, wording long, item_tokens long, item_at long, width long, key long, item_slots array<long>"
-    windows = wordings.dropna().withColumn("wording", F.xxhash64("text")).mapInArrow(cut, schema)
-    return first_per(windows, ["item_id", "wording", "key"], ["item_at"])
+    windows = wordings.dropna().withColumn("wording", F.xxhash64("text")).mapInArrow(cut, f"{schema}, loose boolean")
+    strict = first_per(windows.where("NOT loose"), ["item_id", "wording", "key"], ["item_at"])
+    wording = Window.partitionBy("item_id", "wording")
+    recurring = F.size(F.collect_set("key").over(wording)) < F.count("*").over(wording)
+    loose = windows.where("loose").distinct().withColumn("drift", F.when(recurring, 0).otherwise(window // 2))
+    return strict.withColumn("drift", F.lit(window // 2)).unionByName(loose)
 
 
 def _suspect_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -121,12 +133,17 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     bitmap[marks["byte"].to_numpy()] = marks["bits"].to_numpy()
     shared = texts.sparkSession.sparkContext.broadcast(bitmap)
 
+    def marked(keys: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(shared.value[keys & (FILTER_BYTES - 1)] >> (keys >> 61) & 1)
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
             template = canonicalise(batch["text"])
             for width in widths:
-                keys = template.window_keys(width)
-                starts = np.flatnonzero(shared.value[keys & (FILTER_BYTES - 1)] >> (keys >> 61) & 1)
+                strict_keys, loose_keys = template.window_keys(width)
+                dense = np.flatnonzero(strict_keys != loose_keys)
+                strict, loose = marked(strict_keys), dense[marked(loose_keys[dense])]
+                starts, keys = np.append(strict, loose), np.append(strict_keys[strict], loose_keys[loose])
                 document = np.searchsorted(template.bounds, starts, "right") - 1
                 whole = starts + width <= template.bounds[document + 1]
                 starts, document = starts[whole], document[whole]
@@ -135,7 +152,7 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
                         "doc_id": batch["doc_id"].take(document),
                         "at": starts - template.bounds[document],
                         "width": np.full(len(starts), width),
-                        "key": keys[starts].view(np.int64),
+                        "key": keys[whole].view(np.int64),
                         "slots": template.slot_values(starts, width),
                     }
                 )

@@ -41,6 +41,7 @@ SENTENCE_OPENERS = """
 _UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *IRREGULAR_UNITS]
 _PUNCTUATION = ".,;:!?\"'()[]{}*_`|#-–—…‘’“”«»¿¡"
 _STANDS_ALONE = r"[0-9]+(?:[.,][0-9]+)*|['’]"
+_FEWEST_WORDS = 2
 
 
 class Template(NamedTuple):
@@ -50,16 +51,18 @@ class Template(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
-    def window_keys(self, width: int) -> np.ndarray:
-        """At each token, a fingerprint of ``width`` tokens in which a slot stands only for its kind.
+    def window_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """At each token, a strict and a loose fingerprint of ``width`` tokens in which a slot stands for its kind.
 
-        A window that is mostly slots would match any list of numbers or names, so it keeps its values.
+        The strict one keeps the values of a window that is mostly slots. The loose one keeps them only if
+        that window has next to no ordinary words, and so would match any list of numbers or names.
         """
         is_slot = self.kinds != WORD
         slots_before = arrays.bounds_of(np.append(is_slot, np.zeros(width - 1, bool)))
-        mostly_slots = 2 * (slots_before[width:] - slots_before[:-width]) > width
+        slots = slots_before[width:] - slots_before[:-width]
         general = arrays.window_hashes(np.where(is_slot, self.kinds, self.values), width)
-        return np.where(mostly_slots, arrays.window_hashes(self.values, width), general)
+        strict = np.where(2 * slots > width, arrays.window_hashes(self.values, width), general)
+        return strict, np.where(width - slots < _FEWEST_WORDS, strict, general)
 
     def slot_values(self, starts: np.ndarray, width: int) -> pa.ListArray:
         """For each window, the value of each token that is a slot, and null for the others."""
