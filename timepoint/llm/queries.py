@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from timepoint.llm.chat import audit_windows, format_windows
+from timepoint.llm.collocations import mine_collocations
 from timepoint.llm.context_mixing import fit_mixing_model, score_texts
 from timepoint.llm.corpus import in_fold, read_table, texts_of
 from timepoint.llm.credentials import BASE_DETECTORS, LOOSE_DETECTORS, scan_secrets
 from timepoint.llm.decontamination import find_contamination
 from timepoint.llm.exact_repeats import remove_repeats
 from timepoint.llm.fuzzy_repeats import find_passages
+from timepoint.llm.merkle import OWN_PLACE, build_manifest
 from timepoint.llm.near_duplicates import near_duplicate_groups
 from timepoint.llm.neighbours import nearest_neighbours
 from timepoint.llm.packing import cut_pieces, pack_pieces
+from timepoint.llm.quality import fit_quality, score_quality
 from timepoint.llm.toxicity import fit_toxicity, score_toxicity
 from timepoint.llm.unigrams import count_tokens, score_tokens
 
@@ -60,6 +64,16 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def chat_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The turns and targets of every conversation, read back from its budgeted windows."""
+    return chat_digests(read_table(spark, sf_dir, "conversations"))
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """:func:`chat_windows` for any turns."""
+    return audit_windows(format_windows(turns))
+
+
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, verbatim or with other numbers, names or units."""
     return find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
@@ -96,3 +110,28 @@ def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
         "BIGINT(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality, by the vote of labelled neighbours that leave out a held-out quarter."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), in_fold(2, 4)
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted", "similarity")
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's place in the Merkle tree of the whole table, with a digest of its proof."""
+    return manifest_digests(read_table(spark, sf_dir, "documents"))
+
+
+def manifest_digests(docs: DataFrame, found_text: str = "text") -> DataFrame:
+    """:func:`dataset_manifest` for any documents, verifying the texts that a copy holds in ``found_text``."""
+    siblings = F.replace(F.array_join("proof", ""), F.lit(OWN_PLACE))
+    return build_manifest(docs, {"text": found_text}).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
