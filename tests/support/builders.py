@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from timepoint.sources.warehouse import StoredTable
 from timepoint.tables import Table
 
 TOKYO_EPOCH = datetime(1970, 1, 1, 9)
@@ -43,6 +44,15 @@ def data_files(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*.parquet")}
 
 
+def files_in_use(stored: StoredTable) -> set[str]:
+    """The files of a table's latest version."""
+    return {name.removeprefix("file://") for name in stored.read().inputFiles()}
+
+
+def days_of(files: Iterable[str]) -> set[date]:
+    return {date.fromisoformat(name.partition("archive_date=")[2][:10]) for name in files}
+
+
 def seconds(clock: str) -> int:
     """Seconds from midnight for ``HH:MM`` or ``HH:MM:SS``."""
     return sum(int(part) * unit for part, unit in zip(clock.split(":"), (3600, 60, 1)))

@@ -3,12 +3,11 @@
 import logging
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
 from tests.support import builders
-from tests.support.builders import at, data_files, entity, frame, snapshot, snapshot_path
+from tests.support.builders import at, days_of, entity, files_in_use, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint import cli, tables
@@ -17,7 +16,6 @@ from timepoint.jobs.refresh import refresh_delays
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.operators.delays import stop_delays
 from timepoint.sources.database import Database
-from timepoint.sources.warehouse import Warehouse
 
 MON, TUE, WED, THU, FRI = (date(2024, 4, day) for day in range(1, 6))
 STOPS = ["S0", "HUB_1", "S2", "S3"]
@@ -51,10 +49,9 @@ def edition_files(agency, start, minutes=5, name="Hub"):
 
 
 def rewritten_days(warehouse, table, action):
-    folder = f"{warehouse.root}/{table.name}.parquet"
-    before = data_files(folder)
+    before = files_in_use(warehouse[table])
     action()
-    return {date.fromisoformat(name.split("=")[1][:10]) for name in before ^ data_files(folder)}
+    return days_of(before ^ files_in_use(warehouse[table]))
 
 
 def test_unknown_modes_and_jobs_are_errors(spark, warehouse):
@@ -91,17 +88,11 @@ def test_a_damaged_day_is_reported_and_tried_again(spark, warehouse):
 
 
 def test_a_load_stopped_between_two_agencies_does_not_leave_the_day_half_loaded(spark, warehouse):
-    def only_one_file(_, staged):
-        first, *others = sorted(Path(staged.path).rglob("part-*.parquet"))
-        target = Path(tables.ARRIVALS.path_in(warehouse.root), first.relative_to(staged.path))
-        target.parent.mkdir(parents=True)
-        first.rename(target)
-        assert others
-
-    small_files = spark.newSession()
-    small_files.conf.set("spark.sql.files.maxRecordsPerFile", "4")
-    archives = frame(small_files, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
-    stopping = StoppingWarehouse(Warehouse(small_files, warehouse.root), tables.ARRIVALS, "_move_in", only_one_file)
+    def only_one_agency(write, base, rows, *others, **options):
+        write(base, rows.where("agency = 'A'"), *others, **options)
+
+    archives = frame(spark, tables.FEED_ARCHIVES, [archive_of(MON, "A", "B")])
+    stopping = StoppingWarehouse(warehouse, tables.ARRIVALS, "_write", only_one_agency)
     with pytest.raises(Stopped):
         arrivals.load_arrivals(archives, stopping, "append")
     arrivals.load_arrivals(archives, warehouse, "append")
@@ -115,6 +106,17 @@ def test_a_full_load_replaces_everything_and_heeds_zone_and_agencies(spark, ware
     assert_same_rows(warehouse[tables.ARRIVALS].read(), run_of("B", MON, late=-3600))
 
 
+def test_reloading_one_agency_keeps_the_findings_of_the_others(spark, warehouse):
+    def reload(text, agencies):
+        content = builders.archive((snapshot_path(agency, MON, 0), text) for agency in "AB")
+        archives = frame(spark, tables.FEED_ARCHIVES, [(builders.archive_path(MON), at(MON, 0), content)])
+        arrivals.reload_archive_days(archives, warehouse, agencies=agencies)
+
+    reload("", None)
+    reload("{}", ["A"])
+    assert_same_rows(warehouse.require(tables.ARCHIVE_QUARANTINE).select("agency", "reason"), [("B", "empty_file")])
+
+
 def test_an_upsert_rewrites_only_days_that_change(spark, warehouse):
     stored = [*run_of("A", MON), *run_of("A", TUE), *run_of("B", TUE), *run_of("A", WED)]
     warehouse[tables.ARRIVALS].replace(frame(spark, tables.ARRIVALS, stored))
@@ -254,4 +256,4 @@ def test_the_command_line_passes_its_options_to_a_query(spark, warehouse, tmp_pa
 
     cli.main(["query", "read_stop_files", f"--input={tmp_path}", f"--reports={warehouse.root}"])
     assert warehouse.require(tables.REJECTED_FILES).count() == 1
-    assert tables.REJECTED_FILES.path_in(warehouse.root) in caplog.text
+    assert tables.REJECTED_FILES.home_in(warehouse.root) in caplog.text

@@ -177,7 +177,7 @@ def test_a_late_visit_joins_two_episodes_across_midnight(feeder, warehouse):
 
 
 def test_an_old_event_leaves_the_files_of_later_days_untouched(feeder, warehouse):
-    folder = tables.DISRUPTIONS.path_in(warehouse.root)
+    folder = tables.DISRUPTIONS.home_in(warehouse.root)
     feeder.arrivals("disruptions", 1, day=TUE)
     before = data_files(folder)
     feeder.arrivals("disruptions", 1)

@@ -1,18 +1,21 @@
 """Stored tables change wholly or not at all, and only where they have to."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support.builders import at, data_files, frame
-from tests.support.compare import assert_same_rows
+from tests.support.builders import at, data_files, days_of, files_in_use, frame, write_table
+from tests.support.compare import assert_same_rows, plan_of
 from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint.sources import scratch
+from timepoint.sources import warehouse as storage
 from timepoint.sources.dataset import Dataset
-from timepoint.sources.journal import Journal, UnfinishedChange
-from timepoint.tables import ARRIVALS, STOP_TIMES
+from timepoint.sources.location import Location
+from timepoint.sources.versions import ConflictingChange, Version, VersionLog
+from timepoint.tables import ARRIVALS, FLAG, STOP_TIMES
 
 MON, TUE, WED = (date(2024, 4, day) for day in (1, 2, 3))
 
@@ -47,52 +50,128 @@ def test_a_table_that_was_written_without_rows_has_no_versions(spark, warehouse)
 
 
 def test_groups_are_replaced_or_emptied_and_other_days_stay_untouched(spark, warehouse, arrivals):
-    before = data_files(warehouse.root)
+    before = files_in_use(arrivals)
     replacement = frame(spark, ARRIVALS, [arrival("A", TUE, "09:00")])
     arrivals.replace_groups(replacement, groups(spark, ("A", TUE), ("A", WED)))
 
     assert_same_rows(arrivals.read(), [*STORED[:2], arrival("A", TUE, "09:00"), arrival("B", TUE)])
     assert_same_rows(arrivals.versions().select("archive_date"), [(MON,), (TUE,)])
-    assert before & data_files(warehouse.root) == {name for name in before if str(MON) in name}
-    assert not data_files(Path(warehouse.root, "changes"))
+    assert before & files_in_use(arrivals) == {name for name in before if str(MON) in name}
 
 
-@pytest.mark.parametrize("step", ["_truncate", "_move_in"])
-def test_a_stopped_change_is_refused_by_readers_and_finished_by_the_next_writer(spark, warehouse, arrivals, step):
-    stopping = StoppingWarehouse(warehouse, ARRIVALS, step, lambda take, folder: take(folder))
+def test_a_change_stopped_before_its_commit_has_changed_nothing(spark, warehouse, arrivals):
+    stopping = StoppingWarehouse(warehouse, ARRIVALS, "_commit", lambda *arguments: None)
     with pytest.raises(Stopped):
         stopping[ARRIVALS].replace(arrivals.read().where("agency = 'A'"), stamp=7)
+    assert_same_rows(Dataset(spark, warehouse.root).arrivals, STORED)
+    assert (arrivals.version(), arrivals.stamp()) == (1, None)
 
-    stopped = set(Path(warehouse.root).rglob("*"))
-    for read in (warehouse.require, Dataset(spark, warehouse.root).read, lambda table: warehouse[table].versions()):
-        with pytest.raises(UnfinishedChange):
-            read(ARRIVALS)
-    assert set(Path(warehouse.root).rglob("*")) == stopped
+    arrivals.replace(arrivals.read().where("agency = 'A'"), stamp=7)
+    assert_same_rows(arrivals.read(), [row for row in STORED if row[0] == "A"])
+    assert (arrivals.version(), arrivals.stamp()) == (2, 7)
 
-    assert_same_rows(warehouse.for_update(ARRIVALS).read(), [row for row in STORED if row[0] == "A"])
-    assert warehouse[ARRIVALS].stamp() == 7
-    finished = data_files(warehouse.root)
-    assert warehouse.for_update(ARRIVALS).exists() and data_files(warehouse.root) == finished
 
+def test_readers_get_one_whole_version_while_a_writer_goes_on(spark, warehouse, arrivals):
+    def rewrite():
+        for number in range(2, 6):
+            arrivals.replace_partitions(frame(spark, ARRIVALS, [(*row[:3], number) for row in STORED]))
 
-def test_a_reader_does_not_disturb_a_writer_and_rows_are_encoded_once(spark, warehouse, arrivals, monkeypatch):
-    move_in, staged_files = arrivals._move_in, set()
+    early = arrivals.read()
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(rewrite)
+        while not writing.done():
+            ((_, rows),) = warehouse.require(ARRIVALS).groupBy("stop_sequence").count().collect()
+            assert rows == len(STORED)
+    writing.result()
+    assert_same_rows(early, STORED)
+    assert_same_rows(arrivals.read(version=3).select("stop_sequence").distinct(), [(3,)])
 
-    def read_first(staged):
-        staged_files.update(data_files(staged.path))
-        with pytest.raises(UnfinishedChange):
-            warehouse.require(ARRIVALS)
-        move_in(staged)
 
-    monkeypatch.setattr(arrivals, "_move_in", read_first)
-    arrivals.replace_partitions(frame(spark, ARRIVALS, [arrival("C", MON)]))
-    assert_same_rows(warehouse.require(ARRIVALS), [arrival("C", MON), *STORED[2:]])
-    assert staged_files and staged_files < data_files(ARRIVALS.path_in(warehouse.root))
+def test_a_commit_is_one_rename_however_many_files_it_brings(spark, arrivals, monkeypatch):
+    move_to, moved = Location.move_to, []
+    monkeypatch.setattr(Location, "move_to", lambda source, to: moved.append(to.path) or move_to(source, to))
+    arrivals.replace_partitions(frame(spark, ARRIVALS, [arrival("A", date(2024, 4, day)) for day in range(1, 31)]))
+    assert len(files_in_use(arrivals)) == 30 and [Path(path).name for path in moved] == ["0000000002.json"]
 
 
-def test_a_whole_change_while_a_reader_lists_files_is_noticed(spark, warehouse, arrivals):
-    with pytest.raises(UnfinishedChange), Journal(spark, warehouse.root, ARRIVALS).at_rest():
-        arrivals.replace(frame(spark, ARRIVALS, []))
+def test_a_change_that_was_overtaken_is_refused(spark, warehouse, arrivals, monkeypatch):
+    commit = arrivals._commit
+
+    def overtaken(*arguments):
+        warehouse[ARRIVALS].append(frame(spark, ARRIVALS, [arrival("C", MON)]))
+        commit(*arguments)
+
+    monkeypatch.setattr(arrivals, "_commit", overtaken)
+    with pytest.raises(ConflictingChange):
+        arrivals.replace_partitions(arrivals.read().distinct())
+    assert_same_rows(arrivals.read(), [*STORED, arrival("C", MON)])
+
+
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    log = VersionLog(Location(spark, tmp_path))
+    for number in range(1, 19):
+        assert log.latest().number == number - 1
+        log.commit(Version(number))
+
+
+def test_expiry_removes_only_what_this_run_wrote_and_names_the_rest(spark, warehouse, arrivals, monkeypatch):
+    monkeypatch.setattr(storage, "_written_in_this_run", set())
+    inherited = data_files(warehouse.root)
+    for clock in ("09:00", "10:00", "11:00"):
+        arrivals.replace_partitions(frame(spark, ARRIVALS, [arrival("A", MON, clock)]))
+
+    assert days_of(arrivals.expire(keep=2)) == {MON}
+    assert inherited < data_files(warehouse.root) and len(data_files(warehouse.root) - inherited) == 2
+    assert_same_rows(arrivals.read(version=3), [arrival("A", MON, "10:00"), *STORED[2:]])
+    with pytest.raises(ValueError, match="expired"):
+        arrivals.read(version=2)
+
+
+def changes(spark, *rows):
+    return frame(spark, ARRIVALS.variant("changes", withdrawn=FLAG), rows)
+
+
+def test_a_delta_replaces_or_withdraws_its_keys_and_writes_nothing_else(spark, warehouse, arrivals):
+    arrivals.merge(changes(spark, arrival("A", MON, "09:00"), (*arrival("A", WED), True), arrival(None, MON)), stamp=4)
+    arrivals.merge(changes(spark, arrival(None, MON, "07:00")), stamp=5)
+    arrivals.append(frame(spark, ARRIVALS, [arrival("A", MON)]))
+
+    monday = [arrival("A", MON, "09:00"), arrival(None, MON, "07:00"), arrival("A", MON)]
+    assert_same_rows(arrivals.read(), [*monday, *STORED[2:4]])
+    assert_same_rows(arrivals.keys_merged(5), [(None, MON, "T", 1)])
+    assert arrivals.partitions() == [str(MON), str(TUE)] and arrivals.stamp() == 5
+    assert "Join" not in plan_of(arrivals.read([TUE]))
+
+
+def test_small_deltas_are_folded_together_and_large_ones_into_the_rows(spark, warehouse, monkeypatch):
+    def day_of_rows(hour):
+        rows = spark.range(50_000).selectExpr("'A'", f"DATE'{MON}'", "'T'", "INT(id)", f"'{MON} {hour}:00'", "false")
+        return rows.toDF(*ARRIVALS.columns, "withdrawn")
+
+    monkeypatch.setattr(storage, "MOST_LAYERS", 2)
+    arrivals = warehouse[ARRIVALS]
+    arrivals.replace(day_of_rows(8))
+    large = files_in_use(arrivals)
+    arrivals.merge(changes(spark, ("A", MON, "T", 0, None, True)))
+    assert not arrivals.fold_deltas()
+    arrivals.merge(changes(spark, arrival("A", MON, "09:00")))
+    assert arrivals.fold_deltas() and len(arrivals.usage(MON)) == 2 and large < files_in_use(arrivals)
+    assert_same_rows(arrivals.read().where("stop_sequence < 2"), [arrival("A", MON, "09:00")])
+
+    arrivals.merge(day_of_rows(10).where("stop_sequence > 0"))
+    assert arrivals.fold_deltas() and len(arrivals.usage(MON)) == 1
+    assert_same_rows(arrivals.read().groupBy("actual_arrival_time").count(), [(at(MON, "10:00"), 49_999)])
+
+
+def test_a_plain_table_is_read_as_it_is_and_copied_by_the_first_change(spark, warehouse):
+    write_table(Path(warehouse.root), ARRIVALS, STORED)
+    arrivals = warehouse[ARRIVALS]
+    assert_same_rows(arrivals.read([WED]), STORED[4:])
+    assert arrivals.partitions() == [str(MON), str(TUE), str(WED)] and arrivals.versions().count() == 3
+
+    arrivals.replace_partitions(frame(spark, ARRIVALS, []), [MON])
+    assert_same_rows(arrivals.read(), STORED[2:])
+    assert_same_rows(spark.read.parquet(ARRIVALS.path_in(warehouse.root)), STORED)
 
 
 def test_a_change_that_fails_while_being_computed_leaves_no_trace(warehouse, arrivals):
@@ -105,12 +184,12 @@ def test_editions_of_agencies_with_awkward_names_stay_apart(spark, warehouse):
     agencies = ["a", "A", "a ", "", "007", "x/y=z", "交通"]
     stop_times = warehouse[STOP_TIMES]
     stop_times.replace(frame(spark, STOP_TIMES, [(agency, MON, "old") for agency in agencies]))
-    before = data_files(warehouse.root)
+    before = files_in_use(stop_times)
     stop_times.replace_partitions(frame(spark, STOP_TIMES, [("a", MON, "new")]))
 
     expected = [(agency, "new" if agency == "a" else "old") for agency in agencies]
     assert_same_rows(stop_times.read().select("agency", "trip_id"), expected)
-    assert len(before - data_files(warehouse.root)) == 1
+    assert len(before - files_in_use(stop_times)) == 1
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):

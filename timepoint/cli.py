@@ -83,9 +83,10 @@ def _add_job_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--mode", choices=LOAD_MODES, help="which archived days to load (default: all)")
     job.add_argument("--in-place", action="store_true", help="clean the delay table itself")
     job.add_argument("--station-from-cleaned", action="store_true", help="extract cleaned delays")
+    job.add_argument("--keep-versions", type=int, help="how many versions outlast expiry (default: 2)")
     job.add_argument("--database-url", help="JDBC URL to publish to")
     job.add_argument(
-        "--table", dest="published", action="append", choices=tables.BY_NAME, metavar="NAME", help="table to publish"
+        "--table", dest="published", action="append", choices=tables.BY_NAME, metavar="NAME", help="table to work on"
     )
     job.add_argument("--database-table", help="its name in the database, for the job publish")
     job.add_argument(

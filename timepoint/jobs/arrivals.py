@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -45,10 +46,9 @@ def load_arrivals(
     change. Damaged archives and unusable records go to the quarantine table.
     """
     check_mode(mode, agencies)
-    arrivals = warehouse.for_update(tables.ARRIVALS)
+    arrivals = warehouse[tables.ARRIVALS]
     if mode == "append":
-        # One row per day, from the listing alone.
-        loaded = [row.archive_date for row in arrivals.versions().collect()]
+        loaded = list(map(date.fromisoformat, arrivals.partitions()))
         archives = daily_archives(archives).where(~F.col("archive_date").isin(loaded))
     with Scratch(warehouse.spark) as scratch:
         snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
@@ -73,9 +73,9 @@ def reload_archive_days(
         incoming, _ = side_by_side(
             warehouse.spark,
             lambda: scratch.hold(actual_arrivals(snapshots, zone)),
-            lambda: quarantine(snapshots, warehouse, tables.ARCHIVE_QUARANTINE),
+            lambda: quarantine(snapshots, warehouse, tables.ARCHIVE_QUARANTINE, agencies),
         )
-        warehouse.for_update(tables.ARRIVALS).replace_groups(incoming, incoming.select(*AGENCY_DAY).distinct())
+        warehouse[tables.ARRIVALS].replace_groups(incoming, incoming.select(*AGENCY_DAY).distinct())
 
 
 def upsert_arrivals(files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -83,7 +83,7 @@ def upsert_arrivals(files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_
 
     Returns the rows that were ``inserted`` or ``updated``. Only their days are rewritten.
     """
-    arrivals, changes = warehouse.for_update(tables.ARRIVALS), warehouse[tables.ARRIVAL_CHANGES]
+    arrivals, changes = warehouse[tables.ARRIVALS], warehouse[tables.ARRIVAL_CHANGES]
     with Scratch(warehouse.spark) as scratch:
         snapshots = scratch.hold(read_snapshots(files))
         stored = (
@@ -102,14 +102,18 @@ def upsert_arrivals(files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_
     return changed
 
 
-def quarantine(snapshots: DataFrame, warehouse: Warehouse, table: tables.Table) -> None:
-    """Store what can't be used of these snapshots, in place of earlier findings for their days."""
-    stored = warehouse[table]
+def quarantine(
+    snapshots: DataFrame, warehouse: Warehouse, table: tables.Table, agencies: Sequence[str] | None = None
+) -> None:
+    """Store what can't be used of these snapshots, in place of earlier findings for their days and ``agencies``."""
+    stored, findings = warehouse[table], rejected_records(snapshots)
     if stored.exists():
         days = stored.partitions_of(snapshots)
-        stored.replace_partitions(rejected_records(snapshots), days)
+        if agencies is not None:
+            findings = findings.unionByName(stored.read(days).where(~F.col("agency").isin(list(agencies))))
+        stored.replace_partitions(findings, days)
     else:
         days = None
-        stored.replace(rejected_records(snapshots))
+        stored.replace(findings)
     for reason, count in sorted(stored.read(days).groupBy("reason").count().collect()):
-        logger.warning("%s: %d records; see %s", reason, count, table.path_in(warehouse.root))
+        logger.warning("%s: %d records; see %s", reason, count, table.home_in(warehouse.root))

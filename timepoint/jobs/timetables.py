@@ -71,7 +71,7 @@ def merge_timetables(
     for table, rows in incoming.items():
         with Scratch(warehouse.spark) as scratch:
             held = scratch.hold(rows)
-            warehouse.for_update(table).replace_groups(held, held.select(*EDITION).distinct())
+            warehouse[table].replace_groups(held, held.select(*EDITION).distinct())
 
 
 def report_rejected_files(
@@ -85,7 +85,7 @@ def report_rejected_files(
     report = warehouse[table]
     report.replace(rejected_files(files, kinds, agencies))
     if count := report.read().count():
-        logger.warning("%d timetable files were rejected; see %s", count, table.path_in(warehouse.root))
+        logger.warning("%d timetable files were rejected; see %s", count, table.home_in(warehouse.root))
 
 
 def write_stop_audit(stops: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
-from timepoint.jobs import arrivals, delays, publishing, refresh, timetables
+from timepoint.jobs import arrivals, delays, publishing, refresh, timetables, upkeep
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.keys import VISIT
+from timepoint.operators.copies import count_copies
 from timepoint.operators.sections import scheduled_sections
 from timepoint.plans.study import AS_OF, FILES_AS_OF, STATION_AGENCY, STATION_PREFIX, Study
 from timepoint.session import side_by_side
@@ -111,6 +113,18 @@ def upsert_arrivals(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
     return merged.fillna({"outcome": "unchanged"})
 
 
+def compact_arrivals(spark: SparkSession, folder: str, appends: int = 3) -> DataFrame:
+    """The arrivals, stored in several appends and then compacted, with their ``copies`` in the version before."""
+    study = Study(spark, folder)
+    warehouse = study.warehouse()
+    stored = warehouse[tables.ARRIVALS]
+    for number in range(appends):
+        stored.append(study.arrivals.where(F.pmod(F.xxhash64("trip_id"), F.lit(appends)) == number))
+    previous = stored.version()
+    upkeep.compact_arrivals(warehouse)
+    return stored.read().join(count_copies(stored.read(version=previous)), tables.ARRIVALS.columns, "left")
+
+
 def refresh_delays(
     spark: SparkSession, folder: str, as_of: date = FILES_AS_OF, built_as_of: date = AS_OF
 ) -> DataFrame:

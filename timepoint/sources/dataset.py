@@ -8,15 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from timepoint import tables
-from timepoint.sources.journal import Journal
-from timepoint.sources.location import Location
+from timepoint.sources.warehouse import Warehouse
 from timepoint.tables import Table
 
 
 class Dataset:
     """The tables ``<folder>/<name>.parquet``, each a single file or a folder of files.
 
-    The root of a :class:`~timepoint.sources.warehouse.Warehouse` is such a folder.
+    The root of a :class:`~timepoint.sources.warehouse.Warehouse` serves as well.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -24,12 +23,10 @@ class Dataset:
         self.folder = folder
 
     def has(self, table: Table) -> bool:
-        return Location(self.spark, table.path_in(self.folder)).exists()
+        return Warehouse(self.spark, self.folder)[table].exists()
 
     def read(self, table: Table) -> DataFrame:
-        with Journal(self.spark, self.folder, table).at_rest():
-            reader = self.spark.read.schema(table.schema)
-            return reader.parquet(table.path_in(self.folder)).selectExpr(*table.columns)
+        return Warehouse(self.spark, self.folder).require(table)
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which the folder's tables go by their names."""

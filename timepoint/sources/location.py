@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """What a folder holds, at any depth."""
+
+    files: int
+    bytes: int
+
+
 class Location:
     """A file or folder, addressed through Hadoop's file system interface."""
 
@@ -24,7 +31,9 @@ class Location:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        inner = Location(self.spark, f"{self.path}/{name}")
+        inner.file_system = self.file_system
+        return inner
 
     def absolute_path(self) -> str:
         """The path from the file system's root, without scheme or host."""
@@ -43,7 +52,13 @@ class Location:
             return []
         entries = self.file_system.listStatus(self.hadoop_path)
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        return sorted(path.getName() for path in paths)
+        # One call into the JVM, and not one for each name.
+        joined = getattr(self.spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0\0") if path)
+
+    def usage(self) -> Usage:
+        summary = self.file_system.getContentSummary(self.hadoop_path)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def holders_of(self, name: str) -> list[str]:
         """The names of this folder's subfolders that have an entry ``name``, in order."""
@@ -57,13 +72,9 @@ class Location:
         if not self.file_system.rename(self.hadoop_path, target.hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def merge_into(self, target: Location) -> None:
-        """Move a folder's files into another. Whatever the target lacks is moved in one step."""
-        if not target.exists():
-            self.move_to(target)
-        elif self.file_system.getFileStatus(self.hadoop_path).isDirectory():
-            for name in self.names():
-                (self / name).merge_into(target / name)
+    def remove(self) -> None:
+        """Delete a file or folder that the caller has made itself."""
+        self.file_system.delete(self.hadoop_path, True)
 
     def read_text(self) -> str:
         """The content of a small file."""

@@ -42,7 +42,7 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._home.file_system.delete(self._home.hadoop_path, True)
+        self._home.remove()
         self._home.file_system.cancelDeleteOnExit(self._home.hadoop_path)
 
     @property

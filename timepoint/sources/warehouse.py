@@ -1,31 +1,38 @@
-"""Stored tables: plain partitioned Parquet that any tool can read.
+"""Stored tables: partitioned Parquet that changes all at once.
 
-Parquet has no transactions, so every write takes two steps. The new rows are first written beside
-the table. Then the table, or some of its partitions, is emptied, and the new files are moved in.
-Rows are thus encoded once, and may be computed from the very rows they replace.
+A change writes its rows into a new folder and then commits a :mod:`version <timepoint.sources.versions>`
+that names it. A frame keeps reading the version that it was opened on, so readers are served throughout,
+rows may be computed from the very rows they replace, and a job that is stopped has changed nothing.
 
-One job writes to a table at a time, and first finishes any change that was stopped midway. Reading
-never writes: it sees a whole version, or raises :class:`~timepoint.sources.journal.UnfinishedChange`.
+A table with a key also takes *deltas*: just the rows that change. Reading merges them in by an anti-join,
+and :meth:`StoredTable.fold_deltas` keeps them few.
+
+Until a table has a version, it is the plain Parquet table ``<name>.parquet``, if there is one. That is
+never altered; the first change starts from a copy.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection
-from functools import partial
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from timepoint.functions.paths import segment
-from timepoint.session import side_by_side
-from timepoint.sources.journal import EMPTIED, READY, Journal
-from timepoint.sources.location import Location
+from timepoint.sources.location import Location, Usage
 from timepoint.sources.scratch import Scratch
-from timepoint.tables import TEXT, Table, record
+from timepoint.sources.versions import Layer, Version, VersionLog, born_in, only, overriding, partitions_in, without
+from timepoint.tables import FLAG, TEXT, Table, record
+
+# Files are sorted by agency and cut into row groups of so many rows, so that a reader skips the other agencies'.
+ROW_GROUP_ROWS = 250_000
+
+# How many layers a partition may have before some are folded together.
+MOST_LAYERS = 8
 
-_STAMP = "_stamp"
+_LAYER = "layer="
+_written_in_this_run: set[str] = set()
 
 
 class Warehouse:
@@ -43,12 +50,6 @@ class Warehouse:
     def __getitem__(self, table: Table) -> StoredTable:
         return StoredTable(self, table)
 
-    def for_update(self, table: Table) -> StoredTable:
-        """Open a table as its writer, so that it can be read even after a change was stopped."""
-        stored = self[table]
-        stored.finish_changes()
-        return stored
-
     def require(self, table: Table) -> DataFrame:
         """The rows of a table that an earlier job must have written."""
         stored = self[table]
@@ -58,73 +59,97 @@ class Warehouse:
 
 
 class StoredTable:
-    """One table of a warehouse. A table that was never written reads as empty."""
+    """One table of a warehouse. A table that was never written reads as empty.
+
+    One job should write to it at a time. A change that is overtaken by another raises
+    :class:`~timepoint.sources.versions.ConflictingChange`. A ``stamp`` is stored along with its change,
+    so that a caller can tell later whether that was made.
+    """
 
     def __init__(self, warehouse: Warehouse, table: Table):
         self._spark = warehouse.spark
         self._table = table
         self._partitioning = table.partitioning
-        self._home = Location(self._spark, table.path_in(warehouse.root))
-        self._journal = Journal(self._spark, warehouse.root, table)
+        self._home = Location(self._spark, table.home_in(warehouse.root))
+        self._plain = Location(self._spark, table.path_in(warehouse.root))
+        self._log = VersionLog(self._home)
 
     def exists(self) -> bool:
-        return self._home.exists()
+        return self.version() > 0 or self._plain.exists()
 
-    def read(self, partitions: Collection | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the others are not even listed."""
-        with self._journal.at_rest():
-            folders = [folder.path for folder in self._stored_folders(partitions)]
-            if not folders:
-                return no_rows(self._spark, self._table.schema)
-            reader = self._spark.read.schema(self._table.schema).option("basePath", self._home.path)
-            return reader.parquet(*folders).selectExpr(*self._table.columns)
+    def version(self) -> int:
+        """The number of the latest version, which each change raises by one."""
+        return self._log.latest().number
 
-    def partitions(self) -> list[str]:
-        """The values of the partition column that have a folder, as text, in order."""
-        return self._partitions_in(self._home)
+    def stamp(self) -> int | None:
+        """The stamp that came with the latest stamped change since the table was last replaced."""
+        return self._log.latest().stamp
+
+    def read(self, partitions: Collection | None = None, version: int | None = None) -> DataFrame:
+        """The rows of the latest or of an earlier version. Other than the ``partitions`` named are not even listed."""
+        chosen = self._log.latest() if version is None else self._log.get(version)
+        if not chosen.number and self._plain.exists():
+            return self._plain_rows(partitions).selectExpr(*self._table.columns)
+        layers = chosen.layers if partitions is None else only(chosen.layers, _as_texts(partitions))
+        rows = self._merged(layers)
+        if any(layer.delta for layer in layers):
+            rows = rows.where("withdrawn IS NOT TRUE")
+        return rows.selectExpr(*self._table.columns)
+
+    def keys_merged(self, stamp: int) -> DataFrame:
+        """The keys in the delta with this stamp, for as long as that has not been folded away."""
+        deltas = [layer for layer in self._log.latest().layers if layer.delta and layer.stamp == stamp]
+        return self._scan(deltas).select(*self._table.key)
 
-    def versions(self) -> DataFrame:
-        """Each partition that has rows, with a ``version`` that changes when it is rewritten.
+    def partitions(self) -> list[str]:
+        """The partitions that have rows, as text, in order. Only those with deltas have to be read for that."""
+        latest = self._log.latest()
+        doubtful = partitions_in(layer for layer in latest.layers if layer.delta) if latest.number else None
+        filled = self.partitions_of(self.read(doubtful)) if doubtful != set() else []
+        return sorted(partitions_in(latest.layers).difference(doubtful or ()) | _as_texts(filled))
 
-        Spark gives the files of every write new names, so no data needs to be read.
-        """
-        with self._journal.at_rest():
-            if self.exists():
-                files = self._spark.read.load(self._home.path, "binaryFile", recursiveFileLookup=True)
-            else:
-                files = no_rows(self._spark, record(path=TEXT))
-        value = F.substring_index(segment("path", -2), "=", -1).cast(self._partitioning.kind)
-        version = F.min(segment("path", -1)).alias("version")
-        return files.groupBy(value.alias(self._partitioning.column)).agg(version)
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The partitions in which rows fall. For a table cut by day, the calendar bounds them."""
+        values = rows.selectExpr(self._partitioning.expression).distinct()
+        return [value for (value,) in values.collect()]
 
-    def stamp(self) -> int | None:
-        """The stamp that came with the latest stamped change, if any."""
-        file = self._home / _STAMP
-        return int(file.read_text()) if file.exists() else None
+    def versions(self) -> DataFrame:
+        """Each partition that has rows, with a ``version`` that changes whenever it is written to."""
+        latest, column = self._log.latest(), self._partitioning.column
+        if not latest.number and self._plain.exists():
+            file = F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").cast("decimal(28, 0)")
+            by_partition = self._plain_rows().groupBy(F.expr(self._partitioning.expression).alias(column))
+            return by_partition.agg(F.sum(file).cast("string").alias("version"))
+        newest = {partition: layer.name for layer in latest.layers for partition in layer.partitions}
+        listed = F.lit(" ".join(f"{partition}/{newest[partition]}" for partition in self.partitions()) or None)
+        pairs = self._spark.range(1).select(F.explode(F.str_to_map(listed, F.lit(" "), F.lit("/"))))
+        return pairs.select(F.col("key").cast(self._partitioning.kind).alias(column), F.col("value").alias("version"))
+
+    def usage(self, partition: object) -> list[Usage]:
+        """The files and bytes that each of a partition's layers has there, oldest first."""
+        layers = only(self._log.latest().layers, [str(partition)])
+        return [self._folder(layer.name, str(partition)).usage() for layer in layers]
 
     def replace(self, rows: DataFrame, *, clustered: bool = False, stamp: int | None = None) -> None:
         """Replace all rows. ``clustered`` says that they lie together by partition and need no shuffle."""
-        self._change(self._arrange(rows, clustered), None, stamp)
+        base = self._log.latest()
+        self._commit(base._replace(stamp=None), [], self._write(base, rows, stamp, clustered=clustered))
+
+    def append(self, rows: DataFrame, *, stamp: int | None = None) -> None:
+        """Add rows, whatever the table holds already."""
+        base = self._base()
+        self._commit(base, base.layers, self._write(base, rows, stamp))
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        cleared: Collection = (),
-        *,
-        clustered: bool = False,
-        stamp: int | None = None,
+        self, rows: DataFrame, cleared: Collection = (), *, clustered: bool = False, stamp: int | None = None
     ) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave the others untouched.
+        """Replace the partitions in which ``rows`` fall. Those ``cleared`` lose their rows even if they get none."""
+        base = self._base()
+        layer = self._write(base, rows, stamp, clustered=clustered)
+        self._commit(base, without(base.layers, _as_texts(cleared).union(layer.partitions)), layer)
 
-        The partitions ``cleared`` lose their old rows even if they get no new ones. A ``stamp``
-        is stored along with the change, so that a caller can tell later whether it was made.
-        """
-        self._change(self._arrange(rows, clustered), list(map(str, cleared)), stamp)
-
-    def replace_groups(
-        self, rows: DataFrame, groups: DataFrame, touched: Collection | None = None
-    ) -> None:
-        """Put ``rows`` in the place of the stored rows that equal a row of ``groups``.
+    def replace_groups(self, rows: DataFrame, groups: DataFrame, touched: Collection | None = None) -> None:
+        """Put ``rows`` in the place of the stored rows that equal a row of ``groups``, rewriting their partitions.
 
         The columns of ``groups`` must determine the partition. A caller that knows which
         partitions are ``touched`` saves the job that finds them.
@@ -135,68 +160,124 @@ class StoredTable:
             kept = self.read(touched).join(groups, groups.columns, "left_anti")
             self.replace_partitions(kept.unionByName(self._table.conform(rows)), touched)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partitions in which rows fall. For a table cut by day, the calendar bounds them."""
-        values = rows.selectExpr(self._partitioning.expression).distinct()
-        return [value for (value,) in values.collect()]
+    def merge(self, changes: DataFrame, *, stamp: int | None = None) -> None:
+        """Put rows in the place of all stored rows with their keys, writing nothing else.
 
-    def finish_changes(self) -> None:
-        """Apply whatever change an earlier, stopped run left unfinished. Only a writer may do so."""
-        for change in self._journal.unfinished():
-            self._apply(change)
-
-    def _change(self, rows: DataFrame, cleared: list[str] | None, stamp: int | None) -> None:
-        self.finish_changes()
-        change = self._journal.new_change()
-        staged = change / "rows"
-        rows.write.parquet(staged.path, partitionBy=self._partitioning and self._partitioning.column)
-        if cleared is not None:
-            cleared += self._partitions_in(staged)
-        self._journal.declare_ready(change, {"cleared": cleared, "stamp": stamp})
-        self._apply(change)
-        change.file_system.delete(change.hadoop_path, True)
-
-    def _apply(self, change: Location) -> None:
-        """Take a change through its remaining steps. Each step may be stopped and done again."""
-        if (change / READY).exists():
-            outdated = self._stored_folders(json.loads((change / READY).read_text())["cleared"])
-            side_by_side(self._spark, *(partial(self._truncate, folder) for folder in outdated))
-            (change / READY).move_to(change / EMPTIED)
-        if (change / "rows").exists():
-            self._move_in(change / "rows")
-        if (stamp := json.loads((change / EMPTIED).read_text())["stamp"]) is not None:
-            (self._home / _STAMP).write_text(str(stamp))
-        self._journal.declare_applied(change)
-
-    def _truncate(self, folder: Location) -> None:
-        """A partitioned write of no rows leaves no data file behind."""
-        nothing = no_rows(self._spark, self._table.schema).write.option("partitionOverwriteMode", "static")
-        nothing.parquet(folder.path, "overwrite", partitionBy=self._table.columns[0])
-
-    def _move_in(self, staged: Location) -> None:
-        staged.merge_into(self._home)
-
-    def _arrange(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
-        """Bring each partition's rows together; Spark splits large ones among several tasks."""
-        rows = self._table.conform(rows)
-        if self._partitioning is None:
-            return rows
-        rows = rows.withColumn(self._partitioning.column, F.expr(self._partitioning.expression))
-        return rows if clustered else rows.hint("rebalance", self._partitioning.column)
+        A row whose column ``withdrawn`` is true removes the stored ones without taking their place.
+        """
+        if not self._table.key:
+            raise ValueError(f"the table {self._table.name} has no key to merge by")
+        base = self._base()
+        self._commit(base, base.layers, self._write(base, changes, stamp, delta=True))
 
-    def _stored_folders(self, partitions: Collection | None) -> list[Location]:
-        """The folders that exist of these partitions, or of the whole table."""
+    def fold_deltas(self) -> bool:
+        """Where a partition has more than :data:`MOST_LAYERS` layers, make one of the newest. Says if any had.
+
+        A layer takes part only once the newer ones add up to its size. So a row is rewritten a logarithmic
+        number of times, and a large partition never for the sake of a few small deltas.
+        """
+        depths = Counter(partition for layer in self._log.latest().layers for partition in layer.partitions)
+        crowded = [partition for partition, depth in depths.items() if depth > MOST_LAYERS]
+        for partition in crowded:
+            base, sizes = self._log.latest(), [usage.bytes for usage in self.usage(partition)]
+            stack = only(base.layers, [partition])
+            first = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            folded = stack[first:] if all(layer.delta for layer in stack[first:]) else stack
+            is_delta = len(folded) < len(stack)
+            layer = self._write(base, self._merged(folded) if is_delta else self.read([partition]), delta=is_delta)
+            older = [kept for kept in base.layers if kept.name < folded[0].name]
+            self._commit(base, older + without(base.layers[len(older) :], [partition]), layer)
+        return bool(crowded)
+
+    def expire(self, keep: int = 1) -> list[str]:
+        """Give up all but the latest ``keep`` versions, and return the folders that may now be deleted.
+
+        Of the folders that no kept version needs, only those that this very run wrote are removed here.
+        """
+        if keep < 1:
+            raise ValueError("the latest version must be kept")
+        if not self.version():
+            return []
+        self._log.expire_before(self.version() - keep + 1)
+        oldest, spare = self._log.get(self._log.oldest()), []
+        needed = {layer.name: layer.partitions for layer in oldest.layers}
+        for name in _values_in(self._home, _LAYER):
+            if born_in(name) <= oldest.number:
+                unused = set(self._written_to(name)).difference(needed[name]) if name in needed else [None]
+                spare += [(name, self._folder(name, partition)) for partition in unused]
+        for name, folder in spare:
+            if name in _written_in_this_run:
+                folder.remove()
+        return sorted(folder.path for name, folder in spare if name not in _written_in_this_run)
+
+    def _base(self) -> Version:
+        if not self.version() and self._plain.exists():
+            self.replace(self.read())
+        return self._log.latest()
+
+    def _write(
+        self, base: Version, rows: DataFrame, stamp: int | None = None, *, delta: bool = False, clustered: bool = False
+    ) -> Layer:
+        """Each partition's rows are brought together first; Spark splits large ones among several tasks."""
+        table, name, cut_by = self._table, base.next_layer_name(), []
+        rows = (table.variant(table.name, withdrawn=FLAG) if delta else table).conform(rows)
+        if self._partitioning:
+            cut_by = [self._partitioning.column]
+            rows = rows.withColumn(self._partitioning.column, F.expr(self._partitioning.expression))
+            rows = rows if clustered else rows.hint("rebalance", *cut_by)
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*cut_by, *table.order]))
+        _written_in_this_run.add(name)
+        writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
+        writer.parquet(self._folder(name).path, partitionBy=cut_by or None)
+        return Layer(name, self._written_to(name), delta, stamp)
+
+    def _commit(self, base: Version, kept: Sequence[Layer], layer: Layer) -> None:
+        layers = [*kept, layer] if layer.partitions else kept
+        self._log.commit(Version(base.number + 1, layers, base.stamp if layer.stamp is None else layer.stamp))
+
+    def _merged(self, layers: Sequence[Layer]) -> DataFrame:
+        """The rows, withdrawals among them, that no later delta replaces. Only partitions with deltas are joined."""
+        deltas = overriding(layers)
+        if not deltas:
+            return self._scan(layers)
+        contested, key = partitions_in(deltas), self._table.key
+        later = self._scan(deltas).selectExpr(*(f"{name} AS later_{name}" for name in [*key, "layer"]))
+        replaced = " AND ".join([*(f"{name} <=> later_{name}" for name in key), "layer < later_layer"])
+        standing = self._scan(only(layers, contested)).join(later, F.expr(replaced), "left_anti")
+        return standing.unionByName(self._scan(without(layers, contested)))
+
+    def _scan(self, layers: Sequence[Layer]) -> DataFrame:
+        schema = StructType([*self._table.schema, *record(withdrawn=FLAG, layer=TEXT)])
+        if not layers:
+            return no_rows(self._spark, schema)
+        parts = ((layer.name, part) for layer in layers for part in ([None] if layer.whole else layer.partitions))
+        reader = self._spark.read.schema(schema).option("basePath", self._home.path)
+        return reader.parquet(*(self._folder(*part).path for part in parts))
+
+    def _plain_rows(self, partitions: Collection | None = None) -> DataFrame:
+        rows = self._spark.read.schema(self._table.schema).parquet(self._plain.path)
         if partitions is None:
-            return [self._home] if self.exists() else []
-        stored = set(self.partitions()) & set(map(str, partitions))
-        return [self._home / f"{self._partitioning.column}={value}" for value in sorted(stored)]
+            return rows
+        return rows.where(F.expr(self._partitioning.expression).cast("string").isin(_as_texts(partitions)))
+
+    def _folder(self, layer: str, partition: str | None = None) -> Location:
+        """A table that is not cut has the one partition ``""``, which is the layer's own folder."""
+        folder = self._home / f"{_LAYER}{layer}"
+        return folder / f"{self._partitioning.column}={partition}" if partition else folder
 
-    def _partitions_in(self, folder: Location) -> list[str]:
-        prefix = f"{self._partitioning.column}="
-        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
+    def _written_to(self, layer: str) -> list[str]:
+        return _values_in(self._folder(layer), f"{self._partitioning.column}=") if self._partitioning else [""]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     return spark.range(1).select(*nulls).limit(0)
+
+
+def _as_texts(partitions: Collection) -> set[str]:
+    return set(map(str, partitions))
+
+
+def _values_in(folder: Location, prefix: str) -> list[str]:
+    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]

@@ -120,12 +120,12 @@ def _maintain(
         landed = log.read_batch(batch_id)
 
         def update_table() -> None:
-            state = warehouse.for_update(watch.state_table(table))
+            state = warehouse[watch.state_table(table)]
             if state.stamp() != batch_id:
                 state.replace_partitions(_advanced(state, landed, log, watch, days), stamp=batch_id)
             touched = landed.where("readable").select(*AGENCY_DAY).distinct()
             rows = accepted_findings(state.read(days).join(touched, AGENCY_DAY, "left_semi"), watch)
-            warehouse.for_update(table).replace_groups(finish(rows, touched, days) if finish else rows, touched, days)
+            warehouse[table].replace_groups(finish(rows, touched, days) if finish else rows, touched, days)
 
         def report_faults() -> None:
             quarantine.write(rejected_records(landed).hint("rebalance", "archive_date"), batch_id)

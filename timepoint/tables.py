@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from timepoint.keys import RUN, VISIT
+
 TEXT = T.StringType()
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
@@ -32,19 +36,30 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a table, wherever it is stored."""
+    """The definition of a table, wherever it is stored. Rows with one ``key`` are replaced together."""
 
     name: str
     schema: T.StructType
     partitioning: Partitioning | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def order(self) -> list[str]:
+        """How rows are sorted within a stored file."""
+        return ["agency"] if "agency" in self.columns else list(self.key)
+
     def path_in(self, folder: str) -> str:
+        """Where a folder has this table as plain Parquet."""
         return f"{folder}/{self.name}.parquet"
 
+    def home_in(self, folder: str) -> str:
+        """Where a warehouse keeps this table's versions."""
+        return f"{folder}/{self.name}"
+
     def conform(self, frame: DataFrame) -> DataFrame:
         """Select, order and cast the table's columns, dropping all others."""
         return frame.selectExpr(
@@ -59,6 +74,10 @@ class Table:
         """The same table in another layout."""
         return replace(self, partitioning=partitioning)
 
+    def keyed(self, key: Sequence[str]) -> Table:
+        """The same table with a key, which must determine the partition."""
+        return replace(self, key=tuple(key))
+
 
 # Facts are cut by day alone: agencies are too many and too unequal to get a folder each per day.
 BY_DAY = Partitioning("archive_date", DATE, "archive_date")
@@ -105,7 +124,7 @@ SCHEDULED_SECTIONS = _EDITION_ROWS.variant(
 SERVICE_DAYS = Table("service_days", record(service_id=TEXT, service_date=DATE))
 
 _RUN_ROWS = Table("", record(agency=TEXT, archive_date=DATE, trip_id=TEXT), BY_DAY)
-ARRIVALS = _RUN_ROWS.variant("arrivals", stop_sequence=INT, actual_arrival_time=LOCAL_TIME)
+ARRIVALS = _RUN_ROWS.variant("arrivals", stop_sequence=INT, actual_arrival_time=LOCAL_TIME).keyed(VISIT)
 ARRIVAL_CHANGES = ARRIVALS.variant("arrival_changes", outcome=TEXT)
 DELAYS = _RUN_ROWS.variant(
     "delays",
@@ -114,7 +133,7 @@ DELAYS = _RUN_ROWS.variant(
     arrival_time=LOCAL_TIME,
     actual_arrival_time=LOCAL_TIME,
     delay=LONG,
-)
+).keyed(VISIT)
 CLEAN_DELAYS = DELAYS.variant("clean_delays")
 STATION_DELAYS = DELAYS.variant("station_delays")
 VISITS = DELAYS.variant("visits", start_date=DATE)
@@ -140,6 +159,7 @@ DAILY_COVERAGE = Table(
     "daily_coverage", record(agency=TEXT, archive_date=DATE, trips=BYTES, visits=BYTES), BY_DAY
 )
 
+SPARE_FOLDERS = Table("spare_folders", record(table_name=TEXT, folder=TEXT))
 REJECTED_FILES = Table("rejected_files", record(file_path=TEXT, reason=TEXT))
 REJECTED_TRIP_FILES = REJECTED_FILES.variant("rejected_trip_files")
 ARCHIVE_QUARANTINE = Table(
@@ -179,7 +199,7 @@ ACCEPTED_PREDICTIONS = _RUN_ROWS.variant(
 )
 LATE_ALERTS = _RUN_ROWS.variant(
     "late_alerts", stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG
-)
+).keyed(RUN)
 _WINDOW_ROWS = Table(
     "",
     record(agency=TEXT, window_start=LOCAL_TIME),
