@@ -81,6 +81,17 @@ def archived_arrivals(archives):
     ]
 
 
+def corrections(old_arrivals, new_arrivals):
+    """Each visit whose time differs, with both times and the kind of change."""
+    old, new = ({row[:4]: row[4] for row in rows} for rows in (old_arrivals, new_arrivals))
+    kinds = {(False, True): "inserted", (True, False): "withdrawn", (True, True): "updated"}
+    return [
+        (*visit, old.get(visit), new.get(visit), kinds[visit in old, visit in new])
+        for visit in old.keys() | new.keys()
+        if old.get(visit) != new.get(visit)
+    ]
+
+
 def earliest_times(edges, starts):
     """Relax edges of (source, target, departs, seconds) until nothing changes."""
     best, changed = dict(starts), True

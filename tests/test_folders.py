@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import archive, archive_path, frame, snapshot_path, write_files
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tracing import trace_calls
 from timepoint import tables
 from timepoint.sources import file_store
 from timepoint.sources.archives import audit_archives, daily_archives, unpack_archives
+from timepoint.sources.folders import read_timetable_folder
 from timepoint.sources.raw_files import RawFiles
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.timetable_files import STOP_FILES, STOP_TIME_FILES, read_records, rejected_files
@@ -52,6 +54,40 @@ def test_timetables_of_one_site_or_of_several(spark, root, site, named):
     )
 
 
+def test_ranges_of_any_size_share_out_each_line_once(root):
+    header, lines = "\ufeffa,b\r\n".encode(), "1,停留所\r\n\n\n2,a long line\n3\r".encode()
+    write_files(root, [("file", header + lines)])
+    store = file_store.FileStore(root.as_uri())
+    for size in range(1, 50):
+        parts = [store.lines("file", start, start + size) for start in range(0, len(header + lines), size)]
+        assert all(part.startswith(header) for part in parts)
+        assert b"".join(part.removeprefix(header) for part in parts) == lines
+
+
+def test_several_tasks_read_one_large_timetable_file(spark, root):
+    text = "\ufeffstop_name,stop_id\r\n" + "".join(f'"駅, {n % 7}",{n // 2}\r\n' for n in range(3000))
+    files = [(f"site/gtfs/A/{folder}/stops.txt", text) for folder in (DAY, "latest")]
+    write_files(root, files)
+    parts, whole = read_timetable_folder(spark, root, split_bytes=1000), frame(spark, tables.TIMETABLE_FILES, files)
+
+    readers = parts.groupBy("file_path").agg(F.count_distinct("_metadata.file_name"), F.max(F.length("file_text")))
+    assert all(tasks > 1 and longest < 1100 for _, tasks, longest in rows_of(readers))
+    assert_same_rows(read_records(parts, STOP_FILES), rows_of(read_records(whole, STOP_FILES)))
+    assert_same_rows(rejected_files(parts, [STOP_FILES]), [(files[1][0], "folder is not a date")])
+
+
+def test_an_archive_beyond_the_buffer_is_read_once_and_late_damage_voids_its_members(spark, root, monkeypatch):
+    sound = archive((snapshot_path("A", DAY, number % 5), f'{{"n": {number}}}') for number in range(7))
+    # The checksum is deliberately spoilt for the test.
+    files = [(archive_path(DAY, "a"), sound), (archive_path(DAY, "b"), sound[:-8] + bytes(8))]
+    write_files(root, files)
+    opened = trace_calls(monkeypatch, file_store.FileStore, "open", root.parent / "opened")
+
+    found = unpack_archives(RawFiles(spark, root).archives(), buffer_bytes=10).select("archive_path", "member_text")
+    assert_same_rows(found, [(files[1][0], None), *((files[0][0], f'{{"n": {number}}}') for number in range(2, 7))])
+    assert found.count() == 6 and opened() == [path for path, _ in files]
+
+
 def test_snapshots_of_zero_bytes_are_reported(spark, root):
     files = {1: "{}", 2: "", 3: b'{"id": "\xff"}', ".hidden": "{}"}
     write_files(root, [(snapshot_path(AGENCY, DAY, name), text) for name, text in files.items()])

@@ -4,19 +4,23 @@ import time
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import builders
+from tests.support import builders, by_hand
 from tests.support.builders import at, data_files, entity, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows
 from tests.support.failures import Stopped, StoppingWarehouse
 from timepoint import tables
+from timepoint.operators.changes import net_corrections
+from timepoint.sources import warehouse as storage
 from timepoint.sources.folders import watch_parquet_folder
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.streaming.runner import Streams, run_named_stream
-from timepoint.streaming.tracking import quarantine_log
+from timepoint.streaming.snapshot_log import SnapshotLog
 from timepoint.streaming.trip_state import follow_trips
 
 MON, TUE = date(2024, 4, 1), date(2024, 4, 2)
@@ -30,14 +34,14 @@ class Feeder:
         self._warehouse, self._folder, self._deliveries = warehouse, folder, 0
 
     @contextmanager
-    def stopping_after_change_to(self, table):
+    def stopping_after_change_to(self, table, method):
         """The stream dies when it has changed the table but not yet committed the batch."""
 
         def complete(change, *arguments, **options):
             change(*arguments, **options)
 
         sound = self._warehouse
-        self._warehouse = StoppingWarehouse(sound, table, "replace_partitions", complete)
+        self._warehouse = StoppingWarehouse(sound, table, method, complete)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             yield
         self._warehouse = sound
@@ -73,6 +77,10 @@ def poll(number, *predictions, agency="A", feed="TripUpdate"):
     return snapshot_path(agency, MON, number, feed), text
 
 
+def packed(site, *polls):
+    return builders.archive_path(MON, site), builders.archive(polls)
+
+
 def test_a_late_snapshot_can_withdraw_rows_of_a_trip_it_does_not_mention(feeder, warehouse):
     other = poll(1, late(1, 5), agency="B")
     feeder.files("trips", poll(1, late(1, 10)), poll(3, late(1, 30), late(2, 30)), other)
@@ -134,30 +142,87 @@ def test_an_alert_outlasts_a_recovery_but_not_a_late_gap(feeder, warehouse):
 def test_a_batch_that_runs_again_neither_loses_nor_doubles_rows(feeder, warehouse):
     # A made-up truncated file, and an entity without a trip id.
     faulty = [(snapshot_path("A", MON, 2), "{"), (snapshot_path("A", MON, 9), snapshot(entity(None)))]
-    with feeder.stopping_after_change_to(tables.LIVE_DELAYS):
+    with feeder.stopping_after_change_to(tables.LIVE_DELAYS, "merge"):
         feeder.files("delays", poll(1, late(1, 10), late(2, 10)), *faulty)
     feeder.files("delays", poll(3, late(2, 20)))
 
     live = warehouse[tables.LIVE_DELAYS].read()
     assert_same_rows(live.select("stop_id", "delay"), [("S1", 10), ("S2", 20)])
-    quarantined = quarantine_log(warehouse, tables.LIVE_DELAYS).read().select("reason")
+    quarantined = SnapshotLog(warehouse, tables.LIVE_DELAYS).faults().select("reason")
     assert_same_rows(quarantined, [("unreadable_file",), ("no_trip_id",)])
 
 
 def test_archives_of_one_day_count_together_across_batches(feeder, warehouse):
-    def packed(site, *polls):
-        return builders.archive_path(MON, site), builders.archive(polls)
-
     damaged = (builders.archive_path(TUE), b"made-up bytes that are no archive")
     feeder.files("archives", packed("one", poll(1, late(1, 10)), poll(3, late(1, 30))), damaged)
     feeder.files("archives", packed("two", poll(2)))
     assert_same_rows(warehouse[tables.ARRIVALS].read(), [("A", MON, "T", *late(1, 10))])
-    quarantined = quarantine_log(warehouse, tables.ARRIVALS).read()
+    quarantined = SnapshotLog(warehouse, tables.ARRIVALS).faults()
     assert_same_rows(quarantined.select("archive_path", "reason"), [(damaged[0], "damaged_archive")])
 
 
+def test_an_archive_that_is_sent_again_replaces_its_earlier_version_wholly(feeder, warehouse):
+    def corrected_since(batch_id):
+        logged = net_corrections(warehouse.require(tables.ARRIVAL_CORRECTIONS), batch_id)
+        return logged.select("stop_sequence", "old_time", "new_time", "change_kind")
+
+    arrivals, faults = warehouse[tables.ARRIVALS], SnapshotLog(warehouse, tables.ARRIVALS).faults
+    path, sound = packed("one", poll(1, late(1, 10), late(2, 10)))
+    # The archive is deliberately cut short for the test.
+    feeder.files("corrections", (path, sound[:-9]))
+    assert arrivals.read().isEmpty() and faults().count() == 1
+
+    with feeder.stopping_after_change_to(tables.ARRIVAL_CORRECTIONS, "append"):
+        feeder.files("corrections", (path, sound))
+    feeder.catch_up("corrections")
+    assert_same_rows(arrivals.read(), [("A", MON, "T", *late(n, 10)) for n in (1, 2)])
+    assert faults().isEmpty() and warehouse.require(tables.ARRIVAL_CORRECTIONS).count() == 2
+
+    feeder.files("corrections", packed("one", poll(1, late(2, 20), late(3, 20))))
+    old, new = (dict(late(n, delay) for n in DUE) for delay in (10, 20))
+    expected = [(1, old[1], None, "withdrawn"), (2, old[2], new[2], "updated"), (3, None, new[3], "inserted")]
+    assert_same_rows(corrected_since(1), expected)
+
+    feeder.files("corrections", packed("one"))
+    assert arrivals.partitions() == [] and corrected_since(0).isEmpty()
+    written = set(Path(warehouse.root).rglob("*"))
+    feeder.catch_up("corrections")
+    assert set(Path(warehouse.root).rglob("*")) == written
+
+
+def test_a_batch_writes_its_own_trips_and_not_the_day(feeder, warehouse):
+    def rows_written_by(number, trips):
+        before = data_files(warehouse.root)
+        text = snapshot(*(entity(f"T{trip}", *(late(n, number) for n in DUE)) for trip in range(trips)))
+        feeder.files("trips", (snapshot_path("A", MON, number), text))
+        written = (Path(warehouse.root, name) for name in data_files(warehouse.root) - before)
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written_by(1, 500) > 4000 and rows_written_by(2, 1) < 30
+    assert warehouse.require(tables.LIVE_ARRIVALS).count() == 2000
+
+
+def test_any_order_of_new_and_resent_snapshots_gives_the_batch_rows(feeder, warehouse, monkeypatch):
+    def made_up_text():
+        trips = (trip for trip in "TUVW" if random.random() < 0.85)
+        text = snapshot(*(entity(trip, late(random.choice(list(DUE)), random.randrange(600))) for trip in trips))
+        return text if random.random() < 0.9 else text[:-1]
+
+    monkeypatch.setattr(storage, "MOST_LAYERS", 2)
+    random, texts, live = Random(5), {}, warehouse[tables.LIVE_ARRIVALS]
+    agencies = [f"A{number}" for number in range(30)]
+    paths = [snapshot_path(a, MON, n, f"TripUpdate{feed}") for a in agencies for feed in range(3) for n in range(3)]
+    for _ in range(5):
+        sent = {path: made_up_text() for path in random.sample(paths, 50)}
+        feeder.files("trips", *sent.items())
+        texts |= sent
+        days = {a: by_hand.replay_day(texts[path] for path in sorted(texts) if f"/{a}/" in path) for a in agencies}
+        assert_same_rows(live.read(), [(a, MON, *visit, time) for a in days for visit, time in days[a].items()])
+        assert len(live.usage(MON)) <= 2
+
+
 def test_a_visit_counts_once_across_batches_and_failures(feeder, warehouse):
-    with feeder.stopping_after_change_to(tables.PUNCTUALITY_WINDOWS):
+    with feeder.stopping_after_change_to(tables.PUNCTUALITY_WINDOWS, "replace_partitions"):
         feeder.arrivals("punctuality", 3, 3)
     feeder.arrivals("punctuality", 3, 4)
     starts = ["23:00", "23:15", "23:30", "23:45", "24:00", "24:15"]

@@ -51,7 +51,7 @@ def load_arrivals(
         loaded = list(map(date.fromisoformat, arrivals.partitions()))
         archives = daily_archives(archives).where(~F.col("archive_date").isin(loaded))
     with Scratch(warehouse.spark) as scratch:
-        snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
+        snapshots = read_archived_snapshots(archives, scratch, agencies)
         report = partial(quarantine, snapshots, warehouse, tables.ARCHIVE_QUARANTINE)
         if mode == "all":
             side_by_side(warehouse.spark, report, lambda: arrivals.replace(actual_arrivals(snapshots, zone)))
@@ -69,7 +69,7 @@ def reload_archive_days(
 ) -> None:
     """Wholly replace each agency's days for which the archives give rows, keeping all others."""
     with Scratch(warehouse.spark) as scratch:
-        snapshots = scratch.hold(read_archived_snapshots(archives, agencies))
+        snapshots = read_archived_snapshots(archives, scratch, agencies)
         incoming, _ = side_by_side(
             warehouse.spark,
             lambda: scratch.hold(actual_arrivals(snapshots, zone)),

@@ -16,12 +16,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from timepoint.functions import paths
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.sources.file_store import BUFFER_BYTES, FileStores, in_batches
-from timepoint.tables import LONG, TEXT, record
+from timepoint.sources.scratch import materialize
+from timepoint.tables import FLAG, LONG, TEXT, record
 
 ship_with_tasks(__name__)
 
@@ -60,21 +61,40 @@ def unpack_archives(
 ) -> DataFrame:
     """One row per trip-update snapshot of an archive's own day, or one row for a damaged archive.
 
-    Damage may show only in the checksum at the very end, so an archive is read through before
-    any of its members is let out. Of two members with one name, the later counts.
+    Of two members with one name, the later counts. The archives are read now, each once.
     """
-    unpack = partial(_sound_members, buffer_bytes=buffer_bytes)
-    members = _read_each(files, unpack, record(member_path=TEXT, member_text=TEXT), buffer_bytes).select(
+    return settle_members(materialize(stage_members(files, agencies, buffer_bytes)))
+
+
+def stage_members(
+    files: DataFrame, agencies: Sequence[str] | None = None, buffer_bytes: int = BUFFER_BYTES
+) -> DataFrame:
+    """The rows of :func:`unpack_archives` as they are read, each with a ``member_no``, and then a verdict.
+
+    Damage may show only in the checksum at the very end, when the members of a large archive have long been let
+    out. So each archive closes with a row that says whether it is ``damaged``, and which numbers are ``void``.
+    Store these rows, with whatever is derived from them, and give them to :func:`settle_members`.
+    """
+    fields = record(member_no=LONG, member_path=TEXT, member_text=TEXT, damaged=FLAG, void=ArrayType(LONG))
+    staged = _read_each(files, partial(_members_and_verdict, buffer_bytes=buffer_bytes), fields, buffer_bytes).select(
         "archive_path",
         "member_path",
         "archive_date",
         paths.segment("member_path", 2).alias("agency"),
-        "member_text",
-        F.isnull("member_path").alias("damaged"),
+        *("member_text", "damaged", "member_no", "void"),
     )
     if agencies is None:
-        return members
-    return members.where(F.col("damaged") | F.col("agency").isin(list(agencies)))
+        return staged
+    return staged.where(F.isnull("member_no") | F.col("agency").isin(list(agencies)))
+
+
+def settle_members(staged: DataFrame) -> DataFrame:
+    """Of the stored rows of :func:`stage_members`, the members that stand and the verdicts of damage."""
+    rows = staged.where("member_no IS NOT NULL OR damaged")
+    void = staged.select("archive_path", F.explode("void").alias("member_no"))
+    if void.count():
+        rows = rows.join(void, ["archive_path", "member_no"], "left_anti")
+    return rows.drop("member_no", "void")
 
 
 def audit_archives(files: DataFrame) -> DataFrame:
@@ -161,28 +181,29 @@ def _snapshots(opener: Opener, label: str) -> Iterator[tuple[str, str]]:
             yield member.name, tar.extractfile(member).read().decode(errors="replace")
 
 
-def _sound_members(opener: Opener, label: str, buffer_bytes: int) -> Iterator[tuple[str | None, str | None]]:
-    """The snapshots of a sound archive, or a single pair of nulls for a damaged one.
+def _members_and_verdict(opener: Opener, label: str, buffer_bytes: int) -> Iterator[tuple]:
+    """Members wait in a buffer, so that only those of an archive that overflows it can turn out void."""
+    held, size, let_out, void = {}, 0, {}, []
+
+    def empty_buffer() -> Iterator[tuple]:
+        for path, (member_no, content) in held.items():
+            if path in let_out:
+                void.append(let_out[path])
+            let_out[path] = member_no
+            yield member_no, path, content, False, None
+        held.clear()
 
-    An archive whose snapshots overflow the buffer is checked first and then read a second time.
-    """
-    last_place, held, size = {}, {}, 0
     try:
-        for place, (name, text) in enumerate(_snapshots(opener, label)):
-            last_place[name] = place
-            size += len(text)
-            if size <= buffer_bytes:
-                held[name] = text
+        for number, (name, text) in enumerate(_snapshots(opener, label)):
+            held[name], size = (number, text), size + len(text)
+            if size > buffer_bytes:
+                yield from empty_buffer()
+                size = 0
     except _SIGNS_OF_DAMAGE:
-        yield None, None
-        return
-    if size <= buffer_bytes:
-        yield from held.items()
-        return
-    held.clear()
-    for place, (name, text) in enumerate(_snapshots(opener, label)):
-        if last_place[name] == place:
-            yield name, text
+        yield None, None, None, True, [*void, *let_out.values()]
+    else:
+        yield from empty_buffer()
+        yield None, None, None, False, void
 
 
 def _audit(opener: Opener, label: str) -> Iterator[tuple]:

@@ -7,7 +7,10 @@ reaches mounted folders, HDFS, S3, GCS and Azure.
 
 from __future__ import annotations
 
+import hashlib
+import io
 import re
+import time
 from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -18,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.operators.unions import union_all
@@ -33,12 +36,27 @@ ship_with_tasks(__name__)
 BUFFER_BYTES = 32 * 1024 * 1024
 TASK_NAMES = 20_000
 
+# A text file is read in ranges of so many bytes.
+SPLIT_BYTES = 2 * 1024 * 1024
+
 # ``root`` is a URI, ``file_path`` leads from there to the file, and ``modified`` is in epoch seconds.
 LISTING = record(root=TEXT, file_path=TEXT, size=LONG, modified=LONG)
 
+# A folder's wanted ``files``, a ``digest`` of their names, sizes and times, and the folder's own time if that
+# can be trusted to move when another file lands. A folder that is gone has only its name.
+FOLDERS = record(
+    folder=TEXT, modified_ns=LONG, digest=TEXT, files=ArrayType(record(file_path=TEXT, size=LONG, modified_ns=LONG))
+)
+
+# Clocks tick coarsely and differ between machines, so a folder this fresh may change again under the same time.
+_UNSETTLED_NS = 60 * 10**9
+
 # Hadoop's names for stores that PyArrow knows by another.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# About what an element of a list takes while it is held as a Python object.
+_ELEMENT_BYTES = 256
+
 
 class Wanted(NamedTuple):
     """Patterns that a file's path must hold, and that a folder's must not hold to be entered."""
@@ -46,6 +64,15 @@ class Wanted(NamedTuple):
     files: str
     barren_folders: str
 
+    def sort_out(self, entries: list[fs.FileInfo]) -> tuple[list[tuple], list[str]]:
+        """The wanted files among a folder's entries, in order, and the folders to enter."""
+        files = (entry for entry in entries if entry.is_file and re.search(self.files, entry.path))
+        folders = (entry.path for entry in entries if entry.type == fs.FileType.Directory)
+        return (
+            sorted((file.path, file.size, file.mtime_ns) for file in files),
+            [folder for folder in folders if not re.search(self.barren_folders, folder)],
+        )
+
 
 class FileStore:
     """The files under one root, as a task reaches them."""
@@ -58,13 +85,33 @@ class FileStore:
         system, path = fs.FileSystem.from_uri(self._root)
         return fs.SubTreeFileSystem(path, system)
 
-    def entries(self, folder: str) -> list[fs.FileInfo]:
-        """A folder's entries. Only the root has to exist, as a collector may tidy up meanwhile."""
-        return self._mounted.get_file_info(fs.FileSelector(folder, allow_not_found=bool(folder)))
+    def entries(self, folder: str) -> list[fs.FileInfo] | None:
+        """A folder's entries, or ``None`` if a collector has tidied it away. The root has to exist."""
+        try:
+            return self._mounted.get_file_info(fs.FileSelector(folder))
+        except (FileNotFoundError, NotADirectoryError):
+            if not folder:
+                raise
+            return None
+
+    def settled_time(self, folder: str) -> int | None:
+        """When an entry last came or went, unless that was just now or the store keeps no such time."""
+        modified = self._mounted.get_file_info(folder).mtime_ns
+        return modified if modified and time.time_ns() - modified > _UNSETTLED_NS else None
 
     def open(self, path: str) -> pa.NativeFile:
         return self._mounted.open_input_stream(path, compression=None, buffer_size=1024 * 1024)
 
+    def lines(self, path: str, start: int, end: int) -> bytes:
+        """A file's first line, followed by those of its other lines that begin from byte ``start`` up to ``end``."""
+        with io.BufferedReader(self._mounted.open_input_file(path)) as file:
+            first_line = file.readline()
+            file.seek(max(start - 1, 0))
+            file.readline()
+            if file.tell() >= end:
+                return first_line
+            return first_line + file.read(end - 1 - file.tell()) + file.readline()
+
 
 class FileStores(dict):
     """The store of each root, connected when it is first used."""
@@ -73,46 +120,85 @@ class FileStores(dict):
         return self.setdefault(root, FileStore(root))
 
 
+class _Walker:
+    """One task's visits to folders, with the number of ``names`` seen and the new folders ``waiting``."""
+
+    def __init__(self, store: FileStore, wanted: Wanted, sweep: bool):
+        self._store, self._wanted, self._sweep = store, wanted, sweep
+        self.names, self.waiting = 0, deque()
+
+    def visit(
+        self, folder: str, modified_ns: int | None = None, digest: str | None = None, subfolders: list | None = None
+    ) -> tuple | None:
+        """A folder's row, unless it still is as it was known."""
+        # The time is read first, so that a file that lands during the listing moves it afterwards.
+        modified = self._store.settled_time(folder)
+        if modified is not None and modified == modified_ns and not self._sweep:
+            return None
+        if (entries := self._store.entries(folder)) is None:
+            return folder, None, None, None, None
+        files, inner = self._wanted.sort_out(entries)
+        self.names += len(entries)
+        self.waiting.extend(sorted(set(inner).difference(subfolders or ())))
+        offset = modified, hashlib.sha256(repr(files).encode()).hexdigest()
+        return None if offset == (modified_ns, digest) else (folder, *offset, files, None)
+
+
 def list_files(spark: SparkSession, root: str, wanted: Wanted, scratch: Scratch) -> DataFrame:
-    """A :data:`LISTING` of the wanted files at any depth, kept in ``scratch``.
+    """A :data:`LISTING` of the wanted files at any depth, kept in ``scratch``."""
+    return as_listing(list_folders(spark, root, wanted, scratch).select(F.inline("files")), root)
+
 
-    A task walks on from its folders until it has seen :data:`TASK_NAMES` names. The folders that it
-    hasn't entered by then are dealt out anew.
+def as_listing(files: DataFrame, root: str) -> DataFrame:
+    """The files of :data:`FOLDERS`, one per row, as a :data:`LISTING`. Other columns stay."""
+    located = files.select(F.lit(store_uri(files.sparkSession, root)).alias("root"), "*")
+    return located.withColumn("modified", F.expr(f"modified_ns DIV {10**9}")).drop("modified_ns")
+
+
+def list_folders(
+    spark: SparkSession,
+    root: str,
+    wanted: Wanted,
+    scratch: Scratch,
+    known: DataFrame | None = None,
+    sweep: bool = False,
+) -> DataFrame:
+    """The :data:`FOLDERS` of a tree, or those that differ from the ``known`` ones, kept in ``scratch``.
+
+    A known folder whose time hasn't moved is listed only in a ``sweep``. A task walks on from its folders into
+    new ones until it has seen :data:`TASK_NAMES` names. Those that it hasn't entered by then are dealt out anew.
     """
-    scheme, rest = Location(spark, root).uri().split(":", 1)
-    uri, task_names = f"{_SCHEMES.get(scheme, scheme)}:{rest}", TASK_NAMES
+    uri, task_names = store_uri(spark, root), TASK_NAMES
+    schema = StructType([*FOLDERS, *record(unentered=TEXT)])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        store, names = FileStore(uri), 0
-        waiting = deque(path for batch in batches for path in batch["file_path"].to_pylist())
-        owed = len(waiting)
-        while waiting and (owed > 0 or names < task_names):
-            entries = store.entries(waiting.popleft())
-            owed, names = owed - 1, names + len(entries)
-            for entry in entries:
-                if entry.is_file and re.search(wanted.files, entry.path):
-                    yield uri, entry.path, entry.size, entry.mtime_ns // 10**9
-                elif entry.type == fs.FileType.Directory and not re.search(wanted.barren_folders, entry.path):
-                    waiting.append(entry.path)
-        yield from ((uri, folder, None, None) for folder in waiting)
-
-    found, folders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+        walker = _Walker(FileStore(uri), wanted, sweep)
+        for batch in batches:
+            yield from filter(None, (walker.visit(**row) for row in batch.to_pylist()))
+        while walker.waiting and walker.names < task_names:
+            if row := walker.visit(walker.waiting.popleft()):
+                yield row
+        yield from ((None, None, None, None, folder) for folder in walker.waiting)
+
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("folder"))
+    found, folders = [], top if known is None else deal_files(_with_subfolders(known), "folder")
     while True:
-        listed = scratch.hold(folders.mapInArrow(lambda batches: in_batches(walk(batches), LISTING), LISTING))
-        found.append(listed.where("size IS NOT NULL"))
-        if listed.where("size IS NULL").isEmpty():
+        listed = scratch.hold(folders.mapInArrow(lambda batches: in_batches(walk(batches), schema), schema))
+        found.append(listed.where("folder IS NOT NULL").drop("unentered"))
+        unentered = listed.selectExpr("unentered AS folder").dropna()
+        if unentered.isEmpty():
             return union_all(found)
-        folders = deal_files(listed.where("size IS NULL"))
+        folders = deal_files(unentered, "folder")
 
 
-def deal_files(listing: DataFrame) -> DataFrame:
-    """Share a listing among many tasks, for its few bytes stand for much work."""
-    return listing.repartition(shuffle_partitions(listing.sparkSession), "file_path")
+def deal_files(listing: DataFrame, *by: str) -> DataFrame:
+    """Share a listing among many tasks, by default by ``file_path``, for its few bytes stand for much work."""
+    return listing.repartition(shuffle_partitions(listing.sparkSession), *(by or ["file_path"]))
 
 
 def with_content(listing: DataFrame) -> DataFrame:
     """Add each listed file's ``content``. The listing may be a stream."""
-    schema = StructType([*LISTING, *record(content=BYTES)])
+    schema = StructType([*listing.schema, *record(content=BYTES)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         stores = FileStores()
@@ -124,16 +210,49 @@ def with_content(listing: DataFrame) -> DataFrame:
     return deal_files(listing).mapInArrow(lambda batches: in_batches(read(batches), schema), schema)
 
 
+def with_content_in_parts(listing: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Like :func:`with_content` for files with a header line, but with a row for each range of bytes.
+
+    A part has the header and the lines that begin in its range, so it reads like a small file of its own.
+    The ranges are dealt out before anything is read, and a file of any size is shared among the tasks.
+    """
+    ranges = listing.selectExpr("*", f"explode(sequence(0L, greatest(size - 1, 0), {split_bytes}L)) AS start")
+    schema = StructType([*ranges.schema, *record(content=BYTES)])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        stores = FileStores()
+        for batch in batches:
+            for row in batch.to_pylist():
+                start = row["start"]
+                yield *row.values(), stores[row["root"]].lines(row["file_path"], start, start + split_bytes)
+
+    dealt = deal_files(ranges, "file_path", "start")
+    return dealt.mapInArrow(lambda batches: in_batches(read(batches), schema), schema)
+
+
 def in_batches(
     rows: Iterable[tuple], schema: StructType, buffer_bytes: int = BUFFER_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Rows as Arrow batches that hold about ``buffer_bytes`` of texts each."""
+    """Rows as Arrow batches that hold about ``buffer_bytes`` of texts and lists each."""
     layout, held, size = to_arrow_schema(schema), [], 0
     for row in rows:
         held.append(row)
         size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        size += sum(len(value) * _ELEMENT_BYTES for value in row if isinstance(value, list))
         if size >= buffer_bytes:
             yield pa.record_batch(list(map(list, zip(*held))), schema=layout)
             held, size = [], 0
     if held:
         yield pa.record_batch(list(map(list, zip(*held))), schema=layout)
+
+
+def store_uri(spark: SparkSession, root: str) -> str:
+    """The address by which PyArrow knows a folder."""
+    scheme, rest = Location(spark, root).uri().split(":", 1)
+    return f"{_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def _with_subfolders(known: DataFrame) -> DataFrame:
+    parent = F.regexp_replace("folder", r"/?[^/]+\z", "").alias("folder")
+    families = known.where("folder != ''").groupBy(parent).agg(F.collect_list("folder").alias("subfolders"))
+    return known.drop("files").join(families, "folder", "left")

@@ -7,16 +7,20 @@ the store and not with their bytes. Paths are relative to the root, and sites ma
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, local_time
-from timepoint.sources.file_store import LISTING, Wanted, deal_files, list_files, with_content
-from timepoint.sources.location import Location
+from timepoint.sources.file_store import (
+    SPLIT_BYTES,
+    Wanted,
+    deal_files,
+    list_files,
+    with_content,
+    with_content_in_parts,
+)
 from timepoint.sources.scratch import Scratch, materialize
 
 # A file stream forgets files after a week by default, and would then skip backfilled ones.
@@ -30,11 +34,14 @@ ARCHIVES = Wanted(r"(^|/)zip/[^/]+\.tar\.gz$", _FEED_DAY)
 SNAPSHOTS = Wanted(r"^data/[^/]+/TripUpdate[^/]*/[^/]+/[^/]+\.json$", r"^(?!data(/[^/]+(/TripUpdate.*)?)?$)")
 
 
-def read_timetable_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The timetable files under ``root``. Each is opened once, however often the frame is read."""
+def read_timetable_folder(spark: SparkSession, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The timetable files under ``root``, read once however often the frame is.
+
+    A file of more than ``split_bytes`` comes in parts, which have its path and its header line.
+    """
     with Scratch(spark) as scratch:
-        files = _as_texts(list_files(spark, root, TIMETABLES, scratch), DEFAULT_ZONE)
-        return materialize(tables.TIMETABLE_FILES.conform(files))
+        parts = with_content_in_parts(list_files(spark, root, TIMETABLES, scratch), split_bytes)
+        return materialize(tables.TIMETABLE_FILES.conform(_as_texts(parts, DEFAULT_ZONE)))
 
 
 def read_archive_folder(spark: SparkSession, root: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -59,35 +66,7 @@ def as_archives(listing: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def as_snapshots(listing: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Listed snapshots with their text, as polled and received when they were last modified."""
-    return tables.FEED_SNAPSHOTS.conform(_as_texts(listing, zone))
-
-
-class FolderWatch:
-    """A stream of the files that land in a folder tree, each listed once.
-
-    Every :meth:`poll` adds the new files to a manifest in the folder ``state``, which :meth:`stream`
-    follows. A file must appear whole, as it does when it is renamed into place.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, wanted: Wanted, state: str):
-        self._spark, self._root, self._wanted = spark, root, wanted
-        self._state = Location(spark, state)
-        self._manifest = self._state / "manifest"
-        self._manifest.make_folder()
-
-    def poll(self) -> None:
-        known = self._spark.read.schema(LISTING).parquet(self._manifest.path, recursiveFileLookup=True)
-        with Scratch(self._spark) as scratch:
-            listing = list_files(self._spark, self._root, self._wanted, scratch)
-            landed = scratch.hold(listing.join(known, "file_path", "left_anti"))
-            if not landed.isEmpty():
-                name = uuid.uuid4().hex
-                draft = self._state / f"drafts/{name}"
-                landed.hint("rebalance").write.parquet(draft.path)
-                draft.move_to(self._manifest / name)
-
-    def stream(self) -> DataFrame:
-        return watch_parquet_folder(self._spark, self._manifest.path, LISTING)
+    return tables.FEED_SNAPSHOTS.conform(_as_texts(with_content(listing), zone))
 
 
 def watch_parquet_folder(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
@@ -102,9 +81,9 @@ def _site_path() -> Column:
     return F.regexp_replace("file_path", r"\A(gtfs/[^/]+/[^/]+|zip)/[^/]+\z", "./$0")
 
 
-def _as_texts(listing: DataFrame, zone: str) -> DataFrame:
+def _as_texts(files: DataFrame, zone: str) -> DataFrame:
     modified = local_time("modified", zone)
-    return with_content(listing).select(
+    return files.select(
         _site_path().alias("file_path"),
         modified.alias("polled_at"),
         modified.alias("received_at"),

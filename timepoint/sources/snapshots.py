@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from timepoint.functions import paths
-from timepoint.sources.archives import unpack_archives
-from timepoint.tables import INT, LONG, TEXT, record
+from timepoint.sources.archives import settle_members, stage_members
+from timepoint.sources.scratch import Scratch
+from timepoint.tables import DATE, FLAG, INT, LOCAL_TIME, LONG, TEXT, record
 
 # Feeds write a time either as a number or as quoted digits; text accepts both.
 _STOP_UPDATE = record(stopSequence=INT, arrival=record(time=TEXT))
@@ -39,6 +40,19 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "faulty",
 }
 
+SNAPSHOT_FRAME = record(
+    agency=TEXT,
+    feed=TEXT,
+    archive_date=DATE,
+    file_path=TEXT,
+    archive_path=TEXT,
+    polled_at=LOCAL_TIME,
+    received_at=LOCAL_TIME,
+    readable=FLAG,
+    entities=ArrayType(_ENTITY),
+    unreadable_text=TEXT,
+)
+
 
 def read_snapshots(files: DataFrame) -> DataFrame:
     """The snapshot frame of loose files. Files that are no trip-update snapshots are ignored."""
@@ -52,20 +66,13 @@ def read_snapshots(files: DataFrame) -> DataFrame:
     return _parse(filed.where("archive_date IS NOT NULL"))
 
 
-def read_archived_snapshots(
-    archives: DataFrame, agencies: Sequence[str] | None = None
-) -> DataFrame:
-    """The snapshot frame of daily archives."""
-    members = unpack_archives(archives, agencies).selectExpr(
-        "member_path AS file_path",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS polled_at",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS received_at",
-        "member_text AS file_text",
-        "agency",
-        "archive_date",
-        "archive_path",
+def read_archived_snapshots(archives: DataFrame, scratch: Scratch, agencies: Sequence[str] | None = None) -> DataFrame:
+    """The snapshot frame of daily archives, which are unpacked and parsed once, into ``scratch``."""
+    members = stage_members(archives, agencies).withColumnsRenamed(
+        {"member_path": "file_path", "member_text": "file_text"}
     )
-    return _parse(members)
+    untimed = members.withColumns({name: F.lit(None).cast(LOCAL_TIME) for name in ("polled_at", "received_at")})
+    return settle_members(scratch.hold(_parse(untimed))).select(*SNAPSHOT_FRAME.names)
 
 
 def _parse(files: DataFrame) -> DataFrame:

@@ -75,10 +75,10 @@ def read_records(
     lines = (
         _inspect(files, kind, agencies)
         .where("reason IS NULL")
-        .withColumn("positions", positions)
-        .select(*EDITION, "file_path", "positions", F.posexplode(text.split_lines("file_text")))
+        .withColumns({"positions": positions, "part": F.xxhash64("file_path", "file_text")})
+        .select(*EDITION, "part", "positions", F.posexplode(text.split_lines("file_text")))
         .where("pos > 0 AND col != ''")
-        .repartition(tasks, "file_path", F.expr(f"pos DIV {_STRETCH_LINES}"))
+        .repartition(tasks, "part", F.expr(f"pos DIV {_STRETCH_LINES}"))
         .select(*EDITION, "positions", text.split_fields("col").alias("fields"))
     )
     # An absent column has position 0, which leads outside the fields and so to null.
@@ -93,9 +93,9 @@ def read_records(
 def rejected_files(
     files: DataFrame, kinds: Sequence[FileKind], agencies: Sequence[str] | None = None
 ) -> DataFrame:
-    """The files that :func:`read_records` passes over, each with the reason."""
+    """The files that :func:`read_records` passes over, each once, with the reason."""
     inspected = (_inspect(files, kind, agencies).select("file_path", "reason") for kind in kinds)
-    return union_all(inspected).where("reason IS NOT NULL")
+    return union_all(inspected).where("reason IS NOT NULL").distinct()
 
 
 def _inspect(files: DataFrame, kind: FileKind, agencies: Sequence[str] | None) -> DataFrame:

@@ -24,6 +24,8 @@ from timepoint.operators.realtime import FEED_DAY, FILE, list_appearances, usabl
 from timepoint.operators.unions import union_all
 from timepoint.tables import BY_DAY, DATE, INT, LONG, TEXT, Table, record
 
+_FEED_TRIP = [*FEED_DAY, "trip_id"]
+
 
 class Watch(NamedTuple):
     """What a stream looks for in the predictions.
@@ -36,8 +38,8 @@ class Watch(NamedTuple):
     find: Callable[[DataFrame, Sequence[str]], DataFrame]
     keep: Callable[[str], Column]
 
-    def state_table(self, table: Table) -> Table:
-        """The table of pieces for the stream that feeds ``table``."""
+    def state_table(self) -> Table:
+        """The table of pieces, which each stream keeps in its own folder."""
         pieces = record(
             agency=TEXT,
             archive_date=DATE,
@@ -49,7 +51,7 @@ class Watch(NamedTuple):
             slot=INT,
             finding=record(folder=TEXT, snapshot_no=LONG, stop_pos=INT, details=self.details),
         )
-        return Table(f"{table.name}_state", pieces, BY_DAY)
+        return Table("state", pieces, BY_DAY).keyed([*_FEED_TRIP, "slot"])
 
 
 def feeds_out_of_order(state: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -59,7 +61,10 @@ def feeds_out_of_order(state: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence[str]) -> DataFrame:
-    """The state after readable snapshots of these days, each later than all that its feed has had."""
+    """The new pieces of the feeds and trips in some readable snapshots of these days; all others stay as they are.
+
+    Each snapshot must be later than all that its feed has had.
+    """
     following = F.row_number().over(Window.partitionBy(*FEED_DAY).orderBy(*FILE))
     numbers = (
         snapshots.select(*FEED_DAY, *FILE)
@@ -75,15 +80,30 @@ def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence
         appearances.select(*place, "trip_id"),
         findings.select(*place, "trip_id", "slot", finding.alias("finding")),
     ]
-    return _fold(union_all([state, *pieces]), [*FEED_DAY, "trip_id"], watch)
+    named = snapshots.select(*FEED_DAY, F.explode("entities.tripUpdate.trip.tripId").alias("trip_id"))
+    trips = state.join(named.distinct(), _FEED_TRIP, "left_semi")
+    feeds = state.where("trip_id IS NULL").join(snapshots.select(*FEED_DAY).distinct(), FEED_DAY, "left_semi")
+    return _fold(union_all([trips, feeds, *pieces]), _FEED_TRIP, watch)
+
+
+def runs_affected(state: DataFrame, changed: DataFrame) -> DataFrame:
+    """The runs, perhaps repeated, whose findings may differ now that the pieces with the ``changed`` keys do.
+
+    Besides those pieces' own, they are the runs in a feed's first snapshot: whether such a run carries on from
+    the feed before depends on snapshots that needn't mention it.
+    """
+    carried = state.where("first_snapshot = 0 AND slot IS NULL")
+    carried = carried.join(changed.where("trip_id IS NULL"), AGENCY_DAY, "left_semi")
+    return union_all([changed, carried]).select(*RUN).where("trip_id IS NOT NULL")
 
 
-def accepted_findings(state: DataFrame, watch: Watch) -> DataFrame:
-    """For each run and slot, the details that count once an agency's feeds are read one after another."""
+def accepted_findings(state: DataFrame, scope: DataFrame, watch: Watch) -> DataFrame:
+    """For each run in ``scope`` and each slot, the details that count once an agency's feeds are read in turn."""
     files = F.col("last_snapshot") + 1
     before = F.sum(files).over(Window.partitionBy(*AGENCY_DAY).orderBy("folder")) - files
     pieces = (
         state.where("trip_id IS NOT NULL")
+        .join(scope, scope.columns, "left_semi")
         .join(_feeds(state).select(*FEED_DAY, before.alias("before")), FEED_DAY)
         .withColumns({name: F.col(name) + F.col("before") for name in ("first_snapshot", "last_snapshot")})
     )

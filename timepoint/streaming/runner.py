@@ -13,12 +13,16 @@ from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.operators.visits import planned_visits, with_routes
 from timepoint.sources import folders
 from timepoint.sources.file_store import Wanted
+from timepoint.sources.folder_watch import FolderWatch
 from timepoint.sources.scratch import materialize
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming import monitoring, tracking, trip_state
 from timepoint.streaming.batches import stream_folder
 
+# Archives are few, so their folders are all listed at each start and after so many polls.
+ARCHIVE_SWEEP_POLLS = 12
+
 
 def run_named_stream(
     name: str,
@@ -52,16 +56,20 @@ class Streams:
         self._root = root
         self._zone = zone
         self._every = every
-        self._watches: list[folders.FolderWatch] = []
+        self._watches: list[FolderWatch] = []
 
     def look_for_files(self) -> None:
         for watch in self._watches:
             watch.poll()
 
     def archives(self) -> StreamingQuery:
-        """Keep the arrivals current as daily archives land."""
-        archives = folders.as_archives(self._watch(folders.ARCHIVES, tables.ARRIVALS), self._zone)
-        return tracking.ingest_archives(archives, self._warehouse, self._zone, self._every)
+        """Keep the arrivals current as daily archives land or are sent again."""
+        return tracking.ingest_archives(self._archives(), self._warehouse, self._zone, self._every)
+
+    def corrections(self) -> StreamingQuery:
+        """Run the archives stream, and log each arrival that it adds, changes or withdraws."""
+        archives = self._archives()
+        return tracking.ingest_archives(archives, self._warehouse, self._zone, self._every, publish_corrections=True)
 
     def trips(self) -> StreamingQuery:
         """Keep each trip's latest arrival times as snapshots land."""
@@ -82,8 +90,9 @@ class Streams:
         return self._against_timetable(tracking.raise_late_alerts, tables.LATE_ALERTS)
 
     def feed_health(self) -> StreamingQuery:
-        """Count each agency's files and their faults by the hour, as snapshots land."""
-        files = self._snapshots(tables.FEED_HEALTH)
+        """Count each agency's files and their faults by the hour, as snapshots first land."""
+        first_versions = self._watch(folders.SNAPSHOTS, tables.FEED_HEALTH).where("NOT resent")
+        files = folders.as_snapshots(first_versions, self._zone)
         return monitoring.monitor_feeds(files, self._warehouse, every=self._every)
 
     def punctuality(self) -> StreamingQuery:
@@ -108,8 +117,11 @@ class Streams:
     def _snapshots(self, table: tables.Table) -> DataFrame:
         return folders.as_snapshots(self._watch(folders.SNAPSHOTS, table), self._zone)
 
-    def _watch(self, wanted: Wanted, table: tables.Table) -> DataFrame:
-        watch = folders.FolderWatch(self._spark, self._root, wanted, stream_folder(self._warehouse, table))
+    def _archives(self) -> DataFrame:
+        return folders.as_archives(self._watch(folders.ARCHIVES, tables.ARRIVALS, ARCHIVE_SWEEP_POLLS), self._zone)
+
+    def _watch(self, wanted: Wanted, table: tables.Table, sweep_every: int | None = None) -> DataFrame:
+        watch = FolderWatch(self._spark, self._root, wanted, stream_folder(self._warehouse, table), sweep_every)
         self._watches.append(watch)
         watch.poll()
         return watch.stream()
@@ -120,6 +132,7 @@ class Streams:
 
 STREAMS: dict[str, Callable[[Streams], StreamingQuery]] = {
     "archives": Streams.archives,
+    "corrections": Streams.corrections,
     "trips": Streams.trips,
     "predictions": Streams.predictions,
     "delays": Streams.delays,

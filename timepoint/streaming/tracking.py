@@ -1,17 +1,19 @@
 """Streams over snapshots and archives: live arrivals, delays and alerts.
 
-Each batch is parsed once into a log. Snapshots that come in their feed's order are merged into the
-stored state of its trips (:mod:`timepoint.streaming.feed_state`), and the log is not read again.
+Each batch is parsed once into a :mod:`log <timepoint.streaming.snapshot_log>`. Snapshots that come in their
+feed's order are merged into the stored :mod:`state <timepoint.streaming.feed_state>` of their trips, and the
+log is not read again. State and table then get a delta each, with just what has changed.
 
-A late snapshot takes its place among the earlier ones, where it can change a trip's times or open a
-gap that withdraws rows already written, even for trips it doesn't mention. So the state of that one
-feed's day is then built afresh from the log.
+A late snapshot takes its place among the earlier ones, where it can change a trip's times or open a gap that
+withdraws rows already written, even for trips it doesn't mention. So can a file that is sent again with other
+content. The state of that one feed's day is then built afresh from the log.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,32 +23,51 @@ from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, local_time
 from timepoint.keys import AGENCY_DAY
 from timepoint.operators.alerts import earliest_scheduled_times, late_predictions
+from timepoint.operators.changes import arrival_corrections, as_delta, differences
 from timepoint.operators.delays import delays_under
 from timepoint.operators.editions import editions_by_day, in_force_on, with_end_date
-from timepoint.operators.realtime import FEED_DAY, readable_by_feed, rejected_records
+from timepoint.operators.realtime import FEED_DAY, readable_by_feed
+from timepoint.operators.unions import union_all
 from timepoint.session import side_by_side
-from timepoint.sources.scratch import materialize
-from timepoint.sources.snapshots import read_archived_snapshots, read_snapshots
+from timepoint.sources.scratch import Scratch, materialize
 from timepoint.sources.warehouse import StoredTable, Warehouse
-from timepoint.streaming.batches import BatchLog, start_stream
-from timepoint.streaming.feed_state import Watch, accepted_findings, feeds_out_of_order, take_in
+from timepoint.streaming import feed_state
+from timepoint.streaming.batches import start_stream, stream_folder
+from timepoint.streaming.feed_state import Watch
+from timepoint.streaming.snapshot_log import DAILY_ARCHIVES, LOOSE_SNAPSHOTS, SnapshotLog, SourceKind
 from timepoint.tables import INT, LOCAL_TIME, LONG, record
 
 logger = logging.getLogger(__name__)
 
 
 def ingest_archives(
-    archives: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE, every: str | None = None
+    archives: DataFrame,
+    warehouse: Warehouse,
+    zone: str = DEFAULT_ZONE,
+    every: str | None = None,
+    publish_corrections: bool = False,
 ) -> StreamingQuery:
-    """Keep the arrivals table current from a stream of daily archives, however late they land."""
-    return _maintain(read_archived_snapshots(archives), warehouse, tables.ARRIVALS, _arrivals(zone), every)
+    """Keep the arrivals table current from a stream of daily archives, however late or often they land.
+
+    An agency's day for which archives come holds what they give, whatever was stored for it before. With
+    ``publish_corrections``, each arrival that a batch adds, changes or withdraws is logged in a table of its own.
+    """
+
+    def log_corrections(differing: DataFrame, batch_id: int) -> None:
+        stored = warehouse[tables.ARRIVAL_CORRECTIONS]
+        if stored.stamp() != batch_id:
+            stored.append(arrival_corrections(differing).withColumn("batch_id", F.lit(batch_id)), stamp=batch_id)
+
+    announce = log_corrections if publish_corrections else None
+    live = LiveTable(warehouse, tables.ARRIVALS, _arrivals(zone), DAILY_ARCHIVES, whole_days=True, announce=announce)
+    return live.start(archives, every)
 
 
 def track_trips(
     files: DataFrame, warehouse: Warehouse, zone: str = DEFAULT_ZONE, every: str | None = None
 ) -> StreamingQuery:
     """Keep each trip's latest accepted arrival times from a stream of snapshot files."""
-    return _maintain(read_snapshots(files), warehouse, tables.LIVE_ARRIVALS, _arrivals(zone), every)
+    return LiveTable(warehouse, tables.LIVE_ARRIVALS, _arrivals(zone)).start(files, every)
 
 
 def track_delays(
@@ -59,11 +80,11 @@ def track_delays(
     """Keep a live delay table, today included, from a stream of snapshot files."""
     timetable = _stored_by_period(with_end_date(stop_times.drop("stop_headsign"), stop_times))
 
-    def compare(arrivals: DataFrame, touched: DataFrame, days: Sequence[str]) -> DataFrame:
+    def compare(arrivals: DataFrame, runs: DataFrame, days: Sequence[str]) -> DataFrame:
         current = in_force_on(timetable, days)
-        return delays_under(arrivals, current, editions_by_day(touched, current))
+        return delays_under(arrivals, current, editions_by_day(runs, current))
 
-    return _maintain(read_snapshots(files), warehouse, tables.LIVE_DELAYS, _arrivals(zone), every, compare)
+    return LiveTable(warehouse, tables.LIVE_DELAYS, _arrivals(zone), finish=compare).start(files, every)
 
 
 def raise_late_alerts(
@@ -81,12 +102,77 @@ def raise_late_alerts(
         return late_predictions(predictions, in_force_on(schedule, days))
 
     watch = Watch(record(stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG), find, F.min)
-    return _maintain(read_snapshots(files), warehouse, tables.LATE_ALERTS, watch, every)
-
+    return LiveTable(warehouse, tables.LATE_ALERTS, watch).start(files, every)
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that a stream keeps equal to what ``watch`` finds in the accepted predictions.
+
+    Only the runs that a batch can have changed are worked out again, or with ``whole_days`` their agencies'
+    days. ``finish`` is given their findings, those runs and the batch's days, and makes the table's rows.
+    ``announce`` is given the differences and the batch's id before they are stored, perhaps more than once.
+    """
+
+    warehouse: Warehouse
+    table: tables.Table
+    watch: Watch
+    sources: SourceKind = LOOSE_SNAPSHOTS
+    whole_days: bool = False
+    finish: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None
+    announce: Callable[[DataFrame, int], None] | None = None
+
+    def start(self, files: DataFrame, every: str | None) -> StreamingQuery:
+        return start_stream(files, self.warehouse, self.table, self.take_batch, every)
+
+    def take_batch(self, files: DataFrame, batch_id: int) -> None:
+        """The state's stamp keeps a repeated batch from being taken in twice. The other steps may repeat."""
+        log = SnapshotLog(self.warehouse, self.table)
+        state = Warehouse(self.warehouse.spark, stream_folder(self.warehouse, self.table))[self.watch.state_table()]
+        if is_new := state.stamp() != batch_id:
+            log.add(files, self.sources, batch_id)
+        if not (days := log.days_of(batch_id)):
+            return
 
-def quarantine_log(warehouse: Warehouse, table: tables.Table) -> BatchLog:
-    """What the stream that feeds ``table`` could not use, with the reasons."""
-    return BatchLog(warehouse, table, "quarantine", tables.SNAPSHOT_QUARANTINE.schema)
+        def update() -> None:
+            with Scratch(self.warehouse.spark) as scratch:
+                if is_new:
+                    state.merge(self._state_delta(state, log, batch_id, scratch), stamp=batch_id)
+                self._update_table(state, batch_id, days, scratch)
+            self.warehouse[self.table].fold_deltas()
+            if state.fold_deltas():
+                state.expire()
+
+        _, faulty = side_by_side(self.warehouse.spark, update, lambda: log.report_faults(batch_id))
+        if faulty:
+            logger.warning("%s: records of %s were quarantined", self.table.name, ", ".join(faulty))
+
+    def _state_delta(self, state: StoredTable, log: SnapshotLog, batch_id: int, scratch: Scratch) -> DataFrame:
+        """The new pieces of the batch's trips. Only feeds with a late or resent file go back to the log."""
+        days = log.days_of(batch_id)
+        pieces, snapshots = state.read(days), readable_by_feed(log.landed(batch_id))
+        dropped = pieces.limit(0)
+        if state.exists():
+            reopened = feed_state.feeds_out_of_order(pieces, snapshots).unionByName(log.feeds_retracted_by(batch_id))
+            reopened = scratch.hold(reopened.distinct())
+            if reopened_days := state.partitions_of(reopened):
+                replayed = readable_by_feed(log.current(reopened_days)).join(reopened, FEED_DAY, "left_semi")
+                snapshots = snapshots.join(reopened, FEED_DAY, "left_anti").unionByName(replayed)
+                dropped, pieces = (pieces.join(reopened, FEED_DAY, how) for how in ("left_semi", "left_anti"))
+        taken = feed_state.take_in(pieces, snapshots, self.watch, days)
+        return union_all([taken, dropped.select(*self.watch.state_table().key, F.lit(True).alias("withdrawn"))])
+
+    def _update_table(self, state: StoredTable, batch_id: int, days: Sequence[str], scratch: Scratch) -> None:
+        stored, pieces, changed = self.warehouse[self.table], state.read(days), state.keys_merged(batch_id)
+        scope = changed.select(*AGENCY_DAY) if self.whole_days else feed_state.runs_affected(pieces, changed)
+        scope = scratch.hold(scope.distinct())
+        found = feed_state.accepted_findings(pieces, scope, self.watch)
+        new = self.table.conform(self.finish(found, scope, days) if self.finish else found)
+        differing = differences(stored.read(days).join(scope, scope.columns, "left_semi"), new, self.table.key)
+        if self.announce:
+            differing = scratch.hold(differing)
+            self.announce(differing, batch_id)
+        stored.merge(as_delta(differing))
 
 
 def _arrivals(zone: str) -> Watch:
@@ -99,50 +185,3 @@ def _arrivals(zone: str) -> Watch:
 def _stored_by_period(dated: DataFrame) -> DataFrame:
     """A copy in which a batch can skip past editions, and which outlasts a reload of the timetable."""
     return materialize(dated.orderBy("end_date", "agency", "trip_id"))
-
-
-def _maintain(
-    snapshots: DataFrame,
-    warehouse: Warehouse,
-    table: tables.Table,
-    watch: Watch,
-    every: str | None,
-    finish: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None,
-) -> StreamingQuery:
-    log = BatchLog(warehouse, table, "snapshots", snapshots.schema)
-    quarantine = quarantine_log(warehouse, table)
-
-    def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        days = log.days_of(batch_id)
-        if not days:
-            return
-        landed = log.read_batch(batch_id)
-
-        def update_table() -> None:
-            state = warehouse[watch.state_table(table)]
-            if state.stamp() != batch_id:
-                state.replace_partitions(_advanced(state, landed, log, watch, days), stamp=batch_id)
-            touched = landed.where("readable").select(*AGENCY_DAY).distinct()
-            rows = accepted_findings(state.read(days).join(touched, AGENCY_DAY, "left_semi"), watch)
-            warehouse[table].replace_groups(finish(rows, touched, days) if finish else rows, touched, days)
-
-        def report_faults() -> None:
-            quarantine.write(rejected_records(landed).hint("rebalance", "archive_date"), batch_id)
-            if faulty := quarantine.days_of(batch_id):
-                logger.warning("%s: records of %s were quarantined", table.name, ", ".join(faulty))
-
-        side_by_side(warehouse.spark, update_table, report_faults)
-
-    return start_stream(snapshots, warehouse, table, handle_batch, every)
-
-
-def _advanced(stored: StoredTable, landed: DataFrame, log: BatchLog, watch: Watch, days: Sequence[str]) -> DataFrame:
-    """The state of these days after a batch. Only feeds with a late snapshot go back to the log."""
-    state, snapshots = stored.read(days), readable_by_feed(landed)
-    disordered = feeds_out_of_order(state, snapshots)
-    if reopened := stored.partitions_of(disordered):
-        replayed = readable_by_feed(log.read(reopened).drop("batch_id")).join(disordered, FEED_DAY, "left_semi")
-        snapshots = snapshots.join(disordered, FEED_DAY, "left_anti").unionByName(replayed)
-        state = state.join(disordered, FEED_DAY, "left_anti")
-    return take_in(state, snapshots, watch, days)

@@ -126,6 +126,9 @@ SERVICE_DAYS = Table("service_days", record(service_id=TEXT, service_date=DATE))
 _RUN_ROWS = Table("", record(agency=TEXT, archive_date=DATE, trip_id=TEXT), BY_DAY)
 ARRIVALS = _RUN_ROWS.variant("arrivals", stop_sequence=INT, actual_arrival_time=LOCAL_TIME).keyed(VISIT)
 ARRIVAL_CHANGES = ARRIVALS.variant("arrival_changes", outcome=TEXT)
+ARRIVAL_CORRECTIONS = _RUN_ROWS.variant(
+    "arrival_corrections", stop_sequence=INT, old_time=LOCAL_TIME, new_time=LOCAL_TIME, change_kind=TEXT, batch_id=LONG
+)
 DELAYS = _RUN_ROWS.variant(
     "delays",
     stop_sequence=INT,
