@@ -40,6 +40,12 @@ def clock_seconds(text: ColumnOrName) -> Column:
     return F.when(matches(clock, _CLOCK_TIME), hours * HOUR + minutes * MINUTE + seconds)
 
 
+def clock_text(seconds: ColumnOrName) -> Column:
+    """``HH:MM:SS`` for seconds from midnight, which must not be negative. Hours may pass 23."""
+    seconds = column(seconds)
+    return F.format_string("%02d:%02d:%02d", F.floor(seconds / HOUR), F.floor(seconds / MINUTE) % 60, seconds % MINUTE)
+
+
 def time_after(start: ColumnOrName, seconds: ColumnOrName) -> Column:
     """The time so many seconds after ``start``. A date stands for its midnight."""
     return F.timestamp_add("SECOND", seconds, column(start).cast("timestamp_ntz"))

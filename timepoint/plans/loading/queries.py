@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
-from timepoint.jobs import arrivals, delays, publishing, refresh, timetables, upkeep
+from timepoint.jobs import arrivals, delays, exporting, publishing, refresh, timetables, upkeep
 from timepoint.jobs.runner import Settings, run_job
 from timepoint.keys import VISIT
 from timepoint.operators.copies import count_copies
@@ -157,6 +157,15 @@ def files_to_clean_delays(
     return warehouse[tables.CLEAN_DELAYS].read()
 
 
+def export_operated_timetable(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, zone: str = DEFAULT_ZONE
+) -> DataFrame:
+    """Export the runs as they really went as GTFS feeds; returns the stop times that the files hold."""
+    study = Study(spark, folder, as_of)
+    export = exporting.export_operated_timetable(study.visits(routes=True), study.stops, study.warehouse(), zone)
+    return exporting.exported_stop_times(export)
+
+
 def publish_delays_to_database(
     spark: SparkSession,
     folder: str,
