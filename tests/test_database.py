@@ -60,21 +60,35 @@ def test_the_account_shows_what_publishing_again_and_appending_leave(spark, data
     assert_same_rows(account_for(database, [DELAYS, ARRIVALS]), expected)
 
 
-def test_a_task_that_commits_twice_doubles_no_rows(spark, database):
-    doubled = []
+def test_a_task_that_commits_twice_doubles_no_rows_and_restarts_nothing(spark, database):
+    uploads = []
+
+    class Repeating(Database):
+        """Before the attempt that succeeds, one commits all its rows and one only some."""
 
-    class DoublingOnce(Database):
         def _writer(self, rows, table):
-            if not doubled and not rows.isEmpty():
-                doubled.append(table)
-                rows = rows.union(rows)
+            if not rows.isEmpty():
+                uploads.append(table)
+                for committed in (rows, rows.where("delay IS NULL")):
+                    super()._writer(committed, table).mode("append").save()
             return super()._writer(rows, table)
 
-    DoublingOnce(spark, database.url, connections=1).replace(frame(spark, DELAYS, ROWS), "retried")
-    assert doubled
+    Repeating(spark, database.url, connections=2).replace(frame(spark, DELAYS, ROWS), "retried")
+    assert len(uploads) == 1
     assert_same_rows(database.read("retried"), ROWS)
 
 
+def test_an_upload_that_lost_rows_is_not_swapped_in(spark, database):
+    class Losing(Database):
+        def _writer(self, rows, table):
+            return super()._writer(rows.where("delay IS NULL"), table)
+
+    database.replace(frame(spark, DELAYS, []), "incomplete")
+    with pytest.raises(RuntimeError, match="did not take every row"):
+        Losing(spark, database.url).replace(frame(spark, DELAYS, ROWS), "incomplete")
+    assert database.read("incomplete").isEmpty()
+
+
 def test_a_failed_swap_keeps_the_old_rows(spark, database):
     database.replace(frame(spark, "n int", [(1,)]), "guarded")
     with pytest.raises(Exception, match="range"):

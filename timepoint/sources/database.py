@@ -12,15 +12,21 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from timepoint.session import is_local
 from timepoint.sources.location import Location
 from timepoint.sources.scratch import Scratch
+from timepoint.tables import LONG, record
 
 _JDBC_TIMESTAMP = 93
-_UPLOAD_ATTEMPTS = 3
+
+# Each uploaded row says which part of the table it is in, and which attempt at that part sent it.
+_SENDER = record(upload_part=LONG, upload_attempt=LONG)
 
 
 class _TimeCasts(NamedTuple):
@@ -113,35 +119,36 @@ class Database:
         self._create(rows, table)
         times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
         as_text = rows.withColumns({name: F.col(name).cast("string") for name in times})
-        with self._uploaded(as_text, table) as upload, self._connection() as connection:
+        with self._uploaded(as_text, table) as uploaded, self._connection() as connection:
             columns = [c for c in _describe(connection, table) if c.name in rows.columns]
             names = ", ".join(column.quoted for column in columns)
             values = ", ".join(column.converted(self._casts.from_text) for column in columns)
             if not keep_rows:
                 _execute(connection, f"DELETE FROM {table}")
-            _execute(connection, f"INSERT INTO {table} ({names}) SELECT {values} FROM {upload}")
+            _execute(connection, f"INSERT INTO {table} ({names}) SELECT {values} FROM {uploaded}")
 
     @contextmanager
     def _uploaded(self, rows: DataFrame, table: str) -> Iterator[str]:
-        """A short-lived table that holds each row exactly once.
+        """A short-lived table with a condition, as SQL, under which it holds each row exactly once.
 
-        A task that is lost just after its commit runs again and doubles its rows. The count
-        shows that, and the upload starts afresh.
+        A task that is lost just after its commit runs again, and a slow one may be run twice at once. Of the
+        attempts at each part only the fullest counts, so a repeat costs nothing but its own rows.
         """
-        expected = rows.count()
-        for _ in range(_UPLOAD_ATTEMPTS):
-            upload = f"{table}_upload_{uuid.uuid4().hex[:8]}"
-            self._writer(rows.limit(0), upload).save()
-            try:
-                self._writer(rows, upload).mode("append").save()
-                (found,) = self._reader(f"SELECT COUNT(*) AS total FROM {upload}").load().first()
-                if found == expected:
-                    yield upload
-                    return
-            finally:
-                with self._connection() as connection:
-                    _execute(connection, f"DROP TABLE {upload}")
-        raise RuntimeError(f"could not upload exactly {expected} rows for {table}")
+        upload, signed = f"{table}_upload_{uuid.uuid4().hex[:8]}", _with_sender(rows.coalesce(self.connections))
+        self._writer(signed.limit(0), upload).save()
+        try:
+            self._writer(signed, upload).mode("append").save()
+            with self._connection() as connection:
+                part, attempt = (column.quoted for column in _describe(connection, upload)[-len(_SENDER) :])
+            tally = self._reader(f"SELECT COUNT(*) AS sent, {part}, {attempt} FROM {upload} GROUP BY {part}, {attempt}")
+            fullest = {number: (sent, sender) for sent, number, sender in sorted(tally.load().collect())}
+            if sum(sent for sent, _ in fullest.values()) != rows.count():
+                raise RuntimeError(f"the database did not take every row for {table}, which is left as it was")
+            senders = ", ".join(str(sender) for _, sender in fullest.values())
+            yield f"{upload} WHERE {attempt} IN ({senders})" if fullest else upload
+        finally:
+            with self._connection() as connection:
+                _execute(connection, f"DROP TABLE {upload}")
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:
@@ -189,6 +196,17 @@ class _SqlColumn:
         return template.format(self.quoted, kind=self.type_name) if self.is_time else self.quoted
 
 
+def _with_sender(rows: DataFrame) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        for batch in batches:
+            sender = (pa.repeat(number, len(batch)) for number in (task.partitionId(), task.taskAttemptId()))
+            yield pa.record_batch([*batch.columns, *sender], signed.names)
+
+    signed = StructType([*rows.schema, *_SENDER]).toNullable()
+    return rows.mapInArrow(sign, signed)
+
+
 def _describe(connection: Any, source: str) -> list[_SqlColumn]:
     quote = connection.getMetaData().getIdentifierQuoteString()
     with closing(connection.createStatement()) as statement:
