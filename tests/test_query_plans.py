@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tests.support.compare import plan_of
-from timepoint.analytics import punctuality
+from timepoint.analytics import diagnostics, punctuality
 from timepoint.operators import realtime
+from timepoint.operators.sections import section_delays
+from timepoint.operators.visits import observed_visits
 from timepoint.plans.study import Study
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.timetable_files import STOP_TIME_FILES, read_records
@@ -48,7 +50,9 @@ def test_the_cut_off_and_the_columns_reach_the_scans(study):
 )
 def test_work_on_runs_and_trips_adds_no_shuffle_to_the_visits(study, analysis):
     plan = plan_of(analysis(study))
-    assert shuffles_above(plan, "arrivals.parquet") == [2]
+    # The first shuffle fetches each day's edition, and is spared wherever those can be broadcast.
+    ((*others, by_day),) = exchanges_above(plan, "arrivals.parquet")
+    assert len(others) == 2 and re.search(r"hashpartitioning\(agency#\d+, archive_date#\d+, \d+\)", by_day)
     assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
 
 
@@ -58,6 +62,24 @@ def test_delays_are_never_shuffled_by_agency_alone_and_meet_only_editions_in_for
     assert plan.count("stop_times.parquet") == 1 and re.search(r"start_date#\d+\], LeftSemi", plan)
 
 
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        Study.visits,
+        Study.known_delays,
+        Study.clean_delays,
+        lambda study: observed_visits(study.arrivals, study.planned_visits(routes=True), None),
+        lambda study: section_delays(study.arrivals, study.stop_times, None),
+        lambda study: diagnostics.null_delay_causes(study.arrivals, study.stop_times, study.as_of),
+    ],
+)
+def test_the_edition_is_a_key_of_every_join_on_trips_and_no_other_is_read_on(study, analysis):
+    plan = plan_of(analysis(study))
+    on_calls = re.findall(r"Join \[([^]]*stop_sequence[^]]*)\]", plan)
+    assert on_calls and all("start_date" in keys for keys in on_calls)
+    assert re.search(r"start_date#\d+\], LeftSemi", plan) and not re.search(r">= start_date", plan)
+
+
 def test_stop_updates_are_read_once_and_never_gathered_by_feed(study):
     plan = plan_of(realtime.actual_arrivals(study.snapshots()))
     (shuffles,) = exchanges_above(plan, "stopTimeUpdate:array")

@@ -8,34 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import DAY, time_after
-from timepoint.keys import AGENCY_DAY, EDITION, RUN, TRIP, VISIT
+from timepoint.keys import AGENCY_DAY, CALL, EDITION, RUN, TRIP, VISIT
 from timepoint.operators.cleaning import DELAY_LIMIT
-from timepoint.operators.delays import MATCH_KEYS
-from timepoint.operators.editions import join_in_force, list_editions, with_end_date, within_days
+from timepoint.operators.editions import join_in_force, list_editions, of_editions, stored_editions_by_day, within_days
 from timepoint.operators.visits import with_next_visit
 from timepoint.sources.scratch import materialize
 
 
 def null_delay_causes(arrivals: DataFrame, stop_times: DataFrame, as_of: date) -> DataFrame:
     """Per agency, day and cause, the arrivals that got no delay and the trips they belong to."""
-    calls = stop_times.groupBy(*TRIP, "stop_sequence").agg(F.count("arrival_time").alias("times"))
+    observed = within_days(arrivals, end=as_of)
+    editions = stored_editions_by_day(arrivals, stop_times, as_of)
+    in_force = of_editions(stop_times, editions)
+    calls = in_force.groupBy(*EDITION, *CALL).agg(F.count("arrival_time").alias("times"))
     # Only the few arrivals that fail this one large join go on to be explained.
     failed = (
-        join_in_force(
-            within_days(arrivals, end=as_of), with_end_date(calls, stop_times), MATCH_KEYS, "left"
-        )
+        observed.join(editions, AGENCY_DAY, "left")
+        .join(calls, [*EDITION, *CALL], "left")
         .where("times IS NULL OR times = 0")
-        .groupBy(*RUN, F.isnotnull("times").alias("sequence_listed"))
+        .groupBy(*RUN, "start_date", F.isnotnull("times").alias("sequence_listed"))
         .count()
     )
-    trips = stop_times.select(*TRIP).distinct().withColumn("trip_listed", F.lit(True))
+    trips = in_force.select(*TRIP).distinct().withColumn("trip_listed", F.lit(True))
     cause = """CASE WHEN start_date IS NULL THEN 'no_edition'
                     WHEN trip_listed IS NULL THEN 'unknown_trip'
                     WHEN NOT sequence_listed THEN 'unknown_sequence'
                     ELSE 'blank_time' END AS cause"""
     return (
-        join_in_force(failed, list_editions(stop_times), how="left")
-        .join(trips, TRIP, "left")
+        failed.join(trips, TRIP, "left")
         .groupBy(*AGENCY_DAY, F.expr(cause))
         .agg(F.sum("count").alias("arrival_rows"), F.count_distinct("trip_id").alias("trip_count"))
     )
@@ -43,25 +43,25 @@ def null_delay_causes(arrivals: DataFrame, stop_times: DataFrame, as_of: date) -
 
 def stale_edition_days(arrivals: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per agency and day, whether the arrivals fit the previous edition better than the current."""
-    listings = stop_times.groupBy(*MATCH_KEYS).agg(
-        F.sort_array(F.collect_set("start_date")).alias("listed_in")
+    days = join_in_force(arrivals.select(*AGENCY_DAY).distinct(), list_editions(stop_times))
+    days = materialize(days.where("previous_start_date IS NOT NULL"))
+    compared = days.select(*EDITION, F.explode(F.array("start_date", "previous_start_date")).alias("listed_in"))
+    listings = (
+        stop_times.withColumnRenamed("start_date", "listed_in")
+        .join(compared.distinct(), ["agency", "listed_in"])
+        .groupBy(*EDITION, *CALL)
+        .agg(F.max("listed_in").alias("last_listed"), F.min("listed_in").alias("first_listed"))
     )
-    observed = (
+    return (
         arrivals.select(*VISIT)
         .distinct()
-        .join(listings, MATCH_KEYS, "left")
-        .groupBy(*AGENCY_DAY, "listed_in")
-        .count()
-    )
-    unmatched = "sum(IF(array_contains(listed_in, {}), 0, count))"
-    return (
-        join_in_force(observed, list_editions(stop_times))
-        .where("previous_start_date IS NOT NULL")
+        .join(days, AGENCY_DAY)
+        .join(listings, [*EDITION, *CALL], "left")
         .groupBy(*AGENCY_DAY, "start_date", "previous_start_date")
         .agg(
-            F.sum("count").alias("observed"),
-            F.expr(unmatched.format("start_date")).alias("unmatched_current"),
-            F.expr(unmatched.format("previous_start_date")).alias("unmatched_previous"),
+            F.count("*").alias("observed"),
+            F.expr("count_if(NOT last_listed <=> start_date) AS unmatched_current"),
+            F.expr("count_if(NOT first_listed <=> previous_start_date) AS unmatched_previous"),
         )
         .withColumn("stale", F.expr("unmatched_previous < unmatched_current"))
     )

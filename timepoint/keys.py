@@ -10,6 +10,9 @@ VISIT = [*RUN, "stop_sequence"]
 EDITION = ["agency", "start_date"]
 TRIP = [*EDITION, "trip_id"]
 
+# Within an edition, what an arrival and a timetable row must share to match.
+CALL = ["trip_id", "stop_sequence"]
+
 STOP = ["agency", "stop_id"]
 ROUTE = ["agency", "route_id"]
 

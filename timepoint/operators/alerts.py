@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into
-from timepoint.keys import TRIP
+from timepoint.keys import CALL, TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
-from timepoint.operators.delays import MATCH_KEYS
 from timepoint.operators.editions import join_in_force, with_end_date
 from timepoint.operators.visits import LATE_ABOVE
 
@@ -30,7 +29,7 @@ def late_predictions(
     """The predictions that are late, but not so late as to be a fault of the feed."""
     predicted_seconds = seconds_into("archive_date", "predicted_time")
     return (
-        join_in_force(predictions.withColumn("seconds", predicted_seconds), schedule, MATCH_KEYS)
+        join_in_force(predictions.withColumn("seconds", predicted_seconds), schedule, ["agency", *CALL])
         .withColumn("predicted_delay", F.expr("seconds - planned_seconds"))
         .where(f"predicted_delay > {late_above} AND predicted_delay <= {limit}")
     )

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import HOUR
-from timepoint.operators.delays import dated_schedule, known_delays
+from timepoint.operators.delays import known_delays, schedule_of
+from timepoint.operators.editions import stored_editions_by_day, within_days
 
 DELAY_LIMIT = HOUR
 
@@ -40,9 +41,10 @@ def derive_clean_delays(
 
     The terminals are joined to the timetable, which saves shuffling the delays to meet them.
     """
-    schedule = dated_schedule(stop_times)
-    schedule = _with_terminal(schedule, known_delays(arrivals, schedule, as_of))
-    return tables.DELAYS.conform(_survivors(known_delays(arrivals, schedule, as_of), limit))
+    observed, schedule = within_days(arrivals, end=as_of), schedule_of(stop_times)
+    editions = stored_editions_by_day(arrivals, stop_times, as_of)
+    schedule = _with_terminal(schedule, known_delays(observed, schedule, editions))
+    return tables.DELAYS.conform(_survivors(known_delays(observed, schedule, editions), limit))
 
 
 def cleaning_funnel(delays: DataFrame, limit: int = DELAY_LIMIT) -> DataFrame:

@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from timepoint import tables
 from timepoint.functions.clock import seconds_into, time_after
-from timepoint.keys import AGENCY_DAY, EDITION, TRIP
-from timepoint.operators.editions import editions_by_day, join_in_force, with_end_date, within_days
-from timepoint.sources.scratch import materialize
+from timepoint.keys import CALL, TRIP
+from timepoint.operators.editions import join_edition, stored_editions_by_day, within_days
 
-# What an arrival and a timetable row must share to match.
-MATCH_KEYS = ["agency", "trip_id", "stop_sequence"]
 
-_SCHEDULE = [*TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds"]
-
-
-def dated_schedule(stop_times: DataFrame) -> DataFrame:
-    """What delays need of each timetable row, with its edition's period."""
-    return with_end_date(stop_times.selectExpr(*_SCHEDULE), stop_times)
+def schedule_of(stop_times: DataFrame) -> DataFrame:
+    """What delays need of each timetable row."""
+    return stop_times.selectExpr(*TRIP, "stop_sequence", "stop_id", "arrival_time AS planned_seconds")
 
 
 def stop_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None) -> DataFrame:
@@ -31,8 +25,8 @@ def stop_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | None)
     an edition are left out, as are days from ``as_of`` on, which may still be incomplete.
     ``arrivals`` is read twice, first only for its agencies and days.
     """
-    observed = within_days(arrivals, end=as_of)
-    return delays_under(observed, stop_times, materialize(editions_by_day(observed, stop_times)))
+    editions = stored_editions_by_day(arrivals, stop_times, as_of)
+    return delays_under(within_days(arrivals, end=as_of), stop_times, editions)
 
 
 def delays_under(arrivals: DataFrame, stop_times: DataFrame, editions: DataFrame) -> DataFrame:
@@ -41,18 +35,13 @@ def delays_under(arrivals: DataFrame, stop_times: DataFrame, editions: DataFrame
     ``editions`` should be stored, so that Spark knows its size and broadcasts it while it is small.
     The timetable's other editions don't reach the join with the arrivals.
     """
-    schedule = stop_times.join(editions, EDITION, "left_semi").selectExpr(*_SCHEDULE)
-    matched = arrivals.join(editions, AGENCY_DAY).join(schedule, [*TRIP, "stop_sequence"], "left")
+    matched = join_edition(arrivals, schedule_of(stop_times), editions, CALL, "left")
     return _with_delay(matched).selectExpr(*tables.DELAYS.columns)
 
 
-def known_delays(arrivals: DataFrame, schedule: DataFrame, as_of: date | None) -> DataFrame:
-    """The rows of :func:`stop_delays` that have a delay, for one join less.
-
-    ``schedule`` is a :func:`dated_schedule`, and all its columns come along.
-    """
-    timed = schedule.where("planned_seconds IS NOT NULL")
-    return _with_delay(join_in_force(within_days(arrivals, end=as_of), timed, MATCH_KEYS))
+def known_delays(arrivals: DataFrame, schedule: DataFrame, editions: DataFrame) -> DataFrame:
+    """The rows of :func:`delays_under` that have a delay, with all the columns of a :func:`schedule_of`."""
+    return _with_delay(join_edition(arrivals, schedule.where("planned_seconds IS NOT NULL"), editions, CALL))
 
 
 def count_null_delays(delays: DataFrame) -> int:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.keys import AGENCY_DAY, EDITION
+from timepoint.sources.scratch import materialize
 
 
-def covers(day: str = "archive_date") -> str:
-    """The SQL condition that an edition's period holds a day."""
-    return f"{day} >= start_date AND (end_date IS NULL OR {day} < end_date)"
+def covers() -> str:
+    """The SQL condition that an edition's period holds the archive day."""
+    return "archive_date >= start_date AND (end_date IS NULL OR archive_date < end_date)"
 
 
 def list_editions(timetable: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def join_in_force(
 ) -> DataFrame:
     """Join each row to the ``dated`` rows with equal keys whose period holds its ``archive_date``.
 
-    Periods travel with the timetable's rows, so the far larger observations need a single join,
-    on keys fine enough to spread even the largest agency over the whole cluster.
+    A row is compared with every edition in ``dated``. That suits summaries of days, or a timetable that is
+    cut down to the few editions :func:`in_force_on` some days. For anything else there is :func:`join_edition`.
     """
     renamed = {key: f"dated_{key}" for key in keys}
     terms = [*(f"{key} = {other}" for key, other in renamed.items()), covers()]
@@ -49,10 +50,35 @@ def join_in_force(
     return joined.drop(*renamed.values(), "end_date")
 
 
-def editions_by_day(observed: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The agencies' days that have observations and an edition, with that edition's ``start_date``."""
-    days = observed.select(*AGENCY_DAY).distinct()
-    return join_in_force(days, list_editions(stop_times)).select(*AGENCY_DAY, "start_date")
+def editions_by_day(observed: DataFrame, timetable: DataFrame) -> DataFrame:
+    """The agencies' days that have observations and an edition, with that edition's ``start_date``.
+
+    If the timetable's rows have an ``end_date``, they may be only some of its editions.
+    """
+    dated = "end_date" in timetable.columns
+    periods = timetable.select(*EDITION, "end_date").distinct() if dated else list_editions(timetable)
+    return join_in_force(observed.select(*AGENCY_DAY).distinct(), periods).select(*AGENCY_DAY, "start_date")
+
+
+def stored_editions_by_day(arrivals: DataFrame, timetable: DataFrame, as_of: date | None) -> DataFrame:
+    """:func:`editions_by_day` before ``as_of``, stored so that Spark knows their size and may broadcast them."""
+    return materialize(editions_by_day(within_days(arrivals, end=as_of), timetable))
+
+
+def join_edition(
+    observed: DataFrame, timetable: DataFrame, editions: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join the rows of the days in ``editions`` to the rows with equal ``keys`` of the edition named there.
+
+    The edition is one more key, and no other edition reaches the join. So the cost doesn't grow with the
+    timetable's history, and the keys are fine enough to spread even the largest agency over a cluster.
+    """
+    return observed.join(editions, AGENCY_DAY).join(of_editions(timetable, editions), [*EDITION, *keys], how)
+
+
+def of_editions(timetable: DataFrame, editions: DataFrame) -> DataFrame:
+    """The timetable's rows of some editions. Spark moves this filter down to where they are read."""
+    return timetable.join(editions, EDITION, "left_semi")
 
 
 def in_force_on(dated: DataFrame, days: Sequence[date | str]) -> DataFrame:

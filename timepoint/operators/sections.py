@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into
-from timepoint.keys import EDITION, RUN, TRIP, VISIT
+from timepoint.keys import CALL, EDITION, RUN, TRIP, VISIT
 from timepoint.operators.copies import count_copies, pair_with_next, spell_out
-from timepoint.operators.delays import MATCH_KEYS
-from timepoint.operators.editions import join_in_force, with_end_date, within_days
+from timepoint.operators.editions import join_edition, of_editions, stored_editions_by_day, within_days
 from timepoint.operators.visits import with_next_visit
 
 
@@ -55,10 +54,10 @@ def counted_section_delays(
     arrivals: DataFrame, stop_times: DataFrame, as_of: date | None
 ) -> DataFrame:
     """:func:`section_delays`, with repeats counted as ``copies`` and not spelled out."""
+    editions = stored_editions_by_day(arrivals, stop_times, as_of)
     observed = count_copies(within_days(arrivals, end=as_of))
-    stops = count_copies(stop_times.select(*TRIP, "stop_sequence", "stop_id"))
-    stops = with_end_date(stops.withColumnRenamed("copies", "listed"), stop_times)
-    located = join_in_force(observed, stops, MATCH_KEYS).select(
+    stops = count_copies(stop_times.select(*TRIP, "stop_sequence", "stop_id")).withColumnRenamed("copies", "listed")
+    located = join_edition(observed, stops, editions, CALL).select(
         *VISIT,
         "start_date",
         "stop_id",
@@ -75,7 +74,7 @@ def counted_section_delays(
         "next.actual_seconds - actual_seconds AS observed_seconds",
         "copies",
     )
-    sections = counted_sections(stop_times).withColumnRenamed("copies", "listed")
+    sections = counted_sections(of_editions(stop_times, editions)).withColumnRenamed("copies", "listed")
     return pairs.join(sections, [*TRIP, "o_id", "d_id"], "left").selectExpr(
         *RUN,
         "o_id",

@@ -21,10 +21,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into, time_after
-from timepoint.keys import RUN, TRIP
+from timepoint.keys import AGENCY_DAY, CALL, EDITION, RUN, TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
-from timepoint.operators.delays import MATCH_KEYS
-from timepoint.operators.editions import covers, with_end_date, within_days
+from timepoint.operators.editions import of_editions, stored_editions_by_day, with_end_date, within_days
 from timepoint.operators.ordering import first_per, nulls_last
 
 # A vehicle is on time from one minute early to five minutes late, both included.
@@ -74,8 +73,16 @@ def with_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
 def observed_visits(
     arrivals: DataFrame, planned: DataFrame, as_of: date | None, limit: int = DELAY_LIMIT
 ) -> DataFrame:
+    """:func:`visits_under` the editions in force on the days before ``as_of``."""
+    editions = stored_editions_by_day(arrivals, planned, as_of)
+    return visits_under(within_days(arrivals, end=as_of), planned, editions, limit)
+
+
+def visits_under(arrivals: DataFrame, planned: DataFrame, editions: DataFrame, limit: int = DELAY_LIMIT) -> DataFrame:
     """Match each distinct arrival to the earliest planned visit within ``limit`` seconds of it.
 
+    Each agency's day meets only the edition that the stored ``editions`` name for it.
+
     A planned visit wins exactly if it is within the limit and its rival is too early, so the join
     yields at most one row per arrival and nothing has to be ranked afterwards.
 
@@ -84,14 +91,12 @@ def observed_visits(
     leave the result partitioned by trip, so that work on runs and trips needs no further shuffle.
     """
     sightings = (
-        within_days(arrivals, end=as_of)
-        .groupBy(*MATCH_KEYS)
+        arrivals.join(editions, AGENCY_DAY)
+        .groupBy(*EDITION, *CALL)
         .agg(F.collect_set(F.struct("archive_date", "actual_arrival_time")).alias("sightings"))
     )
-    in_force = F.expr(f"filter(sightings, sighting -> {covers('sighting.archive_date')})")
     return (
-        sightings.join(planned, MATCH_KEYS)
-        .withColumn("sightings", in_force)
+        sightings.join(of_editions(planned, editions), [*EDITION, *CALL])
         .repartition("agency", "trip_id")
         .select("*", F.inline_outer("sightings"))
         .withColumn("actual_seconds", seconds_into("archive_date", "actual_arrival_time"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators import cleaning, delays, sections, visits
+from timepoint.operators.editions import stored_editions_by_day, within_days
 from timepoint.operators.stops import with_stations
 from timepoint.session import shuffle_partitions, side_by_side
 from timepoint.sources.dataset import Dataset
@@ -35,13 +36,21 @@ class Study(Dataset):
         super().__init__(spark, folder)
         self.as_of = as_of
 
+    @cached_property
+    def editions(self) -> DataFrame:
+        """The edition in force on each agency's day before the cut-off."""
+        return stored_editions_by_day(self.arrivals, self.stop_times, self.as_of)
+
+    @property
+    def observed(self) -> DataFrame:
+        return within_days(self.arrivals, end=self.as_of)
+
     def delays(self) -> DataFrame:
         """The rows of the delay table, without storing them; likewise the next two."""
-        return delays.stop_delays(self.arrivals, self.stop_times, self.as_of)
+        return delays.delays_under(self.observed, self.stop_times, self.editions)
 
     def known_delays(self) -> DataFrame:
-        schedule = delays.dated_schedule(self.stop_times)
-        return DELAYS.conform(delays.known_delays(self.arrivals, schedule, self.as_of))
+        return DELAYS.conform(delays.known_delays(self.observed, delays.schedule_of(self.stop_times), self.editions))
 
     def clean_delays(self) -> DataFrame:
         return cleaning.derive_clean_delays(self.arrivals, self.stop_times, self.as_of)
@@ -57,7 +66,7 @@ class Study(Dataset):
 
     def observe(self, planned: DataFrame) -> DataFrame:
         """The visits before the cut-off, with all the columns of ``planned``."""
-        return visits.observed_visits(self.arrivals, planned, self.as_of)
+        return visits.visits_under(self.observed, planned, self.editions)
 
     def visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
         return self.observe(self.planned_visits(routes, stations))
