@@ -199,6 +199,19 @@ def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
     assert not Path(space.path).exists() and Path(space.path).parent.exists()
 
 
+def test_a_relay_keeps_only_its_latest_result(spark):
+    def doubled(rows):
+        on_the_way = scratch.materialize(rows.selectExpr("2 * id AS id"))
+        passed.extend([*rows.inputFiles(), *on_the_way.inputFiles()])
+        return on_the_way
+
+    relay, passed = scratch.Relay(spark.range(1, 3)), []
+    for _ in range(2):
+        relay.advance(doubled)
+    assert_same_rows(relay.rows, [(4,), (8,)])
+    assert passed and not any(Location(spark, file).exists() for file in passed)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="all executors can reach"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.operators.graph.blocks import BLOCK_EDGES, Blocks, Graph
 from timepoint.operators.unions import union_all
-from timepoint.sources.scratch import materialize
+from timepoint.sources.scratch import Relay, Scratch
 
 ship_with_tasks(__name__)
 
@@ -30,22 +31,27 @@ def earliest_reach(
     at that time and no other. Seconds may be negative as long as no cycle is.
     """
     blocks = Blocks(edges, network, block_edges)
-    known = starts.groupBy(*network, "node").agg(F.expr("BIGINT(min(time)) AS time"), F.expr("true AS new"))
-    while True:
-        known = materialize(_advance(blocks, known))
-        if known.where("new").isEmpty():
-            return known.drop("new")
+    seeds = map(F.expr, ["BIGINT(min(time)) AS time", "true AS new", "BIGINT(NULL) AS finder"])
+    known = Relay(starts.groupBy(*network, "node").agg(*seeds))
+    with Scratch(edges.sparkSession) as scratch:
+        exits = scratch.hold(blocks.edges.selectExpr(*network, "source AS node", "block").distinct())
+        while True:
+            unaware = known.rows.where("new").join(exits, [*network, "node"]).where("NOT block <=> finder")
+            active = scratch.hold(unaware.select(*network, "block").distinct())
+            if active.isEmpty():
+                return known.rows.drop("new", "finder")
+            known.advance(partial(_advance, blocks, active))
 
 
-def _advance(blocks: Blocks, known: DataFrame) -> DataFrame:
-    """Search on as far as each block leads. A time is ``new`` while a block that could use it lacks it."""
+def _advance(blocks: Blocks, active: DataFrame, known: DataFrame) -> DataFrame:
+    """Search on as far as the ``active`` blocks lead. A time that improves is ``new`` to all but its ``finder``."""
     seeds = known.selectExpr(*blocks.network, "node AS source", "time AS reached", "new")
-    seeded = blocks.edges.join(seeds, [*blocks.network, "source"], "left")
-    found = blocks.solve(seeded, _search, "time long", "leads_on boolean")
+    seeded = blocks.edges.join(active, active.columns, "left_semi").join(seeds, [*blocks.network, "source"], "left")
+    improved = F.expr(f"min(time) < min(nvl2(block, {_NO_TIME}, time)) AS new")
     return (
-        union_all([known, found])
+        union_all([known, blocks.solve(seeded, _search, "time long")])
         .groupBy(*blocks.network, "node")
-        .agg(F.min("time").alias("time"), F.expr("min(time) < max(time) FILTER (WHERE leads_on) AS new"))
+        .agg(F.min("time").alias("time"), improved, F.min_by("block", "time").alias("finder"))
         .where(f"time < {_NO_TIME}")
     )
 
@@ -74,4 +80,4 @@ def _search(graph: Graph) -> list[pa.Array]:
             if leaves >= time and leaves + duration < best[target]:
                 best[target] = leaves + duration
                 heapq.heappush(queue, (best[target], target))
-    return [pa.array(best, pa.int64()), pa.array(np.diff(first_edge) > 0)]
+    return [pa.array(best, pa.int64())]

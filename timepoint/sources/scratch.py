@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,8 @@ from timepoint.sources.location import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_of_this_step: ContextVar[Scratch | None] = ContextVar("scratch of this step", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single machine may do without the setting."""
@@ -42,6 +46,9 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
+        self.release()
+
+    def release(self) -> None:
         self._home.remove()
         self._home.file_system.cancelDeleteOnExit(self._home.hadoop_path)
 
@@ -56,6 +63,26 @@ class Scratch:
         return self._spark.read.schema(frame.schema).parquet(path)
 
 
+class Relay:
+    """Takes rows through a series of steps, keeping only the latest step's result on storage."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._holder: Scratch | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Store what ``step`` makes of the rows. The old rows then go, with all that it has materialized."""
+        spark, previous = self.rows.sparkSession, self._holder
+        with Scratch(spark) as passing:
+            token, self._holder = _of_this_step.set(passing), Scratch(spark)
+            try:
+                self.rows = self._holder.hold(step(self.rows))
+            finally:
+                _of_this_step.reset(token)
+        if previous:
+            previous.release()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame now and keep the result for as long as the application runs."""
-    return Scratch(frame.sparkSession).hold(frame)
+    """Compute a frame now, and keep the result until the application ends, or else the :class:`Relay` step."""
+    return (_of_this_step.get() or Scratch(frame.sparkSession)).hold(frame)
