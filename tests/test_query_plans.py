@@ -80,10 +80,10 @@ def test_the_edition_is_a_key_of_every_join_on_trips_and_no_other_is_read_on(stu
     assert re.search(r"start_date#\d+\], LeftSemi", plan) and not re.search(r">= start_date", plan)
 
 
-def test_stop_updates_are_read_once_and_never_gathered_by_feed(study):
+def test_stop_updates_are_read_and_moved_once_and_never_gathered_by_feed(study):
     plan = plan_of(realtime.actual_arrivals(study.snapshots()))
     (shuffles,) = exchanges_above(plan, "stopTimeUpdate:array")
-    assert len(shuffles) == 2 and all(re.search("file_path|trip_id", shuffle) for shuffle in shuffles)
+    assert len(shuffles) == 1 and "trip_id" in shuffles[0]
     assert shuffles_above(plan, "partial_max_by") == [0] and "collect_list" not in plan
 
 

@@ -162,9 +162,14 @@ def accepted_predictions(snapshots: DataFrame, zone: str = DEFAULT_ZONE) -> Data
 
     ``predicted_time`` is local to ``zone``. ``reading_order`` packs snapshot and list position
     into one number, which Spark can aggregate by hashing where a pair would force a sort.
+
+    A trip appears in every snapshot of its first stretch, so counting its appearances gives their numbers.
+    The stop updates therefore move only once, to their trip.
     """
-    entities = list_appearances(number_snapshots(snapshots))
-    accepted = _with_first_stretch(entities, snapshots).where("snapshot_no <= accepted_until")
+    entities = _with_first_stretch(list_appearances(readable_by_feed(snapshots)), snapshots)
+    appearance = F.row_number().over(Window.partitionBy(*RUN).orderBy(*FILE))
+    numbered = entities.withColumn("snapshot_no", F.col("accepted_from") + appearance - 1)
+    accepted = numbered.where("snapshot_no <= accepted_until")
     return usable_stop_updates(accepted).withColumns(
         {
             "predicted_time": local_time("epoch", zone),
@@ -211,12 +216,12 @@ def rejected_records(snapshots: DataFrame) -> DataFrame:
 
 
 def _with_first_stretch(entities: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The entities without a fault, with the snapshot that their trip is ``accepted_until``."""
+    """The entities without a fault, with the snapshots that their trip is ``accepted_from`` and ``accepted_until``."""
     first_stretches = (
         number_stretches(stretches_by_feed(snapshots))
         .where("stretch_no = 1")
         .groupBy(*RUN)
-        .agg(F.max("last_snapshot").alias("accepted_until"))
+        .agg(F.min("first_snapshot").alias("accepted_from"), F.max("last_snapshot").alias("accepted_until"))
     )
     return entities.where("fault IS NULL").join(first_stretches, RUN)
 
