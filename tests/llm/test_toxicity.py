@@ -1,15 +1,18 @@
-"""The toxicity classifier, by held-out accuracy. The insults here are made up for the test."""
+"""The toxicity classifier, against a plain fit and by held-out accuracy. The insults here are made up for the test."""
 
 import math
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import ODD_ROWS, by_id, documents, stored, text
 from tests.support.builders import frame
 from tests.support.compare import assert_same_rows, rows_of
+from timepoint.llm import toxicity
 from timepoint.llm.queries import toxicity_scores
 from timepoint.llm.toxicity import fit_toxicity, log_count_ratios, score_toxicity
 
@@ -17,7 +20,7 @@ LABELS = "doc_id long, toxic int, text string"
 
 
 def test_ratios_have_the_sign_of_their_class_and_need_evidence():
-    buckets, ratios = log_count_ratios(np.array([40.0, 2, 0, 58]), np.array([0.0, 0, 40, 60]), 15, 10)
+    buckets, ratios = log_count_ratios(np.array([40.0, 2, 0, 58]), np.array([0.0, 0, 40, 60]), 15)
     assert buckets.tolist() == [0, 2] and ratios == pytest.approx([math.log(41), -math.log(41)])
 
 
@@ -40,6 +43,41 @@ def test_odd_rows_and_unseen_spellings(spark):
     assert_same_rows(found, [*((key, 0) for key in by_id(ODD_ROWS)), (1, 1), (2, 1), (3, 0)])
 
 
+def test_a_rare_label_is_learnt_among_very_many(spark):
+    rows = [(n, f"{text(n, 12)} {'grobnitz' * (n < 40)}") for n in range(60_000)]
+    model = fit_toxicity(documents(spark, rows), frame(spark, LABELS, [(n, int(n < 40)) for n, _ in rows]))
+    unseen = [(n, f"{text(~n, 12)} {'grobnitz' * (n % 2)}") for n in range(200)]
+    found = score_toxicity(documents(spark, unseen), model).select("doc_id", "predicted")
+    assert_same_rows(found, [(n, n % 2) for n in range(200)])
+
+
+def test_the_scores_are_those_of_newtons_method_on_plain_counts_however_the_rows_are_split(spark):
+    texts = [f"{text(n, 6)} {'grobnitz' * (n % 4 == 0)} {'zwelp' * (n % 6 == 0)}" for n in range(300)]
+    toxic = np.array([(n % 4 == 0 or n % 6 == 0) != (n % 7 == 0) for n in range(300)])
+    counts = [Counter(f" {one} "[at : at + 3] for at in range(len(one))) for one in texts]
+    grams = sorted(set().union(*counts))
+    strengths = np.array([[1 + math.log(own[gram]) if gram in own else 0 for gram in grams] for own in counts])
+    telling, ratios = log_count_ratios(strengths[toxic].sum(axis=0), strengths[~toxic].sum(axis=0), 15)
+    design, weights = np.column_stack([strengths[:, telling] * ratios, np.ones(300)]), np.zeros(len(ratios) + 1)
+    penalty = np.diag([0.1] * len(ratios) + [0])
+    for _ in range(30):
+        expected = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (expected * (1 - expected)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (expected - toxic) + penalty @ weights)
+
+    docs, labels = documents(spark, enumerate(texts)), frame(spark, LABELS, enumerate(map(int, toxic)))
+    for parts in (1, 5):
+        found = score_toxicity(docs, fit_toxicity(docs.repartition(parts), labels, range(3, 4)))
+        assert [score for _, score, _ in sorted(rows_of(found))] == pytest.approx(expected, abs=0.01)
+
+
+def test_stretches_of_a_long_text_add_up_to_the_whole(monkeypatch):
+    texts = pa.array(["ab", text("long", 300), "", "É 𠮷" * 50])
+    whole = toxicity._grams(texts, range(3, 8))
+    monkeypatch.setattr(toxicity, "STRETCH_CHARACTERS", 13)
+    assert all(map(np.array_equal, toxicity._grams(texts, range(3, 8)), whole))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "only one kind of label")]])
 def test_with_nothing_to_learn_nothing_is_rejected(spark, rows):
     docs = documents(spark, rows)

@@ -1,8 +1,10 @@
-"""Penalised logistic regression on one shard of sparse examples, by L-BFGS (Nocedal, 1980)."""
+"""Penalised logistic regression on a bounded set of sparse examples, by L-BFGS (Nocedal, 1980)."""
 
 from __future__ import annotations
 
 from collections import deque
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,33 +12,45 @@ from timepoint.functions.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 60, 10, 1e-5
+_MOST_STEPS, _REMEMBERED_STEPS, _TOLERANCE = 5000, 10, 1e-5
 
 
-def fit_logistic(
-    labels: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray, width: int, penalty: float
-) -> np.ndarray:
-    """``width`` weights and, last, the bias. Entry ``i`` is ``values[i]`` at ``rows[i]`` and ``features[i]``."""
+class Examples(NamedTuple):
+    """Some examples with their ``labels`` and ``weights``. Each has so many of the entries as ``sizes`` says."""
+
+    labels: np.ndarray
+    weights: np.ndarray
+    sizes: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+
+def fit_logistic(blocks: Sequence[Examples], width: int, penalty: float) -> np.ndarray:
+    """``width`` weights and, last, the bias that minimise the loss of all blocks together."""
 
     def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
-        margins = np.bincount(rows, values * at.take(features), len(labels)) + at[-1]
-        errors = np.exp(-np.logaddexp(0, -margins)) - labels
-        loss = (np.logaddexp(0, margins) - labels * margins).sum() + penalty / 2 * (at[:-1] ** 2).sum()
-        slope = np.bincount(features, values * errors.take(rows), width) + penalty * at[:-1]
-        return loss, np.append(slope, errors.sum())
-
-    weights, history = np.zeros(width + 1), deque(maxlen=_REMEMBERED_STEPS)
-    loss, slope = evaluate(weights)
-    for _ in range(_STEPS):
+        loss, slope = penalty / 2 * (at[:-1] ** 2).sum(), np.append(penalty * at[:-1], 0)
+        for labels, weights, sizes, features, values in blocks:
+            terms = np.append(values * at.take(features), 0)
+            margins = np.add.reduceat(terms, np.cumsum(sizes) - sizes) * (sizes > 0) + at[-1]
+            errors = weights * (np.exp(-np.logaddexp(0, -margins)) - labels)
+            loss += (weights * (np.logaddexp(0, margins) - labels * margins)).sum()
+            np.add.at(slope, features, values * np.repeat(errors, sizes))
+            slope[-1] += errors.sum()
+        return loss, slope
+
+    fitted, history = np.zeros(width + 1), deque(maxlen=_REMEMBERED_STEPS)
+    loss, slope = evaluate(fitted)
+    for _ in range(_MOST_STEPS):
         step = -_newton_step(slope, history)
-        while (trial := evaluate(weights + step))[0] > loss:
+        while (trial := evaluate(fitted + step))[0] > loss:
             step /= 2
-        weights += step
-        if loss - trial[0] <= _TOLERANCE * loss:
-            break
+        fitted += step
+        if -(step * slope).sum() <= _TOLERANCE * loss:
+            return fitted
         history.append((step, trial[1] - slope, (step * (trial[1] - slope)).sum()))
         loss, slope = trial
-    return weights
+    raise RuntimeError(f"the regression has not settled after {_MOST_STEPS} steps; raise its penalty")
 
 
 def _newton_step(slope: np.ndarray, history: deque) -> np.ndarray:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm.arrays import flat_lists, list_array
 from timepoint.llm.corpus import texts_of
+from timepoint.llm.examples import draw_examples
 from timepoint.llm.latent_space import LatentSpace, learn_space, learn_vocabulary, text_blocks
-from timepoint.operators.ordering import top_per
 from timepoint.sources.scratch import Scratch
 
 ship_with_tasks(__name__)
@@ -57,9 +57,8 @@ def fit_quality(
     texts = texts_of(docs)
     vocabulary = learn_vocabulary(texts, vocabulary_size)
     with Scratch(docs.sparkSession) as scratch:
-        drawn = _draw_examples(texts, labels, examples_per_label, scratch)
-        labelled = texts.join(F.broadcast(drawn), "doc_id")
-        examples = scratch.hold(labelled.groupBy("text").agg(F.avg("label").alias("vote")))
+        drawn = draw_examples(texts, labels, "quality", examples_per_label, scratch)
+        examples = scratch.hold(drawn.groupBy("text").agg(F.avg("label").alias("vote")))
         space = learn_space(examples, vocabulary, dimensions)
         return QualityModel(space, *_collect_voters(examples, space))
 
@@ -102,15 +101,6 @@ def hold_vote(
     return np.divide(in_favour, total, out=undecided, where=total > 0), np.minimum(best.max(axis=1), 1)
 
 
-def _draw_examples(texts: DataFrame, labels: DataFrame, per_label: int, scratch: Scratch) -> DataFrame:
-    """At most ``per_label`` ids of each ``label``. Only about twice as many get as far as being ranked."""
-    label = F.max(F.col("quality").cast("boolean").cast("int")).alias("label")
-    known = scratch.hold(labels.groupBy("doc_id").agg(label).dropna().join(texts, "doc_id", "left_semi"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.col("count"))
-    thinned = known.join(F.broadcast(known.groupBy("label").count()), "label").where(lot < 2 * per_label + 100)
-    return top_per(thinned, ["label"], [lot, "doc_id"], per_label).select("doc_id", "label")
-
-
 def _collect_voters(examples: DataFrame, space: LatentSpace) -> tuple[np.ndarray, np.ndarray]:
     width = space.axes.shape[1]
 

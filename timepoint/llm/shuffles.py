@@ -112,7 +112,7 @@ def count_keys(texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> D
         held = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in text_slices(batches, _HELD_KEYS):
             found = np.concatenate([keys_of(few["text"]).view(np.int64) for few in text_slices([batch])])
-            held = _counted_in(*held, found)
+            held = counted_in(*held, found)
             if len(held[0]) > _HELD_KEYS:
                 yield pa.record_batch(list(held), ["key", "count"])
                 held = held[0][:0], held[1][:0]
@@ -151,13 +151,15 @@ def sum_tables(
     return total
 
 
-def _counted_in(keys: np.ndarray, counts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def counted_in(keys: np.ndarray, counts: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted keys and their counts after those ``found`` are added. It reuses the arrays that it is given."""
     found.sort()
     firsts = np.flatnonzero(changes(found))
     distinct, repeats = found[firsts], np.diff(firsts, append=len(found))
+    if not len(keys):
+        return distinct, repeats
     places = np.searchsorted(keys, distinct)
-    known = keys.take(places, mode="clip") == distinct if len(keys) else np.zeros(len(distinct), bool)
+    known = keys.take(places, mode="clip") == distinct
     counts[places[known]] += repeats[known]
     return np.insert(keys, places[~known], distinct[~known]), np.insert(counts, places[~known], repeats[~known])
 

@@ -2,7 +2,7 @@
 
 An n-gram's *strength* in a text is one plus the log of its count, which tells a chance occurrence from a
 habit without letting one repeated word decide. It enters a logistic regression times the log of how much
-stronger the n-gram is in toxic texts. Counting and fitting both cover all labelled documents, and a score
+stronger the n-gram is in toxic texts. There is one fit, on a bounded number of examples of each label, and a score
 depends on the text alone. See :mod:`timepoint.llm.corpus` for odd rows.
 """
 
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
-from timepoint.llm.arrays import bounds_of, changes, owners, text_slices
+from timepoint.llm.arrays import text_slices
 from timepoint.llm.corpus import texts_of
-from timepoint.llm.logistic import fit_logistic
-from timepoint.llm.shuffles import attach, sum_tables
+from timepoint.llm.examples import draw_examples
+from timepoint.llm.logistic import Examples, fit_logistic
+from timepoint.llm.shuffles import counted_in, sum_tables
 from timepoint.sources.scratch import Scratch
 
 ship_with_tasks(__name__)
@@ -29,9 +30,8 @@ ship_with_tasks(__name__)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 
-# The examples dealt to a task, and how many of their feature values are fitted at once.
-_TASK_EXAMPLES = 5_000
-_SHARD_VALUES = 1 << 22
+# A long text is hashed in overlapping stretches of so many characters.
+STRETCH_CHARACTERS = 1 << 19
 
 # The 32-bit golden ratio, as the multiplier of the rolling hash.
 _MULTIPLIER = 0x9E3779B1
@@ -54,33 +54,33 @@ def fit_toxicity(
     labels: DataFrame,
     gram_lengths: range = range(3, 8),
     min_evidence: float = 15.0,
-    max_features: int = 1 << 16,
     penalty: float = 0.1,
+    examples_per_label: int = 4_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks in its column ``toxic``.
 
-    Null labels are ignored, and of several labels for one document the greatest holds. An n-gram
-    takes part if the G statistic of its counts reaches ``min_evidence``; those below have a ratio
-    that chance explains. The examples are dealt into bounded shards, whose regressions are averaged;
-    ``penalty`` weighs the squared weights against a shard's summed loss. Without
+    At most ``examples_per_label`` documents of each label are drawn, and weighted by how many they stand for,
+    so that the regression estimates the one on all labels. Copies of a text are one example with their joint
+    weight. Null labels are ignored, and of several labels for one document the greatest holds.
+
+    Every n-gram takes part for which the G statistic of its counts reaches ``min_evidence``; those below have
+    a ratio that chance explains. ``penalty`` weighs the squared weights against the summed loss. Without
     examples of both kinds nothing can be learnt, and the model scores every text 0.5.
     """
-    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna()
 
     def count(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for batch in text_slices(batches):
             rows, buckets, strengths = _grams(batch["text"], gram_lengths)
-            np.add.at(table, buckets + _BUCKETS * batch["toxic"].to_numpy(zero_copy_only=False)[rows], strengths)
+            np.add.at(table, buckets + _BUCKETS * batch["label"].to_numpy()[rows], strengths)
 
     with Scratch(docs.sparkSession) as scratch:
-        examples = scratch.hold(attach(texts_of(docs), known, "doc_id"))
+        drawn = draw_examples(texts_of(docs), labels, "toxic", examples_per_label, scratch)
+        examples = scratch.hold(drawn.groupBy("text", "label").agg(F.sum("stands_for").alias("weight")))
         clean, toxic = sum_tables(examples, 2 * _BUCKETS, count).reshape(2, -1)
-        buckets, ratios = log_count_ratios(toxic, clean, min_evidence, max_features)
+        buckets, ratios = log_count_ratios(toxic, clean, min_evidence)
         if not len(buckets):
             return ToxicityModel(gram_lengths, buckets, ratios, 0.0)
-        dealt = examples.repartition(examples.count() // _TASK_EXAMPLES + 1)
-        mixed = dealt.sortWithinPartitions(F.xxhash64("doc_id"))
-        fitted = _mean_regression(mixed, ToxicityModel(gram_lengths, buckets, ratios, 0.0), penalty)
+        fitted = _regression(examples, ToxicityModel(gram_lengths, buckets, ratios, 0.0), penalty)
     return ToxicityModel(gram_lengths, buckets, ratios * fitted[:-1], float(fitted[-1]))
 
 
@@ -99,10 +99,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def log_count_ratios(
-    toxic: np.ndarray, clean: np.ndarray, min_evidence: float, max_features: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose counts tell the classes apart best, in order, and their smoothed log ratios."""
+def log_count_ratios(toxic: np.ndarray, clean: np.ndarray, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose counts tell the classes apart, in order, and their smoothed log ratios."""
     totals = np.array([[toxic.sum()], [clean.sum()]])
     if not totals.all():
         return np.empty(0, np.int64), np.empty(0)
@@ -111,33 +109,28 @@ def log_count_ratios(
     able = np.flatnonzero((toxic >= min_evidence / ceilings[0]) | (clean >= min_evidence / ceilings[1]))
     counts = np.stack([toxic[able], clean[able]])
     evidence = 2 * (counts * np.log(np.maximum(counts, 1) / (shares * counts.sum(axis=0)))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:max_features]
-    best = np.sort(best[evidence[best] >= min_evidence])
-    rates = np.log((counts[:, best] + 2 * shares) / totals)
-    return able[best], rates[0] - rates[1]
-
+    telling = evidence >= min_evidence
+    rates = np.log((counts[:, telling] + 2 * shares) / totals)
+    return able[telling], rates[0] - rates[1]
 
-def _mean_regression(examples: DataFrame, ratios: ToxicityModel, penalty: float) -> np.ndarray:
-    """The shards' weights and bias, averaged by their numbers of examples in one pass (Mann et al., 2009)."""
 
-    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[np.ndarray, ...]]]:
-        parts, held_rows, held_values = [], 0, 0
-        for batch, rows, features, values in _features(batches, ratios):
-            parts.append((batch["toxic"].to_numpy(zero_copy_only=False), rows + held_rows, features, values))
-            held_rows, held_values = held_rows + len(batch), held_values + len(values)
-            if held_values >= _SHARD_VALUES:
-                yield parts
-                parts, held_rows, held_values = [], 0, 0
-        if parts:
-            yield parts
+def _regression(examples: DataFrame, ratios: ToxicityModel, penalty: float) -> np.ndarray:
+    """The weights and the bias. One task takes the examples in a fixed order, however they were split."""
 
-    def fit(table: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        for parts in shards(batches):
-            labels, *entries = map(np.concatenate, zip(*parts))
-            table += len(labels) * np.append(fit_logistic(labels, *entries, len(ratios.buckets), penalty), 1)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = [
+            Examples(
+                *(np.array(batch[name]) for name in ("label", "weight")),
+                np.bincount(rows, minlength=len(batch)),
+                features.astype(np.int32),
+                values.astype(np.float32),
+            )
+            for batch, rows, features, values in _features(batches, ratios)
+        ]
+        yield pa.record_batch({"fitted": fit_logistic(blocks, len(ratios.buckets), penalty)})
 
-    sums = sum_tables(examples, len(ratios.buckets) + 2, fit)
-    return sums[:-1] / sums[-1]
+    in_order = examples.coalesce(1).sortWithinPartitions("text", "label")
+    return in_order.mapInArrow(fit, "fitted double").toArrow()["fitted"].to_numpy()
 
 
 def _features(
@@ -159,16 +152,22 @@ def _grams(
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     codes = np.where(_PARTS_WORDS.take(codes, mode="clip"), np.uint32(32), codes)
-    row = owners(bounds_of([len(text) for text in padded]))
+    row = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+    keys = counts = np.empty(0, np.int64)
+    for start in range(0, len(codes), STRETCH_CHARACTERS):
+        stretch = slice(start, start + STRETCH_CHARACTERS + lengths.stop)
+        keys, counts = counted_in(keys, counts, _gram_keys(codes[stretch], row[stretch], lengths, wanted))
+    return keys >> _BUCKET_BITS, keys & (_BUCKETS - 1), 1 + np.log(counts)
+
+
+def _gram_keys(codes: np.ndarray, row: np.ndarray, lengths: range, wanted: np.ndarray | None) -> np.ndarray:
+    """The row and bucket, as one number, of each n-gram that starts within a stretch."""
     hashes, found = np.zeros(len(codes) + 1, np.uint32), []
     for length in range(1, lengths.stop):
         hashes = ((hashes ^ (hashes >> 15))[:-1] + codes[length - 1 :]) * _MULTIPLIER
         if length in lengths:
-            buckets = hashes >> (32 - _BUCKET_BITS)
+            buckets = hashes[:STRETCH_CHARACTERS] >> (32 - _BUCKET_BITS)
             at = np.arange(len(buckets)) if wanted is None else np.flatnonzero(wanted.take(buckets))
             at = at[row[at] == row[at + length - 1]]
-            found.append(row[at] << _BUCKET_BITS | buckets[at])
-    keys = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(changes(keys))
-    keys, counts = keys[firsts], np.diff(firsts, append=len(keys))
-    return keys >> _BUCKET_BITS, keys & (_BUCKETS - 1), 1 + np.log(counts)
+            found.append(row[at].astype(np.int64) << _BUCKET_BITS | buckets[at])
+    return np.concatenate(found)
