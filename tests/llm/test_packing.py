@@ -57,16 +57,22 @@ def test_fitted_repeats_are_the_non_negative_optimum():
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 9) | st.integers(0, 10**11), min_size=1, max_size=24))
-def test_recipes_use_every_piece_once_and_fit(counts):
+@given(st.lists(st.integers(0, 9) | st.integers(0, 10**11), min_size=1, max_size=24), st.integers(1, 30))
+def test_recipes_use_every_piece_once_and_fit(counts, length_classes):
     used = Counter()
-    for recipe, sequences in plan_recipes(np.array([0, *counts]), 3).items():
+    for recipe, sequences in plan_recipes(np.array([0, *counts]), 3, length_classes).items():
         assert sequences > 0 and 0 < sum(recipe) <= len(counts)
         for size in recipe:
             used[size] += sequences
     assert used == Counter(dict(enumerate(counts, 1)))
 
 
+@pytest.mark.parametrize("shortest, longest", [(9, 9), (5, 30), (20, 100), (1, 2048)])
+def test_short_pieces_leave_as_little_padding_as_long_ones(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 100_000)
+    assert lengths.sum() > 0.99 * 2048 * plan_recipes(np.bincount(lengths, minlength=2049), 3).total()
+
+
 def test_the_stored_documents_are_packed_whole_with_little_padding(spark, folders):
     ids = token_ids(stored(folders["medium"], "documents", "doc_id", "text"))
     pieces = rows_of(packed_pieces(spark, folders["medium"]))

@@ -2,7 +2,7 @@
 
 Spark cuts the documents into pieces and counts their lengths. :mod:`timepoint.llm.packing_plan`
 turns that histogram into recipes, and each piece then finds its place from its rank among pieces of
-like length. See :mod:`timepoint.llm.corpus` for odd rows.
+its length. See :mod:`timepoint.llm.corpus` for odd rows.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 MAX_TOKENS = 2048
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-_SLOT_FIELDS = ("size", "first_rank", "end_rank", "first_sequence", "per_sequence")
+_SLOT_FIELDS = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence")
 
 
 def cut_pieces(
@@ -75,29 +75,28 @@ def pack_pieces(
 ) -> DataFrame:
     """The pieces of :func:`cut_pieces`, each with its ``sequence_id`` and its ``offset`` there.
 
-    Sequences are numbered from 0 without gaps, and hold their pieces without gaps. The plan rounds
-    lengths up to one of ``length_classes`` sizes and fits combinations of up to ``depth`` pieces.
-    Pieces of equal size are dealt out by a hash of their document, so neighbours in the corpus
+    Sequences are numbered from 0 without gaps, and hold their pieces without gaps. The plan fits
+    combinations of up to ``depth`` pieces in ``length_classes`` sizes, and packs the rest by exact length.
+    Pieces of equal length are dealt out by a hash of their document, so neighbours in the corpus
     don't end up together. Only the lengths take part in that; the ids are shuffled once, to meet their
     places. Columns with either new name are replaced.
     """
-    spark, classes = pieces.sparkSession, min(length_classes, max_tokens)
-    size = F.expr(f"(length * {classes} + {max_tokens - 1}) div {max_tokens}")
+    spark = pieces.sparkSession
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "start"), 32)
     block = F.shiftright(draw * shuffle_partitions(spark), 32)
     stored = materialize(pieces.drop("sequence_id", "offset"))
-    sized = stored.select("doc_id", "start", "length").withColumns({"size": size, "draw": draw, "block": block})
-    histogram = np.zeros(classes + 1, np.int64)
-    for found, count in sized.groupBy(F.least("size", F.lit(classes + 1))).count().collect():
-        if not 0 < found <= classes:
+    sized = stored.select("doc_id", "start", "length").withColumns({"draw": draw, "block": block})
+    histogram = np.zeros(max_tokens + 1, np.int64)
+    for found, count in sized.groupBy(F.least("length", F.lit(max_tokens + 1))).count().collect():
+        if not 0 < found <= max_tokens:
             raise ValueError(f"every piece must have between 1 and {max_tokens} tokens")
         histogram[found] = count
 
-    slots = spark.createDataFrame(_slots(plan_recipes(histogram, depth)))
-    ranked = number_in_order(sized, ["size"], "block", ["draw", "doc_id", "start"], "rank")
-    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    slots = spark.createDataFrame(_slots(plan_recipes(histogram, depth, length_classes)))
+    ranked = number_in_order(sized, ["length"], "block", ["draw", "doc_id", "start"], "rank")
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "rank")
     places = (
-        ranked.join(F.broadcast(slots), "size")
+        ranked.join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
@@ -127,12 +126,12 @@ def assemble_sequences(packed: DataFrame, max_tokens: int = MAX_TOKENS, pad_id:
 
 
 def _slots(recipes: Counter[Recipe]) -> pa.Table:
-    """Which ranks of each size go to which sequences. The length classes bound the number of rows."""
+    """Which ranks of each length go to which sequences. The number of lengths bounds the number of rows."""
     rows, dealt, first_sequence = [], Counter(), 0
     for recipe, sequences in sorted(recipes.items(), reverse=True):
-        for size, each in Counter(recipe).items():
-            rows.append((size, dealt[size], dealt[size] + each * sequences, first_sequence, each))
-            dealt[size] += each * sequences
+        for length, each in Counter(recipe).items():
+            rows.append((length, dealt[length], dealt[length] + each * sequences, first_sequence, each))
+            dealt[length] += each * sequences
         first_sequence += sequences
     columns = np.array(rows, np.int64).reshape(-1, len(_SLOT_FIELDS)).T
     return pa.table(dict(zip(_SLOT_FIELDS, columns)))

@@ -1,11 +1,12 @@
 """How often to repeat which combination of lengths, worked out from their histogram alone.
 
 This is non-negative least-squares histogram packing (Krell et al., 2021). Its cost depends on the
-number of length classes and not on the number of pieces.
+number of lengths and not on the number of pieces.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,24 +17,28 @@ Recipe = tuple[int, ...]
 _TOLERANCE = 1e-9
 
 
-def plan_recipes(histogram: np.ndarray, depth: int) -> Counter[Recipe]:
+def plan_recipes(histogram: np.ndarray, depth: int, length_classes: int = 256) -> Counter[Recipe]:
     """Recipes that use every piece exactly once, each with the number of sequences that follow it.
 
-    ``histogram[size]`` counts the pieces of each size, and its last size fills a sequence. A recipe
-    lists the sizes in one sequence. Those of up to ``depth`` sizes that fill it exactly are fitted to
-    the histogram and rounded; the pieces that are left go wherever they fit best.
+    ``histogram[length]`` counts the pieces of each length, and its last length fills a sequence. A recipe lists
+    the lengths in one sequence. For the fit alone, lengths are rounded up to one of ``length_classes`` sizes.
+    The combinations of up to ``depth`` sizes that fill a sequence are fitted to the histogram, rounded, and given
+    the longest pieces of their sizes. The pieces that are left go, by their exact lengths, wherever they fit best.
     """
     capacity = len(histogram) - 1
-    combinations = list(exact_fills(capacity, depth, capacity))
-    repeats = np.rint(fit_repeats(combinations, histogram)).astype(np.int64)
+    classes = min(length_classes, capacity)
+    size_of = -(-np.arange(capacity + 1) * classes // capacity)
+    combinations = list(exact_fills(classes, depth, classes))
+    repeats = np.rint(fit_repeats(combinations, np.bincount(size_of, histogram))).astype(np.int64)
     left = histogram.astype(np.int64)
     recipes: Counter[Recipe] = Counter()
     for chosen in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        needs = Counter(combinations[chosen])
-        count = int(min(repeats[chosen], *(left[size] // need for size, need in needs.items())))
-        recipes[combinations[chosen]] += count
-        np.subtract.at(left, list(combinations[chosen]), count)
-    return +recipes + _best_fit_decreasing(left)
+        while repeats[chosen] and (recipe := _longest_pieces(combinations[chosen], size_of, left)):
+            count = int(min(repeats[chosen], *(left[length] // need for length, need in Counter(recipe).items())))
+            recipes[recipe] += count
+            repeats[chosen] -= count
+            np.subtract.at(left, list(recipe), count)
+    return _best_fit_decreasing(left, recipes)
 
 
 def exact_fills(room: int, depth: int, largest: int) -> Iterator[Recipe]:
@@ -75,24 +80,35 @@ def fit_repeats(combinations: list[Recipe], histogram: np.ndarray) -> np.ndarray
     return np.bincount(active, repeats * scale, len(combinations))
 
 
-def _best_fit_decreasing(histogram: np.ndarray) -> Counter[Recipe]:
+def _longest_pieces(sizes: Recipe, size_of: np.ndarray, left: np.ndarray) -> Recipe:
+    """The length of the longest piece that is left for each of the sizes, or nothing if one has run out."""
+    spare, lengths = left.copy(), []
+    for size in sizes:
+        fitting = np.flatnonzero((size_of == size) & (spare > 0))
+        if not len(fitting):
+            return ()
+        lengths.append(int(fitting[-1]))
+        spare[fitting[-1]] -= 1
+    return tuple(lengths)
+
+
+def _best_fit_decreasing(histogram: np.ndarray, begun: Counter[Recipe]) -> Counter[Recipe]:
     """Put each piece, largest first, into the fullest sequence with room, many alike at a time."""
     capacity = len(histogram) - 1
-    by_room: list[list[tuple[Recipe, int]]] = [[] for _ in histogram]
-    by_room[capacity].append(((), int(histogram.sum())))
-    for size in range(capacity, 0, -1):
-        left = int(histogram[size])
+    groups = [(capacity - sum(recipe), recipe, sequences) for recipe, sequences in begun.items()]
+    groups = sorted([*groups, (capacity, (), int(histogram.sum()))])
+    for length in range(capacity, 0, -1):
+        left = int(histogram[length])
         while left:
-            room = next(room for room in range(size, capacity + 1) if by_room[room])
-            recipe, sequences = by_room[room].pop()
-            each = min(room // size, left)
+            room, recipe, sequences = groups.pop(bisect_left(groups, (length,)))
+            each = min(room // length, left)
             filled = min(sequences, left // each)
-            by_room[room - each * size].append((recipe + (size,) * each, filled))
+            insort(groups, (room - each * length, recipe + (length,) * each, filled))
             if filled < sequences:
-                by_room[room].append((recipe, sequences - filled))
+                insort(groups, (room, recipe, sequences - filled))
             left -= filled * each
     recipes: Counter[Recipe] = Counter()
-    for groups in by_room[:capacity]:
-        for recipe, sequences in groups:
-            recipes[recipe] += sequences
+    for _, recipe, sequences in groups:
+        recipes[recipe] += sequences
+    del recipes[()]
     return recipes
