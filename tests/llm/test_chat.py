@@ -11,8 +11,9 @@ from tokenizers import Tokenizer
 from tests.llm.support import stored, text
 from tests.support.builders import frame
 from tests.support.by_hand import grouped
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from timepoint.llm.chat import Budget, audit_windows, format_windows, parse_turns, render_turn
+from timepoint.llm.queries import chat_windows
 from timepoint.llm.tokenizing import DEFAULT_TOKENIZER
 
 TURNS = "conv_id long, turn long, role string, text string, segment string, is_context string"
@@ -70,6 +71,18 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
     assert done == len(said)
 
 
+@pytest.mark.parametrize("segment_turns", [256, 32])
+def test_renumbering_the_turns_changes_no_window(spark, segment_turns):
+    spaced = [(conv_id, 1000 * turn - 5000, *said) for conv_id, turn, *said in LONG_TALK]
+    one, other = (format_windows(frame(spark, TURNS, rows), segment_turns=segment_turns) for rows in (LONG_TALK, spaced))
+    assert_same_rows(one.drop("loss_spans"), rows_of(other.drop("loss_spans")))
+
+
+def test_the_stored_conversations(spark, folders):
+    rows = stored(folders["medium"], "conversations", "conv_id", "turn", "role", "text")
+    assert_same_rows(chat_windows(spark, folders["medium"]).drop("formatted_chars", "n_windows"), digests(rows))
+
+
 def test_a_turn_beyond_the_budget_stands_alone(spark):
     rows = [(1, 0, "user", "hi"), (1, 1, "assistant", text(0, 900)), (1, 2, "user", "bye")]
     windows = format_windows(frame(spark, TURNS, rows)).select("window_no", "n_repeated", "over_budget")

@@ -27,9 +27,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm.arrays import text_slices
-from timepoint.llm.shuffles import sieve
+from timepoint.llm.shuffles import sieve, without
 from timepoint.llm.tokenizing import TextEncoder, share_encoder
-from timepoint.operators.ordering import first_per, top_per
+from timepoint.operators.ordering import first_per, number_in_order, top_per
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -81,8 +81,8 @@ def format_windows(
     """The windows of every conversation, in the order of ``segment`` and ``window_no``.
 
     ``text`` holds the marked turns, of which the first ``n_repeated`` are context. ``loss_spans`` are
-    the code-point ranges of the targets. A conversation is dealt to tasks in segments of
-    ``segment_turns`` turn numbers, each of which starts a new window.
+    the code-point ranges of the targets. A conversation of more than ``segment_turns`` turns is dealt to
+    tasks in segments of so many, each of which starts a new window. Only the order of turn numbers matters.
     """
     encoder = share_encoder(turns.sparkSession, tokenizer_path)
     rows = turns.where(F.col("conv_id").isNotNull()).select(
@@ -90,7 +90,7 @@ def format_windows(
         F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    rows = rows.withColumn("segment", F.expr(f"turn div {segment_turns}"))
+    rows = _in_segments(rows, segment_turns)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = (
@@ -152,6 +152,18 @@ def _unescape(text: str) -> str:
     return _ESCAPED.sub(lambda found: _UNESCAPES[found[1]], text)
 
 
+def _in_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Add each turn's ``segment``. Only the turns of conversations that need several are ranked for that."""
+    long_ones = materialize(rows.groupBy("conv_id").count().where(F.col("count") > segment_turns))
+    if long_ones.isEmpty():
+        return rows.withColumn("segment", F.lit(0).cast("long"))
+    theirs = sieve(rows, long_ones, "conv_id")[0].join(long_ones, "conv_id", "left_semi")
+    theirs = theirs.withColumn("block", F.expr(f"turn div {segment_turns}"))
+    ranked = number_in_order(theirs, ["conv_id"], "block", _ORDER, "rank")
+    ranked = materialize(ranked.selectExpr(*rows.columns, f"rank div {segment_turns} AS segment"))
+    return without(rows, long_ones, "conv_id").withColumn("segment", F.lit(0)).unionByName(ranked)
+
+
 def _carried_over(rows: DataFrame, history_turns: int) -> DataFrame:
     """For each later segment, the first system turn and the last other turns of the segment before."""
     before = F.lag("segment").over(Window.partitionBy("conv_id").orderBy("segment"))
