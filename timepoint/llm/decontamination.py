@@ -4,6 +4,9 @@ Both sides become templates (:mod:`timepoint.llm.templates`), whose windows are
 that line up form an occurrence. It counts if it covers enough of the item, and if its slots are
 consistent: what has one value throughout the item has one value throughout the occurrence.
 
+A window that many differently worded items hold, such as an instruction, is *common*. It pairs no document
+with an item, and only adds to the pairs that the item's own windows have made.
+
 See :mod:`timepoint.llm.corpus` for odd documents. Items without an id or a text are ignored, and an
 id with several texts is found by any of them.
 """
@@ -11,6 +14,7 @@ id with several texts is found by any of them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +24,8 @@ from pyspark.sql import functions as F
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm.arrays import owners, text_slices, whole_windows
 from timepoint.llm.corpus import texts_of
-from timepoint.llm.shuffles import salted_join
-from timepoint.llm.templates import canonicalise
+from timepoint.llm.shuffles import salted_join, with_totals
+from timepoint.llm.templates import NAME, Template, canonicalise
 from timepoint.operators.ordering import first_per
 from timepoint.sources.scratch import materialize
 
@@ -31,6 +35,7 @@ ship_with_tasks(__name__)
 FILTER_BYTES = 1 << 23
 
 _SLICE_BYTES = 1 << 21
+_WORDING = ["item_id", "wording"]
 
 
 def find_contamination(
@@ -41,20 +46,27 @@ def find_contamination(
     min_coverage: float = 0.8,
     min_consistency: float = 0.75,
     shortest_item: int = 5,
+    max_sharers: int = 3,
 ) -> DataFrame:
     """One row for each document and ``item_id`` that it holds, describing the longest occurrence.
 
-    An occurrence must match ``min_tokens`` of the item's tokens, or the share ``min_coverage``. An item
-    shorter than ``window`` must match whole, and one under ``shortest_item`` tokens is too common a
-    phrase to look for. ``slot_consistency`` is 1 if the values of both sides pair off one to one.
-    ``changed_slots`` counts the pairs that differ, so it is 0 for a verbatim copy. ``start`` and
-    ``end`` count the document's tokens.
-    """
-    item_windows = materialize(_item_windows(benchmark, window, shortest_item))
-    doc_windows = materialize(_suspect_windows(texts_of(docs), item_windows))
-    hits = salted_join(doc_windows, item_windows, ["key", "width"], "doc_id")
+    An occurrence must match ``min_tokens`` of the item's tokens, or the share ``min_coverage``. The same goes
+    for the item's own tokens, those in no window that more than ``max_sharers`` templates hold; an item that has
+    none must reach ``min_coverage``. An item shorter than ``window`` must match whole, and one under
+    ``shortest_item`` tokens is so common a phrase that it must be the whole document, word for word.
 
-    pairing = ["doc_id", "item_id", "wording", "loose", "item_tokens"]
+    ``slot_consistency`` is 1 if the values of both sides pair off one to one. ``changed_slots`` counts the pairs
+    that differ, so it is 0 for a verbatim copy. ``start`` and ``end`` count the document's tokens. Of equally long
+    occurrences, the one with the fewest changed slots is described, and of those the first.
+    """
+    shortest_item = min(shortest_item, window)
+    item_windows = materialize(_with_own_tokens(_item_windows(benchmark, window, shortest_item), max_sharers))
+    doc_windows = materialize(_suspect_windows(texts_of(docs), item_windows, shortest_item))
+    leads = materialize(salted_join(doc_windows, item_windows.where("leads"), ["key", "width"], "doc_id"))
+    sought = leads.select("doc_id", *_WORDING).distinct().join(item_windows.where("NOT leads"), _WORDING)
+    hits = leads.unionByName(sought.join(doc_windows, ["doc_id", "key", "width"]))
+
+    pairing = ["doc_id", "folded", *_WORDING, "loose", "item_tokens", "own_tokens"]
     by_shift = Window.partitionBy(*pairing).orderBy("shift")
     slot_pairs = "filter(arrays_zip(item_slots, slots), pair -> (pair.item_slots = pair.slots) IS NOT NULL)"
     sides = [F.size(F.array_distinct(f"pairs.{side}")) for side in ("item_slots", "slots")]
@@ -67,24 +79,27 @@ def find_contamination(
             F.min("at").alias("start"),
             F.expr("max(at + width) AS end"),
             F.expr("size(array_distinct(flatten(collect_set(sequence(item_at, item_at + width - 1))))) AS matched"),
+            F.expr("size(array_distinct(flatten(collect_set(own)))) AS own"),
             F.expr(f"array_distinct(flatten(collect_set({slot_pairs}))) AS pairs"),
         )
+        .withColumn("coverage", F.expr("matched / item_tokens"))
+        .where(f"matched >= {min_tokens} OR coverage >= {min_coverage}")
+        .where(f"own >= {min_tokens} OR coalesce(try_divide(own, own_tokens), coverage) >= {min_coverage}")
         .select(
             *("doc_id", "item_id", "start", "end"),
             F.col("matched").alias("matched_tokens"),
-            F.expr("matched / item_tokens AS coverage"),
+            "coverage",
             F.expr("size(filter(pairs, pair -> pair.item_slots != pair.slots)) AS changed_slots"),
             F.coalesce(F.try_divide(F.least(*sides), F.size("pairs")), F.lit(1.0)).alias("slot_consistency"),
         )
     )
-    long_enough = (F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage)
-    found = occurrences.where(long_enough & (F.col("slot_consistency") >= min_consistency))
+    found = occurrences.where(F.col("slot_consistency") >= min_consistency)
     best_first = [F.desc("coverage"), "changed_slots", "start", "end", "matched_tokens", "slot_consistency"]
     return first_per(found, ["doc_id", "item_id"], best_first)
 
 
 def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> DataFrame:
-    """The distinct windows of each item, as it is worded and in lower case, where names don't show.
+    """The distinct windows of each item, as it is written and with its case folded, where names don't show.
 
     An item dense with slots is read by its ``loose`` keys as well. ``drift`` is how far the windows of one
     occurrence may shift. Loose windows that recur in an item would pair the wrong slots, so they allow none.
@@ -92,41 +107,72 @@ def _item_windows(benchmark: DataFrame, window: int, shortest_item: int) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            template = canonicalise(batch["text"])
-            tokens = np.diff(template.bounds)
-            for width in range(min(shortest_item, window), window + 1):
-                starts, bounds = whole_windows(template.bounds, width)
-                fitting = np.minimum(tokens, window)[owners(bounds)] == width
-                starts, item = starts[fitting], owners(bounds)[fitting]
-                strict_keys, loose_keys = (keys[starts] for keys in template.window_keys(width))
-                dense = np.isin(item, item[strict_keys != loose_keys])
-                starts, item = np.append(starts, starts[dense]), np.append(item, item[dense])
-                yield pa.record_batch(
-                    {
-                        "item_id": batch["item_id"].take(item),
-                        "wording": batch["wording"].take(item),
-                        "item_tokens": tokens[item],
-                        "item_at": starts - template.bounds[item],
-                        "width": np.full(len(starts), width),
-                        "key": np.append(strict_keys, loose_keys[dense]).view(np.int64),
-                        "item_slots": template.slot_values(starts, width),
-                        "loose": np.arange(len(starts)) >= len(strict_keys),
-                    }
-                )
-
-    wordings = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "explode(array(text, lower(text))) AS text")
-    schema = "item_id long, wording long, item_tokens long, item_at long, width long, key long, item_slots array<long>"
-    windows = wordings.dropna().withColumn("wording", F.xxhash64("text")).mapInArrow(cut, f"{schema}, loose boolean")
-    strict = first_per(windows.where("NOT loose"), ["item_id", "wording", "key"], ["item_at"])
-    wording = Window.partitionBy("item_id", "wording")
+            written, folded = canonicalise(batch["text"])
+            named = pa.record_batch({"item_id": batch["item_id"], "template": written.text_keys(False).view(np.int64)})
+            for template in (written, folded):
+                for width in range(1, window + 1):
+                    yield _windows_of(named, template, width, window, shortest_item)
+
+    wordings = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text").dropna()
+    windows = wordings.mapInArrow(
+        cut,
+        "item_id long, template long, wording long, item_tokens long, item_at long, width long, key long,"
+        "item_slots array<long>, loose boolean",
+    )
+    strict = first_per(windows.where("NOT loose"), [*_WORDING, "key"], ["item_at", "template"])
+    wording = Window.partitionBy(*_WORDING, "template")
     recurring = F.size(F.collect_set("key").over(wording)) < F.count("*").over(wording)
     loose = windows.where("loose").distinct().withColumn("drift", F.when(recurring, 0).otherwise(window // 2))
-    return strict.withColumn("drift", F.lit(window // 2)).unionByName(loose)
+    return materialize(strict.withColumn("drift", F.lit(window // 2)).unionByName(loose))
+
+
+def _windows_of(named: pa.RecordBatch, template: Template, width: int, window: int, shortest: int) -> pa.RecordBatch:
+    """The windows of those items that are cut into windows of this ``width``."""
+    tokens, literal = np.diff(template.bounds), template.text_keys(literal=True)
+    starts, bounds = whole_windows(template.bounds, width)
+    fitting = np.minimum(tokens, window)[owners(bounds)] == width
+    starts, item = starts[fitting], owners(bounds)[fitting]
+    strict_keys = loose_keys = literal[item]
+    if width >= shortest:
+        strict_keys, loose_keys = (keys[starts] for keys in template.window_keys(width))
+    dense = np.isin(item, item[strict_keys != loose_keys])
+    starts, item = np.append(starts, starts[dense]), np.append(item, item[dense])
+    return pa.record_batch(
+        {
+            **dict(zip(named.column_names, named.take(item).columns)),
+            "wording": (literal + template.text_keys(literal=False))[item].view(np.int64),
+            "item_tokens": tokens[item],
+            "item_at": starts - template.bounds[item],
+            "width": np.full(len(starts), width),
+            "key": np.append(strict_keys, loose_keys[dense]).view(np.int64),
+            "item_slots": template.slot_values(starts, width),
+            "loose": np.arange(len(starts)) >= len(strict_keys),
+        }
+    )
+
 
+def _with_own_tokens(windows: DataFrame, max_sharers: int) -> DataFrame:
+    """Add the ``own`` tokens that a window covers, how many its item has, and whether it ``leads`` to pairs.
+
+    An item that consists of common windows is led by the least common of them.
+    """
+    shared = with_totals(windows, ["key", "width"], "item_id", F.count_distinct("template").alias("sharers"))
+    wording, tokens = Window.partitionBy(*_WORDING), F.expr("sequence(item_at, item_at + width - 1)")
+    common = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("sharers") > max_sharers, tokens)).over(wording)))
+    marks = {
+        "own": F.array_except(tokens, "common"),
+        "own_tokens": F.col("item_tokens") - F.size("common"),
+        "leads": F.col("sharers") <= F.greatest(F.lit(max_sharers), F.min("sharers").over(wording)),
+    }
+    return shared.withColumn("common", common).withColumns(marks).drop("common", "sharers", "template")
 
-def _suspect_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The documents' windows that pass a bitmap of the items' windows; only those are shuffled."""
-    widths = [row.width for row in item_windows.select("width").distinct().collect()]
+
+def _suspect_windows(texts: DataFrame, item_windows: DataFrame, shortest_item: int) -> DataFrame:
+    """The documents' windows that pass a bitmap of the items' windows; only those are shuffled.
+
+    A document with names is read again with its case ``folded``, as they may be a copy's title case.
+    """
+    kinds = item_windows.select("width", F.col("item_tokens") < shortest_item).distinct().collect()
     marks = item_windows.groupBy(F.expr(f"key & {FILTER_BYTES - 1} AS byte"))
     marks = marks.agg(F.expr("bit_or(shiftleft(1, int(shiftrightunsigned(key, 61)))) AS bits")).toArrow()
     bitmap = np.zeros(FILTER_BYTES, np.uint8)
@@ -136,25 +182,33 @@ def _suspect_windows(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     def marked(keys: np.ndarray) -> np.ndarray:
         return np.flatnonzero(shared.value[keys & (FILTER_BYTES - 1)] >> (keys >> 61) & 1)
 
+    def suspects(template: Template, width: int, whole_text: bool) -> tuple[np.ndarray, np.ndarray]:
+        if whole_text:
+            keys = template.text_keys(literal=True)
+            return template.bounds[marked(keys)], keys[marked(keys)]
+        strict_keys, loose_keys = template.window_keys(width)
+        dense = np.flatnonzero(strict_keys != loose_keys)
+        strict, loose = marked(strict_keys), dense[marked(loose_keys[dense])]
+        return np.append(strict, loose), np.append(strict_keys[strict], loose_keys[loose])
+
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            template = canonicalise(batch["text"])
-            for width in widths:
-                strict_keys, loose_keys = template.window_keys(width)
-                dense = np.flatnonzero(strict_keys != loose_keys)
-                strict, loose = marked(strict_keys), dense[marked(loose_keys[dense])]
-                starts, keys = np.append(strict, loose), np.append(strict_keys[strict], loose_keys[loose])
-                document = np.searchsorted(template.bounds, starts, "right") - 1
-                whole = starts + width <= template.bounds[document + 1]
-                starts, document = starts[whole], document[whole]
+            written, folded = canonicalise(batch["text"])
+            has_names = np.diff(np.searchsorted(np.flatnonzero(written.kinds == NAME), written.bounds)) > 0
+            for template, (width, whole_text) in product((written, folded), kinds):
+                starts, keys = suspects(template, width, whole_text)
+                document = np.searchsorted(template.bounds[:-1], starts, "right") - 1
+                kept = (starts + width <= template.bounds[document + 1]) & (has_names[document] | (template is written))
+                starts, document = starts[kept], document[kept]
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"].take(document),
+                        "folded": np.full(len(starts), template is folded),
                         "at": starts - template.bounds[document],
                         "width": np.full(len(starts), width),
-                        "key": keys[whole].view(np.int64),
+                        "key": keys[kept].view(np.int64),
                         "slots": template.slot_values(starts, width),
                     }
                 )
 
-    return texts.mapInArrow(probe, "doc_id long, at long, width long, key long, slots array<long>")
+    return texts.mapInArrow(probe, "doc_id long, folded boolean, at long, width long, key long, slots array<long>")

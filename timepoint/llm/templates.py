@@ -39,8 +39,9 @@ SENTENCE_OPENERS = """
 """.split()
 
 _UNITS = [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *IRREGULAR_UNITS]
-_PUNCTUATION = ".,;:!?\"'()[]{}*_`|#-–—…‘’“”«»¿¡"
-_STANDS_ALONE = r"[0-9]+(?:[.,][0-9]+)*|['’]"
+_PUNCTUATION = ".,;:!?\"'()[]{}*_`|#-–—…‘’“”«»¿¡。、，．：；！？「」『』（）"
+# Numbers, apostrophes, and each character of the scripts that put no blanks between words.
+_STANDS_ALONE = r"[0-9]+(?:[.,][0-9]+)*|['’\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _FEWEST_WORDS = 2
 
 
@@ -64,6 +65,12 @@ class Template(NamedTuple):
         strict = np.where(2 * slots > width, arrays.window_hashes(self.values, width), general)
         return strict, np.where(width - slots < _FEWEST_WORDS, strict, general)
 
+    def text_keys(self, literal: bool) -> np.ndarray:
+        """A fingerprint of each whole text, in which slots stand for their kinds unless it is ``literal``."""
+        tokens = self.values if literal else np.where(self.kinds != WORD, self.kinds, self.values)
+        placed = arrays.mix(tokens + arrays.ranges(0, np.diff(self.bounds)).view(np.uint64) * arrays.GOLDEN)
+        return arrays.mix(np.diff(np.append(np.uint64(0), np.cumsum(placed))[self.bounds]))
+
     def slot_values(self, starts: np.ndarray, width: int) -> pa.ListArray:
         """For each window, the value of each token that is a slot, and null for the others."""
         tokens = (starts[:, None] + np.arange(width)).ravel()
@@ -71,8 +78,11 @@ class Template(NamedTuple):
         return arrays.list_array(values, np.arange(len(starts) + 1) * width)
 
 
-def canonicalise(texts: pa.Array) -> Template:
-    """The template of each text. A name is a run of capitalised words, and takes the first one's value."""
+def canonicalise(texts: pa.Array) -> tuple[Template, Template]:
+    """The template of each text as it is written, and with its case folded, where no word is a name.
+
+    A name is a run of capitalised words, and takes the first one's value.
+    """
     words = pc.utf8_split_whitespace(pc.replace_substring_regex(texts, _STANDS_ALONE, r" \0 "))
     coded = words.flatten().dictionary_encode()
     unclosed = pc.utf8_rtrim(coded.dictionary, _PUNCTUATION)
@@ -91,6 +101,9 @@ def canonicalise(texts: pa.Array) -> Template:
     bounds = arrays.bounds_of(words.value_lengths().to_numpy())
     name_goes_on = np.append(False, (kinds == NAME) & np.asarray(pc.equal(unclosed, coded.dictionary))[which])
     name_goes_on[bounds] = False
-    kept = np.flatnonzero((np.diff(edges) > 0)[which] & ~(name_goes_on[:-1] & (kinds == NAME)))
-    values = arrays.span_hashes(data, edges[:-1], edges[1:])
-    return Template(kinds[kept], values[which[kept]], np.searchsorted(kept, bounds))
+    filled, values = (np.diff(edges) > 0)[which], arrays.span_hashes(data, edges[:-1], edges[1:])
+    written, folded = np.flatnonzero(filled & ~(name_goes_on[:-1] & (kinds == NAME))), np.flatnonzero(filled)
+    return (
+        Template(kinds[written], values[which[written]], np.searchsorted(written, bounds)),
+        Template(np.where(kinds == NAME, WORD, kinds)[folded], values[which[folded]], np.searchsorted(folded, bounds)),
+    )
