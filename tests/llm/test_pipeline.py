@@ -44,6 +44,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     assert packed == token_ids((key, said.replace(SECRET, "[REDACTED]")) for key, said in texts.items())
 
 
+def test_secrets_are_hidden_in_documents_without_a_source(spark, folder):
+    docs = documents(spark, [(1, f"token = {SECRET}")]).select("doc_id", "text")
+    assert rows_of(corpus_pipeline.hide_secrets(spark, docs, folder)) == [(1, "token = [REDACTED]")]
+
+
 def test_an_empty_corpus_stays_empty(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()

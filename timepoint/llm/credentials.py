@@ -67,9 +67,11 @@ def scan_secrets(
     ``max_owners`` owners, else ``placeholder`` or ``live`` by its looks.
 
     The repository is by default the column ``source``, and the owner its part before any slash.
-    All documents without one count as one holder, which errs on the side of ``live``.
+    All documents without one, as in a table that lacks the column, count as one holder, which errs on the
+    side of ``live``.
     """
-    repository = F.col("source") if repository is None else repository
+    if repository is None:
+        repository = F.col("source") if "source" in docs.columns else F.lit("")
     owner = F.substring_index(repository, "/", 1) if owner is None else owner
     texts = texts_of(docs, F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner"))
     counted = with_totals(
