@@ -2,12 +2,14 @@
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
 they were given, extra ones included. Rows without a ``doc_id`` go, rows that share one become a
-single row, a null text counts as empty, and an empty table stays empty.
+single row, a null text counts as empty, and an empty table stays empty. Texts of any length are read whole,
+and of documents that tie as copies, the one with the least id stays.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +21,7 @@ from timepoint.llm.packing import cut_pieces, pack_pieces
 from timepoint.llm.shuffles import without
 from timepoint.llm.toxicity import fit_toxicity, score_toxicity
 from timepoint.session import start_session
-from timepoint.sources.scratch import materialize
+from timepoint.sources.scratch import Relay, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +60,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents. Each result is kept as Parquet until the next is written."""
+    docs = Relay(read_table(spark, sf_dir, "documents"))
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+        docs.advance(partial(stage, spark, sf_dir=sf_dir))
+    return docs.rows
 
 
 def main() -> None:
