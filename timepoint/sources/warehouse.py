@@ -252,7 +252,7 @@ class StoredTable:
             return no_rows(self._spark, schema)
         parts = ((layer.name, part) for layer in layers for part in ([None] if layer.whole else layer.partitions))
         reader = self._spark.read.schema(schema).option("basePath", self._home.path)
-        return reader.parquet(*(self._folder(*part).path for part in parts))
+        return reader.parquet(*(self._folder(*part).path for part in parts)).selectExpr(*schema.names)
 
     def _plain_rows(self, partitions: Collection | None = None) -> DataFrame:
         rows = self._spark.read.schema(self._table.schema).parquet(self._plain.path)
