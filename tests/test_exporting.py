@@ -52,7 +52,11 @@ def test_a_feed_holds_the_runs_as_they_went_and_a_new_export_replaces_it(spark,
             ["20240401_T", "24:10:05", "24:10:05", "#8", "2"],
             ["20240401_T", "24:10:05", "24:10:05", "007", "3"],
         ],
-        "stops": [["stop_id", "stop_name", "stop_lat", "stop_lon"], ["#8", "", "", ""], ["007", NAME, "35.5", "139.25"]],
+        "stops": [
+            ["stop_id", "stop_name", "stop_lat", "stop_lon"],
+            ["#8", "", "", ""],
+            ["007", NAME, "35.5", "139.25"],
+        ],
         "calendar_dates": [["service_id", "date", "exception_type"], ["20240401", "20240401", "1"]],
     }
     read_back = exported_stop_times(first).select("agency", "stop_name")

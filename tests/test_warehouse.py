@@ -10,7 +10,7 @@ import pytest
 from tests.support.builders import at, data_files, days_of, files_in_use, frame, write_table
 from tests.support.compare import assert_same_rows, plan_of
 from tests.support.failures import Stopped, StoppingWarehouse
-from timepoint.sources import scratch
+from timepoint.sources import scratch, versions
 from timepoint.sources import warehouse as storage
 from timepoint.sources.dataset import Dataset
 from timepoint.sources.location import Location
@@ -115,7 +115,7 @@ def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
 
 
 def test_expiry_removes_only_what_this_run_wrote_and_names_the_rest(spark, warehouse, arrivals, monkeypatch):
-    monkeypatch.setattr(storage, "_written_in_this_run", set())
+    monkeypatch.setattr(versions, "_written_in_this_run", set())
     inherited = data_files(warehouse.root)
     for clock in ("09:00", "10:00", "11:00"):
         arrivals.replace_partitions(frame(spark, ARRIVALS, [arrival("A", MON, clock)]))

@@ -86,7 +86,7 @@ def _add_job_options(job: argparse.ArgumentParser) -> None:
     job.add_argument("--keep-versions", type=int, help="how many versions outlast expiry (default: 2)")
     job.add_argument("--database-url", help="JDBC URL to publish to")
     job.add_argument(
-        "--table", dest="published", action="append", choices=tables.BY_NAME, metavar="NAME", help="table to work on"
+        "--table", dest="table_names", action="append", choices=tables.BY_NAME, metavar="NAME", help="table to work on"
     )
     job.add_argument("--database-table", help="its name in the database, for the job publish")
     job.add_argument(

@@ -54,6 +54,10 @@ class Location:
         paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
         return sorted(path.getName() for path in paths)
 
+    def values_of(self, column: str) -> list[str]:
+        """The values in the names of this folder's subfolders ``<column>=<value>``, in order."""
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
     def usage(self) -> Usage:
         summary = self.file_system.getContentSummary(self.hadoop_path)
         return Usage(summary.getFileCount(), summary.getLength())

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from timepoint.sources.location import Location, Usage
 from timepoint.sources.scratch import Scratch
-from timepoint.sources.versions import Layer, Version, VersionLog, born_in, only, overriding, partitions_in, without
+from timepoint.sources.versions import Layer, Version, VersionLog, only, overriding, partitions_in, without
 from timepoint.tables import FLAG, TEXT, Table, record
 
 # Files are sorted by agency and cut into row groups of so many rows, so that a reader skips the other agencies'.
@@ -31,9 +31,6 @@ ROW_GROUP_ROWS = 250_000
 # How many layers a partition may have before some are folded together.
 MOST_LAYERS = 8
 
-_LAYER = "layer="
-_written_in_this_run: set[str] = set()
-
 
 class Warehouse:
     """The folder in which the jobs keep their tables."""
@@ -190,25 +187,8 @@ class StoredTable:
         return bool(crowded)
 
     def expire(self, keep: int = 1) -> list[str]:
-        """Give up all but the latest ``keep`` versions, and return the folders that may now be deleted.
-
-        Of the folders that no kept version needs, only those that this very run wrote are removed here.
-        """
-        if keep < 1:
-            raise ValueError("the latest version must be kept")
-        if not self.version():
-            return []
-        self._log.expire_before(self.version() - keep + 1)
-        oldest, spare = self._log.get(self._log.oldest()), []
-        needed = {layer.name: layer.partitions for layer in oldest.layers}
-        for name in _values_in(self._home, _LAYER):
-            if born_in(name) <= oldest.number:
-                unused = set(self._written_to(name)).difference(needed[name]) if name in needed else [None]
-                spare += [(name, self._folder(name, partition)) for partition in unused]
-        for name, folder in spare:
-            if name in _written_in_this_run:
-                folder.remove()
-        return sorted(folder.path for name, folder in spare if name not in _written_in_this_run)
+        """See :meth:`~timepoint.sources.versions.VersionLog.expire`."""
+        return self._log.expire(keep)
 
     def _base(self) -> Version:
         if not self.version() and self._plain.exists():
@@ -219,14 +199,13 @@ class StoredTable:
         self, base: Version, rows: DataFrame, stamp: int | None = None, *, delta: bool = False, clustered: bool = False
     ) -> Layer:
         """Each partition's rows are brought together first; Spark splits large ones among several tasks."""
-        table, name, cut_by = self._table, base.next_layer_name(), []
+        table, name, cut_by = self._table, self._log.name_layer(base), []
         rows = (table.variant(table.name, withdrawn=FLAG) if delta else table).conform(rows)
         if self._partitioning:
             cut_by = [self._partitioning.column]
             rows = rows.withColumn(self._partitioning.column, F.expr(self._partitioning.expression))
             rows = rows if clustered else rows.hint("rebalance", *cut_by)
             rows = rows.sortWithinPartitions(*dict.fromkeys([*cut_by, *table.order]))
-        _written_in_this_run.add(name)
         writer = rows.write.option("parquet.block.row.count.limit", ROW_GROUP_ROWS)
         writer.parquet(self._folder(name).path, partitionBy=cut_by or None)
         return Layer(name, self._written_to(name), delta, stamp)
@@ -262,11 +241,11 @@ class StoredTable:
 
     def _folder(self, layer: str, partition: str | None = None) -> Location:
         """A table that is not cut has the one partition ``""``, which is the layer's own folder."""
-        folder = self._home / f"{_LAYER}{layer}"
+        folder = self._log.folder_of(layer)
         return folder / f"{self._partitioning.column}={partition}" if partition else folder
 
     def _written_to(self, layer: str) -> list[str]:
-        return _values_in(self._folder(layer), f"{self._partitioning.column}=") if self._partitioning else [""]
+        return self._folder(layer).values_of(self._partitioning.column) if self._partitioning else [""]
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -277,7 +256,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def _as_texts(partitions: Collection) -> set[str]:
     return set(map(str, partitions))
-
-
-def _values_in(folder: Location, prefix: str) -> list[str]:
-    return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
