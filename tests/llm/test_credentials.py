@@ -74,3 +74,10 @@ def test_redaction_hides_values_and_nothing_else(spark):
 
 def test_no_documents_give_no_findings(spark):
     assert scan_secrets(documents(spark, [])).isEmpty()
+
+
+def test_values_are_redacted_wherever_they_lie_in_a_very_long_text(spark):
+    # The value is made up for the test.
+    parts = ["𠮷é \n" * (250 + n % 11) for n in range(1000)]
+    docs = documents(spark, [(1, "0123456789abcdef0123456789abcdef".join(parts))])
+    assert redact_secrets(docs, scan_secrets(docs)).first().text == "[REDACTED]".join(parts)

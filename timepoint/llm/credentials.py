@@ -50,6 +50,9 @@ LOOSE_DETECTORS = (
 _PLACEHOLDER = r"(?i)example|sample|dummy|changeme|placeholder|redacted|your[_-]|xxxxx"
 _LEAST_DISTINCT_CHARACTERS = 5
 
+# Spark finds a code point only by counting from the start, so a text is redacted in chunks of so many.
+_CHUNK = 1024
+
 
 def scan_secrets(
     docs: DataFrame,
@@ -111,16 +114,17 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, marker: str = "[REDACTE
         )
     )
 
-    def spliced(characters: Column) -> Column:
-        last = F.struct(F.col("tail").alias("start"), F.size(characters).alias("end"))
-        parts = F.transform(
-            F.array_append(F.array_sort("shown"), last),
-            lambda part: F.array_join(F.slice(characters, part.start + 1, part.end - part.start), ""),
-        )
-        return F.array_join(parts, marker)
+    def spliced(chunks: Column) -> Column:
+        def shown_text(part: Column) -> Column:
+            first, last = (F.floor(edge / _CHUNK).cast("int") for edge in (part.start, part.end))
+            around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+            return F.substring(around, part.start % _CHUNK + 1, part.end - part.start)
+
+        rest = F.struct(F.col("tail").alias("start"), (F.size(chunks) * _CHUNK).alias("end"))
+        return F.array_join(F.transform(F.array_append(F.array_sort("shown"), rest), shown_text), marker)
 
-    # The outer transform binds the characters, so that the text is split once and not once per part.
-    redacted = F.transform(F.array(F.split("row.text", "")), spliced)[0]
+    # The outer transform binds the chunks, so that the text is cut once and not once per part.
+    redacted = F.transform(F.array(F.regexp_extract_all("row.text", F.lit(f"(?s).{{1,{_CHUNK}}}+"), 0)), spliced)[0]
     rows = one_row_per_document(docs).select("doc_id", F.struct("*").alias("row"))
     changed = F.col("row").withField("text", F.col("redacted"))
     if "n_chars" in docs.columns:
