@@ -74,7 +74,8 @@ def test_windows_keep_the_budget_the_system_turn_and_some_history(spark):
 @pytest.mark.parametrize("segment_turns", [256, 32])
 def test_renumbering_the_turns_changes_no_window(spark, segment_turns):
     spaced = [(conv_id, 1000 * turn - 5000, *said) for conv_id, turn, *said in LONG_TALK]
-    one, other = (format_windows(frame(spark, TURNS, rows), segment_turns=segment_turns) for rows in (LONG_TALK, spaced))
+    talks = (frame(spark, TURNS, rows) for rows in (LONG_TALK, spaced))
+    one, other = (format_windows(turns, segment_turns=segment_turns) for turns in talks)
     assert_same_rows(one.drop("loss_spans"), rows_of(other.drop("loss_spans")))
 
 
