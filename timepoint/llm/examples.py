@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.operators.ordering import top_per
 from timepoint.sources.scratch import Scratch
 
+_DRAWN = pa.schema({"doc_id": pa.int64(), "label": pa.int32(), "stands_for": pa.float64()})
 
-def draw_examples(texts: DataFrame, labels: DataFrame, column: str, per_label: int, scratch: Scratch) -> DataFrame:
+
+def draw_examples(texts: DataFrame, labels: DataFrame, column: str, per_label: int) -> DataFrame:
     """At most ``per_label`` texts for each ``label``, 0 or 1, drawn by a hash of their ids.
 
     A rare label is thus kept whole. ``stands_for`` says how many labelled documents there are for each one
     drawn. Null labels are ignored, and of several labels for one document the greatest holds. No text is
     shuffled, and only about twice as many ids as are wanted get as far as being ranked.
     """
-    label = F.max(F.col(column).cast("boolean").cast("int")).alias("label")
-    known = scratch.hold(labels.groupBy("doc_id").agg(label).dropna().join(texts, "doc_id", "left_semi"))
-    lot = F.pmod(F.xxhash64("doc_id"), F.col("count"))
-    thinned = known.join(F.broadcast(known.groupBy("label").count()), "label").where(lot < 2 * per_label + 100)
-    drawn = top_per(thinned, ["label"], [lot, "doc_id"], per_label)
-    drawn = drawn.selectExpr("doc_id", "label", f"greatest(1, count / {per_label}) AS stands_for")
-    return texts.join(F.broadcast(drawn), "doc_id")
+    greatest, drawn = F.max(F.col(column).cast("boolean").cast("int")).alias("label"), []
+    with Scratch(texts.sparkSession) as scratch:
+        known = scratch.hold(labels.groupBy("doc_id").agg(greatest).dropna().join(texts, "doc_id", "left_semi"))
+        for label, count in known.groupBy("label").count().collect():
+            lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+            thinned = known.where((F.col("label") == label) & (lot < 2 * per_label + 100))
+            chosen = thinned.orderBy(lot, "doc_id").take(per_label)
+            drawn += [{**row.asDict(), "stands_for": count / len(chosen)} for row in chosen]
+    return texts.join(F.broadcast(texts.sparkSession.createDataFrame(pa.Table.from_pylist(drawn, _DRAWN))), "doc_id")

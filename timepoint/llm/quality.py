@@ -57,7 +57,7 @@ def fit_quality(
     texts = texts_of(docs)
     vocabulary = learn_vocabulary(texts, vocabulary_size)
     with Scratch(docs.sparkSession) as scratch:
-        drawn = draw_examples(texts, labels, "quality", examples_per_label, scratch)
+        drawn = draw_examples(texts, labels, "quality", examples_per_label)
         examples = scratch.hold(drawn.groupBy("text").agg(F.avg("label").alias("vote")))
         space = learn_space(examples, vocabulary, dimensions)
         return QualityModel(space, *_collect_voters(examples, space))

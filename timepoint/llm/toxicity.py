@@ -74,7 +74,7 @@ def fit_toxicity(
             np.add.at(table, buckets + _BUCKETS * batch["label"].to_numpy()[rows], strengths)
 
     with Scratch(docs.sparkSession) as scratch:
-        drawn = draw_examples(texts_of(docs), labels, "toxic", examples_per_label, scratch)
+        drawn = draw_examples(texts_of(docs), labels, "toxic", examples_per_label)
         examples = scratch.hold(drawn.groupBy("text", "label").agg(F.sum("stands_for").alias("weight")))
         clean, toxic = sum_tables(examples, 2 * _BUCKETS, count).reshape(2, -1)
         buckets, ratios = log_count_ratios(toxic, clean, min_evidence)
