@@ -72,7 +72,7 @@ def test_odd_rows_and_a_rare_label_beyond_the_bound(spark):
     assert found.keys() == by_id(unseen).keys() and [found[key][1] for key in (1, 2, 3, 2**62)] == [0, 1, 1, 1]
     for key, given in by_id(unseen).items():
         (vector,) = model.space.embed(pa.array([given]))
-        assert found[key][0] == pytest.approx(vote_by_hand(vector, model.voters, model.votes, 15))
+        assert found[key][0] == pytest.approx(vote_by_hand(vector, model.voters, model.votes, 5))
 
 
 def test_copies_are_one_voter_with_their_mean_label(spark):

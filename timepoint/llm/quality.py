@@ -63,7 +63,7 @@ def fit_quality(
         return QualityModel(space, *_collect_voters(examples, space))
 
 
-def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 15, threshold: float = 0.7) -> DataFrame:
+def score_quality(docs: DataFrame, model: QualityModel, neighbours: int = 5, threshold: float = 0.7) -> DataFrame:
     """Each document's ``score`` from 0 to 1, and as ``predicted`` 1 if that reaches ``threshold``, else 0.
 
     The score is the mean label of its nearest ``neighbours`` and of all that tie with the last, weighted
