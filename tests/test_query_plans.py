@@ -8,7 +8,7 @@ from tests.support.compare import plan_of
 from timepoint.analytics import diagnostics, punctuality
 from timepoint.operators import realtime
 from timepoint.operators.sections import section_delays
-from timepoint.operators.visits import observed_visits
+from timepoint.operators.visits import derive_visits, observed_visits
 from timepoint.plans.study import Study
 from timepoint.sources.snapshots import read_snapshots
 from timepoint.sources.timetable_files import STOP_TIME_FILES, read_records
@@ -73,13 +73,23 @@ def test_delays_are_never_shuffled_by_agency_alone_and_meet_only_editions_in_for
         lambda study: diagnostics.null_delay_causes(study.arrivals, study.stop_times, study.as_of),
     ],
 )
-def test_the_edition_is_a_key_of_every_join_on_trips_and_no_other_is_read_on(study, analysis):
+def test_the_edition_is_a_key_of_every_join_on_calls(study, analysis):
     plan = plan_of(analysis(study))
     on_calls = re.findall(r"Join \[([^]]*stop_sequence[^]]*)\]", plan)
     assert on_calls and all("start_date" in keys for keys in on_calls)
     assert re.search(r"start_date#\d+\], LeftSemi", plan) and not re.search(r">= start_date", plan)
 
 
+@pytest.mark.parametrize(
+    "analysis", [Study.runs, lambda study: derive_visits(study.arrivals, study.stop_times, None, study.trips)]
+)
+def test_editions_not_in_force_are_dropped_before_trips_are_sorted(study, analysis):
+    lines = plan_of(analysis(study)).splitlines()
+    ranking = next(number for number, line in enumerate(lines) if "lag(stop_sequence" in line)
+    scan = next(number for number in range(ranking, len(lines)) if "stop_times.parquet" in lines[number])
+    assert any("LeftSemi" in line for line in lines[ranking:scan])
+
+
 def test_stop_updates_are_read_and_moved_once_and_never_gathered_by_feed(study):
     plan = plan_of(realtime.actual_arrivals(study.snapshots()))
     (shuffles,) = exchanges_above(plan, "stopTimeUpdate:array")

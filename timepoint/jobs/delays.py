@@ -21,7 +21,7 @@ from timepoint.operators.delays import (
 )
 from timepoint.operators.editions import editions_by_day, within_days
 from timepoint.operators.sections import section_delays
-from timepoint.operators.visits import observed_visits, planned_visits
+from timepoint.operators.visits import derive_visits
 from timepoint.sources.scratch import materialize
 from timepoint.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def write_visits(
 ) -> DataFrame:
     """Rebuild the visit table for the days before ``as_of``."""
     stored = warehouse[tables.VISITS]
-    stored.replace(observed_visits(arrivals, planned_visits(stop_times), as_of or today()))
+    stored.replace(derive_visits(arrivals, stop_times, as_of or today()))
     return stored.read()
 
 

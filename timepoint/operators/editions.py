@@ -77,7 +77,7 @@ def join_edition(
 
 
 def of_editions(timetable: DataFrame, editions: DataFrame) -> DataFrame:
-    """The timetable's rows of some editions. Spark moves this filter down to where they are read."""
+    """The timetable's rows of some editions. Spark moves this filter below aggregates, but not below windows."""
     return timetable.join(editions, EDITION, "left_semi")
 
 

@@ -33,14 +33,17 @@ LATE_ABOVE = 300
 ROUTE_DETAILS = ["route_id", "direction_id", "block_id"]
 
 
-def planned_visits(stop_times: DataFrame) -> DataFrame:
+def planned_visits(stop_times: DataFrame, editions: DataFrame | None = None) -> DataFrame:
     """The distinct timetable rows that have a trip, sequence, stop and time, with their period.
 
     A sequence may be listed with several times. ``rival_seconds`` is then the time of the row
     that takes precedence over this one, and it is null for the foremost.
+
+    Given the ``editions`` that are needed, no other is sorted or returned.
     """
+    needed = stop_times if editions is None else of_editions(stop_times, editions)
     rows = (
-        stop_times.where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+        needed.where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
         .selectExpr(
             *TRIP,
             "stop_sequence",
@@ -70,10 +73,24 @@ def with_routes(rows: DataFrame, trips: DataFrame) -> DataFrame:
     return rows.join(listed, TRIP, "left")
 
 
+def derive_visits(
+    arrivals: DataFrame, stop_times: DataFrame, as_of: date | None, trips: DataFrame | None = None
+) -> DataFrame:
+    """The visits before ``as_of``, with routes if ``trips`` are given. Only editions in force are worked on."""
+    editions = stored_editions_by_day(arrivals, stop_times, as_of)
+    planned = planned_visits(stop_times, editions)
+    if trips is not None:
+        planned = with_routes(planned, of_editions(trips, editions))
+    return visits_under(within_days(arrivals, end=as_of), planned, editions)
+
+
 def observed_visits(
     arrivals: DataFrame, planned: DataFrame, as_of: date | None, limit: int = DELAY_LIMIT
 ) -> DataFrame:
-    """:func:`visits_under` the editions in force on the days before ``as_of``."""
+    """:func:`visits_under` the editions in force on the days before ``as_of``.
+
+    All of ``planned`` is read twice, so it should be stored. Else :func:`derive_visits` does far less work.
+    """
     editions = stored_editions_by_day(arrivals, planned, as_of)
     return visits_under(within_days(arrivals, end=as_of), planned, editions, limit)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from timepoint.operators import cleaning, delays, sections, visits
-from timepoint.operators.editions import stored_editions_by_day, within_days
+from timepoint.operators.editions import of_editions, stored_editions_by_day, within_days
 from timepoint.operators.stops import with_stations
 from timepoint.session import shuffle_partitions, side_by_side
 from timepoint.sources.dataset import Dataset
@@ -56,10 +56,10 @@ class Study(Dataset):
         return cleaning.derive_clean_delays(self.arrivals, self.stop_times, self.as_of)
 
     def planned_visits(self, routes: bool = False, stations: bool = False) -> DataFrame:
-        """The timetable's side of the visits, with only the details that are asked for."""
-        planned = visits.planned_visits(self.stop_times)
+        """The timetable's side of the visits, in the editions in force and with only the details asked for."""
+        planned = visits.planned_visits(self.stop_times, self.editions)
         if routes:
-            planned = visits.with_routes(planned, self.trips)
+            planned = visits.with_routes(planned, of_editions(self.trips, self.editions))
         if stations:
             planned = with_stations(planned, self.stops)
         return planned
