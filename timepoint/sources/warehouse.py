@@ -14,7 +14,7 @@ never altered; the first change starts from a copy.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -141,8 +141,22 @@ class StoredTable:
         self, rows: DataFrame, cleared: Collection = (), *, clustered: bool = False, stamp: int | None = None
     ) -> None:
         """Replace the partitions in which ``rows`` fall. Those ``cleared`` lose their rows even if they get none."""
+        self.rewrite_partitions(lambda: rows, cleared, clustered=clustered, stamp=stamp)
+
+    def rewrite_partitions(
+        self,
+        rewrite: Callable[[], DataFrame],
+        cleared: Collection = (),
+        *,
+        clustered: bool = False,
+        stamp: int | None = None,
+    ) -> None:
+        """:meth:`replace_partitions` for rows that ``rewrite`` makes from the table's own.
+
+        The change begins before the table is read, so what another job commits in between is never overwritten.
+        """
         base = self._base()
-        layer = self._write(base, rows, stamp, clustered=clustered)
+        layer = self._write(base, rewrite(), stamp, clustered=clustered)
         self._commit(base, without(base.layers, _as_texts(cleared).union(layer.partitions)), layer)
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, touched: Collection | None = None) -> None:
@@ -153,9 +167,13 @@ class StoredTable:
         """
         if touched is None:
             touched = self.partitions_of(groups)
-        if touched:
+
+        def with_new_groups() -> DataFrame:
             kept = self.read(touched).join(groups, groups.columns, "left_anti")
-            self.replace_partitions(kept.unionByName(self._table.conform(rows)), touched)
+            return kept.unionByName(self._table.conform(rows))
+
+        if touched:
+            self.rewrite_partitions(with_new_groups, touched)
 
     def merge(self, changes: DataFrame, *, stamp: int | None = None) -> None:
         """Put rows in the place of all stored rows with their keys, writing nothing else.
