@@ -190,6 +190,16 @@ def test_an_archive_that_is_sent_again_replaces_its_earlier_version_wholly(feede
     assert set(Path(warehouse.root).rglob("*")) == written
 
 
+def test_a_batch_concerns_the_agencies_that_it_brings_and_those_that_it_drops(feeder, warehouse):
+    def of(*agencies):
+        return (poll(1, late(1, 10), agency=agency) for agency in agencies)
+
+    feeder.files("archives", packed("north", *of("A", "B")), packed("south", *of("C")))
+    feeder.files("archives", packed("north", *of("B", "D")))
+    assert sorted(SnapshotLog(warehouse, tables.ARRIVALS).agencies_of(1)) == ["A", "B", "D"]
+    assert_same_rows(warehouse.require(tables.ARRIVALS), [(agency, MON, "T", *late(1, 10)) for agency in "BCD"])
+
+
 def test_a_batch_writes_its_own_trips_and_not_the_day(feeder, warehouse):
     def rows_written_by(number, trips):
         before = data_files(warehouse.root)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,13 +82,19 @@ class StoredTable:
         """The stamp that came with the latest stamped change since the table was last replaced."""
         return self._log.latest().stamp
 
-    def read(self, partitions: Collection | None = None, version: int | None = None) -> DataFrame:
-        """The rows of the latest or of an earlier version. Other than the ``partitions`` named are not even listed."""
+    def read(
+        self, partitions: Collection | None = None, version: int | None = None, agencies: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of the latest or of an earlier version. Other than the ``partitions`` named are not even listed.
+
+        If ``agencies`` are named, the row groups of all others are skipped, in the deltas too.
+        """
+        wanted = F.lit(True) if agencies is None else F.col("agency").isin(*agencies)
         chosen = self._log.latest() if version is None else self._log.get(version)
         if not chosen.number and self._plain.exists():
-            return self._plain_rows(partitions).selectExpr(*self._table.columns)
+            return self._plain_rows(partitions).where(wanted).selectExpr(*self._table.columns)
         layers = chosen.layers if partitions is None else only(chosen.layers, _as_texts(partitions))
-        rows = self._merged(layers)
+        rows = self._merged(layers, wanted if "agency" in self._table.key else "true").where(wanted)
         if any(layer.delta for layer in layers):
             rows = rows.where("withdrawn IS NOT TRUE")
         return rows.selectExpr(*self._table.columns)
@@ -232,13 +238,14 @@ class StoredTable:
         layers = [*kept, layer] if layer.partitions else kept
         self._log.commit(Version(base.number + 1, layers, base.stamp if layer.stamp is None else layer.stamp))
 
-    def _merged(self, layers: Sequence[Layer]) -> DataFrame:
+    def _merged(self, layers: Sequence[Layer], wanted_keys: Column | str = "true") -> DataFrame:
         """The rows, withdrawals among them, that no later delta replaces. Only partitions with deltas are joined."""
         deltas = overriding(layers)
         if not deltas:
             return self._scan(layers)
         contested, key = partitions_in(deltas), self._table.key
-        later = self._scan(deltas).selectExpr(*(f"{name} AS later_{name}" for name in [*key, "layer"]))
+        renamed = (f"{name} AS later_{name}" for name in [*key, "layer"])
+        later = self._scan(deltas).where(wanted_keys).selectExpr(*renamed)
         replaced = " AND ".join([*(f"{name} <=> later_{name}" for name in key), "layer < later_layer"])
         standing = self._scan(only(layers, contested)).join(later, F.expr(replaced), "left_anti")
         return standing.unionByName(self._scan(without(layers, contested)))

@@ -26,6 +26,9 @@ from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming.batches import BatchLog
 from timepoint.tables import DATE, TEXT, record
 
+# The most agencies of a batch that are listed by name. Among more than these, a reader could skip little.
+MOST_AGENCIES_NAMED = 256
+
 _DELIVERIES = record(archive_date=DATE, source=TEXT, agency=TEXT, folder=TEXT)
 
 
@@ -74,6 +77,12 @@ class SnapshotLog:
         earlier = self._deliveries.read(self.days_of(batch_id)).where(f"batch_id < {batch_id} AND folder IS NOT NULL")
         return earlier.join(self._deliveries.read_batch(batch_id), "source", "left_semi").select(*FEED_DAY)
 
+    def agencies_of(self, batch_id: int) -> list[str] | None:
+        """The agencies that gain or lose snapshots by a batch, or ``None`` if they are too many to name."""
+        concerned = union_all([self._deliveries.read_batch(batch_id), self.feeds_retracted_by(batch_id)])
+        named = concerned.select("agency").dropna().distinct().take(MOST_AGENCIES_NAMED + 1)
+        return [agency for (agency,) in named] if len(named) <= MOST_AGENCIES_NAMED else None
+
     def current(self, days: Collection) -> DataFrame:
         """The snapshot frame of the latest version of each source of these days."""
         return self._of_latest_versions(self._snapshots, days)

@@ -2,7 +2,8 @@
 
 Each batch is parsed once into a :mod:`log <timepoint.streaming.snapshot_log>`. Snapshots that come in their
 feed's order are merged into the stored :mod:`state <timepoint.streaming.feed_state>` of their trips, and the
-log is not read again. State and table then get a delta each, with just what has changed.
+log is not read again. State and table then get a delta each, with just what has changed. A batch of a few
+agencies, such as one site's archive, also reads only their row groups.
 
 A late snapshot takes its place among the earlier ones, where it can change a trip's times or open a gap that
 withdraws rows already written, even for trips it doesn't mention. So can a file that is sent again with other
@@ -14,6 +15,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +41,9 @@ from timepoint.tables import INT, LOCAL_TIME, LONG, record
 
 logger = logging.getLogger(__name__)
 
+# Gives the rows of a stored table that a batch can concern.
+_Reader = Callable[[StoredTable], DataFrame]
+
 
 def ingest_archives(
     archives: DataFrame,
@@ -135,10 +140,11 @@ class LiveTable:
             return
 
         def update() -> None:
+            read = methodcaller("read", days, agencies=log.agencies_of(batch_id))
             with Scratch(self.warehouse.spark) as scratch:
                 if is_new:
-                    state.merge(self._state_delta(state, log, batch_id, scratch), stamp=batch_id)
-                self._update_table(state, batch_id, days, scratch)
+                    state.merge(self._state_delta(state, read, log, batch_id, scratch), stamp=batch_id)
+                self._update_table(state, read, batch_id, days, scratch)
             self.warehouse[self.table].fold_deltas()
             if state.fold_deltas():
                 state.expire()
@@ -147,10 +153,12 @@ class LiveTable:
         if faulty:
             logger.warning("%s: records of %s were quarantined", self.table.name, ", ".join(faulty))
 
-    def _state_delta(self, state: StoredTable, log: SnapshotLog, batch_id: int, scratch: Scratch) -> DataFrame:
+    def _state_delta(
+        self, state: StoredTable, read: _Reader, log: SnapshotLog, batch_id: int, scratch: Scratch
+    ) -> DataFrame:
         """The new pieces of the batch's trips. Only feeds with a late or resent file go back to the log."""
         days = log.days_of(batch_id)
-        pieces, snapshots = state.read(days), readable_by_feed(log.landed(batch_id))
+        pieces, snapshots = read(state), readable_by_feed(log.landed(batch_id))
         dropped = pieces.limit(0)
         if state.exists():
             reopened = feed_state.feeds_out_of_order(pieces, snapshots).unionByName(log.feeds_retracted_by(batch_id))
@@ -162,13 +170,15 @@ class LiveTable:
         taken = feed_state.take_in(pieces, snapshots, self.watch, days)
         return union_all([taken, dropped.select(*self.watch.state_table().key, F.lit(True).alias("withdrawn"))])
 
-    def _update_table(self, state: StoredTable, batch_id: int, days: Sequence[str], scratch: Scratch) -> None:
-        stored, pieces, changed = self.warehouse[self.table], state.read(days), state.keys_merged(batch_id)
+    def _update_table(
+        self, state: StoredTable, read: _Reader, batch_id: int, days: Sequence[str], scratch: Scratch
+    ) -> None:
+        stored, pieces, changed = self.warehouse[self.table], read(state), state.keys_merged(batch_id)
         scope = changed.select(*AGENCY_DAY) if self.whole_days else feed_state.runs_affected(pieces, changed)
         scope = scratch.hold(scope.distinct())
         found = feed_state.accepted_findings(pieces, scope, self.watch)
         new = self.table.conform(self.finish(found, scope, days) if self.finish else found)
-        differing = differences(stored.read(days).join(scope, scope.columns, "left_semi"), new, self.table.key)
+        differing = differences(read(stored).join(scope, scope.columns, "left_semi"), new, self.table.key)
         if self.announce:
             differing = scratch.hold(differing)
             self.announce(differing, batch_id)
