@@ -7,10 +7,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, by_id, documents, text, words_of
 from tests.support.compare import assert_same_rows, rows_of
-from timepoint.llm.context_mixing import event_costs, fit_mixing_model, score_texts
+from timepoint.llm.context_mixing import CONTEXTS, _shards, event_costs, fit_mixing_model, score_texts
 from timepoint.llm.queries import language_model_scores
 from timepoint.llm.unigrams import count_tokens, score_tokens
 
@@ -26,6 +27,28 @@ def word_model_rows(texts, training):
         yield key, len(found), sum(map(bool, found)), counts.total(), score
 
 
+def bits_in_context(given):
+    """Each bit of a text and of its end symbol, with the bits before it in its byte and what each context sees."""
+    past, word_offset = b"\xff" * 6, 0
+    for byte in given.encode().lower() + b"\xff":
+        seen = [(past[6 - order :], word_offset if in_word else None) for order, in_word in CONTEXTS]
+        yield from ((byte >> 7 - place & 1, (256 | byte) >> 8 - place, seen) for place in range(8))
+        past = past[1:] + bytes([byte])
+        word_offset = 0 if byte in b" \t\n\x0b\x0c\r\xff" else min(15, word_offset + 1)
+
+
+def score_bit_by_bit(given, counts, model):
+    score = 0.0
+    for bit, prefix, seen in bits_in_context(given):
+        tallies = [(counts[context, prefix, 0], counts[context, prefix, 1]) for context in seen]
+        inputs = [*(math.log((ones + 0.25) / (zeros + 0.25)) for zeros, ones in tallies), 1]
+        experience = 5 * sum(map(any, tallies[:-1])) + sum(sum(tallies[-1]) >= step for step in (1, 4, 16, 64))
+        odds = min(14, max(-14, model.weights[8 * experience + prefix.bit_length() - 1] @ inputs))
+        odds += model.corrections[prefix, round(odds) + 14]
+        score -= math.log10(1 + math.exp(-odds if bit else odds))
+    return score
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return fit_mixing_model(documents(spark, ROWS))
@@ -77,6 +100,36 @@ def test_costs_do_not_depend_on_the_number_of_shards(model, monkeypatch):
     assert event_costs(events, model) == pytest.approx(in_one_shard)
 
 
+def test_scores_equal_coding_bit_by_bit_when_a_third_of_the_events_follow_two_bytes(spark, monkeypatch):
+    monkeypatch.setattr("timepoint.llm.context_mixing._SHARD_EVENTS", 1000)
+    random = Random(0)
+    # Junk made up for the test, in which every third byte follows the same two.
+    texts = ["zq".join(random.choices("abcdefghijklmnoprstuvwxy0123456789 ", k=200)) for _ in range(40)]
+    texts += ["", "Ñu É 😀", text("unseen", 30)]
+    docs, counts = documents(spark, enumerate(texts)), Counter()
+    for given in texts[5:-1]:
+        counts.update((context, prefix, bit) for bit, prefix, seen in bits_in_context(given) for context in seen)
+    split = fit_mixing_model(docs.where(f"doc_id BETWEEN 5 AND {len(texts) - 2}"), table_bits=8)
+    assert not _shards(split.events, CONTEXTS).where("total_of != 0").isEmpty()
+    expected = {key: score_bit_by_bit(given, counts, split) for key, given in enumerate(texts)}
+    assert dict(score_texts(docs, split).select("doc_id", "score").collect()) == pytest.approx(expected, rel=1e-3)
+
+
+def test_the_events_after_one_pair_of_bytes_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr("timepoint.llm.context_mixing._SHARD_EVENTS", 5000)
+    events = spark.range(100_000).selectExpr(f"{0x7A71 << 40} + shiftleft(id, 16) AS key", "1L AS count")
+    sizes = _shards(events, CONTEXTS).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(size for _, size in sizes.collect()) < 25_000
+
+
+def test_merging_the_mixers_of_many_shards_costs_little_on_unseen_prose(spark, model, monkeypatch):
+    unseen = documents(spark, [(1, text("unseen", 3000))])
+    of_one = score_texts(unseen, model).first().bits_per_byte
+    monkeypatch.setattr("timepoint.llm.context_mixing._SHARD_EVENTS", model.events.count() // 16)
+    of_many = score_texts(unseen, fit_mixing_model(documents(spark, ROWS))).first().bits_per_byte
+    assert of_many == pytest.approx(of_one, rel=0.02)
+
+
 def test_without_training_every_byte_costs_eight_bits(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "abc"), (2, None)])
     blank = fit_mixing_model(nothing, table_bits=10)

@@ -9,6 +9,8 @@ reduced to its distinct events and their counts, which is what lets every traini
 
 1. The events are dealt into shards by the two bytes before the predicted one. A context that sees those
    bytes lies in one shard, which counts its bits exactly. Each shorter context has a broadcast counter.
+   Where too many events follow two bytes, they are dealt by four, and the contexts that this tears apart are
+   counted by their own keys.
 2. Each shard of events streams through a mixer that learns online, and the shards are then merged.
 3. A last stream adapts the probability map to the errors that the merged mixer still makes.
 
@@ -34,6 +36,7 @@ from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm import arrays
 from timepoint.llm.corpus import texts_of
 from timepoint.llm.shuffles import count_keys, salted_join, sum_tables
+from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -63,6 +66,8 @@ _PRIOR_STRENGTH = 20.0
 _STEP_EVENTS = 2048
 _SHARD_EVENTS = 1 << 17
 _SHARD_ORDER = 2
+_PART_ORDER = 4
+_PREDICTED_BYTE = -1 << 56
 _SHORT_SLOTS = 256 * (_LONGEST_WORD_OFFSET + 1) * 256
 _STEPS_PER_BIT = 1 << 13
 
@@ -108,7 +113,7 @@ def fit_mixing_model(docs: DataFrame, contexts: Sequence[Context] = CONTEXTS, ta
     counted = materialize(count_keys(texts_of(docs), lambda texts: _events(texts, contexts)[0]))
     counters = sum_tables(counted, 2 * _SHORT_SLOTS * len(short), count).astype(np.float32)
     shared = broadcast(dict(zip((context.mask for context in short), counters.reshape(-1, _SHORT_SLOTS, 2))))
-    shards = _shards(counted)
+    shards = _shards(counted, contexts)
     weights = _learn_weights(shards, contexts, shared)
     model = MixingModel(contexts, counted, shared, weights, _learn_corrections(shards, contexts, shared, weights))
     return model._replace(frequent=broadcast(_frequent_costs(model, 1 << table_bits)))
@@ -170,7 +175,7 @@ def _costs(wanted: DataFrame, model: MixingModel) -> DataFrame:
 
     asked = wanted.selectExpr("key", "0L AS count", "true AS wanted")
     rows = model.events.withColumn("wanted", F.lit(False)).unionByName(asked)
-    return _shards(rows).mapInArrow(price, "key long, count long, cost long")
+    return _shards(rows, contexts).mapInArrow(price, "key long, count long, cost long")
 
 
 def _frequent_costs(model: MixingModel, size: int) -> np.ndarray:
@@ -203,8 +208,31 @@ def _events(texts: pa.Array, contexts: Sequence[Context]) -> tuple[np.ndarray, n
     return np.delete(events, past_the_end.ravel()), bounds + np.arange(len(bounds))
 
 
-def _shards(events: DataFrame) -> DataFrame:
-    return events.repartition(events.count() // _SHARD_EVENTS + 1, F.col("key").bitwiseAND(Context(_SHARD_ORDER).mask))
+def _shards(events: DataFrame, contexts: Sequence[Context]) -> DataFrame:
+    """The events in partitions of bounded size, with the totals of the contexts that reach beyond one.
+
+    Such a row has the mask of its context as ``total_of``, where an event has 0. Two bytes make at most
+    65,536 leads, which bounds what is collected and broadcast.
+    """
+    key = F.col("key")
+    led = events.withColumns({"lead": key.bitwiseAND(Context(_SHARD_ORDER).mask), "total_of": F.lit(0).cast("long")})
+    sizes = dict(led.groupBy("lead").agg(F.count("*")).collect())
+    tasks = sum(sizes.values()) // _SHARD_EVENTS + 1
+    crowded = [{"lead": lead, "parts": -(-n // _SHARD_EVENTS)} for lead, n in sizes.items() if n > _SHARD_EVENTS]
+    if not crowded:
+        return led.repartition(tasks, "lead").drop("lead")
+    dealt = led.join(F.broadcast(events.sparkSession.createDataFrame(pa.Table.from_pylist(crowded))), "lead", "left")
+    part = F.pmod(F.xxhash64(key.bitwiseAND(Context(_PART_ORDER).mask)), F.coalesce("parts", F.lit(1)))
+    totals = (
+        dealt.where("parts > 1")
+        .groupBy("lead", "parts", key.bitwiseAND(_PREDICTED_BYTE | context.mask).alias("key"))
+        .agg(F.sum("count").alias("count"), F.lit(context.mask).alias("total_of"))
+        .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+        for context in contexts
+        if _SHARD_ORDER <= context.order < _PART_ORDER
+    )
+    rows = union_all([dealt.withColumn("part", part), *totals])
+    return rows.repartition(tasks, F.expr("lead + part")).drop("lead", "parts", "part")
 
 
 def _steps(
@@ -213,10 +241,15 @@ def _steps(
     """A shard's ``counted`` events, or else its ``wanted`` ones, a few at a time with their predicted bits."""
     if not (held := list(batches)):
         return
-    shard = pa.Table.from_batches(held)
+    received = pa.Table.from_batches(held)
+    shard = received.filter(received["total_of"].to_numpy() == 0)
     events, which = np.unique(shard["key"].to_numpy().view(np.uint64), return_inverse=True)
     counts = np.bincount(which, shard["count"].to_numpy()).astype(np.int64)
-    tallies = {context.mask: _tally(events, counts, context) for context in contexts if context.mask not in counters}
+    tallies = {
+        context.mask: _tally(events, counts, context, received.filter(received["total_of"].to_numpy() == context.mask))
+        for context in contexts
+        if context.mask not in counters
+    }
     if counted:
         chosen = np.argsort(arrays.mix(events << 8), kind="stable")
     else:
@@ -235,10 +268,16 @@ def _steps(
         yield batch, _predict(values, prefixes, *seen, counted)
 
 
-def _tally(events: np.ndarray, counts: np.ndarray, context: Context) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct context and byte, the zeros and ones seen at its eight bits; and each event's row."""
-    keys, rows = np.unique((events & context.mask) << 8 | events >> 56, return_inverse=True)
-    totals, table = np.bincount(rows, counts), np.empty((len(keys), 8, 2), np.float32)
+def _tally(events: np.ndarray, counts: np.ndarray, context: Context, given: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct context and byte, the zeros and ones seen at its eight bits; and each event's row.
+
+    The totals that are ``given`` take the place of the shard's own.
+    """
+    known = np.concatenate([events, given["key"].to_numpy().view(np.uint64)])
+    keys, places = np.unique((known & context.mask) << 8 | known >> 56, return_inverse=True)
+    rows, given_rows = np.split(places, [len(events)])
+    totals, table = np.bincount(rows, counts, len(keys)), np.empty((len(keys), 8, 2), np.float32)
+    totals[given_rows] = given["count"].to_numpy()
     for bit in range(8):
         nodes = np.cumsum(arrays.changes(keys >> (8 - bit))) - 1
         sides = 2 * nodes + (keys >> (7 - bit) & 1).view(np.int64)
