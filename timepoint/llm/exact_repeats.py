@@ -30,7 +30,6 @@ from timepoint.llm.suffix_order import (
     settle_copies,
     string_hashes,
 )
-from timepoint.operators.ordering import number_in_order
 from timepoint.session import shuffle_partitions
 from timepoint.sources.scratch import materialize
 
@@ -38,7 +37,7 @@ ship_with_tasks(__name__)
 
 BUCKET_SUFFIXES = 1 << 21
 
-# The most splitters that are broadcast. In a corpus that would need more, the buckets grow instead.
+# About the most splitters that are broadcast. In a corpus that would need more, the buckets grow instead.
 MAX_SPLITTERS = 1 << 20
 
 _SAMPLES_PER_BUCKET = 16
@@ -113,7 +112,10 @@ def _common_strings(sample: DataFrame) -> np.ndarray:
 
 
 def _splitters(sample: DataFrame, length: int, common: Broadcast) -> np.ndarray:
-    """The keys of evenly spaced suffixes in the sorted sample."""
+    """The keys of evenly spaced suffixes in the sorted sample.
+
+    The sample is sorted in ranges of the whole key, which no common beginning can crowd. Each range starts a bucket.
+    """
 
     def keys_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.text_slices(batches):
@@ -121,9 +123,9 @@ def _splitters(sample: DataFrame, length: int, common: Broadcast) -> np.ndarray:
             keys = Suffixes(runs.drop("start").append_column("start", batch["start"]), length).keys()
             yield pa.record_batch({"key": arrays.binary_array(keys, np.arange(len(keys) + 1))})
 
-    keys = materialize(sample.mapInArrow(keys_of, "key binary")).withColumn("head", F.substring("key", 1, 1))
-    ranked = number_in_order(keys, [], "head", ["key"], "rank")
-    chosen = ranked.where(f"(rank + 1) % {_SAMPLES_PER_BUCKET} = 0").select("key").toArrow()
+    keys = materialize(sample.mapInArrow(keys_of, "key binary"))
+    ranked = keys.orderBy("key").withColumn("serial", F.monotonically_increasing_id())
+    chosen = ranked.where(f"serial % {_SAMPLES_PER_BUCKET} = 0").select("key").toArrow()
     return np.sort(arrays.flat_bytes(chosen["key"].combine_chunks())[0].view(f"S{length + 24}"))
 
 
