@@ -1,6 +1,7 @@
 """Near-duplicate groups against the comparison of all pairs."""
 
-from itertools import combinations, groupby
+from collections import Counter
+from itertools import chain, combinations, groupby
 from random import Random
 
 import pytest
@@ -19,13 +20,16 @@ CROWDS = {
 
 
 def groups_from_all_pairs(rows):
-    sets = {}
+    sets, bitmaps, places = {}, {}, {}
     for key, given in by_id(rows).items():
         words = words_of(given)
         sets[key] = {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} - {()}
+    holders = Counter(chain(*sets.values()))
+    for key, shingles in sets.items():
+        bitmaps[key] = sum(1 << places.setdefault(shingle, len(places)) for shingle in shingles if holders[shingle] > 1)
     links = [(key, key) for key in sets]
     for one, other in combinations(sets, 2):
-        common = len(sets[one] & sets[other])
+        common = (bitmaps[one] & bitmaps[other]).bit_count()
         if common and 100 * common >= 75 * (len(sets[one]) + len(sets[other]) - common):
             links.append((one, other))
     for members in set(by_hand.components(links).values()):
@@ -68,18 +72,36 @@ def test_tight_groups_that_are_barely_linked_become_one(spark):
     assert_same_rows(found, expected)
 
 
-@pytest.mark.parametrize("crowd", CROWDS)
-def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, monkeypatch, crowd):
-    comparisons = []
+@pytest.fixture
+def comparisons(monkeypatch):
+    """How many pairs meet in each group of tiles."""
+    counted = []
+
+    def counted_tiles(probes, members, key, *rest):
+        finders, found = (dict(side.groupBy(key).count().collect()) for side in (probes, members))
+        counted.extend(count * found.get(meeting, 0) for meeting, count in finders.items())
+        return tiles(probes, members, key, *rest)
+
+    monkeypatch.setattr("timepoint.llm.crowds.tiles", counted_tiles)
+    return counted
 
-    def counted_tiles(probes, members, *rest):
-        comparisons.append(probes.count() * members.count())
-        return tiles(probes, members, *rest)
 
-    monkeypatch.setattr("timepoint.llm.near_duplicates.tiles", counted_tiles)
+@pytest.mark.parametrize("crowd", CROWDS)
+def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, comparisons, crowd):
     rows = list(enumerate(map(" ".join, CROWDS[crowd])))
     assert_same_rows(near_duplicate_groups(documents(spark, rows)), groups_from_all_pairs(rows))
-    assert comparisons[0] <= len(rows)
+    assert sum(comparisons) <= len(rows)
+
+
+def pages_of_common_lines(count):
+    random, notice, lines = Random(1), prose("notice", 200), [prose(f"line {n}", 18) for n in range(200)]
+    return [(n, " ".join(chain(notice, *random.sample(lines, 4)))) for n in range(count)]
+
+
+def test_pages_of_common_lines_meet_only_those_with_the_same_lines(spark, comparisons):
+    rows = pages_of_common_lines(1200)
+    assert_same_rows(near_duplicate_groups(documents(spark, rows)), groups_from_all_pairs(rows))
+    assert 0 < sum(comparisons) < 50 * len(rows)
 
 
 def test_documents_without_links_and_no_documents(spark):

@@ -5,7 +5,8 @@
 3. Each member's full set is compared with that of its neighbourhood's *hub*, a central member. One
    that isn't linked to the hub is an *outsider*.
 4. Where there are outsiders, the hub moves to the member that differs least from all the others.
-5. Exact bounds rule out most outsiders and members, and the rest are compared in bounded tiles.
+5. The outsiders' pairs from the forest are confirmed, and an exact filter finds their other links; see
+   :mod:`timepoint.llm.crowds`.
 
 Every link is thus confirmed on full sets, and a group of any size that gathers around one original
 or one boilerplate costs one comparison per member. See :mod:`timepoint.llm.corpus` for odd rows.
@@ -19,23 +20,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.llm import arrays
 from timepoint.llm.corpus import texts_of
+from timepoint.llm.crowds import TILE_SHINGLES, are_linked, links_of_outsiders, links_to_hubs
 from timepoint.llm.lsh_forest import Forest, minhash_signatures, plausible_pairs
-from timepoint.llm.shuffles import attach, salted_join, sieve, tiles, with_totals, without
+from timepoint.llm.shuffles import attach, salted_join, sieve, with_totals, without
 from timepoint.operators.graph.components import connected_components
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# How many shingles one side of a tile holds.
-TILE_SHINGLES = 1 << 18
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -64,9 +63,9 @@ def near_duplicate_groups(
     recentred = materialize(_recentred(compared, min_percent))
     links = [
         copies.toDF("source", "target"),
-        _links_to_hubs(compared),
-        _links_to_hubs(recentred),
-        _links_of_outsiders(recentred, min_percent, tile_shingles),
+        links_to_hubs(compared),
+        links_to_hubs(recentred),
+        links_of_outsiders(recentred, pairs, min_percent, tile_shingles),
     ]
     components = connected_components(materialize(union_all(links)), [])
     named = with_totals(components, ["component"], "node", F.min("node").alias("least"))
@@ -129,7 +128,7 @@ def _compare_with_hubs(members: DataFrame, width: int, min_percent: int) -> Data
             own, hubs = (_shingle_sets(batch[name], width) for name in ("text", "hub_text"))
             differences, bounds = _flat([np.setxor1d(*pair, assume_unique=True) for pair in zip(own, hubs)])
             sizes, hub_sizes = (np.array([len(members) for members in sets]) for sets in (own, hubs))
-            linked = _are_linked(sizes + hub_sizes, np.diff(bounds), min_percent)
+            linked = are_linked(sizes + hub_sizes, np.diff(bounds), min_percent)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
@@ -164,7 +163,7 @@ def _recentred(compared: DataFrame, min_percent: int) -> DataFrame:
     medoid = F.min_by(F.struct("doc_id", "size", "differences"), F.struct(remoteness, "doc_id")).alias("medoid")
     medoids = with_totals(members, ["hub"], "doc_id", F.count("*").alias("crowd")).groupBy("hub").agg(medoid)
     sides = "differences", "medoid.differences"
-    linked = _are_linked(F.col("size") + F.col("medoid.size"), F.size("differences"), min_percent)
+    linked = are_linked(F.col("size") + F.col("medoid.size"), F.size("differences"), min_percent)
     return (
         salted_join(members, medoids, ["hub"], "doc_id")
         .withColumn("private", F.size("differences") - F.col("shared"))
@@ -173,65 +172,3 @@ def _recentred(compared: DataFrame, min_percent: int) -> DataFrame:
         .withColumn("label", F.when(linked, F.col("hub")).otherwise(F.col("doc_id")))
         .select(*compared.columns, "private")
     )
-
-
-def _links_to_hubs(compared: DataFrame) -> DataFrame:
-    return compared.where("doc_id != label").selectExpr("doc_id AS source", "label AS target")
-
-
-def _links_of_outsiders(compared: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
-    """Enough links to connect each member not linked to its hub with everything that it is linked to."""
-
-    def link(tile: pa.Table) -> pa.Table:
-        probes, members = tile.filter(tile["is_probe"]), tile.filter(pc.invert(tile["is_probe"]))
-        shingles, bounds = arrays.flat_lists(members["differences"])
-        order = np.argsort(shingles)
-        shingles, holders, counts = shingles[order], arrays.owners(bounds)[order], np.diff(bounds)
-        sizes, labels, links = members["size"].to_numpy(), members["label"].to_numpy().copy(), []
-        sought, bounds = arrays.flat_lists(probes["differences"])
-        lows, highs = (np.split(np.searchsorted(shingles, sought, side), bounds[1:-1]) for side in ("left", "right"))
-        for doc_id, size, low, high in zip(probes["doc_id"].to_numpy(), probes["size"].to_numpy(), lows, highs):
-            common = np.bincount(holders[arrays.ranges(low, high - low)], minlength=len(sizes))
-            met = np.unique(labels[_are_linked(size + sizes, len(low) + counts - 2 * common, min_percent)])
-            links += [(doc_id, label) for label in met if label != doc_id]
-            if len(met) > 1:
-                labels[np.isin(labels, met)] = doc_id
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
-
-    contenders = materialize(attach(compared, _contenders(compared, min_percent), "doc_id"))
-    outsiders, members = (contenders.where(role).select(compared.columns) for role in ("may_find", "may_be_found"))
-    load = (F.size("differences") + 1) / tile_shingles
-    return tiles(outsiders, members, "hub", "doc_id", load).applyInArrow(link, "source long, target long")
-
-
-def _contenders(compared: DataFrame, min_percent: int) -> DataFrame:
-    """The outsiders that ``may_find`` a link, and the members that ``may_be_found`` by one.
-
-    Two members differ at least in the private differences of both. They also differ at least in all the
-    differences of one, plus the private ones of the other, less the rest of the other's. Either bound is
-    a sum of one term per member, as is the number of differences that a link allows. So each member has a
-    *slack*, and one whose slack stays negative with the best slack of the other side has no link there.
-    """
-
-    def slack(differing: str) -> Column:
-        return (100 - min_percent) * F.col("size") - (100 + min_percent) * F.expr(differing).cast("long")
-
-    is_outsider = F.col("label") != F.col("hub")
-    slacks = {
-        "outsider_private": F.when(is_outsider, slack("private")),
-        "member_private": slack("private"),
-        "outsider_whole": F.when(is_outsider, slack("size(differences)")),
-        "member_whole": slack("2 * private - size(differences)"),
-    }
-    members = compared.where("doc_id != hub").withColumns(slacks).select("doc_id", "hub", *slacks)
-    best = (F.max(name).alias(f"best_{name}") for name in slacks)
-    roles = with_totals(members, ["hub"], "doc_id", *best).selectExpr(
-        "doc_id",
-        "outsider_private + best_member_private >= 0 AND outsider_whole + best_member_whole >= 0 AS may_find",
-        "member_private + best_outsider_private >= 0 AND member_whole + best_outsider_whole >= 0 AS may_be_found",
-    )
-    return materialize(roles.where("may_find OR may_be_found"))
-
-
-def _are_linked(both_sizes: np.ndarray | Column, differing: np.ndarray | Column, percent: int) -> np.ndarray | Column:
-    return 100 * (both_sizes - differing) >= percent * (both_sizes + differing)
