@@ -8,7 +8,7 @@ import pytest
 from tests.support.builders import at, frame, seconds
 from tests.support.by_hand import grouped
 from tests.support.compare import rows_of, run_sql, stated_rows
-from timepoint.models.retiming import LEAST_LAYOVER, on_time_shares, propose_timetable
+from timepoint.models.retiming import LEAST_LAYOVER, _constraints, on_time_shares, propose_timetable
 from timepoint.operators.visits import observed_visits, planned_visits
 from timepoint.plans.study import AS_OF, HELD_OUT
 from timepoint.sources.scratch import materialize
@@ -80,3 +80,18 @@ def test_held_out_days_are_more_punctual_under_the_proposal(results, folders, ta
     ]
     before, after = (fmean(-60 <= delay <= 300 for delay in own) for own in zip(*delays))
     assert after > before + 0.01
+
+
+def test_the_trips_of_one_vehicle_on_a_route_share_a_strand(spark):
+    blocks = {"T0": "B", "T1": "B", "T2": "B", "T3": None, "T4": None}
+    calls = [
+        ("A", OLD, trip, n, f"{n}:{trip}", "R", block, f"S{n}", 600 * turn + 60 * n, 600 * turn + 90 * n)
+        for turn, (trip, block) in enumerate(blocks.items())
+        for n in range(2)
+    ]
+    trip = "agency string, start_date date, trip_id string"
+    details = "stop_sequence int, node string, route_id string, block_id string, station_id string"
+    draft = frame(spark, f"{trip}, {details}, planned_seconds long, draft_seconds long", calls)
+    days = frame(spark, f"{trip}, day_kind long", [("A", OLD, name, 0) for name in blocks])
+    strands = grouped(rows_of(_constraints(draft, days).select("strand", "target")), 1)
+    assert sorted(map(len, strands.values())) == [1, 1, 5]

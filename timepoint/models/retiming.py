@@ -23,6 +23,7 @@ from timepoint.models.section_losses import SectionLosses
 from timepoint.operators.editions import list_editions
 from timepoint.operators.graph.reach import earliest_reach
 from timepoint.operators.ordering import first_per, nulls_last
+from timepoint.operators.sizing import deal_by
 from timepoint.operators.stops import with_stations
 from timepoint.operators.unions import union_all
 from timepoint.operators.visits import EARLY_BELOW, LATE_ABOVE, with_routes
@@ -50,7 +51,8 @@ def propose_timetable(
     latest = list_editions(past).where("end_date IS NULL")
     precedence = nulls_last("arrival_time", "stop_id", "departure_time", "stop_headsign")
     calls = first_per(past.dropna(subset=_CALL), _CALL, precedence)
-    timed = materialize(SectionLosses(visits).along_trips(_in_time_order(calls)))
+    losses = SectionLosses(deal_by(visits, ["agency", "trip_id"], visits.count()))
+    timed = materialize(losses.along_trips(_in_time_order(calls)))
     draft = _pad(timed.join(latest, EDITION, "left_semi"), _best_shares(visits, timed))
     draft = materialize(with_stations(with_routes(draft, trips), stops))
 
@@ -81,12 +83,18 @@ def on_time_shares(visits: DataFrame, proposal: DataFrame) -> tuple[float | None
         "agency", "based_on AS start_date", "trip_id", "stop_sequence", "shift_seconds"
     )
     share = f"avg(INT({{}} BETWEEN {EARLY_BELOW} AND {LATE_ABOVE}))"
-    compared = visits.join(shifts, _CALL)
+    compared = _delays_at(visits, shifts)
     shares = compared.selectExpr(share.format("delay"), share.format("delay - shift_seconds")).first()
     logger.info("share of visits on time: %s as scheduled, %s as proposed", *shares)
     return tuple(shares)
 
 
+def _delays_at(visits: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each call with the ``delay`` of each of its visits. Those travel as a list, with one element a day at most."""
+    delays = visits.groupBy(*_CALL).agg(F.collect_list("delay").alias("delays"))
+    return delays.join(calls, _CALL).withColumn("delay", F.explode("delays")).drop("delays")
+
+
 def _in_time_order(calls: DataFrame) -> DataFrame:
     """The timed calls, with ``planned_seconds`` that neither wrap at midnight nor go backwards."""
     trip = Window.partitionBy(*TRIP).orderBy("stop_sequence")
@@ -107,7 +115,7 @@ def _best_shares(visits: DataFrame, calls: DataFrame) -> DataFrame:
     )
     best = F.array_position("scores", F.array_max("scores")).cast("int")
     return (
-        visits.join(calls.select(*_CALL, "expected_loss"), _CALL)
+        _delays_at(visits, calls.select(*_CALL, "expected_loss"))
         .groupBy("agency", "trip_id")
         .agg(F.expr(f"array({scores}) AS scores"))
         .select("agency", "trip_id", F.element_at(F.lit(_SHARES), best).alias("share"))
@@ -144,26 +152,29 @@ def _running_days(visits: DataFrame, trips: DataFrame) -> DataFrame:
 def _constraints(draft: DataFrame, running_days: DataFrame) -> DataFrame:
     """Edges along which a hold travels, less their slack in ``seconds``, which may be negative.
 
-    Every edge leads forward in the old timetable, so there are no cycles.
+    Every edge leads forward in the old timetable, so there are no cycles. A vehicle's trips on one route
+    share a strand, so a hold travels through all their layovers in one pass of the search.
     """
+    strand = F.expr("xxhash64(route_id, IF(route_id IS NULL OR block_id IS NULL, trip_id, block_id))")
+    draft = draft.withColumn("strand", strand)
     trip = Window.partitionBy(*TRIP).orderBy("stop_sequence")
     onward = draft.select(
         "agency",
         F.lag("node").over(trip).alias("source"),
         F.col("node").alias("target"),
         F.lit(0).alias("seconds"),
-        F.xxhash64("trip_id").alias("strand"),
+        "strand",
     )
     day = ["agency", "day_kind"]
     calls = with_interchanges(draft).join(running_days, TRIP)
-    connections = planned_connections(calls, day, ["node", "trip_id", "draft_seconds"]).selectExpr(
+    connections = planned_connections(calls, day, ["node", "strand", "draft_seconds"]).selectExpr(
         "agency",
         "feeder.node AS source",
         "onward.node AS target",
         f"onward.draft_seconds - feeder.draft_seconds - {CHANGE_SECONDS} AS seconds",
-        "xxhash64(onward.trip_id) AS strand",
+        "onward.strand",
     )
-    call = F.struct("stop_sequence", "planned_seconds", "draft_seconds", "node")
+    call = F.struct("stop_sequence", "planned_seconds", "draft_seconds", "node", "strand")
     duty = Window.partitionBy(*day, "block_id").orderBy("start.planned_seconds", "trip_id")
     kept = f"least(start.planned_seconds - freed.planned_seconds, {LEAST_LAYOVER})"
     layovers = (
@@ -177,7 +188,7 @@ def _constraints(draft: DataFrame, running_days: DataFrame) -> DataFrame:
             "freed.node AS source",
             "start.node AS target",
             f"start.draft_seconds - freed.draft_seconds - {kept} AS seconds",
-            "xxhash64(trip_id) AS strand",
+            "start.strand",
         )
     )
     edges = union_all([onward.dropna(), union_all([connections, layovers]).distinct()])
