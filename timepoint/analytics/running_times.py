@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.geo import metres_between
-from timepoint.keys import RUN, SECTION, STOP
+from timepoint.functions.shipping import ship_with_tasks
+from timepoint.keys import SECTION, STOP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.ordering import top_per
 from timepoint.operators.percentiles import exact_percentiles
+from timepoint.operators.sizing import deal_by
 from timepoint.operators.stops import stop_positions
 from timepoint.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
+# How many rides a task spells out at a time.
+RIDES_AT_ONCE = 1 << 19
+
+# A ride is three numbers, so a task holds several in the room of one visit.
+_RIDES_PER_ROW = 4
+
 
 def worst_sections(counted: DataFrame, top: int = 10, limit: int = DELAY_LIMIT) -> DataFrame:
     """Each agency's sections on which vehicles lose the most time, from counted section delays."""
@@ -80,22 +94,19 @@ def journey_reliability(visits: DataFrame, stop_numbers: DataFrame) -> DataFrame
     """Per two stops that a run connects, the usual ride and the buffer that covers 19 in 20.
 
     A ride may lead from any stop of a run to any later one, so the length of a trip bounds the
-    rides per run. They are generated where the run lies and counted before they move. Being so
-    many, they go by the ``stop_no`` that the visits carry, and get their ids back at the end.
+    rides per run. They are generated where the run lies and move once, as a list of seconds per pair of
+    stops. Being so many, they go by the ``stop_no`` that the visits carry, and get their ids back at the end.
     """
     call = F.struct("stop_sequence", "stop_no", "planned_seconds", "actual_seconds")
+    # In this order a trip's runs, which share their pairs of stops, are stored side by side.
+    runs = visits.groupBy("agency", "trip_id", "archive_date").agg(F.sort_array(F.collect_list(call)).alias("calls"))
+    runs = materialize(runs.select("calls.stop_no", "calls.planned_seconds", "calls.actual_seconds"))
+    (pairs,) = runs.selectExpr("coalesce(sum(size(stop_no) * (size(stop_no) - 1L)) DIV 2, 0)").first()
+    listed = runs.mapInArrow(_listed_rides, "o_no long, d_no long, durations array<long>, scheduled long")
     rides = (
-        visits.groupBy(*RUN)
-        .agg(F.sort_array(F.collect_list(call)).alias("calls"))
-        .selectExpr("calls", "posexplode(calls) AS (place, boards)")
-        .selectExpr("boards", "explode(slice(calls, place + 2, size(calls))) AS alights")
-        .selectExpr(
-            "boards.stop_no AS o_no",
-            "alights.stop_no AS d_no",
-            "alights.actual_seconds - boards.actual_seconds AS seconds",
-            "alights.planned_seconds - boards.planned_seconds AS scheduled",
-        )
-        .where("o_no != d_no AND seconds >= 0")
+        deal_by(listed, ["o_no", "d_no"], pairs // _RIDES_PER_ROW)
+        .selectExpr("o_no", "d_no", "scheduled", "posexplode(durations) AS (place, seconds)")
+        .withColumn("scheduled", F.expr("IF(place = 0, scheduled, 0)"))
     )
     return (
         exact_percentiles(rides, ["o_no", "d_no"], "seconds", [50, 95], {"scheduled": "sum"})
@@ -110,3 +121,31 @@ def journey_reliability(visits: DataFrame, stop_numbers: DataFrame) -> DataFrame
             "p95 - p50 AS buffer_seconds",
         )
     )
+
+
+def _listed_rides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For some runs at a time, each pair of stops with its rides' ``durations`` and their ``scheduled`` total."""
+    for runs in batches:
+        stops, planned, actual = (column.flatten().to_numpy().astype(np.int64) for column in runs.columns)
+        lengths = runs["stop_no"].value_lengths().to_numpy()
+        calls, (numbers, stops) = np.arange(len(stops)), np.unique(stops, return_inverse=True)
+        ahead = np.repeat(np.cumsum(lengths), lengths) - calls - 1
+        for some in np.split(calls, np.flatnonzero(np.diff(np.cumsum(ahead) // RIDES_AT_ONCE)) + 1):
+            counts = ahead[some]
+            boards = np.repeat(some, counts)
+            alights = boards + 1 + np.arange(len(boards)) - np.repeat(np.cumsum(counts) - counts, counts)
+            is_ride = (stops[boards] != stops[alights]) & (actual[boards] <= actual[alights])
+            boards, alights = boards[is_ride], alights[is_ride]
+            pairs, seconds = stops[boards] * len(numbers) + stops[alights], actual[alights] - actual[boards]
+            order = np.argsort(pairs)
+            firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+            origins, destinations = np.divmod(pairs[order[firsts]], len(numbers))
+            bounds = pa.array(np.append(firsts, len(order)), pa.int32())
+            yield pa.record_batch(
+                {
+                    "o_no": numbers[origins],
+                    "d_no": numbers[destinations],
+                    "durations": pa.ListArray.from_arrays(bounds, seconds[order]),
+                    "scheduled": np.add.reduceat((planned[alights] - planned[boards])[order], firsts),
+                }
+            )
