@@ -105,3 +105,10 @@ def test_a_snapshot_is_parsed_once_whatever_is_asked_of_it(study):
 def test_timetable_files_are_parsed_in_one_scan_without_python(study):
     plan = plan_of(read_records(study.timetable_files, STOP_TIME_FILES))
     assert plan.count("FileScan") == 1 and "Python" not in plan
+
+
+def test_section_delays_move_the_arrivals_only_to_their_call_and_their_trip(study):
+    plan = plan_of(section_delays(study.arrivals, study.stop_times, None))
+    ((to_files, to_trip, to_call, to_edition),) = exchanges_above(plan, "arrivals.parquet")
+    assert "chunk" in to_files and "stop_sequence" in to_call and "trip_id" not in to_edition
+    assert re.search(r"hashpartitioning\(agency#\d+, trip_id#\d+, \d+\)", to_trip)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into
-from timepoint.keys import CALL, EDITION, RUN, TRIP, VISIT
+from timepoint.keys import AGENCY_DAY, CALL, EDITION, RUN, TRIP, VISIT
 from timepoint.operators.copies import count_copies, pair_with_next, spell_out
-from timepoint.operators.editions import join_edition, of_editions, stored_editions_by_day, within_days
+from timepoint.operators.editions import of_editions, stored_editions_by_day, within_days
+from timepoint.operators.sizing import deal_by
 from timepoint.operators.visits import with_next_visit
 
 
@@ -53,37 +55,44 @@ def section_delays(arrivals: DataFrame, stop_times: DataFrame, as_of: date | Non
 def counted_section_delays(
     arrivals: DataFrame, stop_times: DataFrame, as_of: date | None
 ) -> DataFrame:
-    """:func:`section_delays`, with repeats counted as ``copies`` and not spelled out."""
+    """:func:`section_delays`, with repeats counted as ``copies`` and not spelled out.
+
+    The arrivals are counted at their call and travel on to their trip as one list per call. A call brings the
+    sections that start at its stop, so neither pairing nor matching needs another shuffle.
+    """
     editions = stored_editions_by_day(arrivals, stop_times, as_of)
-    observed = count_copies(within_days(arrivals, end=as_of))
-    stops = count_copies(stop_times.select(*TRIP, "stop_sequence", "stop_id")).withColumnRenamed("copies", "listed")
-    located = join_edition(observed, stops, editions, CALL).select(
-        *VISIT,
-        "start_date",
-        "stop_id",
-        seconds_into("archive_date", "actual_arrival_time").alias("actual_seconds"),
-        F.expr("copies * listed AS copies"),
+    arrivals, call = within_days(arrivals, end=as_of), [*EDITION, *CALL]
+    deal = partial(deal_by, rows=arrivals.count())
+    actual_seconds = seconds_into("archive_date", "actual_arrival_time").alias("actual_seconds")
+    sightings = (
+        count_copies(deal(arrivals.select(*VISIT, actual_seconds).join(editions, AGENCY_DAY), call))
+        .groupBy(*call)
+        .agg(F.collect_list(F.struct("archive_date", "actual_seconds", "copies")).alias("sightings"))
     )
-    pairs = pair_with_next(
-        located, RUN, ["stop_sequence", "stop_id"], ["stop_id", "actual_seconds"]
-    ).selectExpr(
+    matched = sightings.join(deal(_calls_with_sections(of_editions(stop_times, editions)), call), call)
+    located = (
+        deal(matched, ["agency", "trip_id"])
+        .select("*", F.inline_outer("sightings"))
+        .selectExpr(*VISIT, "stop_id", "sections", "actual_seconds", "copies * listed AS copies")
+    )
+    pairs = pair_with_next(located, RUN, ["stop_sequence", "stop_id"], ["stop_id", "actual_seconds"])
+    return pairs.selectExpr("*", "inline_outer(filter(sections, section -> section.d_id = next.stop_id))").selectExpr(
         *RUN,
-        "start_date",
         "stop_id AS o_id",
         "next.stop_id AS d_id",
-        "next.actual_seconds - actual_seconds AS observed_seconds",
-        "copies",
-    )
-    sections = counted_sections(of_editions(stop_times, editions)).withColumnRenamed("copies", "listed")
-    return pairs.join(sections, [*TRIP, "o_id", "d_id"], "left").selectExpr(
-        *RUN,
-        "o_id",
-        "d_id",
-        "observed_seconds - section_time AS delay",
+        "next.actual_seconds - actual_seconds - section_time AS delay",
         "copies * coalesce(listed, 1) AS copies",
     )
 
 
+def _calls_with_sections(stop_times: DataFrame) -> DataFrame:
+    """Each distinct call of a trip, with how often it is ``listed`` and the trip's ``sections`` from its stop."""
+    section = F.struct("d_id", "section_time", F.col("copies").alias("listed"))
+    by_origin = counted_sections(stop_times).groupBy(*TRIP, F.col("o_id").alias("stop_id"))
+    calls = count_copies(stop_times.select(*TRIP, "stop_sequence", "stop_id")).withColumnRenamed("copies", "listed")
+    return calls.join(by_origin.agg(F.collect_list(section).alias("sections")), [*TRIP, "stop_id"], "left")
+
+
 def hops(visits: DataFrame, place: str = "stop_id", kept: Sequence[str] = ()) -> DataFrame:
     """One row per two visits of a run that are neighbours in the timetable too.
 
