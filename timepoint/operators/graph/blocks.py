@@ -43,15 +43,16 @@ class Blocks:
 
     Edges with the same value in the column ``strand`` share a ``block``. The more of a path they
     make up, as the hops of one trip do, the fewer passes an algorithm needs. Without that column
-    every edge is placed on its own.
+    every edge is placed on its own. ``size`` is the SQL for how many edges a row stands for.
     """
 
-    def __init__(self, edges: DataFrame, network: Sequence[str], block_edges: int):
+    def __init__(self, edges: DataFrame, network: Sequence[str], block_edges: int, size: str = "1"):
         self.network = list(network)
-        total = edges.count()
+        count = F.expr(f"coalesce(sum({size}), 0) AS count")
+        (total,) = edges.agg(count).first()
         self._bundles = total // _BUNDLE_EDGES + 1
         if network:
-            sized = edges.join(materialize(edges.groupBy(*network).count()), self.network)
+            sized = edges.join(materialize(edges.groupBy(*network).agg(count)), self.network)
         else:
             sized = edges.withColumn("count", F.lit(total))
         strand = ["strand"] if "strand" in edges.columns else edges.columns

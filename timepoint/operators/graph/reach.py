@@ -8,17 +8,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.operators.graph.blocks import BLOCK_EDGES, Blocks, Graph
+from timepoint.operators.sizing import deal_by
 from timepoint.operators.unions import union_all
 from timepoint.sources.scratch import Relay, Scratch
 
 ship_with_tasks(__name__)
 
 _NO_TIME = 2**62
+_TIMES = ("departs", "seconds")
 
 
 def earliest_reach(
@@ -30,10 +33,10 @@ def earliest_reach(
     its ``departs`` is null it can be entered whenever its source is reached; otherwise it leaves
     at that time and no other. Seconds may be negative as long as no cycle is.
     """
-    blocks = Blocks(edges, network, block_edges)
     seeds = map(F.expr, ["BIGINT(min(time)) AS time", "true AS new", "BIGINT(NULL) AS finder"])
     known = Relay(starts.groupBy(*network, "node").agg(*seeds))
     with Scratch(edges.sparkSession) as scratch:
+        blocks = Blocks(scratch.hold(_by_link(edges, network)), network, block_edges, "size(seconds)")
         exits = scratch.hold(blocks.edges.selectExpr(*network, "source AS node", "block").distinct())
         while True:
             unaware = known.rows.where("new").join(exits, [*network, "node"]).where("NOT block <=> finder")
@@ -43,6 +46,21 @@ def earliest_reach(
             known.advance(partial(_advance, blocks, active))
 
 
+def _by_link(edges: DataFrame, network: Sequence[str]) -> DataFrame:
+    """One row for all distinct edges between two nodes, so that a pass moves their times but not their names.
+
+    ``departs`` and ``seconds`` become lists, and a link takes the least strand of its edges.
+    """
+    link = [*network, "source", "target"]
+    strand = F.min("strand") if "strand" in edges.columns else F.xxhash64(*link)
+    return (
+        deal_by(edges, link, edges.count())
+        .groupBy(*link)
+        .agg(F.collect_set(F.struct("departs", "seconds")).alias("edges"), strand.alias("strand"))
+        .select(*link, "strand", *(F.col(f"edges.{name}").cast("array<long>").alias(name) for name in _TIMES))
+    )
+
+
 def _advance(blocks: Blocks, active: DataFrame, known: DataFrame) -> DataFrame:
     """Search on as far as the ``active`` blocks lead. A time that improves is ``new`` to all but its ``finder``."""
     seeds = known.selectExpr(*blocks.network, "node AS source", "time AS reached", "new")
@@ -58,13 +76,13 @@ def _advance(blocks: Blocks, active: DataFrame, known: DataFrame) -> DataFrame:
 
 def _search(graph: Graph) -> list[pa.Array]:
     """Dijkstra's search, taking a node up again whenever its time improves."""
-    departs, seconds, reached = (
-        graph.edges[name].cast(pa.int64()).fill_null(_NO_TIME).to_numpy()
-        for name in ("departs", "seconds", "reached")
-    )
-    order = np.argsort(graph.sources)
-    first_edge = np.searchsorted(graph.sources[order], np.arange(len(graph.nodes) + 1)).tolist()
-    edges = list(zip(*(values[order].tolist() for values in (graph.targets, departs, seconds))))
+    departs, seconds = (pc.list_flatten(graph.edges[name]).fill_null(_NO_TIME).to_numpy() for name in _TIMES)
+    reached = graph.edges["reached"].cast(pa.int64()).fill_null(_NO_TIME).to_numpy()
+    sizes = pc.list_value_length(graph.edges["seconds"]).to_numpy()
+    sources, targets = np.repeat(graph.sources, sizes), np.repeat(graph.targets, sizes)
+    order = np.argsort(sources)
+    first_edge = np.searchsorted(sources[order], np.arange(len(graph.nodes) + 1)).tolist()
+    edges = list(zip(*(values[order].tolist() for values in (targets, departs, seconds))))
     best = np.full(len(graph.nodes), _NO_TIME)
     best[graph.sources] = reached
     best = best.tolist()
