@@ -25,6 +25,7 @@ from timepoint.keys import AGENCY_DAY, CALL, EDITION, RUN, TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.editions import of_editions, stored_editions_by_day, with_end_date, within_days
 from timepoint.operators.ordering import first_per, nulls_last
+from timepoint.operators.sizing import deal_by
 
 # A vehicle is on time from one minute early to five minutes late, both included.
 EARLY_BELOW = -60
@@ -106,15 +107,16 @@ def visits_under(arrivals: DataFrame, planned: DataFrame, editions: DataFrame, l
     The arrivals at one stop of a trip travel as a set, which has one element a day at most. That
     drops copies before any shuffle, lets the same shuffle serve the join, and makes it cheap to
     leave the result partitioned by trip, so that work on runs and trips needs no further shuffle.
+    The arrivals are counted first, so that no task gets more of them than it can sort in memory.
     """
     sightings = (
         arrivals.join(editions, AGENCY_DAY)
         .groupBy(*EDITION, *CALL)
         .agg(F.collect_set(F.struct("archive_date", "actual_arrival_time")).alias("sightings"))
     )
+    matched = sightings.join(of_editions(planned, editions), [*EDITION, *CALL])
     return (
-        sightings.join(of_editions(planned, editions), [*EDITION, *CALL])
-        .repartition("agency", "trip_id")
+        deal_by(matched, ["agency", "trip_id"], arrivals.count())
         .select("*", F.inline_outer("sightings"))
         .withColumn("actual_seconds", seconds_into("archive_date", "actual_arrival_time"))
         .withColumn("delay", F.expr("actual_seconds - planned_seconds"))
