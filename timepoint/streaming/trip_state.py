@@ -74,11 +74,17 @@ def _accept(run: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> It
     if state.hasTimedOut:
         state.remove()
         return
-    entities = pd.concat(chunks).sort_values(["snapshot_no", "entity_pos"]).drop_duplicates("snapshot_no")
-    last = state.get[0] if state.exists else int(entities["snapshot_no"].min()) - 1
-    heard_ms = int(entities["heard_ms"].max())
-    entities = entities[entities["snapshot_no"] > last]
-    unbroken = entities["snapshot_no"] == last + 1 + np.arange(len(entities))
-    state.update((last + int(unbroken.sum()),))
-    state.setTimeoutTimestamp(heard_ms)
-    yield entities.loc[unbroken, [*RUN, "snapshot_no", "stop_updates"]]
+    # This runs once for each run and batch, and a step in pandas costs many times what it does in NumPy.
+    first, *more = chunks
+    entities = pd.concat([first, *more]) if more else first
+    numbers = entities["snapshot_no"].to_numpy()
+    order = np.lexsort((entities["entity_pos"].to_numpy(), numbers))
+    distinct, firsts = np.unique(numbers[order], return_index=True)
+    last = state.get[0] if state.exists else int(distinct[0]) - 1
+    new = order[firsts[distinct > last]]
+    unbroken = new[numbers[new] == last + 1 + np.arange(len(new))]
+    state.update((last + len(unbroken),))
+    state.setTimeoutTimestamp(int(entities["heard_ms"].to_numpy().max()))
+    if len(unbroken):
+        updates = entities["stop_updates"].to_numpy()[unbroken]
+        yield pd.DataFrame({**dict(zip(RUN, run)), "snapshot_no": numbers[unbroken], "stop_updates": updates})
