@@ -5,31 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from timepoint.functions.clock import seconds_into
-from timepoint.keys import CALL, TRIP
+from timepoint.functions.clock import DEFAULT_ZONE, local_time, seconds_into
+from timepoint.keys import TRIP
 from timepoint.operators.cleaning import DELAY_LIMIT
 from timepoint.operators.editions import join_in_force, with_end_date
+from timepoint.operators.realtime import usable_stop_updates
 from timepoint.operators.visits import LATE_ABOVE
 
 
 def earliest_scheduled_times(stop_times: DataFrame) -> DataFrame:
-    """One arrival time for each edition, trip and sequence, with the edition's period."""
-    times = stop_times.groupBy(*TRIP, "stop_sequence").agg(
-        F.min("arrival_time").alias("planned_seconds")
+    """Each trip with its edition's period and its ``times``, a map of each sequence to one arrival time."""
+    times = (
+        stop_times.where("stop_sequence IS NOT NULL")
+        .groupBy(*TRIP, "stop_sequence")
+        .agg(F.min("arrival_time").alias("planned_seconds"))
+        .groupBy(*TRIP)
+        .agg(F.map_from_entries(F.collect_list(F.struct("stop_sequence", "planned_seconds"))).alias("times"))
     )
     return with_end_date(times, stop_times)
 
 
 def late_predictions(
-    predictions: DataFrame,
+    entities: DataFrame,
     schedule: DataFrame,
     late_above: int = LATE_ABOVE,
     limit: int = DELAY_LIMIT,
+    zone: str = DEFAULT_ZONE,
 ) -> DataFrame:
-    """The predictions that are late, but not so late as to be a fault of the feed."""
-    predicted_seconds = seconds_into("archive_date", "predicted_time")
-    return (
-        join_in_force(predictions.withColumn("seconds", predicted_seconds), schedule, ["agency", *CALL])
-        .withColumn("predicted_delay", F.expr("seconds - planned_seconds"))
-        .where(f"predicted_delay > {late_above} AND predicted_delay <= {limit}")
+    """The entities' predictions that are late, but not so late as to be a fault of the feed.
+
+    An entity meets its trip's times before its stop updates become rows, so those are never shuffled.
+    """
+    predictions = usable_stop_updates(join_in_force(entities, schedule, ["agency", "trip_id"]))
+    delay = seconds_into("archive_date", local_time("epoch", zone)) - F.try_element_at("times", "stop_sequence")
+    return predictions.withColumn("predicted_delay", delay).where(
+        f"predicted_delay > {late_above} AND predicted_delay <= {limit}"
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from timepoint.keys import AGENCY_DAY, RUN
-from timepoint.operators.realtime import FEED_DAY, FILE, list_appearances, usable_stop_updates, with_numbers
+from timepoint.operators.realtime import FEED_DAY, FILE, list_appearances, with_numbers
 from timepoint.operators.unions import union_all
 from timepoint.tables import BY_DAY, DATE, INT, LONG, TEXT, Table, record
 
@@ -30,13 +30,13 @@ _FEED_TRIP = [*FEED_DAY, "trip_id"]
 class Watch(NamedTuple):
     """What a stream looks for in the predictions.
 
-    ``find`` is given stop updates and their days. It returns those that matter, each with a ``slot``
-    and the ``details``. ``keep`` is ``max`` to keep the last of each slot, or ``min`` for the first.
+    ``find`` is given entities and their days. It returns the stop updates that matter, each with a ``slot``
+    and the ``details``. ``keep`` is ``max_by`` to keep the last of each slot, or ``min_by`` for the first.
     """
 
     details: StructType
     find: Callable[[DataFrame, Sequence[str]], DataFrame]
-    keep: Callable[[str], Column]
+    keep: Callable[[str, str], Column]
 
     def state_table(self) -> Table:
         """The table of pieces, which each stream keeps in its own folder."""
@@ -73,12 +73,10 @@ def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence
     )
     appearances = list_appearances(with_numbers(snapshots, numbers)).where("fault IS NULL")
     place = [*FEED_DAY, *(F.col("snapshot_no").alias(f"{end}_snapshot") for end in ("first", "last"))]
-    finding = F.struct("folder", "snapshot_no", "stop_pos", F.struct(*watch.details.names).alias("details"))
-    findings = watch.find(usable_stop_updates(appearances), days)
     pieces = [
         numbers.select(*place, F.struct(*FILE).alias("last_file")),
         appearances.select(*place, "trip_id"),
-        findings.select(*place, "trip_id", "slot", finding.alias("finding")),
+        findings_by_stretch(appearances, watch, days),
     ]
     named = snapshots.select(*FEED_DAY, F.explode("entities.tripUpdate.trip.tripId").alias("trip_id"))
     trips = state.join(named.distinct(), _FEED_TRIP, "left_semi")
@@ -86,6 +84,24 @@ def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence
     return _fold(union_all([trips, feeds, *pieces]), _FEED_TRIP, watch)
 
 
+def findings_by_stretch(appearances: DataFrame, watch: Watch, days: Sequence[str]) -> DataFrame:
+    """One piece for each slot and unbroken series of snapshots in which a trip appears.
+
+    Such a series is accepted or dropped whole, so only one of its findings can count. The stop updates move to
+    their trip within their entities, and are reduced there by hashing.
+    """
+    missed = F.col("snapshot_no") - F.dense_rank().over(Window.partitionBy(*_FEED_TRIP).orderBy("snapshot_no"))
+    kept = (watch.keep(name, "reading_order").alias(name) for name in ["snapshot_no", "stop_pos", *watch.details.names])
+    finding = F.struct("folder", "snapshot_no", "stop_pos", F.struct(*watch.details.names).alias("details"))
+    return (
+        watch.find(appearances.withColumn("missed", missed), days)
+        .withColumn("reading_order", F.expr(f"snapshot_no * {2**31} + stop_pos"))
+        .groupBy(*_FEED_TRIP, "missed", "slot")
+        .agg(F.min("snapshot_no").alias("first_snapshot"), F.max("snapshot_no").alias("last_snapshot"), *kept)
+        .select(*_FEED_TRIP, "first_snapshot", "last_snapshot", "slot", finding.alias("finding"))
+    )
+
+
 def runs_affected(state: DataFrame, changed: DataFrame) -> DataFrame:
     """The runs, perhaps repeated, whose findings may differ now that the pieces with the ``changed`` keys do.
 
@@ -126,6 +142,6 @@ def _fold(pieces: DataFrame, trip: Sequence[str], watch: Watch) -> DataFrame:
             F.min("first_snapshot").alias("first_snapshot"),
             F.max("last_snapshot").alias("last_snapshot"),
             F.max("last_file").alias("last_file"),
-            watch.keep("finding").alias("finding"),
+            watch.keep("finding", "finding").alias("finding"),
         )
     )

@@ -28,7 +28,7 @@ from timepoint.operators.alerts import earliest_scheduled_times, late_prediction
 from timepoint.operators.changes import arrival_corrections, as_delta, differences
 from timepoint.operators.delays import delays_under
 from timepoint.operators.editions import editions_by_day, in_force_on, with_end_date
-from timepoint.operators.realtime import FEED_DAY, readable_by_feed
+from timepoint.operators.realtime import FEED_DAY, readable_by_feed, usable_stop_updates
 from timepoint.operators.unions import union_all
 from timepoint.session import side_by_side
 from timepoint.sources.scratch import Scratch, materialize
@@ -102,11 +102,10 @@ def raise_late_alerts(
     """Keep one alert for each run that the feed has predicted to be late: the first such prediction."""
     schedule = _stored_by_period(earliest_scheduled_times(stop_times))
 
-    def find(updates: DataFrame, days: Sequence[str]) -> DataFrame:
-        predictions = updates.withColumns({"slot": F.lit(0), "predicted_time": local_time("epoch", zone)})
-        return late_predictions(predictions, in_force_on(schedule, days))
+    def find(entities: DataFrame, days: Sequence[str]) -> DataFrame:
+        return late_predictions(entities, in_force_on(schedule, days), zone=zone).withColumn("slot", F.lit(0))
 
-    watch = Watch(record(stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG), find, F.min)
+    watch = Watch(record(stop_sequence=INT, polled_at=LOCAL_TIME, predicted_delay=LONG), find, F.min_by)
     return LiveTable(warehouse, tables.LATE_ALERTS, watch).start(files, every)
 
 
@@ -186,10 +185,11 @@ class LiveTable:
 
 
 def _arrivals(zone: str) -> Watch:
-    def find(updates: DataFrame, days: Sequence[str]) -> DataFrame:
+    def find(entities: DataFrame, days: Sequence[str]) -> DataFrame:
+        updates = usable_stop_updates(entities)
         return updates.withColumns({"slot": F.col("stop_sequence"), "actual_arrival_time": local_time("epoch", zone)})
 
-    return Watch(record(stop_sequence=INT, actual_arrival_time=LOCAL_TIME), find, F.max)
+    return Watch(record(stop_sequence=INT, actual_arrival_time=LOCAL_TIME), find, F.max_by)
 
 
 def _stored_by_period(dated: DataFrame) -> DataFrame:
