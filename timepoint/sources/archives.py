@@ -28,6 +28,9 @@ ship_with_tasks(__name__)
 
 Opener = Callable[[], pa.NativeFile]
 
+# A batch is held several times over on its way out of Python, so it is far smaller than the buffer of members.
+_BATCH_BYTES = 2 * 1024 * 1024
+
 _SNAPSHOT_MEMBER = re.compile(paths.SNAPSHOT_PATH)
 _GZIP_MAGIC = b"\x1f\x8b"
 _SIGNS_OF_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
@@ -138,7 +141,7 @@ def _read_each(
             paths.day_label("archive_date").alias("label"),
             "place" if listed else "file_bytes",
         )
-        .mapInArrow(lambda batches: in_batches(rows(batches), schema, buffer_bytes), schema)
+        .mapInArrow(lambda batches: in_batches(rows(batches), schema, min(buffer_bytes, _BATCH_BYTES)), schema)
         .select("archive_path", paths.archive_day("archive_path").alias("archive_date"), *schema.names[1:])
     )
 
