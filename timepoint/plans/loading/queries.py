@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE
 from timepoint.jobs import arrivals, delays, exporting, publishing, refresh, timetables, upkeep
 from timepoint.jobs.runner import Settings, run_job
-from timepoint.keys import VISIT
+from timepoint.keys import RUN, VISIT
 from timepoint.operators.copies import count_copies
 from timepoint.operators.sections import scheduled_sections
+from timepoint.operators.sizing import deal_by
 from timepoint.plans.study import AS_OF, FILES_AS_OF, STATION_AGENCY, STATION_PREFIX, Study
 from timepoint.session import side_by_side
 from timepoint.sources import archives
@@ -107,9 +109,10 @@ def upsert_arrivals(spark: SparkSession, folder: str, zone: str = DEFAULT_ZONE)
     study = Study(spark, folder)
     warehouse = study.warehouse()
     stored = warehouse[tables.ARRIVALS]
-    stored.replace(study.arrivals.distinct())
+    deal = partial(deal_by, rows=study.arrivals.count())
+    stored.replace(deal(study.arrivals, RUN).distinct())
     changes = arrivals.upsert_arrivals(study.feed_snapshots, warehouse, zone)
-    merged = stored.read().join(changes.select(*VISIT, "outcome"), VISIT, "left")
+    merged = deal(stored.read(), VISIT).join(deal(changes.select(*VISIT, "outcome"), VISIT), VISIT, "left")
     return merged.fillna({"outcome": "unchanged"})
 
 
