@@ -42,7 +42,10 @@ def null_delay_causes(arrivals: DataFrame, stop_times: DataFrame, as_of: date) -
 
 
 def stale_edition_days(arrivals: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Per agency and day, whether the arrivals fit the previous edition better than the current."""
+    """Per agency and day, whether the arrivals fit the previous edition better than the current.
+
+    The days on which a call was observed travel as a set, which drops copies and lets one shuffle serve the join.
+    """
     days = join_in_force(arrivals.select(*AGENCY_DAY).distinct(), list_editions(stop_times))
     days = materialize(days.where("previous_start_date IS NOT NULL"))
     compared = days.select(*EDITION, F.explode(F.array("start_date", "previous_start_date")).alias("listed_in"))
@@ -54,9 +57,11 @@ def stale_edition_days(arrivals: DataFrame, stop_times: DataFrame) -> DataFrame:
     )
     return (
         arrivals.select(*VISIT)
-        .distinct()
         .join(days, AGENCY_DAY)
+        .groupBy(*EDITION, *CALL)
+        .agg(F.max("previous_start_date").alias("previous_start_date"), F.collect_set("archive_date").alias("days"))
         .join(listings, [*EDITION, *CALL], "left")
+        .withColumn("archive_date", F.explode("days"))
         .groupBy(*AGENCY_DAY, "start_date", "previous_start_date")
         .agg(
             F.count("*").alias("observed"),
