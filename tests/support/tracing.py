@@ -1,11 +1,14 @@
-"""Seeing which calls are made in Spark's worker processes."""
+"""Seeing which tasks Spark runs, and which calls are made in its worker processes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 def trace_calls(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, log: Path) -> Callable[[], list[str]]:
@@ -25,3 +28,18 @@ def trace_calls(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, log:
     log.write_text("")
     monkeypatch.setattr(owner, method, traced)
     return taken
+
+
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, has the number of tasks of each stage that this thread started in it."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    widths.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)

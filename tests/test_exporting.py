@@ -5,9 +5,11 @@ from datetime import date
 from pathlib import Path
 
 from tests.support.builders import at, frame
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
+from tests.support.tracing import stage_widths
 from timepoint import cli, tables
-from timepoint.jobs.exporting import EXPORT_NAME, exported_stop_times
+from timepoint.functions.clock import clock_text
+from timepoint.jobs.exporting import EXPORT_NAME, export_operated_timetable, exported_stop_times
 from timepoint.sources.gtfs_export import GtfsExport
 
 MON, TUE = date(2024, 4, 1), date(2024, 4, 2)
@@ -62,3 +64,24 @@ def test_a_feed_holds_the_runs_as_they_went_and_a_new_export_replaces_it(spark,
     read_back = exported_stop_times(first).select("agency", "stop_name")
     assert_same_rows(read_back, [(AGENCY, NAME), (AGENCY, None), (AGENCY, NAME)])
     assert exported_stop_times(export(MON)).isEmpty()
+
+
+def test_many_feeds_are_written_by_several_tasks_and_read_back_without_a_task_each(spark, tmp_path):
+    untuned, feeds = spark.newSession(), spark.sparkContext.defaultParallelism + 33
+    visits = untuned.range(2 * feeds).selectExpr(
+        *("STRING(id DIV 2) AS agency", f"DATE'{MON}' AS archive_date", "'T' AS trip_id", "'R' AS route_id"),
+        *("INT(id % 2) AS stop_sequence", "'S' AS stop_id", "id AS actual_seconds"),
+    )
+    export = export_operated_timetable(visits, frame(untuned, tables.STOPS, []), Warehouse(untuned, str(tmp_path)))
+    writers = {part.name.split("-")[1] for part in Path(export.folder().path).glob("*/file=agency/part-*")}
+    assert len(writers) > 1
+    with stage_widths(spark) as widths:
+        read_back = exported_stop_times(export)
+    assert max(widths) < feeds
+    assert plan_of(read_back).count("ShuffledHashJoin") == 2 and read_back.count() == 2 * feeds
+
+
+def test_clock_times_keep_all_digits_of_their_hours(spark):
+    seconds = frame(spark, "seconds long", [(0,), (3_599,), (215_999,), (216_000,), (360_061,)])
+    texts = ["00:00:00", "00:59:59", "59:59:59", "60:00:00", "100:01:01"]
+    assert_same_rows(seconds.select(clock_text("seconds")), [(text,) for text in texts])
