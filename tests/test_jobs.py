@@ -10,6 +10,7 @@ from tests.support import builders
 from tests.support.builders import at, days_of, entity, files_in_use, frame, snapshot, snapshot_path
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.failures import Stopped, StoppingWarehouse
+from tests.support.tracing import stage_widths
 from timepoint import cli, tables
 from timepoint.jobs import arrivals, delays, timetables
 from timepoint.jobs.refresh import refresh_delays
@@ -179,6 +180,17 @@ def test_repairing_rewrites_only_stale_days_and_changes_nothing_the_second_time(
     assert {f"{n} rows had no delay before the repair, 0 after" for n in (0, 1)} <= set(caplog.messages)
 
 
+def test_a_refresh_starts_no_task_for_each_edition(spark, tmp_path):
+    warehouse = Warehouse(untuned := spark.newSession(), str(tmp_path))
+    agencies = [f"A{number}" for number in range(spark.sparkContext.defaultParallelism + 33)]
+    for table, rows_for in ((tables.ARRIVALS, run_of), (tables.STOP_TIMES, edition)):
+        warehouse[table].replace(frame(untuned, table, [row for agency in agencies for row in rows_for(agency, MON)]))
+    with stage_widths(spark) as widths:
+        refreshed = refresh_delays(warehouse, TUE)
+    assert max(widths) < len(agencies)
+    assert_same_rows(refreshed.select("agency", "delay"), [(agency, 0) for agency in agencies for _ in STOPS])
+
+
 def test_a_refresh_recomputes_only_what_has_changed(spark, warehouse):
     observed, stop_times = warehouse[tables.ARRIVALS], warehouse[tables.STOP_TIMES]
     history = [row for day in (MON, TUE, THU, FRI) for a in "AB" for row in run_of(a, day)]
