@@ -15,10 +15,10 @@ _KIND = "CASE WHEN old_time IS NULL THEN 'inserted' WHEN new_time IS NULL THEN '
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The distinct rows of each key whose rows differ, with how often each occurs ``before`` and ``after``.
 
-    ``withdrawn`` says that the key has no row left.
+    ``withdrawn`` says that the key has no row left. One shuffle, by key, serves both counting and comparing.
     """
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    counted = sides.groupBy(*old.columns).agg(
+    counted = sides.repartition(*key).groupBy(*old.columns).agg(
         F.count_if(~F.col("is_new")).alias("before"), F.count_if("is_new").alias("after")
     )
     of_key = {"differs": F.bool_or(F.expr("before != after")), "withdrawn": F.bool_and(F.expr("after = 0"))}

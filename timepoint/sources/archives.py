@@ -22,7 +22,7 @@ from timepoint.functions import paths
 from timepoint.functions.shipping import ship_with_tasks
 from timepoint.sources.file_store import BUFFER_BYTES, FileStores, in_batches
 from timepoint.sources.scratch import materialize
-from timepoint.tables import FLAG, LONG, TEXT, record
+from timepoint.tables import DATE, FLAG, LONG, TEXT, record
 
 ship_with_tasks(__name__)
 
@@ -32,6 +32,12 @@ Opener = Callable[[], pa.NativeFile]
 _BATCH_BYTES = 2 * 1024 * 1024
 
 _SNAPSHOT_MEMBER = re.compile(paths.SNAPSHOT_PATH)
+# The tar header of a regular file, with every number in octal digits.
+_PLAIN_HEADER = re.compile(
+    rb"(?P<name>.{100})(?:[0-7]{7}\0){3}(?P<size>[0-7]{11})\0[0-7]{11}\0(?P<checksum>[0-7]{6})\0 0.{172}"
+    rb"(?:[0-7]{7}\0|\0{8}){2}(?P<prefix>.{155}).{12}",
+    re.DOTALL,
+)
 _GZIP_MAGIC = b"\x1f\x8b"
 _SIGNS_OF_DAMAGE = (tarfile.TarError, gzip.BadGzipFile, zlib.error, EOFError, ValueError)
 
@@ -119,36 +125,48 @@ def _read_each(
     files: DataFrame, read: Callable[[Opener, str], Iterator[tuple]], fields: StructType, buffer_bytes: int
 ) -> DataFrame:
     """The rows that ``read`` gives for each archive and its day's label, behind its path, day and size."""
-    schema = StructType([*record(archive_path=TEXT, packed_bytes=LONG), *fields])
+    schema = StructType([*record(archive_path=TEXT, archive_date=DATE, packed_bytes=LONG), *fields])
     listed = "place" in files.columns
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         stores = FileStores()
         for batch in batches:
-            for path, size, label, source in zip(*batch.columns):
+            for path, day, size, label, source in zip(*batch.columns):
                 if listed:
                     opener = partial(stores[source["root"].as_py()].open, source["file_path"].as_py())
                 else:
                     opener = partial(pa.BufferReader, source.as_buffer())
-                archive = path.as_py(), size.as_py()
+                archive = path.as_py(), day.as_py(), size.as_py()
                 yield from (archive + row for row in read(opener, label.as_py()))
 
     return (
         daily_archives(files)
         .select(
             "file_path",
+            "archive_date",
             _packed_bytes(files).alias("packed_bytes"),
             paths.day_label("archive_date").alias("label"),
             "place" if listed else "file_bytes",
         )
         .mapInArrow(lambda batches: in_batches(rows(batches), schema, min(buffer_bytes, _BATCH_BYTES)), schema)
-        .select("archive_path", paths.archive_day("archive_path").alias("archive_date"), *schema.names[1:])
     )
 
 
 class _StrictHeader(tarfile.TarInfo):
     """Left alone, ``tarfile`` takes any header after the first that it can't read for the end."""
 
+    @classmethod
+    def frombuf(cls, buf: bytes, encoding: str, errors: str) -> tarfile.TarInfo:
+        """Of a plain and sound header, decode just name and size. The rest would cost more than a small member."""
+        plain = _PLAIN_HEADER.fullmatch(buf)
+        # The checksum counts its own field as spaces.
+        if not plain or int(plain["checksum"], 8) != sum(buf) - sum(plain["checksum"]) + 7 * ord(" "):
+            return super().frombuf(buf, encoding, errors)
+        name, prefix = plain["name"].partition(b"\0")[0], plain["prefix"].partition(b"\0")[0]
+        member = cls((prefix + b"/" + name if prefix else name).decode(encoding, errors))
+        member.size = int(plain["size"], 8)
+        return member
+
     @classmethod
     def fromtarfile(cls, tar: tarfile.TarFile) -> tarfile.TarInfo:
         try:
@@ -181,7 +199,8 @@ def _snapshots(opener: Opener, label: str) -> Iterator[tuple[str, str]]:
     for tar, member in _regular_files(opener):
         named = _SNAPSHOT_MEMBER.fullmatch(member.name)
         if named and named[2] == label:
-            yield member.name, tar.extractfile(member).read().decode(errors="replace")
+            content = tar.extractfile(member).read() if member.issparse() else tar.fileobj.read(member.size)
+            yield member.name, content.decode(errors="replace")
 
 
 def _members_and_verdict(opener: Opener, label: str, buffer_bytes: int) -> Iterator[tuple]:
