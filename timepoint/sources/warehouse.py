@@ -32,6 +32,9 @@ ROW_GROUP_ROWS = 250_000
 # How many layers a partition may have before some are folded together.
 MOST_LAYERS = 8
 
+# Keeps some of the rows that it is given, judging them by the columns of their key alone.
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class Warehouse:
     """The folder in which the jobs keep their tables."""
@@ -84,18 +87,23 @@ class StoredTable:
         return self._log.latest().stamp
 
     def read(
-        self, partitions: Collection | None = None, version: int | None = None, agencies: Collection[str] | None = None
+        self,
+        partitions: Collection | None = None,
+        version: int | None = None,
+        agencies: Collection[str] | None = None,
+        narrow: KeyFilter = lambda rows: rows,
     ) -> DataFrame:
         """The rows of the latest or of an earlier version. Other than the ``partitions`` named are not even listed.
 
-        If ``agencies`` are named, the row groups of all others are skipped, in the deltas too.
+        If ``agencies`` are named, the row groups of all others are skipped, in the deltas too. ``narrow`` is
+        applied before the deltas are merged in, so the keys that it drops are never compared.
         """
         wanted = F.lit(True) if agencies is None else F.col("agency").isin(*agencies)
         chosen = self._log.latest() if version is None else self._log.get(version)
         if not chosen.number and self._plain.exists():
-            return self._plain_rows(partitions).where(wanted).selectExpr(*self._table.columns)
+            return narrow(self._plain_rows(partitions).where(wanted)).selectExpr(*self._table.columns)
         layers = chosen.layers if partitions is None else only(chosen.layers, _as_texts(partitions))
-        rows = self._merged(layers, wanted if "agency" in self._table.key else "true").where(wanted)
+        rows = self._merged(layers, wanted if "agency" in self._table.key else "true", narrow).where(wanted)
         if any(layer.delta for layer in layers):
             rows = rows.where("withdrawn IS NOT TRUE")
         return rows.selectExpr(*self._table.columns)
@@ -239,17 +247,22 @@ class StoredTable:
         layers = [*kept, layer] if layer.partitions else kept
         self._log.commit(Version(base.number + 1, layers, base.stamp if layer.stamp is None else layer.stamp))
 
-    def _merged(self, layers: Sequence[Layer], wanted_keys: Column | str = "true") -> DataFrame:
-        """The rows, withdrawals among them, that no later delta replaces. Only partitions with deltas are joined."""
+    def _merged(
+        self, layers: Sequence[Layer], wanted_keys: Column | str = "true", narrow: KeyFilter = lambda rows: rows
+    ) -> DataFrame:
+        """The rows, withdrawals among them, that no later delta replaces.
+
+        Only partitions with deltas are joined, and those without the newest layer, which nothing can replace.
+        """
         deltas = overriding(layers)
         if not deltas:
-            return self._scan(layers)
-        contested, key = partitions_in(deltas), self._table.key
+            return narrow(self._scan(layers))
+        (*older, newest), contested, key = layers, partitions_in(deltas), self._table.key
         renamed = (f"{name} AS later_{name}" for name in [*key, "layer"])
-        later = self._scan(deltas).where(wanted_keys).selectExpr(*renamed)
+        later = narrow(self._scan(deltas).where(wanted_keys)).selectExpr(*renamed)
         replaced = " AND ".join([*(f"{name} <=> later_{name}" for name in key), "layer < later_layer"])
-        standing = self._scan(only(layers, contested)).join(later, F.expr(replaced), "left_anti")
-        return standing.unionByName(self._scan(without(layers, contested)))
+        standing = narrow(self._scan(only(older, contested))).join(later, F.expr(replaced), "left_anti")
+        return standing.unionByName(narrow(self._scan([*without(older, contested), newest])))
 
     def _scan(self, layers: Sequence[Layer]) -> DataFrame:
         schema = StructType([*self._table.schema, *record(withdrawn=FLAG, layer=TEXT)])

@@ -54,10 +54,28 @@ class Watch(NamedTuple):
         return Table("state", pieces, BY_DAY).keyed([*_FEED_TRIP, "slot"])
 
 
-def feeds_out_of_order(state: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The feeds' days for which one of the snapshots sorts before a file that the state has taken in."""
+def of_feeds(state: DataFrame) -> DataFrame:
+    """The pieces that stand for the feeds themselves."""
+    return state.where("trip_id IS NULL")
+
+
+def without_findings(state: DataFrame) -> DataFrame:
+    """The one piece of each feed and trip that only says when it appeared."""
+    return state.where("slot IS NULL")
+
+
+def feeds_concerned(state: DataFrame, snapshots: DataFrame, retracted: DataFrame) -> DataFrame:
+    """The feeds' days that gain some snapshots or are ``retracted``, each once.
+
+    The latter are ``reopened``, as are those for which a snapshot sorts before a file that the state has taken in.
+    """
     first_files = snapshots.groupBy(*FEED_DAY).agg(F.min(F.struct(*FILE)).alias("first_file"))
-    return first_files.join(_feeds(state), FEED_DAY).where("first_file <= last_file").select(*FEED_DAY)
+    gaining = first_files.join(_feeds(state), FEED_DAY, "left")
+    marked = [
+        gaining.selectExpr(*FEED_DAY, "(first_file <= last_file) IS TRUE AS reopened"),
+        retracted.selectExpr(*FEED_DAY, "true AS reopened"),
+    ]
+    return union_all(marked).groupBy(*FEED_DAY).agg(F.bool_or("reopened").alias("reopened"))
 
 
 def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence[str]) -> DataFrame:
@@ -113,21 +131,20 @@ def runs_affected(state: DataFrame, changed: DataFrame) -> DataFrame:
     return union_all([changed, carried]).select(*RUN).where("trip_id IS NOT NULL")
 
 
-def accepted_findings(state: DataFrame, scope: DataFrame, watch: Watch) -> DataFrame:
-    """For each run in ``scope`` and each slot, the details that count once an agency's feeds are read in turn."""
+def accepted_findings(state: DataFrame, feeds: DataFrame, watch: Watch) -> DataFrame:
+    """For each run in ``state`` and each slot, the details that count once an agency's ``feeds`` are read in turn."""
     files = F.col("last_snapshot") + 1
     before = F.sum(files).over(Window.partitionBy(*AGENCY_DAY).orderBy("folder")) - files
     pieces = (
         state.where("trip_id IS NOT NULL")
-        .join(scope, scope.columns, "left_semi")
-        .join(_feeds(state).select(*FEED_DAY, before.alias("before")), FEED_DAY)
+        .join(_feeds(feeds).select(*FEED_DAY, before.alias("before")), FEED_DAY)
         .withColumns({name: F.col(name) + F.col("before") for name in ("first_snapshot", "last_snapshot")})
     )
     return _fold(pieces, RUN, watch).where("slot IS NOT NULL").select(*RUN, "finding.details.*")
 
 
 def _feeds(state: DataFrame) -> DataFrame:
-    return state.where("trip_id IS NULL").select(*FEED_DAY, "last_snapshot", "last_file")
+    return of_feeds(state).select(*FEED_DAY, "last_snapshot", "last_file")
 
 
 def _fold(pieces: DataFrame, trip: Sequence[str], watch: Watch) -> DataFrame:

@@ -83,9 +83,10 @@ class SnapshotLog:
         named = concerned.select("agency").dropna().distinct().take(MOST_AGENCIES_NAMED + 1)
         return [agency for (agency,) in named] if len(named) <= MOST_AGENCIES_NAMED else None
 
-    def current(self, days: Collection) -> DataFrame:
-        """The snapshot frame of the latest version of each source of these days."""
-        return self._of_latest_versions(self._snapshots, days)
+    def before(self, batch_id: int, feeds: DataFrame, days: Collection) -> DataFrame:
+        """The readable snapshots that some feeds of these days got before a batch, unless they were sent again."""
+        earlier = readable_by_feed(self._snapshots.read(days).where(f"batch_id < {batch_id}"))
+        return self._of_latest_versions(earlier.join(feeds, FEED_DAY, "left_semi"), days)
 
     def report_faults(self, batch_id: int) -> list[str]:
         """Quarantine what can't be used of a batch, and return the days that this concerns."""
@@ -94,13 +95,13 @@ class SnapshotLog:
 
     def faults(self, days: Collection | None = None) -> DataFrame:
         """What could not be used, with the reasons. A source that is sent again loses its earlier findings."""
-        return self._of_latest_versions(self._quarantine, days)
+        return self._of_latest_versions(self._quarantine.read(days), days)
 
-    def _of_latest_versions(self, log: BatchLog, days: Collection | None) -> DataFrame:
+    def _of_latest_versions(self, logged: DataFrame, days: Collection | None) -> DataFrame:
         versions = self._deliveries.read(days).groupBy(F.col("source").alias("resent"))
         resent = versions.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).where("first < last")
         outdated = (_source() == F.col("resent")) & (F.col("batch_id") < F.col("last"))
-        return log.read(days).join(resent, outdated, "left_anti").drop("batch_id")
+        return logged.join(resent, outdated, "left_anti").drop("batch_id")
 
 
 def _source() -> Column:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from operator import methodcaller
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +22,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from timepoint import tables
 from timepoint.functions.clock import DEFAULT_ZONE, local_time
-from timepoint.keys import AGENCY_DAY
+from timepoint.keys import AGENCY_DAY, EDITION
 from timepoint.operators.alerts import earliest_scheduled_times, late_predictions
 from timepoint.operators.changes import arrival_corrections, as_delta, differences
 from timepoint.operators.delays import delays_under
-from timepoint.operators.editions import editions_by_day, in_force_on, with_end_date
+from timepoint.operators.editions import editions_by_day, in_force_on, list_editions
 from timepoint.operators.realtime import FEED_DAY, readable_by_feed, usable_stop_updates
 from timepoint.operators.unions import union_all
 from timepoint.session import side_by_side
 from timepoint.sources.scratch import Scratch, materialize
-from timepoint.sources.warehouse import StoredTable, Warehouse
+from timepoint.sources.warehouse import KeyFilter, StoredTable, Warehouse
 from timepoint.streaming import feed_state
 from timepoint.streaming.batches import start_stream, stream_folder
 from timepoint.streaming.feed_state import Watch
@@ -41,8 +40,8 @@ from timepoint.tables import INT, LOCAL_TIME, LONG, record
 
 logger = logging.getLogger(__name__)
 
-# Gives the rows of a stored table that a batch can concern.
-_Reader = Callable[[StoredTable], DataFrame]
+# Gives the rows of a stored table that a batch can concern, as far as they pass a filter.
+_Reader = Callable[[StoredTable, KeyFilter], DataFrame]
 
 
 def ingest_archives(
@@ -83,11 +82,12 @@ def track_delays(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a live delay table, today included, from a stream of snapshot files."""
-    timetable = _stored_by_period(with_end_date(stop_times.drop("stop_headsign"), stop_times))
+    periods = materialize(list_editions(stop_times).select(*EDITION, "end_date"))
+    timetable = _stored_by_period(stop_times.drop("departure_time", "stop_headsign").join(periods, EDITION))
 
-    def compare(arrivals: DataFrame, runs: DataFrame, days: Sequence[str]) -> DataFrame:
-        current = in_force_on(timetable, days)
-        return delays_under(arrivals, current, editions_by_day(runs, current))
+    def compare(arrivals: DataFrame, runs: DataFrame, days: Sequence[str], scratch: Scratch) -> DataFrame:
+        editions = scratch.hold(editions_by_day(runs, in_force_on(periods, days)))
+        return delays_under(arrivals, in_force_on(timetable, days), editions)
 
     return LiveTable(warehouse, tables.LIVE_DELAYS, _arrivals(zone), finish=compare).start(files, every)
 
@@ -114,7 +114,7 @@ class LiveTable:
     """A table that a stream keeps equal to what ``watch`` finds in the accepted predictions.
 
     Only the runs that a batch can have changed are worked out again, or with ``whole_days`` their agencies'
-    days. ``finish`` is given their findings, those runs and the batch's days, and makes the table's rows.
+    days. ``finish`` is given their findings, those runs, the batch's days and scratch space, and makes the rows.
     ``announce`` is given the differences and the batch's id before they are stored, perhaps more than once.
     """
 
@@ -123,7 +123,7 @@ class LiveTable:
     watch: Watch
     sources: SourceKind = LOOSE_SNAPSHOTS
     whole_days: bool = False
-    finish: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] | None = None
+    finish: Callable[[DataFrame, DataFrame, Sequence[str], Scratch], DataFrame] | None = None
     announce: Callable[[DataFrame, int], None] | None = None
 
     def start(self, files: DataFrame, every: str | None) -> StreamingQuery:
@@ -139,7 +139,11 @@ class LiveTable:
             return
 
         def update() -> None:
-            read = methodcaller("read", days, agencies=log.agencies_of(batch_id))
+            agencies = log.agencies_of(batch_id)
+
+            def read(stored: StoredTable, narrow: KeyFilter) -> DataFrame:
+                return stored.read(days, agencies=agencies, narrow=narrow)
+
             with Scratch(self.warehouse.spark) as scratch:
                 if is_new:
                     state.merge(self._state_delta(state, read, log, batch_id, scratch), stamp=batch_id)
@@ -156,34 +160,41 @@ class LiveTable:
         self, state: StoredTable, read: _Reader, log: SnapshotLog, batch_id: int, scratch: Scratch
     ) -> DataFrame:
         """The new pieces of the batch's trips. Only feeds with a late or resent file go back to the log."""
-        days = log.days_of(batch_id)
-        pieces, snapshots = read(state), readable_by_feed(log.landed(batch_id))
-        dropped = pieces.limit(0)
+        snapshots = readable_by_feed(log.landed(batch_id))
+        pieces = dropped = state.read(partitions=[])
         if state.exists():
-            reopened = feed_state.feeds_out_of_order(pieces, snapshots).unionByName(log.feeds_retracted_by(batch_id))
-            reopened = scratch.hold(reopened.distinct())
+            known = read(state, feed_state.of_feeds)
+            feeds = scratch.hold(feed_state.feeds_concerned(known, snapshots, log.feeds_retracted_by(batch_id)))
+            pieces, reopened = read(state, _within(feeds.where("NOT reopened"), FEED_DAY)), feeds.where("reopened")
             if reopened_days := state.partitions_of(reopened):
-                replayed = readable_by_feed(log.current(reopened_days)).join(reopened, FEED_DAY, "left_semi")
-                snapshots = snapshots.join(reopened, FEED_DAY, "left_anti").unionByName(replayed)
-                dropped, pieces = (pieces.join(reopened, FEED_DAY, how) for how in ("left_semi", "left_anti"))
-        taken = feed_state.take_in(pieces, snapshots, self.watch, days)
+                snapshots = snapshots.unionByName(scratch.hold(log.before(batch_id, reopened, reopened_days)))
+                dropped = read(state, _within(reopened, FEED_DAY))
+        taken = feed_state.take_in(pieces, snapshots, self.watch, log.days_of(batch_id))
         return union_all([taken, dropped.select(*self.watch.state_table().key, F.lit(True).alias("withdrawn"))])
 
     def _update_table(
         self, state: StoredTable, read: _Reader, batch_id: int, days: Sequence[str], scratch: Scratch
     ) -> None:
-        stored, pieces, changed = self.warehouse[self.table], read(state), state.keys_merged(batch_id)
-        scope = changed.select(*AGENCY_DAY) if self.whole_days else feed_state.runs_affected(pieces, changed)
+        stored, changed = self.warehouse[self.table], state.keys_merged(batch_id)
+        if self.whole_days:
+            scope = changed.select(*AGENCY_DAY)
+        else:
+            scope = feed_state.runs_affected(read(state, feed_state.without_findings), changed)
         scope = scratch.hold(scope.distinct())
-        found = feed_state.accepted_findings(pieces, scope, self.watch)
-        new = self.table.conform(self.finish(found, scope, days) if self.finish else found)
-        differing = differences(read(stored).join(scope, scope.columns, "left_semi"), new, self.table.key)
+        in_scope = _within(scope, scope.columns)
+        found = feed_state.accepted_findings(read(state, in_scope), read(state, feed_state.of_feeds), self.watch)
+        new = self.table.conform(self.finish(found, scope, days, scratch) if self.finish else found)
+        differing = differences(read(stored, in_scope), new, self.table.key)
         if self.announce:
             differing = scratch.hold(differing)
             self.announce(differing, batch_id)
         stored.merge(as_delta(differing))
 
 
+def _within(groups: DataFrame, key: list[str]) -> KeyFilter:
+    return lambda rows: rows.join(groups, key, "left_semi")
+
+
 def _arrivals(zone: str) -> Watch:
     def find(entities: DataFrame, days: Sequence[str]) -> DataFrame:
         updates = usable_stop_updates(entities)
