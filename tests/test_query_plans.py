@@ -112,3 +112,10 @@ def test_section_delays_move_the_arrivals_only_to_their_call_and_their_trip(stud
     ((to_files, to_trip, to_call, to_edition),) = exchanges_above(plan, "arrivals.parquet")
     assert "chunk" in to_files and "stop_sequence" in to_call and "trip_id" not in to_edition
     assert re.search(r"hashpartitioning\(agency#\d+, trip_id#\d+, \d+\)", to_trip)
+
+
+def test_section_delays_read_the_timetable_once_and_find_its_sections_in_one_shuffle(study):
+    plan = plan_of(section_delays(study.arrivals, study.stop_times, None))
+    ((*_, to_call, to_trip, to_edition),) = exchanges_above(plan, "stop_times.parquet")
+    assert "stop_sequence" in to_call and "trip_id" not in to_edition
+    assert re.search(r"start_date#\d+, trip_id#\d+, \d+\)", to_trip)

@@ -20,12 +20,13 @@ def count_copies(frame: DataFrame) -> DataFrame:
 
 
 def pair_with_next(
-    counted: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str]
+    counted: DataFrame, group: Sequence[str], order: Sequence[str], carried: Sequence[str], keep_last: bool = False
 ) -> DataFrame:
     """Pair each row with the next of its group, as if all copies were there.
 
     The next row's ``carried`` columns come as the struct ``next``. Of a row's copies all but the
-    last are followed by the row itself; ``copies`` now says how often the pair occurs.
+    last are followed by the row itself; ``copies`` now says how often the pair occurs. With
+    ``keep_last``, a group's very last copy stays too, with a null ``next``.
     """
     itself = F.struct(*carried)
     following = F.lead(itself).over(Window.partitionBy(*group).orderBy(*order))
@@ -33,7 +34,7 @@ def pair_with_next(
     return (
         counted.withColumns({"following": following, "itself": itself})
         .selectExpr(*kept, "stack(2, following, 1L, itself, copies - 1) AS (next, copies)")
-        .where("next IS NOT NULL AND copies > 0")
+        .where("copies > 0" if keep_last else "next IS NOT NULL AND copies > 0")
     )
 
 

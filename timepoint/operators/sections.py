@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from timepoint.functions.clock import seconds_into
@@ -19,16 +19,7 @@ from timepoint.operators.visits import with_next_visit
 
 def counted_sections(stop_times: DataFrame) -> DataFrame:
     """:func:`scheduled_sections`, with repeats counted as ``copies`` and not spelled out."""
-    order = ["stop_sequence", "arrival_time", "departure_time", "stop_id"]
-    rows = stop_times.where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-    counted = count_copies(rows.select(*TRIP, *order))
-    return pair_with_next(counted, TRIP, order, ["stop_id", "arrival_time"]).selectExpr(
-        *TRIP,
-        "stop_id AS o_id",
-        "next.stop_id AS d_id",
-        "CAST(next.arrival_time AS BIGINT) - departure_time AS section_time",
-        "copies",
-    )
+    return _with_successor(stop_times).selectExpr(*TRIP, "stop_id AS o_id", "d_id", "section_time", "copies")
 
 
 def scheduled_sections(stop_times: DataFrame) -> DataFrame:
@@ -69,10 +60,13 @@ def counted_section_delays(
         .groupBy(*call)
         .agg(F.collect_list(F.struct("archive_date", "actual_seconds", "copies")).alias("sightings"))
     )
-    matched = sightings.join(deal(_calls_with_sections(of_editions(stop_times, editions)), call), call)
+    calls = _calls_with_sections(of_editions(stop_times, editions), stop_times.count())
+    # A list for each field takes far less room than a list of records.
+    fields = {name: F.col(f"sightings.{name}") for name in ("archive_date", "actual_seconds", "copies")}
+    matched = sightings.join(deal(calls, call), call).withColumns(fields).drop("sightings")
     located = (
         deal(matched, ["agency", "trip_id"])
-        .select("*", F.inline_outer("sightings"))
+        .select(*calls.columns, F.inline_outer(F.arrays_zip(*fields)))
         .selectExpr(*VISIT, "stop_id", "sections", "actual_seconds", "copies * listed AS copies")
     )
     pairs = pair_with_next(located, RUN, ["stop_sequence", "stop_id"], ["stop_id", "actual_seconds"])
@@ -85,12 +79,33 @@ def counted_section_delays(
     )
 
 
-def _calls_with_sections(stop_times: DataFrame) -> DataFrame:
-    """Each distinct call of a trip, with how often it is ``listed`` and the trip's ``sections`` from its stop."""
-    section = F.struct("d_id", "section_time", F.col("copies").alias("listed"))
-    by_origin = counted_sections(stop_times).groupBy(*TRIP, F.col("o_id").alias("stop_id"))
-    calls = count_copies(stop_times.select(*TRIP, "stop_sequence", "stop_id")).withColumnRenamed("copies", "listed")
-    return calls.join(by_origin.agg(F.collect_list(section).alias("sections")), [*TRIP, "stop_id"], "left")
+def _calls_with_sections(stop_times: DataFrame, rows: int) -> DataFrame:
+    """Each distinct call of a trip, with how often it is ``listed`` and the trip's ``sections`` from its stop.
+
+    The timetable, which has at most so many ``rows``, moves only once, to its trips.
+    """
+    between_stops = F.isnotnull("stop_id") & F.isnotnull("d_id")
+    section = F.when(between_stops, F.struct("d_id", "section_time", F.col("copies").alias("listed")))
+    at_stop = Window.partitionBy(*TRIP, "stop_id").orderBy("stop_sequence")
+    whole_stop = at_stop.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = _with_successor(deal_by(stop_times, TRIP, rows), keep_last=True).withColumns(
+        {
+            "sections": F.collect_list(section).over(whole_stop),
+            "listed": F.sum("copies").over(at_stop.rangeBetween(Window.currentRow, Window.currentRow)),
+            "again": F.lag("stop_sequence").over(at_stop).eqNullSafe(F.col("stop_sequence")),
+        }
+    )
+    return gathered.where("NOT again").select(*TRIP, "stop_sequence", "stop_id", "listed", "sections")
+
+
+def _with_successor(stop_times: DataFrame, keep_last: bool = False) -> DataFrame:
+    """The counted timetable rows, each with the ``d_id`` of the next and the ``section_time`` to get there."""
+    order = ["stop_sequence", "arrival_time", "departure_time", "stop_id"]
+    rows = stop_times.where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
+    counted = count_copies(rows.select(*TRIP, *order))
+    return pair_with_next(counted, TRIP, order, ["stop_id", "arrival_time"], keep_last).selectExpr(
+        "*", "next.stop_id AS d_id", "CAST(next.arrival_time AS BIGINT) - departure_time AS section_time"
+    )
 
 
 def hops(visits: DataFrame, place: str = "stop_id", kept: Sequence[str] = ()) -> DataFrame:
