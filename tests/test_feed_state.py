@@ -9,7 +9,7 @@ from tests.support.compare import assert_same_rows, plan_of
 from timepoint import tables
 from timepoint.operators.realtime import list_appearances, readable_by_feed
 from timepoint.sources.snapshots import read_snapshots
-from timepoint.streaming.feed_state import findings_by_stretch
+from timepoint.streaming.feed_state import findings_by_stretch, take_in
 from timepoint.streaming.tracking import _arrivals
 
 DAY = date(2024, 4, 1)
@@ -23,3 +23,15 @@ def test_each_unbroken_series_of_snapshots_gives_one_piece_per_stop(spark):
     assert plan_of(pieces).count("Exchange") == 1 and "SortAggregate" not in plan_of(pieces)
     kept = pieces.select("first_snapshot", "last_snapshot", "finding.details.actual_arrival_time")
     assert_same_rows(kept, [(0, 2, at(DAY, 7)), (4, 4, at(DAY, 5))])
+
+
+def test_pieces_are_folded_by_hashing_and_end_at_the_first_gap(spark):
+    stops = {0: [1, 2], 1: [], 2: [2], 4: [1, 3], 5: [], 6: []}
+    texts = {n: snapshot(entity("T", *((stop, at(DAY, n)) for stop in stops[n]))) for n in stops} | {3: snapshot()}
+    files = frame(spark, tables.FEED_SNAPSHOTS, [(snapshot_path("A", DAY, n), None, None, texts[n]) for n in texts])
+    watch = _arrivals("Asia/Tokyo")
+    pieces = take_in(frame(spark, watch.state_table(), []), readable_by_feed(read_snapshots(files)), watch, [str(DAY)])
+    assert "SortAggregate" not in plan_of(pieces)
+    kept = pieces.select("trip_id", "slot", "first_snapshot", "last_snapshot", "finding.details.actual_arrival_time")
+    findings = [("T", 1, 0, 0, at(DAY, 0)), ("T", 2, 0, 2, at(DAY, 2))]
+    assert_same_rows(kept, [(None, None, 0, 6, None), ("T", None, 0, 2, None), *findings])

@@ -70,8 +70,9 @@ def entity_fault(entity: Column) -> Column:
 
 def list_entities(snapshots: DataFrame) -> DataFrame:
     """One row per entity, with ``entity_pos``, ``trip_id``, ``stop_updates`` and any ``fault``."""
-    entities = snapshots.selectExpr("*", "posexplode(entities) AS (entity_pos, entity)")
-    return entities.drop("entities").withColumns(
+    # Ahead of an inner explode, Spark would compute the list once more, just to see whether it is empty.
+    entities = snapshots.selectExpr("*", "posexplode_outer(entities) AS (entity_pos, entity)")
+    return entities.where("entity_pos IS NOT NULL").drop("entities").withColumns(
         {
             "trip_id": F.col("entity.tripUpdate.trip.tripId"),
             "stop_updates": F.col("entity.tripUpdate.stopTimeUpdate"),
@@ -102,7 +103,7 @@ def list_appearances(snapshots: DataFrame) -> DataFrame:
     ids = F.col("entities.tripUpdate.trip.tripId")
     again = F.when(F.size(F.array_distinct(ids)) < F.size(ids), marked).otherwise(F.array())
     zipped = F.arrays_zip(F.col("entities.tripUpdate").alias("tripUpdate"), again.alias("again"))
-    entities = list_entities(snapshots.withColumn("entities", zipped))
+    entities = list_entities(snapshots.where("size(entities) > 0").withColumn("entities", zipped))
     return entities.withColumn("fault", F.coalesce("fault", F.when(F.col("entity.again"), "repeated")))
 
 

@@ -83,23 +83,26 @@ def take_in(state: DataFrame, snapshots: DataFrame, watch: Watch, days: Sequence
 
     Each snapshot must be later than all that its feed has had.
     """
-    following = F.row_number().over(Window.partitionBy(*FEED_DAY).orderBy(*FILE))
+    in_order = Window.partitionBy(*FEED_DAY).orderBy(*FILE)
     numbers = (
         snapshots.select(*FEED_DAY, *FILE)
         .join(_feeds(state), FEED_DAY, "left")
-        .withColumn("snapshot_no", F.coalesce("last_snapshot", F.lit(-1)) + following)
+        .withColumn("snapshot_no", F.coalesce("last_snapshot", F.lit(-1)) + F.row_number().over(in_order))
+    )
+    feeds = (
+        numbers.withColumn("next_file", F.lead("file_path").over(in_order))
+        .where("next_file IS NULL")
+        .withColumn("last_file", F.struct(*FILE))
+        .selectExpr(*FEED_DAY, "0L AS first_snapshot", "snapshot_no AS last_snapshot", "last_file")
     )
     appearances = list_appearances(with_numbers(snapshots, numbers)).where("fault IS NULL")
-    place = [*FEED_DAY, *(F.col("snapshot_no").alias(f"{end}_snapshot") for end in ("first", "last"))]
+    named = snapshots.select(*FEED_DAY, F.explode("entities.tripUpdate.trip.tripId").alias("trip_id"))
     pieces = [
-        numbers.select(*place, F.struct(*FILE).alias("last_file")),
-        appearances.select(*place, "trip_id"),
+        state.join(named.distinct(), _FEED_TRIP, "left_semi"),
+        appearances.selectExpr(*_FEED_TRIP, "snapshot_no AS first_snapshot", "snapshot_no AS last_snapshot"),
         findings_by_stretch(appearances, watch, days),
     ]
-    named = snapshots.select(*FEED_DAY, F.explode("entities.tripUpdate.trip.tripId").alias("trip_id"))
-    trips = state.join(named.distinct(), _FEED_TRIP, "left_semi")
-    feeds = state.where("trip_id IS NULL").join(snapshots.select(*FEED_DAY).distinct(), FEED_DAY, "left_semi")
-    return _fold(union_all([trips, feeds, *pieces]), _FEED_TRIP, watch)
+    return union_all([feeds, _as_pieces(_fold(union_all(pieces), _FEED_TRIP, watch), watch)])
 
 
 def findings_by_stretch(appearances: DataFrame, watch: Watch, days: Sequence[str]) -> DataFrame:
@@ -110,14 +113,13 @@ def findings_by_stretch(appearances: DataFrame, watch: Watch, days: Sequence[str
     """
     missed = F.col("snapshot_no") - F.dense_rank().over(Window.partitionBy(*_FEED_TRIP).orderBy("snapshot_no"))
     kept = (watch.keep(name, "reading_order").alias(name) for name in ["snapshot_no", "stop_pos", *watch.details.names])
-    finding = F.struct("folder", "snapshot_no", "stop_pos", F.struct(*watch.details.names).alias("details"))
-    return (
+    found = (
         watch.find(appearances.withColumn("missed", missed), days)
         .withColumn("reading_order", F.expr(f"snapshot_no * {2**31} + stop_pos"))
         .groupBy(*_FEED_TRIP, "missed", "slot")
         .agg(F.min("snapshot_no").alias("first_snapshot"), F.max("snapshot_no").alias("last_snapshot"), *kept)
-        .select(*_FEED_TRIP, "first_snapshot", "last_snapshot", "slot", finding.alias("finding"))
     )
+    return _as_pieces(found, watch)
 
 
 def runs_affected(state: DataFrame, changed: DataFrame) -> DataFrame:
@@ -140,25 +142,40 @@ def accepted_findings(state: DataFrame, feeds: DataFrame, watch: Watch) -> DataF
         .join(_feeds(feeds).select(*FEED_DAY, before.alias("before")), FEED_DAY)
         .withColumns({name: F.col(name) + F.col("before") for name in ("first_snapshot", "last_snapshot")})
     )
-    return _fold(pieces, RUN, watch).where("slot IS NOT NULL").select(*RUN, "finding.details.*")
+    return _fold(pieces, RUN, watch).where("slot IS NOT NULL").select(*RUN, *watch.details.names)
 
 
 def _feeds(state: DataFrame) -> DataFrame:
     return of_feeds(state).select(*FEED_DAY, "last_snapshot", "last_file")
 
 
+def _as_pieces(found: DataFrame, watch: Watch) -> DataFrame:
+    finding = F.struct("folder", "snapshot_no", "stop_pos", F.struct(*watch.details.names).alias("details"))
+    held = F.when(F.isnotnull("slot"), finding).alias("finding")
+    return found.select(*_FEED_TRIP, "first_snapshot", "last_snapshot", "slot", held)
+
+
 def _fold(pieces: DataFrame, trip: Sequence[str], watch: Watch) -> DataFrame:
-    in_order = Window.partitionBy(*trip).orderBy("first_snapshot")
-    reached = F.max("last_snapshot").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """One row for each trip and slot, from the pieces before the trip's first gap, with its finding's fields.
+
+    The pieces of one slot never overlap. So there is no gap while those without a slot fill the span so far,
+    and findings are in the order of their pieces. They are taken apart because Spark can't aggregate a struct
+    by hashing.
+    """
+    so_far = Window.partitionBy(*trip).orderBy("first_snapshot")
+    seen_until = F.when(F.isnull("slot"), F.col("last_snapshot"))
+    span = F.max(seen_until).over(so_far) - F.min("first_snapshot").over(so_far) + 1
+    filled = F.sum(seen_until - F.col("first_snapshot") + 1).over(so_far)
+    fields = ["snapshot_no", "stop_pos", *watch.details.names]
+    taken_apart = "finding.snapshot_no", "finding.stop_pos", "finding.details.*"
     return (
-        pieces.withColumn("after_gap", F.col("first_snapshot") > reached + 1)
-        .withColumn("gaps", F.count_if("after_gap").over(in_order))
-        .where("gaps = 0")
+        pieces.select(*trip, "slot", "first_snapshot", "last_snapshot", *taken_apart)
+        .withColumn("unbroken", span == filled)
+        .where("unbroken")
         .groupBy(*trip, "slot")
         .agg(
             F.min("first_snapshot").alias("first_snapshot"),
             F.max("last_snapshot").alias("last_snapshot"),
-            F.max("last_file").alias("last_file"),
-            watch.keep("finding", "finding").alias("finding"),
+            *(watch.keep(name, "first_snapshot").alias(name) for name in fields),
         )
     )

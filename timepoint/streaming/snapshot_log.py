@@ -58,11 +58,14 @@ class SnapshotLog:
             latest = first_per(deal_files(files), ["file_path"], latest_first)
             self._snapshots.write(kind.read(latest, scratch).select(*SNAPSHOT_FRAME.names), batch_id)
         landed = self.landed(batch_id).withColumn("source", _source())
-        # A loose snapshot is always in the log, but an archive without members leaves no row there.
-        sent = landed if kind is LOOSE_SNAPSHOTS else files.withColumnRenamed("file_path", "source")
-        sources = sent.select(kind.day_of("source").alias("archive_date"), "source").dropna()
         feeds = readable_by_feed(landed).select(*_DELIVERIES.names)
-        self._deliveries.write(union_all([sources, feeds]).distinct(), batch_id)
+        # A loose snapshot is in the log exactly once, but an archive has any number of rows there, even none.
+        if kind is LOOSE_SNAPSHOTS:
+            deliveries = union_all([feeds, landed.where("readable IS NOT TRUE").select("archive_date", "source")])
+        else:
+            sent = files.select(kind.day_of("file_path").alias("archive_date"), F.col("file_path").alias("source"))
+            deliveries = union_all([feeds, sent.dropna()]).distinct()
+        self._deliveries.write(deliveries, batch_id)
 
     def days_of(self, batch_id: int) -> list[str]:
         """The days for which a batch had sources."""
@@ -79,9 +82,13 @@ class SnapshotLog:
 
     def agencies_of(self, batch_id: int) -> list[str] | None:
         """The agencies that gain or lose snapshots by a batch, or ``None`` if they are too many to name."""
-        concerned = union_all([self._deliveries.read_batch(batch_id), self.feeds_retracted_by(batch_id)])
-        named = concerned.select("agency").dropna().distinct().take(MOST_AGENCIES_NAMED + 1)
-        return [agency for (agency,) in named] if len(named) <= MOST_AGENCIES_NAMED else None
+        named = set()
+        for concerned in (self._deliveries.read_batch, self.feeds_retracted_by):
+            agencies = concerned(batch_id).select("agency").dropna().distinct()
+            named.update(agency for (agency,) in agencies.take(MOST_AGENCIES_NAMED + 1))
+            if len(named) > MOST_AGENCIES_NAMED:
+                return None
+        return sorted(named)
 
     def before(self, batch_id: int, feeds: DataFrame, days: Collection) -> DataFrame:
         """The readable snapshots that some feeds of these days got before a batch, unless they were sent again."""
