@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from timepoint.functions import paths
 from timepoint.sources.archives import settle_members, stage_members
@@ -52,6 +52,7 @@ SNAPSHOT_FRAME = record(
     entities=ArrayType(_ENTITY),
     unreadable_text=TEXT,
 )
+STAGED_FRAME = StructType([*SNAPSHOT_FRAME, *record(damaged=FLAG, member_no=LONG, void=ArrayType(LONG))])
 
 
 def read_snapshots(files: DataFrame) -> DataFrame:
@@ -68,11 +69,19 @@ def read_snapshots(files: DataFrame) -> DataFrame:
 
 def read_archived_snapshots(archives: DataFrame, scratch: Scratch, agencies: Sequence[str] | None = None) -> DataFrame:
     """The snapshot frame of daily archives, which are unpacked and parsed once, into ``scratch``."""
-    members = stage_members(archives, agencies).withColumnsRenamed(
-        {"member_path": "file_path", "member_text": "file_text"}
-    )
+    staged = scratch.hold(stage_archived_snapshots(archives, agencies))
+    return settle_members(staged).select(*SNAPSHOT_FRAME.names)
+
+
+def stage_archived_snapshots(archives: DataFrame, agencies: Sequence[str] | None = None) -> DataFrame:
+    """The parsed rows of :func:`~timepoint.sources.archives.stage_members`, as a :data:`STAGED_FRAME`.
+
+    Unless one of them declares members ``void``, they are the snapshot frame as they stand.
+    """
+    staged = stage_members(archives, agencies).where("member_no IS NOT NULL OR damaged OR size(void) > 0")
+    members = staged.withColumnsRenamed({"member_path": "file_path", "member_text": "file_text"})
     untimed = members.withColumns({name: F.lit(None).cast(LOCAL_TIME) for name in ("polled_at", "received_at")})
-    return settle_members(scratch.hold(_parse(untimed))).select(*SNAPSHOT_FRAME.names)
+    return _parse(untimed).select(*STAGED_FRAME.names)
 
 
 def _parse(files: DataFrame) -> DataFrame:

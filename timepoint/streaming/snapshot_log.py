@@ -19,9 +19,10 @@ from timepoint.functions import paths
 from timepoint.operators.ordering import first_per
 from timepoint.operators.realtime import FEED_DAY, readable_by_feed, rejected_records
 from timepoint.operators.unions import union_all
+from timepoint.sources.archives import settle_members
 from timepoint.sources.file_store import deal_files
 from timepoint.sources.scratch import Scratch
-from timepoint.sources.snapshots import SNAPSHOT_FRAME, read_archived_snapshots, read_snapshots
+from timepoint.sources.snapshots import SNAPSHOT_FRAME, STAGED_FRAME, read_snapshots, stage_archived_snapshots
 from timepoint.sources.warehouse import Warehouse
 from timepoint.streaming.batches import BatchLog
 from timepoint.tables import DATE, TEXT, record
@@ -33,14 +34,14 @@ _DELIVERIES = record(archive_date=DATE, source=TEXT, agency=TEXT, folder=TEXT)
 
 
 class SourceKind(NamedTuple):
-    """How to tell a source's day from its path, and how to turn sources into a snapshot frame."""
+    """How to tell a source's day from its path, and how to turn sources into a snapshot frame, or a staged one."""
 
     day_of: Callable[[str], Column]
-    read: Callable[[DataFrame, Scratch], DataFrame]
+    read: Callable[[DataFrame], DataFrame]
 
 
-DAILY_ARCHIVES = SourceKind(paths.archive_day, read_archived_snapshots)
-LOOSE_SNAPSHOTS = SourceKind(paths.snapshot_day, lambda files, scratch: read_snapshots(files))
+DAILY_ARCHIVES = SourceKind(paths.archive_day, stage_archived_snapshots)
+LOOSE_SNAPSHOTS = SourceKind(paths.snapshot_day, read_snapshots)
 
 
 class SnapshotLog:
@@ -48,15 +49,17 @@ class SnapshotLog:
 
     def __init__(self, warehouse: Warehouse, table: tables.Table):
         self._snapshots = BatchLog(warehouse, table, "snapshots", SNAPSHOT_FRAME)
+        self._as_staged = BatchLog(warehouse, table, "snapshots", STAGED_FRAME)
         self._deliveries = BatchLog(warehouse, table, "deliveries", _DELIVERIES)
         self._quarantine = BatchLog(warehouse, table, "quarantine", tables.SNAPSHOT_QUARANTINE.schema)
 
     def add(self, files: DataFrame, kind: SourceKind, batch_id: int) -> None:
         """Parse and log a batch's sources. Of several versions within it, the one received last counts."""
         latest_first = [F.desc("received_at"), F.xxhash64(*files.columns)]
-        with Scratch(files.sparkSession) as scratch:
-            latest = first_per(deal_files(files), ["file_path"], latest_first)
-            self._snapshots.write(kind.read(latest, scratch).select(*SNAPSHOT_FRAME.names), batch_id)
+        latest = first_per(deal_files(files), ["file_path"], latest_first)
+        self._snapshots.write(kind.read(latest), batch_id)
+        if kind is DAILY_ARCHIVES:
+            self._settle(batch_id)
         landed = self.landed(batch_id).withColumn("source", _source())
         feeds = readable_by_feed(landed).select(*_DELIVERIES.names)
         # A loose snapshot is in the log exactly once, but an archive has any number of rows there, even none.
@@ -104,6 +107,13 @@ class SnapshotLog:
         """What could not be used, with the reasons. A source that is sent again loses its earlier findings."""
         return self._of_latest_versions(self._quarantine.read(days), days)
 
+    def _settle(self, batch_id: int) -> None:
+        """Members are logged as they are unpacked. Only a batch in which some turn out void is written again."""
+        staged = self._as_staged.read_batch(batch_id)
+        if staged.where("size(void) > 0").count():
+            with Scratch(staged.sparkSession) as scratch:
+                self._snapshots.write(scratch.hold(settle_members(staged).select(*SNAPSHOT_FRAME.names)), batch_id)
+
     def _of_latest_versions(self, logged: DataFrame, days: Collection | None) -> DataFrame:
         versions = self._deliveries.read(days).groupBy(F.col("source").alias("resent"))
         resent = versions.agg(F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).where("first < last")
