@@ -1,10 +1,15 @@
-"""Unpacked archives leave Python in small batches, so a worker's memory doesn't grow with its share."""
+"""Archives enter and leave Python in small batches, so a worker's memory doesn't grow with its share."""
 
 from datetime import date
+from random import Random
+
+import pytest
 
 from tests.support.builders import archive, archive_path, frame, snapshot_path
 from timepoint import tables
 from timepoint.sources import archives
+from timepoint.sources.scratch import Scratch
+from timepoint.sources.snapshots import read_archived_snapshots
 
 
 def test_members_leave_in_batches_of_a_few_megabytes(spark, monkeypatch):
@@ -19,3 +24,31 @@ def test_members_leave_in_batches_of_a_few_megabytes(spark, monkeypatch):
     packed = archive((snapshot_path("A", day, n), " " * 500_000) for n in range(20))
     files = frame(spark, tables.FEED_ARCHIVES, [(archive_path(day), None, packed)])
     assert archives.unpack_archives(files).count() == 20
+
+
+@pytest.mark.parametrize(
+    "read",
+    [
+        archives.unpack_archives,
+        archives.audit_archives,
+        lambda files: read_archived_snapshots(files, Scratch(files.sparkSession)),
+    ],
+)
+def test_packed_archives_enter_in_batches_of_a_few_megabytes(spark, monkeypatch, read):
+    def bounded(batches):
+        for batch in batches:
+            if batch.nbytes > 4_000_000:
+                raise MemoryError(f"a batch has {batch.nbytes} bytes")
+            yield batch
+
+    def map_bounded(rows, function, *arguments, **options):
+        checked = (lambda batches: function(bounded(batches))) if rows.sparkSession is session else function
+        return map_in_arrow(rows, checked, *arguments, **options)
+
+    day, session = date(2024, 4, 1), spark.newSession()
+    packed = archive([(snapshot_path("A", day, 0), "{}"), ("filler", Random(1).randbytes(500_000))])
+    files = frame(session, tables.FEED_ARCHIVES, [(archive_path(day, f"site{n}"), None, packed) for n in range(20)])
+    map_in_arrow = type(files).mapInArrow
+    monkeypatch.setattr(type(files), "mapInArrow", map_bounded)
+    assert read(files.coalesce(1)).count() == 20
+    assert session.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None

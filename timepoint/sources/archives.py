@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import gzip
 import re
+import sys
 import tarfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from timepoint.functions import paths
 from timepoint.functions.shipping import ship_with_tasks
+from timepoint.session import by_default
 from timepoint.sources.file_store import BUFFER_BYTES, FileStores, in_batches
 from timepoint.sources.scratch import materialize
 from timepoint.tables import DATE, FLAG, LONG, TEXT, record
@@ -28,7 +31,7 @@ ship_with_tasks(__name__)
 
 Opener = Callable[[], pa.NativeFile]
 
-# A batch is held several times over on its way out of Python, so it is far smaller than the buffer of members.
+# A batch is held several times over on its way into or out of Python, so it is far smaller than the members' buffer.
 _BATCH_BYTES = 2 * 1024 * 1024
 
 _SNAPSHOT_MEMBER = re.compile(paths.SNAPSHOT_PATH)
@@ -65,6 +68,11 @@ def archive_days(files: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
+def few_at_a_time(spark: SparkSession) -> AbstractContextManager[None]:
+    """Actions in this block hand packed archives to Python in small batches. Spark would send 64 MB at once."""
+    return by_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def unpack_archives(
     files: DataFrame, agencies: Sequence[str] | None = None, buffer_bytes: int = BUFFER_BYTES
 ) -> DataFrame:
@@ -72,7 +80,8 @@ def unpack_archives(
 
     Of two members with one name, the later counts. The archives are read now, each once.
     """
-    return settle_members(materialize(stage_members(files, agencies, buffer_bytes)))
+    with few_at_a_time(files.sparkSession):
+        return settle_members(materialize(stage_members(files, agencies, buffer_bytes)))
 
 
 def stage_members(
@@ -82,7 +91,7 @@ def stage_members(
 
     Damage may show only in the checksum at the very end, when the members of a large archive have long been let
     out. So each archive closes with a row that says whether it is ``damaged``, and which numbers are ``void``.
-    Store these rows, with whatever is derived from them, and give them to :func:`settle_members`.
+    Store these rows, with whatever is derived from them, :func:`few_at_a_time`, and then :func:`settle_members`.
     """
     fields = record(member_no=LONG, member_path=TEXT, member_text=TEXT, damaged=FLAG, void=ArrayType(LONG))
     staged = _read_each(files, partial(_members_and_verdict, buffer_bytes=buffer_bytes), fields, buffer_bytes).select(
@@ -112,9 +121,11 @@ def audit_archives(files: DataFrame) -> DataFrame:
     The first fault that applies names it: ``empty``, ``not_gzip``, ``truncated``, ``corrupt_gzip``
     or ``broken_tar``. ``files`` and ``unpacked_bytes`` cover all regular members. ``misfiled``
     counts the snapshots that a load passes over because they lie in another day's folder.
+    The archives are read now.
     """
     findings = record(status=TEXT, files=LONG, unpacked_bytes=LONG, snapshots=LONG, agencies=LONG, misfiled=LONG)
-    return _read_each(files, _audit, findings, BUFFER_BYTES)
+    with few_at_a_time(files.sparkSession):
+        return materialize(_read_each(files, _audit, findings, BUFFER_BYTES))
 
 
 def _packed_bytes(files: DataFrame) -> Column:
@@ -217,7 +228,7 @@ def _members_and_verdict(opener: Opener, label: str, buffer_bytes: int) -> Itera
 
     try:
         for number, (name, text) in enumerate(_snapshots(opener, label)):
-            held[name], size = (number, text), size + len(text)
+            held[name], size = (number, text), size + sys.getsizeof(name) + sys.getsizeof(text)
             if size > buffer_bytes:
                 yield from empty_buffer()
                 size = 0

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from timepoint.functions import paths
-from timepoint.sources.archives import settle_members, stage_members
+from timepoint.sources.archives import few_at_a_time, settle_members, stage_members
 from timepoint.sources.scratch import Scratch
 from timepoint.tables import DATE, FLAG, INT, LOCAL_TIME, LONG, TEXT, record
 
@@ -69,7 +69,8 @@ def read_snapshots(files: DataFrame) -> DataFrame:
 
 def read_archived_snapshots(archives: DataFrame, scratch: Scratch, agencies: Sequence[str] | None = None) -> DataFrame:
     """The snapshot frame of daily archives, which are unpacked and parsed once, into ``scratch``."""
-    staged = scratch.hold(stage_archived_snapshots(archives, agencies))
+    with few_at_a_time(archives.sparkSession):
+        staged = scratch.hold(stage_archived_snapshots(archives, agencies))
     return settle_members(staged).select(*SNAPSHOT_FRAME.names)
 
 

@@ -19,7 +19,7 @@ from timepoint.functions import paths
 from timepoint.operators.ordering import first_per
 from timepoint.operators.realtime import FEED_DAY, readable_by_feed, rejected_records
 from timepoint.operators.unions import union_all
-from timepoint.sources.archives import settle_members
+from timepoint.sources.archives import few_at_a_time, settle_members
 from timepoint.sources.file_store import deal_files
 from timepoint.sources.scratch import Scratch
 from timepoint.sources.snapshots import SNAPSHOT_FRAME, STAGED_FRAME, read_snapshots, stage_archived_snapshots
@@ -57,7 +57,8 @@ class SnapshotLog:
         """Parse and log a batch's sources. Of several versions within it, the one received last counts."""
         latest_first = [F.desc("received_at"), F.xxhash64(*files.columns)]
         latest = first_per(deal_files(files), ["file_path"], latest_first)
-        self._snapshots.write(kind.read(latest), batch_id)
+        with few_at_a_time(files.sparkSession):
+            self._snapshots.write(kind.read(latest), batch_id)
         if kind is DAILY_ARCHIVES:
             self._settle(batch_id)
         landed = self.landed(batch_id).withColumn("source", _source())
