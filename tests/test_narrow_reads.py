@@ -19,5 +19,5 @@ def test_a_filter_on_keys_reaches_every_layer_before_they_are_merged(spark, ware
     stored.merge(frame(spark, delta, [visit("T", 2, 2), (*visit("T", 3, 0), True), visit("U", 2, 2)]))
     narrowed = stored.read(narrow=lambda rows: rows.where("trip_id = 'T'"))
     filters = [line for line in plan_of(narrowed).splitlines() if "- Filter" in line]
-    assert len(filters) == 3 and all("= T)" in line for line in filters)
+    assert len(filters) == 2 and all("= T)" in line for line in filters)
     assert_same_rows(narrowed, [visit("T", n, n) for n in range(3)])

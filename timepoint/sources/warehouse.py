@@ -250,19 +250,16 @@ class StoredTable:
     def _merged(
         self, layers: Sequence[Layer], wanted_keys: Column | str = "true", narrow: KeyFilter = lambda rows: rows
     ) -> DataFrame:
-        """The rows, withdrawals among them, that no later delta replaces.
-
-        Only partitions with deltas are joined, and those without the newest layer, which nothing can replace.
-        """
+        """The rows, withdrawals among them, that no later delta replaces. Only partitions with deltas are joined."""
         deltas = overriding(layers)
         if not deltas:
             return narrow(self._scan(layers))
-        (*older, newest), contested, key = layers, partitions_in(deltas), self._table.key
+        contested, key = partitions_in(deltas), self._table.key
         renamed = (f"{name} AS later_{name}" for name in [*key, "layer"])
         later = narrow(self._scan(deltas).where(wanted_keys)).selectExpr(*renamed)
         replaced = " AND ".join([*(f"{name} <=> later_{name}" for name in key), "layer < later_layer"])
-        standing = narrow(self._scan(only(older, contested))).join(later, F.expr(replaced), "left_anti")
-        return standing.unionByName(narrow(self._scan([*without(older, contested), newest])))
+        standing = narrow(self._scan(only(layers, contested))).join(later, F.expr(replaced), "left_anti")
+        return standing.unionByName(narrow(self._scan(without(layers, contested))))
 
     def _scan(self, layers: Sequence[Layer]) -> DataFrame:
         schema = StructType([*self._table.schema, *record(withdrawn=FLAG, layer=TEXT)])
